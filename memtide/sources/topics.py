@@ -93,15 +93,15 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(name: str | None, options: Mapping[str, str] | None = None) -> Topic:
-    """The broker topic ``name`` if ``options`` name a broker, else the folder ``name``."""
+    """The folder ``name`` if it holds a slash, which no broker topic can, else the broker topic."""
     if not name:
         raise ValueError("a topic is required")
     options = dict(options or {})
-    if options.keys() & {"bootstrap.servers", "kafka.bootstrap.servers"}:
-        return KafkaTopic(name, options)
-    if "/" not in name:
-        raise ValueError(f"{name!r} is not the path of a folder, and bootstrap.servers is not set")
-    return FolderTopic(name, options)
+    if "/" in name:
+        return FolderTopic(name, options)
+    if not options.keys() & {"bootstrap.servers", "kafka.bootstrap.servers"}:
+        raise ValueError(f"topic {name!r} needs the option bootstrap.servers")
+    return KafkaTopic(name, options)
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:

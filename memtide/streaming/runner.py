@@ -2,10 +2,12 @@
 
 import logging
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,6 +106,19 @@ class StreamJob:
                 raise failure
 
 
+def run_with_restarts(run: Callable[[], object], restarts: int, delay_s: float = 1.0) -> None:
+    """Call ``run``, and again up to ``restarts`` times if its stream fails."""
+    for remaining in range(restarts, -1, -1):
+        try:
+            run()
+            return
+        except StreamingQueryException:
+            if not remaining:
+                raise
+            logger.exception("The stream failed and will resume from its checkpoint")
+            time.sleep(delay_s)
+
+
 def drain_to_table(stream: DataFrame, folder: str) -> DataFrame:
     """Append all that ``stream`` has to give now to a table in ``folder``, and return the table."""
     options = StreamOptions(f"{folder}/checkpoint", drain=True)
