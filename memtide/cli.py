@@ -10,6 +10,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -148,13 +149,13 @@ def _correct(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _archive_import(spark: SparkSession, arguments: Arguments) -> None:
-    """Start an archive from typed records."""
-    Archive(arguments.output).import_records(_records(spark.read, arguments.records))
+    """Merge typed records into an archive."""
+    Archive(arguments.output).upsert(records=_records(spark.read, arguments.records))
 
 
 def _archive_merge(spark: SparkSession, arguments: Arguments) -> None:
     """Merge raw messages into an archive."""
-    Archive(arguments.output).merge_messages(_topic(arguments, "topic.in").read(spark))
+    Archive(arguments.output).upsert(messages=_topic(arguments, "topic.in").read(spark))
 
 
 def _write(spark: SparkSession, arguments: Arguments) -> None:
@@ -203,7 +204,9 @@ def _parser() -> argparse.ArgumentParser:
     add("watch", _watch, ["records", "output"], stream).add_argument("view", choices=_VIEWS)
 
     job = add("backfill", _backfill, ["topic.in", "output"], controller)
-    job.add_argument("--day", action="append", default=[], help="replace only this YYYY-MM-DD")
+    job.add_argument(
+        "--day", type=date.fromisoformat, action="append", default=[], help="replace only this YYYY-MM-DD"
+    )
     job.add_argument("--strict", action="store_true", help="fail on an invalid message")
 
     job = add("continue", _continue, ["topic.in", "output"], controller)

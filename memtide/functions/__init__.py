@@ -1 +1 @@
-"""Row-level formulas. Each one is Spark SQL text for ``selectExpr``, ``where`` or ``F.expr``."""
+"""Column expressions. All are built from Spark's own functions, so no row passes through Python."""

@@ -1,27 +1,40 @@
-"""Integer and float arithmetic that Spark SQL has no direct operator for."""
+"""Integer and float arithmetic that Spark has no direct function for."""
 
-Operand = str | int | float
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+Operand = Column | int | float
 
-def floor_div(dividend: Operand, divisor: int) -> str:
+
+def int64(value: Operand | None) -> Column:
+    """``value`` as a 64-bit integer, however small it is."""
+    return F.lit(value).cast("bigint")
+
+
+def float32(value: Operand) -> Column:
+    """``value`` as the nearest 32-bit float.
+
+    The optimizer removes a direct cast from an integer once a division widens the result again, and
+    the loss of precision goes with it. It leaves a cast from a double alone.
+    """
+    return F.lit(value).cast("double").cast("float")
+
+
+def floor_div(dividend: Column, divisor: Operand) -> Column:
     """Exact integer division toward minus infinity, for a positive divisor."""
-    return f"(({dividend}) DIV {divisor} - IF(({dividend}) % {divisor} < 0, 1, 0))"
+    return F.call_function("div", dividend, F.lit(divisor)) - (dividend % divisor < 0).cast("int")
 
 
-def floor_to(value: Operand, unit: Operand) -> str:
+def floor_to(value: Column, unit: Operand) -> Column:
     """The greatest multiple of ``unit`` that is at most ``value``."""
-    return f"(({value}) - pmod({value}, {unit}))"
+    return value - F.pmod(value, F.lit(unit))
 
 
-def clamp(value: Operand, lowest: Operand, highest: Operand) -> str:
+def clamp(value: Column, lowest: Operand, highest: Operand) -> Column:
     """A non-null ``value``, limited to the closed range from ``lowest`` to ``highest``."""
-    return f"least({highest}, greatest({lowest}, {value}))"
+    return F.least(F.lit(highest), F.greatest(F.lit(lowest), value))
 
 
-def float32(value: Operand) -> str:
-    """``value`` as the nearest 32-bit float.
-
-    The optimizer removes a direct cast from an integer once a division widens the result again, and
-    the loss of precision goes with it. It leaves a cast from a double alone.
-    """
-    return f"CAST(CAST({value} AS DOUBLE) AS FLOAT)"
+def positive_or(value: Column, default: int) -> Column:
+    """``value`` where it is known and positive, else ``default``."""
+    return F.when(value > 0, value).otherwise(default)

@@ -2,85 +2,85 @@
 
 from dataclasses import asdict, dataclass
 
-from memtide.functions.arithmetic import clamp, float32, floor_to
-from memtide.functions.records import is_usable
-from memtide.settings import ControlSettings
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Whether a second has both readings that the controller needs.
-IS_COMPLETE = f"({is_usable('free_bytes')} AND {is_usable('df_used_bytes')})"
+from memtide.functions.arithmetic import clamp, float32, floor_div, floor_to, int64
+from memtide.functions.records import is_complete
+from memtide.settings import ControlSettings
 
 # An absurd reading saturates the correction here instead of overflowing 64 bits.
 _GREATEST_DELTA = 9e18
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ControlLaw:
-    """The controller's formulas. Each parameter is SQL, so it can be a constant or a column.
+    """The controller's formulas. Each parameter is a column, so it can differ from host to host.
 
     The correction is defined in 32-bit floats, evaluated left to right. That is part of the result:
     near the edge of a block, double precision picks a different size.
     """
 
-    total_bytes: str
-    quota_bytes: str
-    gain: str
-    target_ratio: str
-    dead_band_bytes: str
-    block_bytes: str
+    total_bytes: Column
+    quota_bytes: Column
+    gain: Column
+    target_ratio: Column
+    dead_band_bytes: Column
+    block_bytes: Column
 
     @classmethod
-    def of(cls, settings: ControlSettings, **columns: str) -> "ControlLaw":
-        """The law under ``settings``, with the parameters named in ``columns`` read per row."""
-        constants = {
-            name: f"{value}L" if name.endswith("_bytes") else f"{value}D"
-            for name, value in asdict(settings).items()
-        }
-        return cls(**{**constants, **columns})
-
-    def passes_gate(self, free: str = "free_bytes") -> str:
+    def of(cls, settings: ControlSettings, **per_row: Column) -> "ControlLaw":
+        """The law under ``settings``, except for the parameters that are given ``per_row``."""
+        parameters = {**asdict(settings), **per_row}
+        return cls(
+            **{
+                name: int64(value) if name.endswith("_bytes") else float32(value)
+                for name, value in parameters.items()
+            }
+        )
+
+    def passes_gate(self, free: Column) -> Column:
         """Whether free memory lies outside the dead band."""
-        spare_share = f"(1F - {float32(self.target_ratio)})"
-        centre = f"CAST({spare_share} * {float32(self.total_bytes)} AS BIGINT)"
-        distance = f"try_subtract(greatest({free}, {centre}), least({free}, {centre}))"
-        return f"({distance} >= {self.dead_band_bytes})"
+        centre = int64((float32(1) - self.target_ratio) * float32(self.total_bytes))
+        return F.try_subtract(F.greatest(free, centre), F.least(free, centre)) >= self.dead_band_bytes
 
-    def acts(self) -> str:
+    def acts(self) -> Column:
         """Whether the controller acts in a second: it is complete and passes the gate."""
-        return f"({IS_COMPLETE} AND {self.passes_gate()})"
+        return is_complete() & self.passes_gate(F.col("free_bytes"))
 
-    def utilisation(self, free: str = "free_bytes") -> str:
+    def utilisation(self, free: Column) -> Column:
         """The share of memory in use, as a 32-bit float."""
-        return f"CAST({self._used(free)} / {float32(self.total_bytes)} AS FLOAT)"
+        return (self._used(free) / float32(self.total_bytes)).cast("float")
 
-    def under_pressure(self, free: str = "free_bytes") -> str:
+    def under_pressure(self, free: Column) -> Column:
         """Whether utilisation has reached the target."""
-        return f"({self.utilisation(free)} >= {float32(self.target_ratio)})"
+        return self.utilisation(free) >= self.target_ratio
 
-    def delta_bytes(self, free: str = "free_bytes") -> str:
+    def delta_bytes(self, free: Column) -> Column:
         """The correction: the bytes that the store should give up, negative if it may grow."""
-        target = float32(self.target_ratio)
-        error = f"({self.utilisation(free)} - {target})"
-        correction = f"CAST({float32(self.gain)} * {self._used(free)} * {error} / {target} AS FLOAT)"
-        return f"CAST({clamp(correction, -_GREATEST_DELTA, _GREATEST_DELTA)} AS BIGINT)"
+        error = self.utilisation(free) - self.target_ratio
+        correction = (self.gain * self._used(free) * error / self.target_ratio).cast("float")
+        return int64(clamp(correction, -_GREATEST_DELTA, _GREATEST_DELTA))
 
-    def step_blocks(self, delta: str) -> str:
+    def step_blocks(self, delta: Column) -> Column:
         """The blocks by which a correction moves a size. No correction still adds one block."""
-        return f"(floor(-({delta}) / {self.block_bytes}) + 1)"
+        return floor_div(-delta, self.block_bytes) + 1
 
-    def move_bytes(self, delta: str) -> str:
+    def move_bytes(self, delta: Column) -> Column:
         """The step in bytes, limited to the quota since no size can move further."""
-        blocks = f"({self.quota_bytes} DIV {self.block_bytes})"
-        return f"({clamp(self.step_blocks(delta), f'-{blocks}', blocks)} * {self.block_bytes})"
+        return clamp(self._block_above(-delta), -self.quota_bytes, self.quota_bytes)
 
-    def next_size(self, size: str, delta: str) -> str:
+    def next_size(self, size: Column, delta: Column) -> Column:
         """The size after a correction: the next whole block up, within zero and the quota."""
-        whole_blocks = floor_to(f"{size} - {delta}", self.block_bytes)
-        return clamp(f"{whole_blocks} + {self.block_bytes}", "0L", self.quota_bytes)
+        return clamp(self._block_above(size - delta), 0, self.quota_bytes)
 
-    def evict_bytes(self, size: str, free: str = "free_bytes", stored: str = "df_used_bytes") -> str:
+    def evict_bytes(self, size: Column, free: Column, stored: Column) -> Column:
         """What an order asks for: the quota above ``size`` and, under pressure, its unused part."""
-        unused = f"IF({self.under_pressure(free)}, try_subtract({self.quota_bytes}, {stored}), 0L)"
-        return f"try_add({self.quota_bytes} - {size}, {unused})"
+        unused = F.when(self.under_pressure(free), F.try_subtract(self.quota_bytes, stored)).otherwise(0)
+        return F.try_add(self.quota_bytes - size, unused)
+
+    def _used(self, free: Column) -> Column:
+        return float32(F.try_subtract(self.total_bytes, free))
 
-    def _used(self, free: str) -> str:
-        return float32(f"try_subtract({self.total_bytes}, {free})")
+    def _block_above(self, size: Column) -> Column:
+        return floor_to(size, self.block_bytes) + self.block_bytes

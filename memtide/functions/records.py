@@ -1,64 +1,89 @@
-"""The vocabulary of metric records: position, arrival, series, event time and kinds of reading."""
+"""The vocabulary of metric records: position, arrival, series and kinds of reading."""
 
-from memtide.functions.arithmetic import floor_div
+import operator
+from collections.abc import Iterable
+from functools import reduce
 
-MINUTE = 60
-HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Identifies a message in its topic. Rows that agree in it are copies.
 POSITION = ("msg_partition", "msg_offset")
 
+# Sorts messages in the order in which they reached the broker.
+ARRIVAL = ("msg_time", *POSITION)
+
 # Identifies one measured quantity of one host.
 SERIES = ("host", "plugin", "plugin_instance", "metric_type", "type_instance")
 
-# A total order in which messages reached the broker.
-ARRIVAL = "struct(msg_time, msg_partition, msg_offset)"
-
-EVENT_SECOND = floor_div("time_ms", 1000)
-ARRIVAL_SECOND = "unix_seconds(msg_time)"
-
 # What an agent reports when it could not take a reading.
 FAILED_READING = -1
 
-# The readings that the monitor follows, and the records that supply each.
+# The readings that the monitor follows, with the plugin and type instance that supply each.
 READING_SOURCES = {
-    "free_bytes": "(plugin = 'memory' AND type_instance = 'free')",
-    "cached_bytes": "(plugin = 'memory' AND type_instance = 'cached')",
-    "df_free_bytes": "(plugin = 'df' AND type_instance = 'free')",
-    "df_used_bytes": "(plugin = 'df' AND type_instance = 'used')",
+    "free_bytes": ("memory", "free"),
+    "cached_bytes": ("memory", "cached"),
+    "df_free_bytes": ("df", "free"),
+    "df_used_bytes": ("df", "used"),
 }
+ALL_READINGS = tuple(READING_SOURCES)
 CONTROLLER_READINGS = ("free_bytes", "df_used_bytes")
 
+# What a published window shows for a reading that it lacks.
+_ABSENT_READINGS = {"free_bytes": -1, "cached_bytes": -1, "df_free_bytes": 0, "df_used_bytes": -1}
+
 # The mount that holds the in-memory store.
 STORE_MOUNT = "ramdisk"
 
-# Yields one row of (grain, grain_s) for each length of period that summaries are kept at.
-GRAINS = (
-    f"stack(3, 'minute', {MINUTE}, 'hour', {HOUR}, 'day', {DAY}) AS (grain, grain_s)"
-)
+
+def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
+def last_to_arrive(value: Column | str) -> Column:
+    """Aggregate: the ``value`` of the message that reached the broker last."""
+    return F.max_by(value, F.struct(*ARRIVAL))
 
 
-def supplies(*readings: str) -> str:
+def supplies(*readings: str) -> Column:
     """Whether a record supplies one of the named readings."""
-    return f"({' OR '.join(READING_SOURCES[reading] for reading in readings)})"
+    sources = (READING_SOURCES[reading] for reading in readings)
+    matches = ((F.col("plugin") == plugin) & (F.col("type_instance") == kind) for plugin, kind in sources)
+    return reduce(operator.or_, matches)
 
 
-def last_reading(reading: str) -> str:
-    """Aggregate: the value of the last record to arrive that supplies ``reading``, else null."""
-    return f"max_by(metric_value, IF({READING_SOURCES[reading]}, {ARRIVAL}, NULL))"
+def last_readings(readings: Iterable[str]) -> list[Column]:
+    """One aggregate per named reading: the value of the last record that supplies it, else null."""
+    arrival = F.struct(*ARRIVAL)
+    return [F.max_by("metric_value", F.when(supplies(name), arrival)).alias(name) for name in readings]
 
 
-def is_usable(reading: str) -> str:
+def or_absent(reading: str) -> Column:
+    """The column ``reading``, with its conventional stand-in in place of null."""
+    return F.coalesce(reading, F.lit(_ABSENT_READINGS[reading])).alias(reading)
+
+
+def is_usable(reading: str) -> Column:
     """Whether a reading exists and did not fail. Never null."""
-    return f"({reading} IS NOT NULL AND {reading} != {FAILED_READING})"
+    return F.isnotnull(reading) & (F.col(reading) != FAILED_READING)
 
 
-def used_share(total_bytes: int, free: str = "free_bytes") -> str:
-    """The share of memory in use, in double precision and not limited to the range 0 to 1."""
-    return f"(({total_bytes}D - {free}) / {total_bytes}D)"
+def is_complete() -> Column:
+    """Whether a second has both readings that the controller needs. Never null."""
+    return is_usable("free_bytes") & is_usable("df_used_bytes")
+
 
+def describes_store(mount: str = STORE_MOUNT) -> Column:
+    """Whether a record gives bytes of memory or of the store's own mount.
 
-def utc_date(second: str) -> str:
-    """The UTC date of an epoch second, whatever the session's time zone."""
-    return f"date_from_unix_date(try_cast({floor_div(second, DAY)} AS INT))"
+    Percentages, inode counts and other mounts carry the same plugin and type instance.
+    """
+    memory = (F.col("plugin") == "memory") & (F.col("metric_type") == "memory")
+    file_system = (F.col("plugin") == "df") & (F.col("metric_type") == "df_complex")
+    return memory | (file_system & (F.col("plugin_instance") == mount))
+
+
+def used_share(total_bytes: int) -> Column:
+    """The share of memory in use, in double precision and not limited to the range 0 to 1."""
+    return (float(total_bytes) - F.col("free_bytes")) / total_bytes

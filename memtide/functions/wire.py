@@ -1,44 +1,52 @@
 """The text forms in which eviction orders, probes and records travel."""
 
-from memtide.sources.schemas import RECORD_FIELDS
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# A payload as text. Bytes that are not UTF-8 become U+FFFD.
-PAYLOAD_TEXT = "make_valid_utf8(CAST(msg_value AS STRING))"
+from memtide.sources.schemas import RECORD_FIELDS
 
 # The text that precedes the number of a probe message.
 PROBE_PREFIX = "Element - "
 
-# An eviction order: the host, a tab and the bytes to evict.
-ORDER_TEXT = r"concat(host, '\t', CAST(evict_bytes AS STRING))"
 
-# A record as a line: every field followed by a comma, nulls spelled out, nothing quoted.
-RECORD_LINE = "concat({})".format(
-    ", ".join(f"coalesce(CAST({field} AS STRING), 'null'), ','" for field in RECORD_FIELDS)
-)
+def as_text(payload: str = "msg_value") -> Column:
+    """A binary column as text. Bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(payload).cast("string"))
+
+
+def record_line() -> Column:
+    """A record as a line: every field followed by a comma, nulls spelled out, nothing quoted."""
+    fields = [F.coalesce(F.col(field).cast("string"), F.lit("null")) for field in RECORD_FIELDS]
+    return F.concat_ws(",", *fields, F.lit(""))
+
+
+def order_text() -> Column:
+    """An eviction order as it is published: the host, a tab and the bytes to evict."""
+    return F.concat("host", F.lit("\t"), F.col("evict_bytes").cast("string"))
 
 
-def order_size(text: str) -> str:
+def order_size(text: Column) -> Column:
     """The number after the last tab of an order, or null if ``text`` is not an order."""
     return _captured_number(text, r"\t(-?[0-9]{1,18})\z")
 
 
-def order_host(text: str) -> str:
+def order_host(text: Column) -> Column:
     """Everything before the last tab of an order."""
-    return rf"left({text}, length({text}) - length(substring_index({text}, '\t', -1)) - 1)"
+    return F.left(text, F.length(text) - F.length(F.substring_index(text, "\t", -1)) - 1)
 
 
-def probe_text(number: str) -> str:
+def probe_text(number: Column) -> Column:
     """The probe message that carries ``number``."""
-    return f"concat('{PROBE_PREFIX}', CAST({number} AS STRING))"
+    return F.concat(F.lit(PROBE_PREFIX), number.cast("string"))
 
 
-def probe_number(text: str) -> str:
+def probe_number(text: Column) -> Column:
     """The number in a probe message, or null if ``text`` is anything else."""
     return _captured_number(text, rf"\A{PROBE_PREFIX}([0-9]{{1,18}})\z")
 
 
-def _captured_number(text: str, pattern: str) -> str:
-    return f"CAST(nullif(regexp_extract({text}, r'{pattern}', 1), '') AS BIGINT)"
+def _captured_number(text: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("bigint")
 
 
 # Well-formed UTF-8 sequences in hexadecimal, and the beginnings of those that can be cut short.

@@ -23,15 +23,16 @@ def describe_hosts(
 ) -> DataFrame:
     """The ``TRAITS`` of each host with enough readings."""
     utilisation = used_share(settings.total_bytes)
+    pressed = F.col("free_bytes") <= settings.pressure_bytes
     return (
         readings.groupBy("host")
         .agg(
-            F.expr("count(*) AS readings"),
-            F.expr(f"avg({utilisation}) AS mean_utilisation"),
-            F.expr(f"stddev_pop({utilisation}) AS sd_utilisation"),
-            F.expr(f"count_if(free_bytes <= {settings.pressure_bytes}) / count(*) AS pressure_share"),
+            F.count("*").alias("readings"),
+            F.avg(utilisation).alias("mean_utilisation"),
+            F.stddev_pop(utilisation).alias("sd_utilisation"),
+            (F.count_if(pressed) / F.count("*")).alias("pressure_share"),
         )
-        .where(f"readings >= {min_readings}")
+        .where(F.col("readings") >= min_readings)
         .drop("readings")
     )
 
@@ -40,16 +41,19 @@ def cluster_hosts(hosts: DataFrame, clusters: int = 4) -> DataFrame:
     """Add a k-means ``cluster_id`` on the unscaled traits, counted from the least utilised kind."""
     hosts = checkpointed(hosts)
     if hosts.isEmpty():
-        return hosts.selectExpr("*", "0 AS cluster_id")
+        return hosts.withColumn("cluster_id", F.lit(0))
     points = as_vectors(hosts, TRAITS)
     fits = (KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS).fit(points) for seed in range(_STARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    distances = ", ".join(
-        " + ".join(f"pow({trait} - {value!r}D, 2)" for trait, value in zip(TRAITS, centre))
-        for centre in sorted(centre.tolist() for centre in best.clusterCenters())
-    )
-    nearest = f"array_position(array({distances}), array_min(array({distances})))"
-    return hosts.selectExpr("*", f"int({nearest} - 1) AS cluster_id")
+    centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    by_distance = [
+        F.struct(
+            sum((F.col(trait) - value) ** 2 for trait, value in zip(TRAITS, centre)).alias("distance"),
+            F.lit(number).alias("number"),
+        )
+        for number, centre in enumerate(centres)
+    ]
+    return hosts.withColumn("cluster_id", F.array_min(F.array(*by_distance))["number"])
 
 
 def host_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Forecast free memory a few seconds ahead, so that eviction can start earlier."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memtide.models.history import (
     GIB,
@@ -16,23 +18,11 @@ from memtide.models.history import (
 )
 from memtide.operators.ordered import Nearby
 from memtide.operators.readings import free_memory
-from memtide.session import cached, checkpointed
+from memtide.session import checkpointed
 from memtide.sources.dataset import read_records
 
 HORIZON_S = 5
 
-# Each feature is one guess at the coming change in GiB. The model learns how far to trust each.
-_FEATURES = {
-    "falls_on": f"greatest(least({HORIZON_S} * drift, 0), -level)",
-    "falls_to_low": f"greatest(least({HORIZON_S} * drift, 0), low - level)",
-    "rises_on": f"greatest({HORIZON_S} * drift, 0)",
-    "rises_to_high": f"least(greatest({HORIZON_S} * speed, 0), high - level)",
-    "sudden_drop": "least(speed - drift, 0)",
-    "sudden_gain": "greatest(speed - drift, 0)",
-    "back_to_usual": "usual - level",
-}
-_OUTCOME = {"actual_bytes": Nearby("max(free_bytes)", HORIZON_S, HORIZON_S)}
-
 # The ridge penalty weighs as much as this many examples in which nothing changes.
 _PRIOR_EXAMPLES = 20
 
@@ -41,49 +31,58 @@ _PRIOR_EXAMPLES = 20
 class Forecaster:
     """A linear model of the change in free memory. Without weights it forecasts no change."""
 
-    weights: tuple[float, ...] = (0.0,) * len(_FEATURES)
+    weights: Mapping[str, float]
 
     @classmethod
     def fit(cls, readings: DataFrame) -> "Forecaster":
         """Learn from every reading whose outcome is among ``readings``, by the normal equations."""
-        examples = (
-            describe_recent_past(readings, _OUTCOME)
-            .where("actual_bytes IS NOT NULL")
-            .selectExpr(
-                *(f"{formula} AS {name}" for name, formula in _FEATURES.items()),
-                f"{in_gib('actual_bytes')} - level AS label",
-            )
+        features = _features()
+        examples = checkpointed(
+            _examples(readings)
+            .where(F.isnotnull("actual_bytes"))
+            .withColumns({**features, "label": in_gib("actual_bytes") - F.col("level")})
+            .select(*features, "label")
         )
-        with cached(examples):
-            count, varies = examples.selectExpr("count(*)", "min(label) < max(label)").first()
-            if not varies:
-                return cls()
-            ridge = LinearRegression(
-                solver="normal", fitIntercept=False, regParam=_PRIOR_EXAMPLES / count
-            )
-            return cls(tuple(ridge.fit(as_vectors(examples, _FEATURES)).coefficients.tolist()))
+        count, varies = examples.agg(F.count("*"), F.min("label") < F.max("label")).first()
+        if not varies:
+            return cls({})
+        ridge = LinearRegression(solver="normal", fitIntercept=False, regParam=_PRIOR_EXAMPLES / count)
+        return cls(dict(zip(features, ridge.fit(as_vectors(examples, features)).coefficients.tolist())))
 
     def predict(self, readings: DataFrame) -> DataFrame:
         """Add ``predicted_bytes`` to each reading, and ``actual_bytes`` where already known."""
-        change = weighted_sum(list(_FEATURES.values()), self.weights)
-        return describe_recent_past(readings, _OUTCOME).selectExpr(
-            "host",
-            "sec",
-            "free_bytes",
-            "actual_bytes",
-            f"free_bytes + {GIB} * greatest({change}, -level) AS predicted_bytes",
-        )
+        change = F.greatest(weighted_sum(_features(), self.weights), -F.col("level"))
+        predicted = (F.col("free_bytes") + GIB * change).alias("predicted_bytes")
+        return _examples(readings).select("host", "sec", "free_bytes", "actual_bytes", predicted)
 
 
 def forecast_held_out(readings: DataFrame) -> DataFrame:
     """Learn from the earlier readings, and forecast the later ones whose outcome is known."""
     readings = checkpointed(readings)
-    cut = training_cut(readings)
-    model = Forecaster.fit(readings.where(f"sec <= {cut}"))
-    forecasts = model.predict(readings.where(f"sec > {cut - LOOKBACK_S}"))
-    return forecasts.where(f"sec > {cut} AND actual_bytes IS NOT NULL")
+    cut, sec = training_cut(readings), F.col("sec")
+    forecasts = Forecaster.fit(readings.where(sec <= cut)).predict(readings.where(sec > cut - LOOKBACK_S))
+    return forecasts.where((sec > cut) & F.isnotnull("actual_bytes"))
 
 
 def free_memory_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of free memory five seconds ahead, beside what then happened."""
     return forecast_held_out(free_memory(read_records(spark, data_dir)))
+
+
+def _examples(readings: DataFrame) -> DataFrame:
+    return describe_recent_past(readings, {"actual_bytes": Nearby(F.max("free_bytes"), HORIZON_S, HORIZON_S)})
+
+
+def _features() -> dict[str, Column]:
+    """Each feature is one guess at the coming change in GiB. The model learns how far to trust each."""
+    level, speed, drift, zero = F.col("level"), F.col("speed"), F.col("drift"), F.lit(0.0)
+    fall = F.least(HORIZON_S * drift, zero)
+    return {
+        "falls_on": F.greatest(fall, -level),
+        "falls_to_low": F.greatest(fall, F.col("low") - level),
+        "rises_on": F.greatest(HORIZON_S * drift, zero),
+        "rises_to_high": F.least(F.greatest(HORIZON_S * speed, zero), F.col("high") - level),
+        "sudden_drop": F.least(speed - drift, zero),
+        "sudden_gain": F.greatest(speed - drift, zero),
+        "back_to_usual": F.col("usual") - level,
+    }

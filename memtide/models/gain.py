@@ -11,14 +11,14 @@ regressed out first.
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memtide.functions.arithmetic import clamp
-from memtide.functions.control_law import IS_COMPLETE
+from memtide.functions.arithmetic import clamp, positive_or
+from memtide.functions.records import describes_store, is_complete
 from memtide.models.history import in_gib, training_cut
 from memtide.operators.ordered import Nearby, with_nearby
-from memtide.operators.readings import controller_readings, describes_store
+from memtide.operators.readings import controller_readings
 from memtide.session import checkpointed
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import read_profiles, read_records
@@ -41,40 +41,24 @@ def recommend_gains(
     none. A class keeps the standard gain unless its response is positive by three standard errors
     and lowers that error; ``basis`` says which case applies.
     """
-    readings = checkpointed(controller_readings(records.where(describes_store())).where(IS_COMPLETE))
-    steps = _steps(readings).join(profiles, "host", "left").selectExpr(
-        f"IF(total_bytes > 0, total_bytes, {settings.total_bytes}) AS total_bytes",
-        f"IF(quota_bytes > 0, quota_bytes, {settings.quota_bytes}) AS quota_bytes",
-        f"sec >= {training_cut(readings)} AS held_out",
-        *_VARIABLES,
+    readings = checkpointed(controller_readings(records.where(describes_store())).where(is_complete()))
+    steps = (
+        _steps(readings)
+        .join(profiles.select("host", *_CLASS), "host", "left")
+        .withColumns({limit: positive_or(F.col(limit), getattr(settings, limit)) for limit in _CLASS})
+        .withColumn("held_out", F.col("sec") >= training_cut(readings))
     )
-    moments = "struct(samples, released_released AS xx, released_freed AS xy, freed_freed AS yy)"
-    parts = (
-        _partial_covariances(steps)
-        .groupBy(*_CLASS)
-        .agg(
-            F.expr(f"max(IF(held_out, NULL, {moments})) AS early"),
-            F.expr(f"max(IF(held_out, {moments}, NULL)) AS late"),
-        )
+    response, error_ratio = F.col("response"), F.col("held_out_error_ratio")
+    basis = (
+        F.when((F.col("samples") < MIN_SAMPLES) | error_ratio.isNull(), "too little history")
+        .when((response > 3 * F.col("response_error")) & (error_ratio < 1), "fitted")
+        .otherwise("no clear response")
     )
-    residual = "greatest(early.yy - response * early.xy, 0)"
-    freedom = f"greatest(early.samples - {len(_VARIABLES)}, 0)"
-    held_out_error = "late.yy - 2 * response * late.xy + response * response * late.xx"
-    basis = f"""CASE
-        WHEN samples < {MIN_SAMPLES} OR held_out_error_ratio IS NULL THEN 'too little history'
-        WHEN response > 3 * response_error AND held_out_error_ratio < 1 THEN 'fitted'
-        ELSE 'no clear response'
-    END"""
-    fitted_gain = clamp(f"{settings.gain}D / response", *GAIN_RANGE)
-    return parts.selectExpr(
-        *_CLASS,
-        "coalesce(early.samples, 0) AS samples",
-        "try_divide(early.xy, early.xx) AS response",
-        f"sqrt(try_divide({residual}, {freedom} * greatest(early.xx, 0))) AS response_error",
-        "coalesce(late.samples, 0) AS held_out_samples",
-        f"try_divide({held_out_error}, late.yy) AS held_out_error_ratio",
-        f"{basis} AS basis",
-        f"IF(basis = 'fitted', {fitted_gain}, {settings.gain}D) AS recommended_gain",
+    fitted_gain = F.when(F.col("basis") == "fitted", clamp(settings.gain / response, *GAIN_RANGE))
+    return (
+        _fit_responses(_partial_covariances(steps))
+        .withColumn("basis", basis)
+        .withColumn("recommended_gain", fitted_gain.otherwise(settings.gain))
     )
 
 
@@ -85,38 +69,58 @@ def controller_gain_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _steps(readings: DataFrame) -> DataFrame:
     """Each second between two others, with what the store released and memory gained after it."""
-    sizes = readings.selectExpr(
-        "host", "sec", f"{in_gib('free_bytes')} AS level", f"{in_gib('df_used_bytes')} AS stored"
+    sizes = readings.select(
+        "host", "sec", in_gib("free_bytes").alias("level"), in_gib("df_used_bytes").alias("stored")
     )
     neighbours = {
-        "level_before": Nearby("max(level)", -1, -1),
-        "level_after": Nearby("max(level)", 1, 1),
-        "stored_after": Nearby("max(stored)", 1, 1),
+        "level_before": Nearby(F.max("level"), -1, -1),
+        "level_after": Nearby(F.max("level"), 1, 1),
+        "stored_after": Nearby(F.max("stored"), 1, 1),
     }
-    return (
-        with_nearby(sizes, ["host"], neighbours)
-        .dropna()
-        .selectExpr(
-            "host",
-            "sec",
-            "level",
-            "level - level_before AS momentum",
-            "stored - stored_after AS released",
-            "level_after - level AS freed",
-        )
-    )
+    changes = {
+        "momentum": F.col("level") - F.col("level_before"),
+        "released": F.col("stored") - F.col("stored_after"),
+        "freed": F.col("level_after") - F.col("level"),
+    }
+    return with_nearby(sizes, ["host"], neighbours).dropna().withColumns(changes)
 
 
 def _partial_covariances(steps: DataFrame) -> DataFrame:
     """Per class and part of history, the covariances that remain once the controls are removed."""
-    keys = (*_CLASS, "held_out")
+
+    def without(control: str, a: str, b: str) -> Column:
+        explained = F.try_divide(F.col(f"{control}_{a}") * F.col(f"{control}_{b}"), f"{control}_{control}")
+        return F.col(f"{a}_{b}") - F.zeroifnull(explained)
+
     pairs = list(combinations_with_replacement(_VARIABLES, 2))
-    moments = steps.groupBy(*keys).agg(
-        F.expr("count(*) AS samples"), *(F.expr(f"covar_pop({a}, {b}) AS {a}_{b}") for a, b in pairs)
+    moments = steps.groupBy(*_CLASS, "held_out").agg(
+        F.count("*").alias("samples"), *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs)
     )
     for control in _CONTROLS:
         pairs = [pair for pair in pairs if control not in pair]
-        explained = f"coalesce(try_divide({control}_{{}} * {control}_{{}}, {control}_{control}), 0)"
-        remaining = (f"{a}_{b} - {explained.format(a, b)} AS {a}_{b}" for a, b in pairs)
-        moments = moments.selectExpr(*keys, "samples", *remaining)
+        moments = moments.withColumns({f"{a}_{b}": without(control, a, b) for a, b in pairs})
     return moments
+
+
+def _fit_responses(covariances: DataFrame) -> DataFrame:
+    """Per class, the slope of freed on released memory, its standard error and its held-out error."""
+
+    def moments(held_out: bool) -> list[Column]:
+        names = ("samples", "released_released", "released_freed", "freed_freed")
+        return [F.max(F.when(F.col("held_out") == held_out, F.col(name))) for name in names]
+
+    def at_least_zero(value: Column) -> Column:
+        return F.greatest(value, F.lit(0))
+
+    samples, xx, xy, yy = moments(held_out=False)
+    later_samples, later_xx, later_xy, later_yy = moments(held_out=True)
+    response = F.try_divide(xy, xx)
+    spread = at_least_zero(samples - len(_VARIABLES)) * at_least_zero(xx)
+    later_error = later_yy - 2 * response * later_xy + response * response * later_xx
+    return covariances.groupBy(*_CLASS).agg(
+        F.zeroifnull(samples).alias("samples"),
+        response.alias("response"),
+        F.sqrt(F.try_divide(at_least_zero(yy - response * xy), spread)).alias("response_error"),
+        F.zeroifnull(later_samples).alias("held_out_samples"),
+        F.try_divide(later_error, later_yy).alias("held_out_error_ratio"),
+    )

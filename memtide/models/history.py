@@ -1,9 +1,9 @@
 """What the models share: a split of history by time, and features that look only backward."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memtide.functions.arithmetic import clamp
@@ -17,50 +17,56 @@ TRAINING_PERCENT = 70
 _SPEED_LOOKBACK_S = 15
 
 # Readings beyond this are faults. They are cut off here, so that one cannot dominate a fit.
-_GREATEST_FREE_BYTES = 2**40
+_GREATEST_READING = 2**40
 
 
 def training_cut(readings: DataFrame) -> int:
     """The last second to learn from: the one that ``TRAINING_PERCENT`` of the readings reach."""
-    seconds = readings.groupBy("sec").agg(F.expr("count(*) AS frequency"))
-    cut = with_ranks(seconds, [], "sec").selectExpr(percentile("sec", TRAINING_PERCENT)).first()[0]
+    seconds = readings.groupBy("sec").agg(F.count("*").alias("frequency"))
+    (cut,) = with_ranks(seconds, [], "sec").agg(percentile("sec", TRAINING_PERCENT)).first()
     return cut or 0
 
 
-def in_gib(free_bytes: str) -> str:
-    """A non-null reading of free memory in GiB, within the plausible range."""
-    return f"({clamp(free_bytes, 0, _GREATEST_FREE_BYTES)} / {GIB})"
+def in_gib(reading: str) -> Column:
+    """A non-null reading in GiB, within the plausible range."""
+    return clamp(F.col(reading), 0, _GREATEST_READING) / GIB
 
 
 def describe_recent_past(readings: DataFrame, outcomes: Mapping[str, Nearby]) -> DataFrame:
     """Add the ``outcomes``, and what was known about the host at each reading, in GiB.
 
     ``level`` is the reading, and ``low``, ``high`` and ``usual`` are the extremes and the mean of the
-    last minute. ``speed`` is the latest change per second. ``drift`` is as much of it as the seconds
-    before confirm, so a single spike has a speed but no drift.
+    last minute. ``speed`` is the latest change per second and ``earlier_speed`` the one before.
+    ``drift`` is as much as the two agree on, so a single spike has a speed but no drift.
     """
-    point = "last(struct(sec, level))"
+    point = F.last(F.struct("sec", "level"))
     past = {
         "recent": Nearby(point, -_SPEED_LOOKBACK_S, -1),
         "older": Nearby(point, -_SPEED_LOOKBACK_S, -3),
-        "low": Nearby("min(level)", -LOOKBACK_S, 0),
-        "high": Nearby("max(level)", -LOOKBACK_S, 0),
-        "usual": Nearby("avg(level)", -LOOKBACK_S, 0),
+        "low": Nearby(F.min("level"), -LOOKBACK_S, 0),
+        "high": Nearby(F.max("level"), -LOOKBACK_S, 0),
+        "usual": Nearby(F.avg("level"), -LOOKBACK_S, 0),
     }
-    levels = readings.selectExpr("*", f"{in_gib('free_bytes')} AS level")
-    return with_nearby(levels, ["host"], {**past, **outcomes}).selectExpr(
-        "* EXCEPT (recent, older)",
-        "coalesce((level - recent.level) / (sec - recent.sec), 0) AS speed",
-        "coalesce(try_divide(recent.level - older.level, recent.sec - older.sec), speed) AS before",
-        "IF(speed * before > 0, sign(speed) * least(abs(speed), abs(before)), 0) AS drift",
+    speed, earlier = F.col("speed"), F.col("earlier_speed")
+    drift = F.when(speed * earlier > 0, F.signum(speed) * F.least(F.abs(speed), F.abs(earlier)))
+    return (
+        with_nearby(readings.withColumn("level", in_gib("free_bytes")), ["host"], {**past, **outcomes})
+        .withColumn("speed", F.zeroifnull(_slope(F.col("recent"), F.struct("sec", "level"))))
+        .withColumn("earlier_speed", F.coalesce(_slope(F.col("older"), F.col("recent")), speed))
+        .withColumn("drift", drift.otherwise(0))
+        .drop("recent", "older")
     )
 
 
-def as_vectors(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+def as_vectors(examples: DataFrame, features: Iterable[str]) -> DataFrame:
     """Add the vector column ``features`` that Spark's estimators learn from."""
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
 
 
-def weighted_sum(terms: Sequence[str], weights: Sequence[float]) -> str:
-    """The SQL for a linear model, which Spark can then apply in generated code."""
-    return " + ".join(f"{float(weight)!r}D * ({term})" for term, weight in zip(terms, weights))
+def weighted_sum(features: Mapping[str, Column], weights: Mapping[str, float]) -> Column:
+    """A linear model as an expression, which Spark applies in generated code."""
+    return sum((weight * features[name] for name, weight in weights.items()), F.lit(0.0))
+
+
+def _slope(start: Column, end: Column) -> Column:
+    return F.try_divide(end["level"] - start["level"], end["sec"] - start["sec"])

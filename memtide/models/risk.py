@@ -1,10 +1,11 @@
 """Estimate the chance that a host with enough memory now is about to come under pressure."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memtide.models.history import (
@@ -24,33 +25,11 @@ from memtide.sources.dataset import read_records
 HORIZON_S = 10
 
 
-def _against_headroom(fall: str) -> str:
-    """A fall on a scale from -1 to 1, on which 0.5 would just use up the headroom."""
-    return f"rint(10 * ({fall}) / (abs({fall}) + headroom)) / 10"
-
-
-# Features lie on a grid. Examples in the same cell are counted before the model is fitted, so its
-# iterations run over a number of cells that stops growing with the history.
-_FEATURES = {
-    "room": "rint(4 * log1p(headroom)) / 4",
-    "drifts_down": _against_headroom(f"-{HORIZON_S} * drift"),
-    "speeds_down": _against_headroom(f"-{HORIZON_S} * speed"),
-    "sped_down": _against_headroom(f"-{HORIZON_S} * before"),
-    "back_to_low": _against_headroom("level - low"),
-    "back_to_usual": _against_headroom("level - usual"),
-    "down_from_high": _against_headroom("high - level"),
-}
-_OUTCOMES = {
-    "lowest_ahead": Nearby("min(free_bytes)", 1, HORIZON_S),
-    "seen_until": Nearby("max(sec)", 1, HORIZON_S),
-}
-
-
 @dataclass(frozen=True)
 class RiskModel:
     """A logistic model of pressure within ``HORIZON_S`` seconds."""
 
-    weights: tuple[float, ...]
+    weights: Mapping[str, float]
     intercept: float
     pressure_bytes: int
 
@@ -60,38 +39,36 @@ class RiskModel:
 
         A history with only one kind of outcome gives the same, smoothed, risk everywhere.
         """
+        features = _features()
         cells = checkpointed(
             _examples(readings, pressure_bytes)
-            .where("pressure_follows IS NOT NULL")
-            .groupBy(
-                *(F.expr(f"{formula} AS {name}") for name, formula in _FEATURES.items()),
-                F.expr("double(pressure_follows) AS label"),
-            )
-            .agg(F.expr("count(*) AS weight"))
+            .where(F.isnotnull("pressure_follows"))
+            .withColumns({**features, "label": F.col("pressure_follows").cast("double")})
+            .groupBy(*features, "label")
+            .agg(F.count("*").alias("weight"))
         )
-        outcomes = dict(cells.groupBy("label").sum("weight").collect())
-        if len(outcomes) < 2:
-            odds = (outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1)
-            return cls((0.0,) * len(_FEATURES), math.log(odds), pressure_bytes)
-        estimator = LogisticRegression(weightCol="weight", regParam=1 / sum(outcomes.values()), tol=1e-4)
-        model = estimator.fit(as_vectors(cells, _FEATURES))
-        return cls(tuple(model.coefficients.toArray().tolist()), model.intercept, pressure_bytes)
+        calm, pressed = cells.agg(
+            *(F.zeroifnull(F.sum(F.when(F.col("label") == label, F.col("weight")))) for label in (0, 1))
+        ).first()
+        if not calm or not pressed:
+            return cls({}, math.log((pressed + 1) / (calm + 1)), pressure_bytes)
+        estimator = LogisticRegression(weightCol="weight", regParam=1 / (calm + pressed), tol=1e-4)
+        model = estimator.fit(as_vectors(cells, features))
+        return cls(dict(zip(features, model.coefficients.toArray().tolist())), model.intercept, pressure_bytes)
 
     def predict(self, readings: DataFrame) -> DataFrame:
         """The ``risk`` of each reading above pressure, and ``pressure_follows`` where known."""
-        score = weighted_sum([*_FEATURES.values(), "1"], [*self.weights, self.intercept])
-        return _examples(readings, self.pressure_bytes).selectExpr(
-            "host", "sec", "pressure_follows", f"1 / (1 + exp(-({score}))) AS risk"
-        )
+        score = weighted_sum(_features(), self.weights) + self.intercept
+        risk = (1 / (1 + F.exp(-score))).alias("risk")
+        return _examples(readings, self.pressure_bytes).select("host", "sec", "pressure_follows", risk)
 
 
 def assess_held_out(readings: DataFrame) -> DataFrame:
     """Learn from the earlier readings, and assess the later ones whose outcome is known."""
     readings = checkpointed(readings)
-    cut = training_cut(readings)
-    model = RiskModel.fit(readings.where(f"sec <= {cut}"))
-    risks = model.predict(readings.where(f"sec > {cut - LOOKBACK_S}"))
-    return risks.where(f"sec > {cut} AND pressure_follows IS NOT NULL")
+    cut, sec = training_cut(readings), F.col("sec")
+    risks = RiskModel.fit(readings.where(sec <= cut)).predict(readings.where(sec > cut - LOOKBACK_S))
+    return risks.where((sec > cut) & F.isnotnull("pressure_follows"))
 
 
 def pressure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +77,37 @@ def pressure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _examples(readings: DataFrame, pressure_bytes: int) -> DataFrame:
-    follows = f"IF(seen_until = sec + {HORIZON_S}, lowest_ahead <= {pressure_bytes}, NULL)"
+    ahead = {
+        "lowest_ahead": Nearby(F.min("free_bytes"), 1, HORIZON_S),
+        "seen_until": Nearby(F.max("sec"), 1, HORIZON_S),
+    }
+    is_known = F.col("seen_until") == F.col("sec") + HORIZON_S
     return (
-        describe_recent_past(readings, _OUTCOMES)
-        .where(f"free_bytes > {pressure_bytes}")
-        .selectExpr(
-            "*", f"level - {pressure_bytes} / {GIB} AS headroom", f"{follows} AS pressure_follows"
-        )
+        describe_recent_past(readings, ahead)
+        .where(F.col("free_bytes") > pressure_bytes)
+        .withColumn("headroom", F.col("level") - pressure_bytes / GIB)
+        .withColumn("pressure_follows", F.when(is_known, F.col("lowest_ahead") <= pressure_bytes))
     )
+
+
+def _features() -> dict[str, Column]:
+    """The features, on a grid.
+
+    Examples in the same cell are counted before the model is fitted, so its iterations run over a
+    number of cells that stops growing with the history.
+    """
+    level, headroom = F.col("level"), F.col("headroom")
+
+    def against_headroom(fall: Column) -> Column:
+        """A fall on a scale from -1 to 1, on which 0.5 would just use up the headroom."""
+        return F.rint(10 * fall / (F.abs(fall) + headroom)) / 10
+
+    return {
+        "room": F.rint(4 * F.log1p(headroom)) / 4,
+        "drifts_down": against_headroom(-HORIZON_S * F.col("drift")),
+        "speeds_down": against_headroom(-HORIZON_S * F.col("speed")),
+        "sped_down": against_headroom(-HORIZON_S * F.col("earlier_speed")),
+        "back_to_low": against_headroom(level - F.col("low")),
+        "back_to_usual": against_headroom(level - F.col("usual")),
+        "down_from_high": against_headroom(F.col("high") - level),
+    }

@@ -15,34 +15,36 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Returns:
         ``node`` and ``root`` for every node with an edge, except the roots themselves.
     """
-    edges = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    directed = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    edges = directed.where(F.col("high") != F.col("low"))
     while True:
         edges = checkpointed(_small_star(_large_star(edges)))
         if _are_stars(edges):
-            return edges.selectExpr("high AS node", "low AS root")
+            return edges.toDF("node", "root")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.expr("min(low) AS lowest"))
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return edges.join(least, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours over to the least of them."""
+    handed_over = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
         edges.join(_least_neighbours(edges), "high")
-        .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
+        .select(handed_over.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    unsettled = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
+    ends = edges.unpivot([], ["high", "low"], "end", "node")
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -3,35 +3,42 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from memtide.functions.arithmetic import clamp
+from memtide.functions.arithmetic import clamp, int64
+from memtide.functions.arrays import let
 from memtide.functions.control_law import ControlLaw
 from memtide.operators.fold import run_machine
 from memtide.operators.ordered import CHUNK_SECONDS
 from memtide.operators.readings import LAST_READINGS_SQL, TIMED_RECORDS_SQL, controller_readings
 from memtide.settings import STANDARD, ControlSettings
 
-# Whether a row of ``trace_sizes`` changed the size, and so gave an order.
-CHANGED = "(next_bytes != prev_bytes)"
 
-
-def walk_effect(moves: str, quota: str) -> str:
+def walk_effect(moves: Column, quota: Column) -> Column:
     """What an array of moves, each held within zero and ``quota``, does to any size in that range.
 
     Such a walk shifts every size alike, except that it cannot end below the walk from zero or above
     the walk from the quota. So three numbers describe it.
     """
-    held = f"(size, move) -> {clamp('size + move', '0L', quota)}"
-    return f"""named_struct(
-        'shift', aggregate({moves}, 0L, (shift, move) -> shift + move),
-        'lowest', aggregate({moves}, 0L, {held}),
-        'highest', aggregate({moves}, {quota}, {held}))"""
+    zero = int64(0)
+
+    def held(size: Column, move: Column) -> Column:
+        return clamp(size + move, zero, quota)
+
+    def describe(walk: Column) -> Column:
+        return F.struct(
+            F.aggregate(walk, zero, lambda shift, move: shift + move).alias("shift"),
+            F.aggregate(walk, zero, held).alias("lowest"),
+            F.aggregate(walk, quota, held).alias("highest"),
+        )
+
+    return let(moves, describe)
 
 
-def after_walk(size: str, effect: str) -> str:
+def after_walk(size: Column, effect: Column) -> Column:
     """The size after the moves that a ``walk_effect`` stands for."""
-    return clamp(f"{size} + {effect}.shift", f"{effect}.lowest", f"{effect}.highest")
+    return clamp(size + effect["shift"], effect["lowest"], effect["highest"])
 
 
 @dataclass(frozen=True)
@@ -44,22 +51,24 @@ class _StoreSize:
 
     law: ControlLaw
 
-    def start(self) -> str:
+    def start(self) -> Column:
         return self.law.quota_bytes
 
-    def advance(self, state: str, row: str) -> str:
-        delta = f"{row}.delta_bytes"
-        return f"IF({delta} IS NULL, {state}, {self.law.next_size(state, delta)})"
+    def advance(self, state: Column, row: Column) -> Column:
+        delta = row["delta_bytes"]
+        return F.when(delta.isNull(), state).otherwise(self.law.next_size(state, delta))
 
-    def effect(self, rows: str) -> str:
-        later_moves = f"slice(array_compact({rows}.move_bytes), 2, size({rows}))"
-        return f"""named_struct(
-            'delta_bytes', get(array_compact({rows}.delta_bytes), 0),
-            'walk', {walk_effect(later_moves, self.law.quota_bytes)})"""
+    def effect(self, rows: Column) -> Column:
+        later_moves = F.slice(F.array_compact(rows["move_bytes"]), 2, F.size(rows))
+        return F.struct(
+            F.get(F.array_compact(rows["delta_bytes"]), 0).alias("first_delta"),
+            walk_effect(later_moves, self.law.quota_bytes).alias("walk"),
+        )
 
-    def apply(self, state: str, effect: str) -> str:
-        first = self.law.next_size(state, f"{effect}.delta_bytes")
-        return f"IF({effect}.delta_bytes IS NULL, {state}, {after_walk(first, f'{effect}.walk')})"
+    def apply(self, state: Column, effect: Column) -> Column:
+        delta = effect["first_delta"]
+        walked = after_walk(self.law.next_size(state, delta), effect["walk"])
+        return F.when(delta.isNull(), state).otherwise(walked)
 
 
 def trace_sizes(
@@ -82,18 +91,28 @@ def trace_sizes(
     Returns:
         The readings with ``prev_bytes``, ``next_bytes`` and ``evict_bytes``.
     """
-    steps = readings.selectExpr(
-        "*", f"IF({law.acts()}, {law.delta_bytes()}, NULL) AS delta_bytes"
-    ).selectExpr("*", f"nvl2(delta_bytes, {law.move_bytes('delta_bytes')}, NULL) AS move_bytes")
-    saved = None if saved_sizes is None else saved_sizes.selectExpr(*keys, "size_bytes AS state")
-    return run_machine(steps, keys, _StoreSize(law), saved, span).selectExpr(
+    free, delta, size = F.col("free_bytes"), F.col("delta_bytes"), F.col("state_after")
+    corrections = readings.withColumn("delta_bytes", F.when(law.acts(), law.delta_bytes(free)))
+    steps = corrections.withColumn("move_bytes", F.when(delta.isNotNull(), law.move_bytes(delta)))
+    saved = None if saved_sizes is None else saved_sizes.withColumnRenamed("size_bytes", "state")
+    return run_machine(steps, keys, _StoreSize(law), saved, span).select(
         *readings.columns,
-        "state_before AS prev_bytes",
-        "state_after AS next_bytes",
-        f"{law.evict_bytes('state_after')} AS evict_bytes",
+        F.col("state_before").alias("prev_bytes"),
+        size.alias("next_bytes"),
+        law.evict_bytes(size, free, F.col("df_used_bytes")).alias("evict_bytes"),
     )
 
 
+def size_changed() -> Column:
+    """Whether a row of ``trace_sizes`` changed the size, and so gave an order."""
+    return F.col("next_bytes") != F.col("prev_bytes")
+
+
+def size_shrank() -> Column:
+    """Whether a row of ``trace_sizes`` made the store smaller."""
+    return F.col("next_bytes") < F.col("prev_bytes")
+
+
 def issue_orders(
     readings: DataFrame,
     law: ControlLaw,
@@ -101,7 +120,7 @@ def issue_orders(
     saved_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``trace_sizes`` in which the size changes: one per eviction order."""
-    return trace_sizes(readings.where(law.acts()), law, keys, saved_sizes).where(CHANGED)
+    return trace_sizes(readings.where(law.acts()), law, keys, saved_sizes).where(size_changed())
 
 
 def orders_from_records(records: DataFrame, settings: ControlSettings = STANDARD) -> DataFrame:

@@ -1,10 +1,11 @@
 """Decode the messages of the metric and eviction topics, in batches and streams alike."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from memtide.functions.records import POSITION
-from memtide.functions.wire import PAYLOAD_TEXT, PAYLOAD_TEXT_SQL, order_host, order_size
-from memtide.sources.schemas import ENVELOPE_FIELDS, RECORD_FIELDS
+from memtide.functions.wire import PAYLOAD_TEXT_SQL, as_text, order_host, order_size
+from memtide.sources.schemas import ENVELOPE_FIELDS, MESSAGE_FIELDS, RECORD_FIELDS
 
 # The keys of an agent's JSON object. Values are read as text, so that 64-bit integers stay exact.
 _JSON_OBJECT = (
@@ -12,8 +13,7 @@ _JSON_OBJECT = (
     "time: {number}, `interval`: {number}, host: STRING, plugin: STRING, "
     "plugin_instance: STRING, type: STRING, type_instance: STRING>"
 )
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_LABELS = ("host", "plugin", "plugin_instance", "type AS metric_type", "type_instance")
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Why a message is rejected when a field of its record comes out null.
 _FAULTS = {
@@ -30,52 +30,45 @@ _FAULTS = {
 }
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def judge_messages(messages: DataFrame, keep_payloads: bool = False) -> DataFrame:
     """Add the ten record fields to each message, and the ``reason`` if it is invalid.
 
     A message is a JSON array, of which only the first object is read; whatever follows that object
-    is ignored. ``msg_key`` and ``msg_value`` are kept for invalid messages only.
+    is ignored. Valid messages lose ``msg_key`` and ``msg_value``, unless ``keep_payloads`` is set.
     """
-    schema = _JSON_OBJECT.format(number="DOUBLE")
-    first_object = f"from_json(substr({PAYLOAD_TEXT}, 2), '{schema}', {_STANDARD_JSON})"
-    # Filters are not pushed through a generator, so they cannot cause a second parse.
-    parsed = messages.selectExpr(
-        *ENVELOPE_FIELDS, "msg_key", "msg_value", f"inline(array({first_object}))"
-    )
-    typed = parsed.selectExpr(
-        *ENVELOPE_FIELDS,
-        "msg_key",
-        "msg_value",
-        f"{_truncated('get(`values`, 0)')} AS metric_value",
-        "get(dstypes, 0) AS dstypes",
-        "get(dsnames, 0) AS dsnames",
-        f"{_whole_second_ms('time')} AS time_ms",
-        "`interval` AS interval_s",
-        *_LABELS,
-    )
-    return typed.selectExpr("*", f"{_reason()} AS reason").selectExpr(
-        *ENVELOPE_FIELDS,
-        *RECORD_FIELDS,
-        "IF(reason IS NULL, NULL, msg_key) AS msg_key",
-        "IF(reason IS NULL, NULL, msg_value) AS msg_value",
-        "reason",
+    after_bracket = F.substr(as_text(), F.lit(2))
+    first_object = F.from_json(after_bracket, _JSON_OBJECT.format(number="DOUBLE"), _STANDARD_JSON)
+    typed = messages.select(*MESSAGE_FIELDS, _unpacked_once(first_object)).select(
+        *MESSAGE_FIELDS,
+        _truncated(F.get("values", 0)).alias("metric_value"),
+        F.get("dstypes", 0).alias("dstypes"),
+        F.get("dsnames", 0).alias("dsnames"),
+        _whole_second_ms(F.col("time")).alias("time_ms"),
+        F.col("interval").alias("interval_s"),
+        *_labels(),
     )
+    judged = typed.withColumn("reason", _reason())
+    if keep_payloads:
+        return judged
+    return judged.withColumns({name: F.when(~is_valid(), F.col(name)) for name in ("msg_key", "msg_value")})
+
+
+def is_valid() -> Column:
+    """Whether a row of ``judge_messages`` or ``judge_orders`` could be decoded."""
+    return F.isnull("reason")
 
 
 def valid_records(judged: DataFrame, strict: bool = False) -> DataFrame:
     """The records of the valid messages among the rows of ``judge_messages``.
 
-    With ``strict``, the first invalid message fails the job with an error that quotes it.
+    With ``strict``, an invalid message fails the job with an error that quotes it.
     """
     if not strict:
-        return judged.where("reason IS NULL").selectExpr(*ENVELOPE_FIELDS, *RECORD_FIELDS)
-    complaint = (
-        "format_string('Invalid message at partition %d, offset %d (%s): %s', "
-        f"msg_partition, msg_offset, reason, {PAYLOAD_TEXT})"
-    )
-    # As a generator's input, the check runs whichever columns or rows are asked for later.
-    record = f"IF(reason IS NULL, struct({', '.join(RECORD_FIELDS)}), raise_error({complaint}))"
-    return judged.selectExpr(*ENVELOPE_FIELDS, f"inline(array({record}))")
+        return judged.where(is_valid()).select(*ENVELOPE_FIELDS, *RECORD_FIELDS)
+    complaint = "Invalid message at partition %d, offset %d (%s): %s"
+    failure = F.raise_error(F.format_string(complaint, *POSITION, "reason", as_text()))
+    record = F.when(is_valid(), F.struct(*RECORD_FIELDS)).otherwise(failure)
+    return judged.select(*ENVELOPE_FIELDS, _unpacked_once(record))
 
 
 def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
@@ -90,70 +83,76 @@ def decode_every_value(messages: DataFrame) -> DataFrame:
     """
     # Spark's parser stops after the first value. A seal behind the text is reached only if the
     # text is exactly one value, and a text cannot forge its own hash.
-    sealed = f"concat('[', {PAYLOAD_TEXT}, ',', xxhash64(msg_value), ']')"
-    schema = _JSON_OBJECT.format(number="STRING")
-    objects = (
-        messages.selectExpr(
-            *POSITION,
-            "xxhash64(msg_value) AS seal",
-            f"explode(array(try_parse_json({sealed}))) AS document",
-        )
-        .where("try_variant_get(document, '$[1]', 'BIGINT') = seal")
-        .selectExpr(
+    seal = F.xxhash64("msg_value")
+    sealed = F.concat(F.lit("["), as_text(), F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = F.struct(seal.alias("seal"), F.try_parse_json(sealed).alias("document"))
+    elements = F.try_variant_get("document", "$[0]", "ARRAY<VARIANT>")
+    fields = F.col("element").try_cast(_JSON_OBJECT.format(number="STRING"))
+    return (
+        messages.select(*POSITION, _unpacked_once(parsed))
+        .where(F.try_variant_get("document", "$[1]", "BIGINT") == F.col("seal"))
+        .select(*POSITION, F.posexplode_outer(elements).alias("object_index", "element"))
+        .select(*POSITION, "object_index", _unpacked_once(fields))
+        .where(_finite(F.col("interval")).isNotNull())
+        .select("*", F.posexplode("values").alias("value_index", "value"))
+        .select(
             *POSITION,
-            "posexplode(try_variant_get(document, '$[0]', 'ARRAY<VARIANT>')) "
-            "AS (object_index, element)",
+            "object_index",
+            "value_index",
+            _whole_second_ms(F.col("time").try_cast("double")).alias("time_ms"),
+            *_labels(),
+            F.get("dstypes", "value_index").alias("dstype"),
+            F.get("dsnames", "value_index").alias("dsname"),
+            _finite(F.col("value")).alias("reading"),
         )
-        .selectExpr(*POSITION, "object_index", f"inline(array(try_cast(element AS {schema})))")
-        .where(f"{_finite('`interval`')} IS NOT NULL")
+        .dropna()
     )
-    values = objects.selectExpr("*", "posexplode(`values`) AS (value_index, value)")
-    return values.selectExpr(
-        *POSITION,
-        "object_index",
-        "value_index",
-        f"{_whole_second_ms('try_cast(time AS DOUBLE)')} AS time_ms",
-        *_LABELS,
-        "get(dstypes, value_index) AS dstype",
-        "get(dsnames, value_index) AS dsname",
-        f"{_finite('value')} AS reading",
-    ).dropna()
 
 
 def judge_orders(messages: DataFrame) -> DataFrame:
     """Add ``host`` and ``evict_bytes`` to each eviction message, and the ``reason`` if invalid."""
-    return messages.selectExpr(
-        "*",
-        f"{order_host(PAYLOAD_TEXT)} AS host",
-        f"{order_size(PAYLOAD_TEXT)} AS evict_bytes",
-        "IF(evict_bytes IS NULL, 'the payload does not end in a tab and a size', NULL) AS reason",
-    )
+    orders = messages.withColumns({"host": order_host(as_text()), "evict_bytes": order_size(as_text())})
+    fault = F.when(F.isnull("evict_bytes"), "the payload does not end in a tab and a size")
+    return orders.withColumn("reason", fault)
 
 
-def _truncated(number_text: str) -> str:
+def _unpacked_once(struct: Column) -> Column:
+    """The fields of ``struct`` as columns, from exactly one evaluation per row.
+
+    Filters and column pruning stop at a generator, so they can neither repeat a parse nor skip a check.
+    """
+    return F.inline(F.array(struct))
+
+
+def _labels() -> list[Column | str]:
+    return ["host", "plugin", "plugin_instance", F.col("type").alias("metric_type"), "type_instance"]
+
+
+def _truncated(number_text: Column) -> Column:
     # A failed cast costs an exception, so fractions do not try the integer cast first.
-    exact = f"try_cast(IF(contains({number_text}, '.'), NULL, {number_text}) AS BIGINT)"
-    return f"coalesce({exact}, try_cast(try_cast({number_text} AS DOUBLE) AS BIGINT))"
+    exact = F.when(~number_text.contains("."), number_text).try_cast("bigint")
+    return F.coalesce(exact, number_text.try_cast("double").try_cast("bigint"))
 
 
-def _finite(number_text: str) -> str:
-    number = f"try_cast({number_text} AS DOUBLE)"
-    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
+def _finite(number_text: Column) -> Column:
+    number = number_text.try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
-def _whole_second_ms(seconds: str) -> str:
-    return f"try_multiply(try_cast({seconds} AS BIGINT), 1000L)"
+def _whole_second_ms(seconds: Column) -> Column:
+    return F.try_multiply(seconds.try_cast("bigint"), F.lit(1000))
 
 
-def _reason() -> str:
-    nothing_read = " AND ".join(f"{field} IS NULL" for field in RECORD_FIELDS)
-    faults = " ".join(f"WHEN {field} IS NULL THEN '{fault}'" for field, fault in _FAULTS.items())
-    return f"""CASE
-        WHEN msg_value IS NULL THEN 'the payload is null'
-        WHEN length(msg_value) = 0 THEN 'the payload is empty'
-        WHEN {nothing_read} THEN 'no metric object follows the first character'
-        {faults}
-    END"""
+def _reason() -> Column:
+    first_read = F.coalesce(*(F.when(F.isnotnull(field), True) for field in RECORD_FIELDS))
+    reason = (
+        F.when(F.isnull("msg_value"), "the payload is null")
+        .when(F.length("msg_value") == 0, "the payload is empty")
+        .when(first_read.isNull(), "no metric object follows the first character")
+    )
+    for field, fault in _FAULTS.items():
+        reason = reason.when(F.isnull(field), fault)
+    return reason
 
 
 def _object_pattern(depth: int) -> str:

@@ -12,33 +12,31 @@ stretch of rows can be written down without knowing the state it starts from, th
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from memtide.functions.arrays import states_before
 from memtide.operators.ordered import CHUNK_SECONDS, chunk_of
 from memtide.session import shuffle_width
 
-# Appending to an array copies it, so long arrays of states are put together from slices this long.
-_SLICE = 32
-
 
 class ChunkRule(Protocol):
-    """How a state crosses whole chunks. All arguments and results are SQL."""
+    """How a state crosses whole chunks."""
 
-    def start(self) -> str:
+    def start(self) -> Column:
         """The state of a key that has no saved one."""
 
-    def effect(self, rows: str) -> str:
+    def effect(self, rows: Column) -> Column:
         """A small value that tells what a sorted array of rows does to any state."""
 
-    def apply(self, state: str, effect: str) -> str:
+    def apply(self, state: Column, effect: Column) -> Column:
         """The state after the rows that ``effect`` stands for."""
 
 
 class Machine(ChunkRule, Protocol):
     """A chunk rule that can also take single steps."""
 
-    def advance(self, state: str, row: str) -> str:
+    def advance(self, state: Column, row: Column) -> Column:
         """The state after one row."""
 
 
@@ -53,55 +51,43 @@ def run_machine(
 
     ``saved`` holds the keys and the ``state`` of those that continue from an earlier run.
     """
-    chunks = with_entry_state(pack_chunks(rows, keys, span), keys, machine, saved)
-    replayed = chunks.selectExpr(
-        *keys, f"{_with_states('rows', 'entry_state', machine.advance)} AS (item, state_before)"
-    )
-    return replayed.selectExpr(
-        *keys, "item.*", "state_before", f"{machine.advance('state_before', 'item')} AS state_after"
+    chunks = pack_chunks(rows, keys, span)
+    states = states_before(F.col("rows"), F.col("entry_state"), machine.advance)
+    return (
+        join_entries(chunks, entry_states(chunks, keys, machine, saved), keys)
+        .select(*keys, F.inline(F.arrays_zip("rows", states)).alias("row", "state_before"))
+        .withColumn("state_after", machine.advance(F.col("state_before"), F.col("row")))
+        .select(*keys, "row.*", "state_before", "state_after")
     )
 
 
 def pack_chunks(rows: DataFrame, keys: Sequence[str], span: int = CHUNK_SECONDS) -> DataFrame:
     """One row per key and ``chunk``, whose array ``rows`` holds at most ``span`` seconds in order."""
-    fields = ["sec", *(column for column in rows.columns if column not in {"sec", *keys})]
+    row = F.struct("sec", *(column for column in rows.columns if column not in {"sec", *keys}))
     # Chunks are few bytes but much work, so their tasks are not left to be merged by size.
     return (
-        rows.selectExpr("*", f"{chunk_of('sec', span)} AS chunk")
+        rows.withColumn("chunk", chunk_of(F.col("sec"), span))
         .repartition(shuffle_width(rows.sparkSession), *keys, "chunk")
         .groupBy(*keys, "chunk")
-        .agg(F.expr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS rows"))
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
     )
 
 
-def with_entry_state(
+def entry_states(
     chunks: DataFrame, keys: Sequence[str], rule: ChunkRule, saved: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``entry_state`` to the rows of ``pack_chunks``: the state before the chunk's first row."""
-    chains = (
-        chunks.selectExpr(*keys, "chunk", f"{rule.effect('rows')} AS effect")
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(chunk, effect))) AS links"))
-    )
+    """The keys, ``chunk`` and ``entry_state`` before the first row, for the rows of ``pack_chunks``."""
+    link = F.struct("chunk", rule.effect(F.col("rows")).alias("effect"))
+    links = chunks.select(*keys, link.alias("link"))
+    chains = links.groupBy(*keys).agg(F.sort_array(F.collect_list("link")).alias("links"))
     start = rule.start()
     if saved is not None:
-        chains = chains.join(saved, list(keys), "left")
-        start = f"coalesce(state, {start})"
-    entered = _with_states("links", start, lambda state, link: rule.apply(state, f"{link}.effect"))
-    entries = chains.selectExpr(*keys, f"{entered} AS (link, entry_state)").selectExpr(
-        *keys, "link.chunk", "entry_state"
-    )
-    return chunks.join(entries.hint("shuffle_hash"), [*keys, "chunk"])
+        chains = chains.join(saved.select(*keys, "state"), list(keys), "left")
+        start = F.coalesce("state", start)
+    states = states_before(F.col("links"), start, lambda state, link: rule.apply(state, link["effect"]))
+    return chains.select(*keys, F.inline(F.arrays_zip("links.chunk", states)).alias("chunk", "entry_state"))
 
 
-def _with_states(items: str, start: str, advance) -> str:
-    """A generator of each element of the array ``items`` with the state before it."""
-    slice_states = f"""aggregate(
-        slice({items}, cut, {_SLICE}),
-        slice(element_at(done, -1), -1, 1),
-        (states, item) -> concat(states, array({advance("element_at(states, -1)", "item")})))"""
-    states = f"""flatten(aggregate(
-        sequence(1, size({items}), {_SLICE}),
-        array(array({start})),
-        (done, cut) -> concat(done, array(slice({slice_states}, 2, {_SLICE})))))"""
-    return f"inline(arrays_zip({items}, slice({states}, 1, size({items}))))"
+def join_entries(chunks: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring entry states to the tasks that hold their chunks, so the chunks are not shuffled again."""
+    return chunks.join(entries.hint("shuffle_hash"), [*keys, "chunk"])

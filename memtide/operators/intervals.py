@@ -2,17 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memtide.operators.ordered import Measure
-
-# Later than any timestamp: the end of an interval that is still open.
-END_OF_TIME = 2**44
+from memtide.operators.ordered import Measure, measure_values, merge_measures
 
 # Blocks of level n are 16**n seconds long and start at a multiple of their length.
+_FAN_OUT = 16
 _TOP_LEVEL = 11
 
+# Later than any timestamp: the end of an interval that is still open.
+END_OF_TIME = _FAN_OUT**_TOP_LEVEL
+
 
 def aggregate_covering(
     seconds: DataFrame, intervals: DataFrame, measures: Mapping[str, Measure]
@@ -23,35 +24,37 @@ def aggregate_covering(
     measures are aggregated per block, and a second merges the one block it lies in on each level.
     Seconds that no interval covers give no row.
     """
-    merged = [F.expr(f"{measure.function}({name}) AS {name}") for name, measure in measures.items()]
-    valued = intervals.where("start_sec < end_sec").selectExpr(
-        "start_sec", "end_sec", *(f"{measure.value} AS {name}" for name, measure in measures.items())
-    )
+    merged = merge_measures(measures)
+    valued = intervals.select("start_sec", "end_sec", *measure_values(measures))
     blocks = _tiles(valued).groupBy("level", "block").agg(*merged)
-    lookups = seconds.selectExpr("sec", f"explode(sequence(0, {_TOP_LEVEL})) AS level").selectExpr(
-        "*", "shiftright(sec, 4 * level) AS block"
+    return (
+        seconds.select("sec", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))).alias("level"))
+        .withColumn("block", _block_of(F.col("sec")))
+        .join(blocks, ["level", "block"])
+        .groupBy("sec")
+        .agg(*merged)
     )
-    return lookups.join(blocks, ["level", "block"]).groupBy("sec").agg(*merged)
+
+
+def _block_of(second: Column) -> Column:
+    return F.call_function("shiftright", second, 4 * F.col("level"))
 
 
 def _tiles(intervals: DataFrame) -> DataFrame:
     """One row per ``level`` and ``block`` inside the interval whose parent block is not."""
 
-    def blocks(first: str, stop: str) -> str:
-        return f"IF({first} < {stop}, sequence({first}, {stop} - 1), array())"
+    def blocks(first: Column, stop: Column) -> Column:
+        return F.when(first < stop, F.sequence(first, stop - 1)).otherwise(F.array())
 
+    start, end = F.col("start_sec"), F.col("end_sec")
+    inside_from, inside_to = F.col("inside_from"), F.col("inside_to")
+    parents_from = F.least(inside_to, inside_from + F.pmod(-inside_from, _FAN_OUT))
+    parents_to = F.greatest(parents_from, inside_to - F.pmod(inside_to, _FAN_OUT))
+    own_blocks = F.concat(blocks(inside_from, parents_from), blocks(parents_to, inside_to))
+    top_level = F.length(F.hex(end - start)) - 1
     return (
-        intervals.selectExpr("*", "explode(sequence(0, length(hex(end_sec - start_sec)) - 1)) AS level")
-        .selectExpr(
-            "*",
-            "-shiftright(-start_sec, 4 * level) AS inside_from",
-            "shiftright(end_sec, 4 * level) AS inside_to",
-        )
-        .selectExpr("*", "least(inside_to, inside_from + pmod(-inside_from, 16)) AS parents_from")
-        .selectExpr("*", "greatest(parents_from, inside_to - pmod(inside_to, 16)) AS parents_to")
-        .selectExpr(
-            "*",
-            f"explode(concat({blocks('inside_from', 'parents_from')}, "
-            f"{blocks('parents_to', 'inside_to')})) AS block",
-        )
+        intervals.where(start < end)
+        .withColumn("level", F.explode(F.sequence(F.lit(0), top_level)))
+        .withColumns({"inside_from": -_block_of(-start), "inside_to": _block_of(end)})
+        .withColumn("block", F.explode(own_blocks))
     )

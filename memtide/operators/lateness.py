@@ -1,28 +1,54 @@
 """Reconstruct from a captured topic which records came after their second had closed."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from memtide.functions.records import POSITION
 from memtide.operators.ordered import CHUNK_OFFSETS, Measure, with_preceding
-from memtide.operators.readings import TIMED_RECORDS_SQL
+from memtide.operators.readings import TIMED_RECORDS_SQL, timed
 
 # How many seconds a record may trail the newest one before the monitor drops it.
 ALLOWED_LATENESS_S = 1
 
 
-def with_newest_second(records: DataFrame) -> DataFrame:
-    """Each distinct record with how far event time had come in its partition when it arrived.
+def measure_lateness(records: DataFrame) -> DataFrame:
+    """The position, host and second of each distinct record, and how far event time had come by then.
 
-    ``newest_sec`` is the greatest ``sec`` at a lower offset and ``behind_s`` the record's distance
-    from it. Both are null for a partition's first record. Pass only the columns needed afterwards.
+    ``newest_sec`` is the greatest ``sec`` at a lower offset of the partition, and ``behind_s`` the
+    record's distance from it. Both are null for a partition's first record.
     """
-    newest = {"newest_sec": Measure("max", "sec")}
-    seen = with_preceding(records.distinct(), ["msg_partition"], newest, "msg_offset", CHUNK_OFFSETS)
-    return seen.selectExpr("*", "newest_sec - sec AS behind_s")
+    return _with_newest_second(timed(records, required=()).select(*POSITION, "host", "sec").distinct())
+
+
+def is_late(allowance_s: int = ALLOWED_LATENESS_S) -> Column:
+    """Whether a row of ``measure_lateness`` came too late. Never null."""
+    return F.coalesce(F.col("behind_s") > allowance_s, F.lit(False))
 
 
-def is_late(allowance_s: int = ALLOWED_LATENESS_S) -> str:
-    """Whether a row of ``with_newest_second`` came too late. Never null."""
-    return f"coalesce(behind_s > {allowance_s}, false)"
+def on_time(
+    records: DataFrame, wanted: Column, columns: Sequence[str], allowance_s: int = ALLOWED_LATENESS_S
+) -> DataFrame:
+    """The position and ``columns`` of each distinct ``wanted`` record that was not late.
+
+    The other records only move event time on. For that the first of each second is enough, so the
+    rest of them never leave the scan.
+    """
+    record = F.when(wanted, F.struct(*POSITION, *columns))
+    arrivals = (
+        timed(records, required=())
+        .groupBy("msg_partition", "sec", record.alias("record"))
+        .agg(F.min("msg_offset").alias("msg_offset"))
+    )
+    punctual = _with_newest_second(arrivals).where(~is_late(allowance_s))
+    return punctual.where(F.isnotnull("record")).select("record.*")
+
+
+def _with_newest_second(arrivals: DataFrame) -> DataFrame:
+    newest = {"newest_sec": Measure.max(F.col("sec"))}
+    seen = with_preceding(arrivals, ["msg_partition"], F.col("msg_offset"), newest, CHUNK_OFFSETS)
+    return seen.withColumn("behind_s", F.col("newest_sec") - F.col("sec"))
 
 
 RECORD_LATENESS_SQL = f"""

@@ -1,17 +1,18 @@
 """Order-dependent operators that never hand a whole key to one task.
 
-A window over ``PARTITION BY host`` or ``PARTITION BY msg_partition`` sorts all rows of that key in
-one task. These operators cut each key's rows into chunks of ``span`` consecutive positions, work on
-the chunks in parallel, and pass only a summary or the edges of each chunk on to its neighbours. The
-results do not depend on ``span``.
+A window partitioned by host or by topic partition sorts all rows of that key in one task. These
+operators cut each key's rows into chunks of ``span`` consecutive positions, work on the chunks in
+parallel, and pass only a summary or the edges of each chunk on to its neighbours. The results do
+not depend on ``span``.
 
 Keys must not be null, and a position must occur only once per key.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import Literal, NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memtide.functions.arithmetic import floor_div
@@ -19,98 +20,129 @@ from memtide.functions.arithmetic import floor_div
 CHUNK_SECONDS = 4096
 CHUNK_OFFSETS = 16384
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-class Measure(NamedTuple):
-    """An aggregate of the SQL ``value`` that can be merged from the aggregates of parts."""
+@dataclass(frozen=True, eq=False)
+class Measure:
+    """An aggregate of ``value`` that can be put together from the aggregates of parts.
 
-    function: Literal["sum", "min", "max"]
-    value: str
+    Attributes:
+        value: What each row contributes.
+        aggregate: Aggregates rows, and in the same way the results of parts.
+        combine: Merges the results of two parts, of which an empty one is null.
+    """
+
+    value: Column
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[str, str], Column]
+
+    @classmethod
+    def sum(cls, value: Column) -> "Measure":
+        """The sum of ``value``."""
+        return cls(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+
+    @classmethod
+    def count(cls) -> "Measure":
+        """The number of rows."""
+        return cls.sum(F.lit(1))
 
-    def merged(self, left: str, right: str) -> str:
-        """The measure of two parts together. A part without rows is null."""
-        if self.function == "sum":
-            return f"coalesce({left}, 0) + coalesce({right}, 0)"
-        return f"{'least' if self.function == 'min' else 'greatest'}({left}, {right})"
+    @classmethod
+    def min(cls, value: Column) -> "Measure":
+        """The least non-null ``value``."""
+        return cls(value, F.min, F.least)
+
+    @classmethod
+    def max(cls, value: Column) -> "Measure":
+        """The greatest non-null ``value``."""
+        return cls(value, F.max, F.greatest)
 
 
 class Nearby(NamedTuple):
-    """An SQL ``aggregate`` over the seconds from ``sec + first`` to ``sec + last``."""
+    """An ``aggregate`` over the seconds from ``sec + first`` to ``sec + last``."""
 
-    aggregate: str
+    aggregate: Column
     first: int
     last: int
 
 
-def chunk_of(position: str, span: int) -> str:
+def measure_values(measures: Mapping[str, Measure]) -> list[Column]:
+    """What one row contributes to each measure, under the measure's name."""
+    return [measure.value.alias(name) for name, measure in measures.items()]
+
+
+def merge_measures(measures: Mapping[str, Measure]) -> list[Column]:
+    """Aggregates over the columns of ``measure_values``, or over their own earlier results."""
+    return [measure.aggregate(name).alias(name) for name, measure in measures.items()]
+
+
+def chunk_of(position: Column, span: int) -> Column:
     """The number of the chunk that holds ``position``."""
     # Declared never null, so a join on it adds no filter to one side only. Both sides then have
     # the same plan, and Spark computes it once.
-    return f"coalesce({floor_div(position, span)}, 0)"
+    return F.coalesce(floor_div(position, span), F.lit(0))
 
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
+    position: Column,
     measures: Mapping[str, Measure],
-    position: str = "sec",
     span: int = CHUNK_SECONDS,
     totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add each measure over all rows of the same key at lower positions.
+    """Add each measure over all rows of the same key at a lower ``position``.
 
     For a key's first row, sums are 0 and extremes are null. ``totals`` names further columns, each
     holding one of the measures over all rows of the key.
     """
     totals = totals or {}
-    chunk_keys = [*keys, "_chunk"]
-    in_chunk = f"{_window(chunk_keys, position)} {_EARLIER_ROWS}"
-    by_chunk = _window(keys, "_chunk")
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(position).rowsBetween(*EARLIER_ROWS)
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
     local, summary, carry, merged = [], [], [], []
     for name, measure in measures.items():
-        function, value = measure
-        local.append(f"{function}({value}) OVER ({in_chunk}) AS _local_{name}")
-        summary.append(F.expr(f"{function}({value}) AS _chunk_{name}"))
-        carry.append(f"{function}(_chunk_{name}) OVER ({by_chunk} {_EARLIER_ROWS}) AS _carry_{name}")
-        merged.append(f"{measure.merged(f'_carry_{name}', f'_local_{name}')} AS {name}")
+        aggregate = measure.aggregate(measure.value)
+        local.append(aggregate.over(in_chunk).alias(f"_local_{name}"))
+        summary.append(aggregate.alias(name))
+        earlier_chunks = measure.aggregate(name).over(by_chunk.rowsBetween(*EARLIER_ROWS))
+        carry.append(earlier_chunks.alias(f"_carry_{name}"))
+        merged.append(measure.combine(f"_carry_{name}", f"_local_{name}").alias(name))
     for total, name in totals.items():
-        function = measures[name].function
-        carry.append(f"{function}(_chunk_{name}) OVER ({by_chunk} {_ALL_ROWS}) AS {total}")
+        carry.append(measures[name].aggregate(name).over(by_chunk.rowsBetween(*_ALL_ROWS)).alias(total))
 
-    chunked = rows.selectExpr("*", f"{chunk_of(position, span)} AS _chunk")
-    carried = chunked.groupBy(*chunk_keys).agg(*summary).selectExpr(*chunk_keys, *carry)
+    chunked = rows.withColumn("_chunk", chunk_of(position, span))
+    carried = chunked.groupBy(*keys, "_chunk").agg(*summary).select(*keys, "_chunk", *carry)
     # The window leaves the rows partitioned and sorted by chunk, so a merge join does not move them.
     return (
-        chunked.selectExpr("*", *local)
-        .join(carried.hint("merge"), chunk_keys)
-        .selectExpr(*rows.columns, *merged, *totals)
+        chunked.select("*", *local)
+        .join(carried.hint("merge"), [*keys, "_chunk"])
+        .select(*rows.columns, *merged, *totals)
     )
 
 
 def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Prepare counts of an integer ``value``, given in ``frequency``, for ``percentile``."""
-    below = {"below": Measure("sum", "frequency")}
-    return with_preceding(histogram, keys, below, value, totals={"population": "below"})
+    below = {"below": Measure.sum(F.col("frequency"))}
+    return with_preceding(histogram, keys, F.col(value), below, totals={"population": "below"})
 
 
-def percentile(value: str, percent: int) -> str:
+def percentile(value: str, percent: int) -> Column:
     """Aggregate over ``with_ranks``: of n sorted values, the one at ceil(n * percent / 100)."""
-    return f"min(IF((below + frequency) * 100 >= population * {percent}, {value}, NULL))"
+    reached = (F.col("below") + F.col("frequency")) * 100 >= F.col("population") * percent
+    return F.min(F.when(reached, F.col(value)))
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], fields: Sequence[str], span: int = CHUNK_SECONDS
 ) -> DataFrame:
     """Add ``previous``: a struct of ``sec`` and ``fields`` from the key's nearest earlier row."""
-    newest = Measure("max", f"struct({', '.join(['sec', *fields])})")
-    return with_preceding(rows, keys, {"previous": newest}, span=span)
+    return with_preceding(rows, keys, F.col("sec"), {"previous": Measure.max(F.struct("sec", *fields))}, span)
 
 
 def with_next_second(rows: DataFrame, keys: Sequence[str], span: int = CHUNK_SECONDS) -> DataFrame:
     """Add ``next_sec``: the key's nearest later second, or null for its last row."""
-    return with_preceding(rows, keys, {"next_sec": Measure("min", "sec")}, "-sec", span)
+    return with_preceding(rows, keys, -F.col("sec"), {"next_sec": Measure.min(F.col("sec"))}, span)
 
 
 def with_nearby(
@@ -120,19 +152,19 @@ def with_nearby(
 
     Each chunk borrows the few rows beyond its edges that its own rows can see.
     """
+    sec = F.col("sec")
     reach_back = max(0, *(-nearby.first for nearby in columns.values()))
     reach_ahead = max(0, *(nearby.last for nearby in columns.values()))
-    first_chunk = chunk_of(f"sec - {reach_ahead}", span)
-    last_chunk = chunk_of(f"sec + {reach_back}", span)
-    window = _window([*keys, "_chunk"], "sec")
+    seen_from = F.sequence(chunk_of(sec - reach_ahead, span), chunk_of(sec + reach_back, span))
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(sec)
     aggregates = [
-        f"{aggregate} OVER ({window} RANGE BETWEEN {_bound(first)} AND {_bound(last)}) AS {name}"
+        aggregate.over(in_chunk.rangeBetween(first, last)).alias(name)
         for name, (aggregate, first, last) in columns.items()
     ]
     return (
-        rows.selectExpr("*", f"explode(sequence({first_chunk}, {last_chunk})) AS _chunk")
-        .selectExpr("*", *aggregates)
-        .where(f"_chunk = {chunk_of('sec', span)}")
+        rows.withColumn("_chunk", F.explode(seen_from))
+        .select("*", *aggregates)
+        .where(F.col("_chunk") == chunk_of(sec, span))
         .drop("_chunk")
     )
 
@@ -150,46 +182,41 @@ def collapse_runs(
     A run also ends where neighbours lie more than ``max_gap`` seconds apart. Each row holds the
     keys, the label, ``start_sec``, ``end_sec`` and the measures of the run.
     """
-    window = _window([*keys, "_chunk"], "start_sec")
-    adjoins = f"{label} <=> lag({label}) OVER ({window})"
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("start_sec")
+    adjoins = F.col(label).eqNullSafe(F.lag(label).over(in_chunk))
     if max_gap is not None:
-        adjoins += f" AND start_sec - lag(end_sec) OVER ({window}) <= {max_gap}"
-    totals = ["min(start_sec) AS start_sec", "max(end_sec) AS end_sec"]
-    totals += [f"{measure.function}({name}) AS {name}" for name, measure in measures.items()]
+        adjoins &= F.col("start_sec") - F.lag("end_sec").over(in_chunk) <= max_gap
+    totals = [
+        F.min("start_sec").alias("start_sec"),
+        F.max("end_sec").alias("end_sec"),
+        *merge_measures(measures),
+        F.bool_or("_first").alias("_first"),
+        F.bool_or("_last").alias("_last"),
+    ]
 
-    def join_up(pieces: DataFrame, continues: str, *flags: str) -> DataFrame:
+    def join_up(pieces: DataFrame, continues: Column) -> DataFrame:
+        so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
-            pieces.selectExpr("*", f"IF({continues}, 0, 1) AS _opens")
-            .selectExpr("*", f"sum(_opens) OVER ({window} ROWS UNBOUNDED PRECEDING) AS _run")
+            pieces.withColumn("_opens", F.when(continues, 0).otherwise(1))
+            .withColumn("_run", F.sum("_opens").over(so_far))
             .groupBy(*keys, "_chunk", "_run", label)
-            .agg(*map(F.expr, [*totals, *flags]))
-            .drop("_run")
+            .agg(*totals)
         )
 
-    seconds = rows.selectExpr(
+    seconds = rows.select(
         *keys,
         label,
-        f"{chunk_of('sec', span)} AS _chunk",
-        "sec AS start_sec",
-        "sec AS end_sec",
-        *(f"{measure.value} AS {name}" for name, measure in measures.items()),
-    ).selectExpr(
+        chunk_of(F.col("sec"), span).alias("_chunk"),
+        F.col("sec").alias("start_sec"),
+        F.col("sec").alias("end_sec"),
+        *measure_values(measures),
+    ).select(
         "*",
-        f"lag(start_sec) OVER ({window}) IS NULL AS _first",
-        f"lead(start_sec) OVER ({window}) IS NULL AS _last",
+        F.lag("start_sec").over(in_chunk).isNull().alias("_first"),
+        F.lead("start_sec").over(in_chunk).isNull().alias("_last"),
     )
-    pieces = join_up(seconds, adjoins, "any(_first) AS _first", "any(_last) AS _last")
+    pieces = join_up(seconds, adjoins)
     # Only a chunk's first and last piece can go on elsewhere. They leave the chunk to meet.
-    edges_together = pieces.withColumn("_chunk", F.expr("IF(_first OR _last, NULL, _chunk)"))
-    return join_up(edges_together, f"_first AND {adjoins}").drop("_chunk")
-
-
-def _window(keys: Sequence[str], order: str) -> str:
-    partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
-    return f"{partition}ORDER BY {order}"
-
-
-def _bound(offset: int) -> str:
-    if offset == 0:
-        return "CURRENT ROW"
-    return f"{-offset} PRECEDING" if offset < 0 else f"{offset} FOLLOWING"
+    is_inner = ~(F.col("_first") | F.col("_last"))
+    edges_together = pieces.withColumn("_chunk", F.when(is_inner, F.col("_chunk")))
+    return join_up(edges_together, F.col("_first") & adjoins).drop("_chunk", "_run", "_first", "_last")

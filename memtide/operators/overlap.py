@@ -10,7 +10,7 @@ host's seconds. Three things keep the work near the number of real links:
 * Hosts that meet in a crowd are compared in tiles, by many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memtide.operators.components import component_roots
@@ -33,31 +33,31 @@ def group_by_overlap(events: DataFrame, span: int = CHUNK_SECONDS) -> DataFrame:
     """
     events = checkpointed(_with_shared_flag(checkpointed(events.select("host", "sec"))))
     hosts = checkpointed(_with_delegates(events))
-    delegates = hosts.where("host = delegate").select("host", "events", "alike")
+    delegates = hosts.where(F.col("host") == F.col("delegate")).select("host", "events", "alike")
     links = checkpointed(_links(events.where("is_shared").join(delegates, "host"), span))
 
     roots = component_roots(links).withColumnRenamed("node", "delegate")
     outside = (
-        links.selectExpr("stack(2, a, b_alike, b, a_alike) AS (delegate, others)")
+        links.select(F.stack(F.lit(2), "a", "b_alike", "b", "a_alike").alias("delegate", "others"))
         .groupBy("delegate")
-        .agg(F.expr("sum(others) AS outside_links"))
+        .agg(F.sum("others").alias("outside_links"))
     )
-    grouped = hosts.join(outside.join(roots, "delegate", "left"), "delegate", "left").selectExpr(
+    grouped = hosts.join(outside.join(roots, "delegate", "left"), "delegate", "left").select(
         "host",
         "events",
-        "alike - 1 + coalesce(outside_links, 0) AS links",
-        "coalesce(root, delegate) AS group_host",
+        (F.col("alike") - 1 + F.zeroifnull("outside_links")).alias("links"),
+        F.coalesce("root", "delegate").alias("group_host"),
     )
-    sizes = grouped.groupBy("group_host").agg(F.expr("count(*) AS group_size"))
+    sizes = grouped.groupBy("group_host").agg(F.count("*").alias("group_size"))
     return grouped.join(sizes, "group_host").select(*grouped.columns, "group_size")
 
 
-def _is_enough(shared: str, events: str) -> str:
-    return f"({shared} >= 2 AND 3 * {shared} >= {events})"
+def _is_enough(shared: Column, events: Column) -> Column:
+    return (shared >= 2) & (3 * shared >= events)
 
 
 def _with_shared_flag(events: DataFrame) -> DataFrame:
-    return events.join(events.groupBy("sec").agg(F.expr("count(*) > 1 AS is_shared")), "sec")
+    return events.join(events.groupBy("sec").agg((F.count("*") > 1).alias("is_shared")), "sec")
 
 
 def _with_delegates(events: DataFrame) -> DataFrame:
@@ -66,68 +66,64 @@ def _with_delegates(events: DataFrame) -> DataFrame:
     Alike hosts have equally many seconds and the same shared ones, told by a 128-bit fingerprint, so
     they are all linked. A host with too few shared seconds for any link is alike only to itself.
     """
-    fingerprint = """struct(
-        bit_xor(IF(is_shared, xxhash64('left', sec), 0)),
-        bit_xor(IF(is_shared, xxhash64('right', sec), 0)))"""
-    loner = f"IF({_is_enough('count_if(is_shared)', 'count(*)')}, NULL, host)"
+    halves = (F.xxhash64(F.lit(seed), "sec") for seed in ("left", "right"))
+    fingerprint = [F.bit_xor(F.when(F.col("is_shared"), half)) for half in halves]
+    loner = F.when(~_is_enough(F.count_if("is_shared"), F.count("*")), F.col("host"))
     hosts = events.groupBy("host").agg(
-        F.expr("count(*) AS events"), F.expr(f"struct(count(*), {fingerprint}, {loner}) AS kind")
+        F.count("*").alias("events"), F.struct(F.count("*"), *fingerprint, loner).alias("kind")
     )
-    kinds = hosts.groupBy("kind").agg(F.expr("min(host) AS delegate"), F.expr("count(*) AS alike"))
+    kinds = hosts.groupBy("kind").agg(F.min("host").alias("delegate"), F.count("*").alias("alike"))
     return hosts.join(kinds, "kind").drop("kind")
 
 
 def _links(events: DataFrame, span: int) -> DataFrame:
     """The linked delegates ``a`` and ``b``, with the number of hosts that each stands for."""
-    chunks = checkpointed(
-        events.groupBy("host", "events", "alike", F.expr(f"{chunk_of('sec', span)} AS chunk")).agg(
-            F.expr("sort_array(collect_list(sec)) AS secs")
-        )
-    )
-
-    def side(name: str) -> DataFrame:
-        details = (f"{column} AS {name}_{column}" for column in ("events", "alike", "secs"))
-        return chunks.selectExpr(f"host AS {name}", "chunk", *details)
-
+    by_chunk = events.groupBy("host", "events", "alike", chunk_of(F.col("sec"), span).alias("chunk"))
+    chunks = checkpointed(by_chunk.agg(F.sort_array(F.collect_list("sec")).alias("secs")))
     return (
         _candidates(_close_pairs(chunks))
-        .join(side("a"), "a")
-        .join(side("b"), ["b", "chunk"])
-        .groupBy("a", "b", "a_alike", "b_alike", F.expr("greatest(a_events, b_events) AS events"))
-        .agg(F.expr("sum(size(array_intersect(a_secs, b_secs))) AS shared"))
-        .where(_is_enough("shared", "events"))
+        .join(_as_side(chunks, "a"), "a")
+        .join(_as_side(chunks, "b"), ["b", "chunk"])
+        .groupBy("a", "b", "a_alike", "b_alike", F.greatest("a_events", "b_events").alias("events"))
+        .agg(F.sum(F.size(F.array_intersect("a_secs", "b_secs"))).alias("shared"))
+        .where(_is_enough(F.col("shared"), F.col("events")))
         .select("a", "b", "a_alike", "b_alike")
     )
 
 
+def _as_side(hosts: DataFrame, side: str) -> DataFrame:
+    details = {column: f"{side}_{column}" for column in ("events", "alike", "secs")}
+    return hosts.withColumnsRenamed({"host": side, **details})
+
+
 def _close_pairs(chunks: DataFrame) -> DataFrame:
-    """Each second of a host together with each of its next ``_REACH`` seconds."""
-    heads = f"""collect_list(slice(secs, 1, {_REACH})) OVER (
-        PARTITION BY host ORDER BY chunk ROWS BETWEEN 1 FOLLOWING AND {_REACH} FOLLOWING)"""
-    beyond = chunks.selectExpr("host", "chunk", f"sort_array(flatten({heads})) AS beyond")
-    following = f"slice(concat(slice(secs, i + 2, {_REACH}), beyond), 1, {_REACH})"
-    pairs = f"transform(secs, (early, i) -> transform({following}, late -> struct(early, late)))"
-    return chunks.join(beyond, ["host", "chunk"]).selectExpr(
-        "host", "events", f"inline(flatten({pairs})) AS (early, late)"
+    """Each second of a host, ``early``, together with each of its next ``_REACH`` seconds, ``late``."""
+    next_chunks = Window.partitionBy("host").orderBy("chunk").rowsBetween(1, _REACH)
+    heads = F.collect_list(F.slice("secs", 1, _REACH)).over(next_chunks)
+    beyond = chunks.select("host", "chunk", F.sort_array(F.flatten(heads)).alias("beyond"))
+    following = F.slice(F.concat(F.slice("secs", F.col("index") + 2, _REACH), "beyond"), 1, _REACH)
+    return (
+        chunks.join(beyond, ["host", "chunk"])
+        .select("*", F.posexplode("secs").alias("index", "early"))
+        .select("host", "events", "early", F.explode(following).alias("late"))
     )
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
     """The hosts ``a`` < ``b`` of comparable size that hold the same close pair of seconds."""
     meeting = ["early", "late"]
-    crowds = pairs.groupBy(*meeting).count().where("count > 1")
-    tiled = pairs.join(crowds, meeting).selectExpr("*", f"ceil(count / {_HOSTS_PER_TILE}) AS tiles")
-    left = tiled.selectExpr(
-        *meeting, "host AS a", "events AS a_events", "pmod(xxhash64(host), tiles) AS tile"
-    )
-    right = tiled.selectExpr(
-        *meeting, "host AS b", "events AS b_events", "explode(sequence(0L, tiles - 1)) AS tile"
-    )
+    crowds = pairs.groupBy(*meeting).count().where(F.col("count") > 1)
+    crowded = pairs.join(crowds, meeting)
+    tiles = F.ceil(F.col("count") / _HOSTS_PER_TILE)
+    in_own_tile = crowded.withColumn("tile", F.pmod(F.xxhash64("host"), tiles))
+    in_every_tile = crowded.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     # A tile yields far more rows than it holds, so its tasks are not left to be merged by size.
     return (
-        left.repartition(shuffle_width(pairs.sparkSession), *meeting, "tile")
-        .join(right.hint("merge"), [*meeting, "tile"])
-        .where("a < b AND 3 * least(a_events, b_events) >= greatest(a_events, b_events)")
+        _as_side(in_own_tile, "a")
+        .repartition(shuffle_width(pairs.sparkSession), *meeting, "tile")
+        .join(_as_side(in_every_tile, "b").hint("merge"), [*meeting, "tile"])
+        .where(F.col("a") < F.col("b"))
+        .where(_is_enough(F.least("a_events", "b_events"), F.greatest("a_events", "b_events")))
         .select("a", "b")
         .distinct()
     )

@@ -6,28 +6,22 @@ machines share weighs no more afterwards than any other host that reports every
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from memtide.functions.records import (
     CONTROLLER_READINGS,
-    EVENT_SECOND,
-    READING_SOURCES,
     SERIES,
-    STORE_MOUNT,
+    all_present,
     is_usable,
-    last_reading,
+    last_readings,
     supplies,
 )
-
-# What a published window shows for a reading that it lacks.
-_ABSENT_READINGS = {"free_bytes": -1, "cached_bytes": -1, "df_free_bytes": 0, "df_used_bytes": -1}
+from memtide.functions.times import event_second
 
 
 def timed(records: DataFrame, required: Sequence[str] = ("host",)) -> DataFrame:
     """The records that have an event time and the ``required`` labels, with their second."""
-    present = " AND ".join(f"{column} IS NOT NULL" for column in ("time_ms", *required))
-    return records.where(present).selectExpr("*", f"{EVENT_SECOND} AS sec")
+    return records.where(all_present(["time_ms", *required])).withColumn("sec", event_second())
 
 
 def series_records(records: DataFrame) -> DataFrame:
@@ -35,16 +29,6 @@ def series_records(records: DataFrame) -> DataFrame:
     return timed(records, SERIES)
 
 
-def last_readings(readings: Sequence[str] = tuple(READING_SOURCES)) -> list[Column]:
-    """One aggregate per named reading: the value that arrived last, or null."""
-    return [F.expr(f"{last_reading(reading)} AS {reading}") for reading in readings]
-
-
-def or_absent(reading: str) -> str:
-    """The column ``reading``, with its conventional stand-in in place of null."""
-    return f"coalesce({reading}, {_ABSENT_READINGS[reading]}) AS {reading}"
-
-
 def per_second(records: DataFrame, readings: Sequence[str] = CONTROLLER_READINGS) -> DataFrame:
     """One row per host and second with any record, holding the named readings or nulls."""
     # The aggregate sorts its input, and seconds compare much faster than look-alike host names.
@@ -62,20 +46,9 @@ def free_memory(records: DataFrame) -> DataFrame:
     return seconds.where(is_usable("free_bytes"))
 
 
-def describes_store(mount: str = STORE_MOUNT) -> Column:
-    """Whether a record gives bytes of memory or of the store's own mount.
-
-    Percentages, inode counts and other mounts carry the same plugin and type instance.
-    """
-    memory = F.expr("plugin = 'memory' AND metric_type = 'memory'")
-    file_system = F.expr("plugin = 'df' AND metric_type = 'df_complex'")
-    return memory | (file_system & (F.col("plugin_instance") == mount))
-
-
 def with_rack(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add each host's ``rack``, which is ``unknown`` where the inventory does not tell."""
-    located = rows.join(profiles.select("host", "rack"), "host", "left")
-    return located.withColumn("rack", F.expr("coalesce(rack, 'unknown')"))
+    return rows.join(profiles.select("host", "rack"), "host", "left").fillna("unknown", "rack")
 
 
 TIMED_RECORDS_SQL = """
@@ -90,12 +63,12 @@ WHERE {" AND ".join(f"{label} IS NOT NULL" for label in SERIES)}
 """
 
 # Reads a relation named records.
-LAST_READINGS_SQL = f"""
+LAST_READINGS_SQL = """
 SELECT host, sec,
-    arg_max(metric_value, arrival) FILTER ({supplies("free_bytes")}) AS free_bytes,
-    arg_max(metric_value, arrival) FILTER ({supplies("cached_bytes")}) AS cached_bytes,
-    arg_max(metric_value, arrival) FILTER ({supplies("df_free_bytes")}) AS df_free_bytes,
-    arg_max(metric_value, arrival) FILTER ({supplies("df_used_bytes")}) AS df_used_bytes,
+    arg_max(metric_value, arrival) FILTER (plugin = 'memory' AND type_instance = 'free') AS free_bytes,
+    arg_max(metric_value, arrival) FILTER (plugin = 'memory' AND type_instance = 'cached') AS cached_bytes,
+    arg_max(metric_value, arrival) FILTER (plugin = 'df' AND type_instance = 'free') AS df_free_bytes,
+    arg_max(metric_value, arrival) FILTER (plugin = 'df' AND type_instance = 'used') AS df_used_bytes,
     count(*) AS records
 FROM records WHERE host IS NOT NULL GROUP BY host, sec
 """

@@ -1,34 +1,43 @@
-"""Run the controller under several settings at once."""
+"""Run the controller under several settings at once.
 
+Each candidate setting has a *lane*: its index in the array of moves that every second carries.
+"""
+
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from memtide.functions.arithmetic import clamp
-from memtide.functions.control_law import IS_COMPLETE, ControlLaw
+from memtide.functions.arithmetic import clamp, int64
+from memtide.functions.control_law import ControlLaw
+from memtide.functions.records import is_complete
 from memtide.operators.controller import after_walk, walk_effect
-from memtide.operators.fold import pack_chunks, with_entry_state
-from memtide.operators.ordered import CHUNK_SECONDS
-from memtide.settings import ControlSettings
+from memtide.operators.fold import entry_states, join_entries, pack_chunks
+from memtide.operators.ordered import CHUNK_SECONDS, EARLIER_ROWS
+from memtide.settings import STANDARD, ControlSettings
 
+# The parameters that are still needed once the moves are known.
+_PARAMETERS = ("total_bytes", "quota_bytes", "target_ratio")
+_LANES_SCHEMA = (
+    "ARRAY<STRUCT<candidate: BIGINT, lane: INT, "
+    "total_bytes: BIGINT, quota_bytes: BIGINT, target_ratio: DOUBLE>>"
+)
 
-@dataclass(frozen=True)
-class _StoreSizes:
-    """An array of sizes, one per law, over rows with the matching array of ``moves``."""
 
-    laws: Sequence[ControlLaw]
+class _LaneSize:
+    """How the size in one lane crosses a chunk."""
 
-    def start(self) -> str:
-        return f"array({', '.join(law.quota_bytes for law in self.laws)})"
+    def start(self) -> Column:
+        return F.col("quota_bytes")
 
-    def effect(self, rows: str) -> str:
-        walks = f"transform({self.start()}, (_, i) -> transform({rows}, r -> nvl(r.moves[i], 0L)))"
-        return f"zip_with({walks}, {self.start()}, (walk, quota) -> {walk_effect('walk', 'quota')})"
+    def effect(self, rows: Column) -> Column:
+        moves = F.transform(rows, lambda row: F.coalesce(_move(row), F.lit(0)))
+        return walk_effect(moves, F.col("quota_bytes"))
 
-    def apply(self, state: str, effect: str) -> str:
-        return f"zip_with({state}, {effect}, (size, walk) -> {after_walk('size', 'walk')})"
+    def apply(self, state: Column, effect: Column) -> Column:
+        return after_walk(state, effect)
 
 
 def sweep_settings(
@@ -44,70 +53,93 @@ def sweep_settings(
         ``counting_seconds``, ``signals``, ``reversals``, ``min_size_bytes``, ``final_size_bytes``
         and ``max_evict_bytes``.
     """
-    laws = [ControlLaw.of(settings) for settings in candidates.values()]
-    chunks = pack_chunks(_with_moves(readings.where(IS_COMPLETE), laws), ["host"], span)
-    runs = with_entry_state(chunks, ["host"], _StoreSizes(laws)).selectExpr(
-        "*", f"inline({_parameters(list(candidates), laws)})"
-    )
-    tallies = runs.selectExpr(
-        "candidate", "host", "chunk", "size(rows) AS complete_seconds", f"inline({_tally()})"
+    seconds = _with_moves(readings.where(is_complete()), list(candidates.values()))
+    chunks = pack_chunks(seconds, ["host"], span)
+    lanes = chunks.select("*", F.inline(_lanes(candidates)))
+    entries = entry_states(lanes, ["host", "candidate", "lane", *_PARAMETERS], _LaneSize())
+    tallies = (
+        join_entries(chunks, entries, ["host"])
+        .withColumn("acting", F.filter("rows", lambda row: _move(row).isNotNull()))
+        .select(
+            "candidate",
+            "host",
+            "chunk",
+            F.size("rows").alias("complete_seconds"),
+            F.size("acting").alias("counting_seconds"),
+            _tally(F.col("acting")).alias("tally"),
+        )
     )
-    earlier_chunks = """PARTITION BY host, candidate ORDER BY chunk
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    turns = f"tally.first_shrinks != last(tally.last_shrinks, true) OVER ({earlier_chunks})"
+    earlier_chunks = Window.partitionBy("host", "candidate").orderBy("chunk").rowsBetween(*EARLIER_ROWS)
+    shrank_before = F.last("tally.last_shrinks", ignorenulls=True).over(earlier_chunks)
     return (
-        tallies.selectExpr("*", f"{turns} AS turns_at_edge")
+        tallies.withColumn("turns_at_edge", F.col("tally.first_shrinks") != shrank_before)
         .groupBy("candidate", "host")
         .agg(
-            F.expr("sum(complete_seconds) AS complete_seconds"),
-            F.expr("sum(counting_seconds) AS counting_seconds"),
-            F.expr("sum(tally.signals) AS signals"),
-            F.expr("sum(tally.reversals) + count_if(turns_at_edge) AS reversals"),
-            F.expr("min(tally.min_size) AS min_size_bytes"),
-            F.expr("max_by(tally.size, chunk) AS final_size_bytes"),
-            F.expr("max(tally.max_evict) AS max_evict_bytes"),
+            F.sum("complete_seconds").alias("complete_seconds"),
+            F.sum("counting_seconds").alias("counting_seconds"),
+            F.sum("tally.signals").alias("signals"),
+            (F.sum("tally.reversals") + F.count_if("turns_at_edge")).alias("reversals"),
+            F.min("tally.min_size").alias("min_size_bytes"),
+            F.max_by("tally.size", "chunk").alias("final_size_bytes"),
+            F.max("tally.max_evict").alias("max_evict_bytes"),
         )
     )
 
 
-def _with_moves(readings: DataFrame, laws: Sequence[ControlLaw]) -> DataFrame:
-    """Add the array ``moves``: each law's move in bytes, or null inside its dead band."""
-    formulas = [law.move_bytes(law.delta_bytes()) for law in laws]
-    # Laws that differ only in their dead band share a formula, which is computed once.
-    names = {formula: f"move_{index}" for index, formula in enumerate(formulas)}
-    gated = [f"IF({law.passes_gate()}, {names[f]}, NULL)" for law, f in zip(laws, formulas)]
-    return readings.selectExpr(
-        "*", *(f"{formula} AS {name}" for formula, name in names.items())
-    ).selectExpr(*readings.columns, f"array({', '.join(gated)}) AS moves")
-
-
-def _parameters(candidates: Sequence[int], laws: Sequence[ControlLaw]) -> str:
-    """An array with each candidate, its ``lane`` in the arrays and the parameters of its law."""
-    structs = []
-    for lane, (candidate, law) in enumerate(zip(candidates, laws)):
-        parameters = ", ".join(f"{value} AS {name}" for name, value in asdict(law).items())
-        structs.append(f"struct({candidate}L AS candidate, {lane} AS lane, {parameters})")
-    return f"array({', '.join(structs)})"
-
-
-def _tally() -> str:
-    """An array of one struct: a lane's ``counting_seconds`` and ``tally`` over a chunk."""
-    law = ControlLaw(**{field.name: field.name for field in fields(ControlLaw)})
-    size = clamp("t.size + r.moves[lane]", "0L", "quota_bytes")
-    shrinks = "(r.moves[lane] < 0)"
-    empty = """named_struct(
-        'size', entry_state[lane], 'min_size', quota_bytes, 'signals', 0, 'reversals', 0,
-        'first_shrinks', boolean(NULL), 'last_shrinks', boolean(NULL), 'max_evict', bigint(NULL))"""
-    changed = f"""named_struct(
-        'size', {size},
-        'min_size', least(t.min_size, {size}),
-        'signals', t.signals + 1,
-        'reversals', t.reversals + IF(t.last_shrinks != {shrinks}, 1, 0),
-        'first_shrinks', coalesce(t.first_shrinks, {shrinks}),
-        'last_shrinks', {shrinks},
-        'max_evict', greatest(t.max_evict, {law.evict_bytes(size, "r.free_bytes", "r.df_used_bytes")}))"""
-    return f"""transform(
-        array(filter(rows, r -> r.moves[lane] IS NOT NULL)),
-        acting -> named_struct(
-            'counting_seconds', size(acting),
-            'tally', aggregate(acting, {empty}, (t, r) -> IF({size} = t.size, t, {changed}))))"""
+def _with_moves(readings: DataFrame, candidates: Sequence[ControlSettings]) -> DataFrame:
+    """Add the array ``moves``: each candidate's move in bytes, or null inside its dead band."""
+    free = F.col("free_bytes")
+    formulas, names, moves = {}, {}, []
+    for settings in candidates:
+        law = ControlLaw.of(settings)
+        # Candidates that differ only in their dead band share a formula, which is computed once.
+        name = names.setdefault(replace(settings, dead_band_bytes=0), f"move_{len(names)}")
+        if name not in formulas:
+            formulas[name] = law.move_bytes(law.delta_bytes(free))
+        moves.append(F.when(law.passes_gate(free), F.col(name)))
+    return readings.withColumns(formulas).select(*readings.columns, F.array(*moves).alias("moves"))
+
+
+def _lanes(candidates: Mapping[int, ControlSettings]) -> Column:
+    """A constant array with each ``candidate``, its ``lane`` and its parameters."""
+    lanes = [
+        {"candidate": candidate, "lane": lane, **asdict(settings)}
+        for lane, (candidate, settings) in enumerate(candidates.items())
+    ]
+    return F.from_json(F.lit(json.dumps(lanes)), _LANES_SCHEMA)
+
+
+def _move(row: Column) -> Column:
+    return row["moves"][F.col("lane")]
+
+
+def _tally(acting: Column) -> Column:
+    """Walk a lane through the seconds of a chunk in which it acts, keeping count of its orders."""
+    law = ControlLaw.of(STANDARD, **{name: F.col(name) for name in _PARAMETERS})
+    no_direction = F.lit(None).cast("boolean")
+    empty = F.struct(
+        F.col("entry_state").alias("size"),
+        law.quota_bytes.alias("min_size"),
+        F.lit(0).alias("signals"),
+        F.lit(0).alias("reversals"),
+        no_direction.alias("first_shrinks"),
+        no_direction.alias("last_shrinks"),
+        int64(None).alias("max_evict"),
+    )
+
+    def count_order(tally: Column, row: Column) -> Column:
+        size = clamp(tally["size"] + _move(row), 0, law.quota_bytes)
+        shrinks = _move(row) < 0
+        evict = law.evict_bytes(size, row["free_bytes"], row["df_used_bytes"])
+        with_order = F.struct(
+            size.alias("size"),
+            F.least(tally["min_size"], size).alias("min_size"),
+            (tally["signals"] + 1).alias("signals"),
+            (tally["reversals"] + tally["last_shrinks"].eqNullSafe(~shrinks).cast("int")).alias("reversals"),
+            F.coalesce(tally["first_shrinks"], shrinks).alias("first_shrinks"),
+            shrinks.alias("last_shrinks"),
+            F.greatest(tally["max_evict"], evict).alias("max_evict"),
+        )
+        return F.when(size == tally["size"], tally).otherwise(with_order)
+
+    return F.aggregate(acting, empty, count_order)

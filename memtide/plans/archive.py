@@ -1,71 +1,82 @@
 """Keep and export the archive of typed records."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memtide.functions.records import ARRIVAL, ARRIVAL_SECOND, POSITION, SERIES, utc_date
-from memtide.functions.wire import RECORD_LINE
+from memtide.functions.records import ARRIVAL, POSITION, SERIES, all_present
+from memtide.functions.times import utc_date
+from memtide.functions.wire import record_line
 from memtide.operators.decode import MESSAGE_RECORDS_SQL, judge_messages, valid_records
 from memtide.operators.readings import SERIES_RECORDS_SQL, series_records
-from memtide.session import cached, work_folder
+from memtide.session import checkpointed, work_folder
 from memtide.sources.dataset import read_messages, read_records
 from memtide.sources.outputs import Quarantine
-from memtide.sources.schemas import TABLE_SCHEMAS
+from memtide.sources.schemas import ENVELOPE, TABLE_SCHEMAS
 from memtide.sources.tables import Table
 
 _IDENTITY = ("sec", *SERIES)
-_CONTENT = "struct(metric_value, dstypes, dsnames, interval_s)"
+_CONTENT = ("metric_value", "dstypes", "dsnames", "interval_s")
 _SCHEMA = (
     f"{', '.join(f'{label} STRING' for label in SERIES)}, sec BIGINT, metric_value BIGINT, "
-    "dstypes STRING, dsnames STRING, interval_s DOUBLE, outcome STRING, event_date DATE"
+    f"dstypes STRING, dsnames STRING, interval_s DOUBLE, outcome STRING, {ENVELOPE}, event_date DATE"
 )
 
 
 class Archive:
     """One current value per series and second, stored by day in the folder ``path``.
 
-    A row's ``outcome`` tells what happened to it last: ``kept`` since it was imported, or
-    ``inserted`` or ``updated`` by a merge.
+    A value from a raw message beats one from a typed record, and among equals the last to arrive
+    wins. Each row keeps what it won by, so upserts can be repeated and can come in any order. Its
+    ``outcome`` is ``kept`` if only records had the identity, ``inserted`` if only messages had it,
+    and otherwise ``updated``.
     """
 
     def __init__(self, path: str):
         self.values = Table(f"{path}/values", _SCHEMA, _IDENTITY, "event_date")
         self.quarantine = Quarantine(f"{path}/quarantine")
-        unidentified = f"{TABLE_SCHEMAS['metric_records']}, arrival_date DATE"
-        self.unidentified = Table(f"{path}/unidentified", unidentified, POSITION, "arrival_date")
-
-    def import_records(self, records: DataFrame) -> None:
-        """Fill the days of ``records`` with them, setting aside those without a full identity."""
-        incomplete = records.where(" OR ".join(f"{field} IS NULL" for field in ("time_ms", *SERIES)))
-        with cached(incomplete.selectExpr("*", f"{utc_date(ARRIVAL_SECOND)} AS arrival_date")) as rows:
-            self.unidentified.append_new(rows, "msg_time")
-        self._store_winners(_dated(records), rank=ARRIVAL, outcome="'kept'")
-
-    def merge_messages(self, messages: DataFrame) -> None:
-        """Upsert the records of raw messages. Only the days they fall in are read and rewritten."""
-        with cached(judge_messages(messages)) as judged:
-            self.quarantine.add(judged)
-            new = _dated(valid_records(judged))
-            stored = self.values.read(messages.sparkSession, self.values.partitions_of(new))
-            is_new = "outcome IS NULL"
-            outcome = f"""CASE
-                WHEN every({is_new}) THEN 'inserted'
-                WHEN any({is_new}) THEN 'updated'
-                ELSE max(outcome)
-            END"""
-            both = new.unionByName(stored, allowMissingColumns=True)
-            self._store_winners(both, rank=f"struct({is_new}, {ARRIVAL})", outcome=outcome)
-
-    def _store_winners(self, candidates: DataFrame, rank: str, outcome: str) -> None:
-        winners = candidates.groupBy(*_IDENTITY, "event_date").agg(
-            F.expr(f"max_by({_CONTENT}, {rank}) AS content"), F.expr(f"{outcome} AS outcome")
-        )
-        self.values.replace(winners.select("*", "content.*"))
+        self.unidentified = Quarantine(f"{path}/unidentified", TABLE_SCHEMAS["metric_records"])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current value and the ``outcome`` of every series and second."""
+        return self.values.read(spark).drop("event_date", *ARRIVAL)
+
+    def upsert(self, records: DataFrame | None = None, messages: DataFrame | None = None) -> None:
+        """Merge typed records, raw messages or both. Only their days are read and rewritten.
+
+        Invalid messages and records without a full identity are set aside.
+        """
+        sources = []
+        if records is not None:
+            sources.append(self._identified(records).withColumn("outcome", F.lit("kept")))
+        if messages is not None:
+            sources.append(self._decoded(messages).withColumn("outcome", F.lit("inserted")))
+        if not sources:
+            raise ValueError("records or messages are required")
+        new = series_records(reduce(DataFrame.unionByName, sources))
+        candidates = new.withColumn("event_date", utc_date(F.col("sec")))
+        spark = candidates.sparkSession
+        if self.values.exists(spark):
+            stored = self.values.read(spark, self.values.partitions_of(candidates))
+            candidates = candidates.unionByName(stored)
+        self.values.replace(_winners(candidates))
+
+    def _identified(self, records: DataFrame) -> DataFrame:
+        has_identity = all_present(["time_ms", *SERIES])
+        incomplete = records.where(~has_identity).withColumn("reason", F.lit("a label or the time is null"))
+        self.unidentified.add(checkpointed(incomplete))
+        return records.where(has_identity)
+
+    def _decoded(self, messages: DataFrame) -> DataFrame:
+        judged = checkpointed(judge_messages(messages))
+        self.quarantine.add(judged)
+        return valid_records(judged)
 
 
 def export_lines(records: DataFrame, path: str) -> DataFrame:
     """Write each record as a line of UTF-8 text into a new folder, and return the lines."""
-    lines = records.selectExpr(*POSITION, f"{RECORD_LINE} AS line")
+    lines = records.select(*POSITION, record_line().alias("line"))
     lines.select("line").write.text(path)
     return lines
 
@@ -73,9 +84,8 @@ def export_lines(records: DataFrame, path: str) -> DataFrame:
 def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw messages into a working copy of the record archive, and return it."""
     archive = Archive(work_folder(spark, "archive"))
-    archive.import_records(read_records(spark, data_dir))
-    archive.merge_messages(read_messages(spark, data_dir))
-    return archive.values.read(spark).drop("event_date")
+    archive.upsert(read_records(spark, data_dir), read_messages(spark, data_dir))
+    return archive.read(spark)
 
 
 def record_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +93,17 @@ def record_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_lines(read_records(spark, data_dir), work_folder(spark, "record-lines"))
 
 
-def _dated(records: DataFrame) -> DataFrame:
-    return series_records(records).selectExpr("*", f"{utc_date('sec')} AS event_date")
+def _winners(candidates: DataFrame) -> DataFrame:
+    in_messages, in_records = F.col("outcome") != "kept", F.col("outcome") != "inserted"
+    outcome = F.when(~F.bool_or(in_messages), "kept").when(~F.bool_or(in_records), "inserted")
+    return (
+        candidates.groupBy(*_IDENTITY, "event_date")
+        .agg(
+            F.max(F.struct(in_messages, *ARRIVAL, *_CONTENT)).alias("winner"),
+            outcome.otherwise("updated").alias("outcome"),
+        )
+        .select("*", "winner.*")
+    )
 
 
 ARCHIVE_UPSERT_SQL = f"""

@@ -1,35 +1,38 @@
 """The monitor as a batch job over raw messages: a full backfill, or scheduled runs that continue."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memtide.functions.arithmetic import int64
 from memtide.functions.control_law import ControlLaw
-from memtide.functions.records import CONTROLLER_READINGS, EVENT_SECOND
+from memtide.functions.records import CONTROLLER_READINGS, last_readings
+from memtide.functions.times import event_second
 from memtide.operators.controller import (
     SEQUENTIAL_SIZES_SQL,
     STANDARD_INPUTS_SQL,
     STANDARD_SIZES_SQL,
     issue_orders,
 )
-from memtide.operators.decode import MESSAGE_RECORDS_SQL, decode, judge_messages
-from memtide.operators.readings import last_readings, per_second
+from memtide.operators.decode import MESSAGE_RECORDS_SQL, decode, is_valid, judge_messages
+from memtide.operators.readings import per_second
 from memtide.session import checkpointed, work_folder
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import read_messages, read_table
-from memtide.sources.outputs import ORDER_SCHEMA, Quarantine, by_signal_date, orders_table
-from memtide.sources.schemas import TABLE_SCHEMAS
+from memtide.sources.outputs import Quarantine, by_day, orders_table
+from memtide.sources.schemas import MESSAGE_FIELDS, ORDER, TABLE_SCHEMAS
 from memtide.sources.tables import HostState, Table
 
-# Beside a host's state stands what the last run that saw the host did with it.
-_SIZES_SCHEMA = f"{TABLE_SCHEMAS['saved_sizes']}, run_id BIGINT, signals BIGINT, outcome STRING"
+# Beside a host's state stands what the last run did with it.
+_SIZES_SCHEMA = f"{TABLE_SCHEMAS['saved_sizes']}, signals BIGINT, outcome STRING"
 
 
 def backfill(
     messages: DataFrame,
     output: str,
-    days: Collection[str] = (),
+    days: Collection[date] = (),
     strict: bool = False,
     settings: ControlSettings = STANDARD,
 ) -> DataFrame:
@@ -38,7 +41,7 @@ def backfill(
     Args:
         messages: Raw metric messages. Every host starts at its quota.
         output: The folder for the tables ``orders``, by day, and ``quarantine``.
-        days: The UTC days to replace, as ``YYYY-MM-DD``. By default, all that have an order.
+        days: The UTC days to replace. By default, all that have an order.
         strict: Fail on an invalid message instead of quarantining it.
         settings: The controller's parameters.
     """
@@ -46,17 +49,17 @@ def backfill(
         seconds = per_second(decode(messages, strict=True))
     else:
         seconds = _seconds_of_valid(messages, Quarantine(f"{output}/quarantine"))
-    orders = by_signal_date(issue_orders(seconds, ControlLaw.of(settings)))
+    orders = by_day(issue_orders(seconds, ControlLaw.of(settings)), "signal_date")
     if days:
-        orders = orders.where(F.col("signal_date").cast("string").isin(*days))
+        orders = orders.where(F.col("signal_date").isin(*days))
     table = orders_table(f"{output}/orders")
-    table.replace(orders, days)
+    table.replace(orders, [day.isoformat() for day in days])
     return table.read(messages.sparkSession)
 
 
 def run_orders_table(output: str) -> Table:
     """The eviction orders of ``continue_monitor``, with one partition per run."""
-    return Table(f"{output}/orders", f"{ORDER_SCHEMA}, run_id BIGINT", ("host", "sec"), "run_id")
+    return Table(f"{output}/orders", f"{ORDER}, run_id BIGINT", ("host", "sec"), "run_id")
 
 
 def continue_monitor(
@@ -82,31 +85,21 @@ def continue_monitor(
     """
     spark = messages.sparkSession
     sizes = HostState(spark, f"{output}/sizes", _SIZES_SCHEMA)
-    if sizes.version is None and initial_sizes is not None:
-        untouched = ("0L AS run_id", "0L AS signals", "'kept' AS outcome")
-        sizes.upsert(initial_sizes.selectExpr("*", *untouched), version=0)
     run_id = (sizes.version or 0) + 1
-    saved = sizes.read()
+    saved = initial_sizes if sizes.version is None and initial_sizes is not None else sizes.read()
 
     new_seconds = (
         _seconds_of_valid(messages, Quarantine(f"{output}/quarantine"))
         .join(saved.select("host", "last_sec"), "host", "left")
-        .where("last_sec IS NULL OR sec > last_sec")
+        .where(F.isnull("last_sec") | (F.col("sec") > F.col("last_sec")))
         .drop("last_sec")
     )
     orders = issue_orders(new_seconds, ControlLaw.of(settings), saved_sizes=saved)
     table = run_orders_table(output)
-    table.replace(orders.selectExpr("*", f"{run_id}L AS run_id"), [str(run_id)])
-
-    progress = _host_progress(new_seconds, table.read(spark, [str(run_id)]), saved, settings)
-    sizes.upsert(progress.selectExpr("*", f"{run_id}L AS run_id"), run_id)
-    return sizes.read().selectExpr(
-        "host",
-        "size_bytes",
-        "last_sec",
-        f"IF(run_id = {run_id}, signals, 0) AS signals",
-        f"IF(run_id = {run_id}, outcome, 'kept') AS outcome",
-    )
+    table.replace(orders.withColumn("run_id", int64(run_id)), [str(run_id)])
+
+    sizes.write(_merge_state(saved, new_seconds, table.read(spark, [str(run_id)]), settings), run_id)
+    return sizes.read()
 
 
 def monitor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,38 +120,34 @@ def _seconds_of_valid(messages: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Quarantine the invalid messages, and reduce the others to one row per host and second.
 
     Invalid messages pass through the same aggregation as groups of their own. So the payloads are
-    parsed once, and only the much smaller result has to be stored for its two readers.
+    parsed once, and only the much smaller result has to be stored for its readers.
     """
-    rejected = "struct(msg_partition, msg_offset, msg_time, msg_key, msg_value, reason)"
+    rejected = F.when(~is_valid(), F.struct(*MESSAGE_FIELDS, "reason"))
     reduced = checkpointed(
         judge_messages(messages)
-        .selectExpr("*", f"{EVENT_SECOND} AS sec", f"nvl2(reason, {rejected}, NULL) AS rejected")
-        .groupBy("sec", "host", "rejected")
+        .groupBy(event_second().alias("sec"), "host", rejected.alias("rejected"))
         .agg(*last_readings(CONTROLLER_READINGS))
     )
     quarantine.add(reduced.select("rejected.*"))
-    return reduced.where("rejected IS NULL").drop("rejected")
+    return reduced.where(F.isnull("rejected")).drop("rejected")
 
 
-def _host_progress(
-    seconds: DataFrame, orders: DataFrame, saved: DataFrame, settings: ControlSettings
+def _merge_state(
+    saved: DataFrame, seconds: DataFrame, orders: DataFrame, settings: ControlSettings
 ) -> DataFrame:
-    """The new state of each host with new seconds."""
-    changes = orders.groupBy("host").agg(
-        F.expr("count(*) AS signals"), F.expr("max_by(next_bytes, sec) AS next_bytes")
+    """The state of every host that was saved or has new seconds."""
+    facts = (
+        saved.select("host", "size_bytes", "last_sec")
+        .unionByName(seconds.select("host", "sec"), allowMissingColumns=True)
+        .unionByName(orders.select("host", "sec", "next_bytes"), allowMissingColumns=True)
     )
-    return (
-        seconds.groupBy("host")
-        .agg(F.expr("max(sec) AS last_sec"))
-        .join(changes, "host", "left")
-        .join(saved.select("host", "size_bytes"), "host", "left")
-        .selectExpr(
-            "host",
-            f"coalesce(next_bytes, size_bytes, {settings.quota_bytes}) AS size_bytes",
-            "last_sec",
-            "coalesce(signals, 0) AS signals",
-            "nvl2(size_bytes, 'updated', 'inserted') AS outcome",
-        )
+    ordered_size = F.max_by("next_bytes", F.when(F.isnotnull("next_bytes"), F.col("sec")))
+    outcome = F.when(F.count("size_bytes") == 0, "inserted").when(F.count("sec") == 0, "kept")
+    return facts.groupBy("host").agg(
+        F.coalesce(ordered_size, F.max("size_bytes"), F.lit(settings.quota_bytes)).alias("size_bytes"),
+        F.coalesce(F.max("sec"), F.max("last_sec")).alias("last_sec"),
+        F.count("next_bytes").alias("signals"),
+        outcome.otherwise("updated").alias("outcome"),
     )
 
 

@@ -1,18 +1,17 @@
 """How much in-memory storage hosts and racks have, and how the controller changes it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from memtide.functions.arithmetic import floor_to
 from memtide.functions.control_law import ControlLaw
-from memtide.functions.records import HOUR, MINUTE, STORE_MOUNT, is_usable, supplies, utc_date
-from memtide.operators.controller import RECORDED_ORDERS_SQL, orders_from_records, trace_sizes
+from memtide.functions.records import STORE_MOUNT, describes_store, is_usable, supplies
+from memtide.functions.times import HOUR, MINUTE, period_start
+from memtide.operators.controller import RECORDED_ORDERS_SQL, orders_from_records, size_shrank, trace_sizes
 from memtide.operators.ordered import with_next_second
 from memtide.operators.readings import (
     LAST_READINGS_SQL,
     RECORDED_SECONDS_SQL,
     TIMED_RECORDS_SQL,
-    describes_store,
     per_second,
     timed,
     with_rack,
@@ -20,6 +19,7 @@ from memtide.operators.readings import (
 from memtide.session import work_folder
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import read_profiles, read_records
+from memtide.sources.outputs import by_day
 from memtide.sources.tables import Table
 
 _HISTORY_SCHEMA = (
@@ -30,40 +30,42 @@ _HISTORY_SCHEMA = (
 def build_size_history(records: DataFrame, settings: ControlSettings = STANDARD) -> DataFrame:
     """Each host's store size as adjoining validity intervals, from its first record on."""
     orders = orders_from_records(records, settings).select("host", "sec", "next_bytes")
-    beginnings = timed(records).groupBy("host").agg(F.expr("min(sec) AS sec"))
+    beginnings = timed(records).groupBy("host").agg(F.min("sec").alias("sec"))
     changes = (
         orders.unionByName(beginnings, allowMissingColumns=True)
         .groupBy("host", "sec")
-        .agg(F.expr(f"coalesce(max(next_bytes), {settings.quota_bytes}) AS size_bytes"))
+        .agg(F.coalesce(F.max("next_bytes"), F.lit(settings.quota_bytes)).alias("size_bytes"))
     )
-    return with_next_second(changes, ["host"]).selectExpr(
-        "host", "sec AS valid_from_sec", "next_sec AS valid_to_sec", "size_bytes"
+    return with_next_second(changes, ["host"]).select(
+        "host", F.col("sec").alias("valid_from_sec"), F.col("next_sec").alias("valid_to_sec"), "size_bytes"
     )
 
 
 def write_size_history(records: DataFrame, path: str) -> DataFrame:
     """Write the size history as a table by the day on which an interval starts, and return it."""
     table = Table(path, _HISTORY_SCHEMA, ("host", "valid_from_sec"), "valid_from_date")
-    history = build_size_history(records).selectExpr(
-        "*", f"{utc_date('valid_from_sec')} AS valid_from_date"
-    )
-    table.replace(history.hint("rebalance", "valid_from_date"))
+    table.replace(by_day(build_size_history(records), "valid_from_date", "valid_from_sec"))
     return table.read(records.sparkSession).drop("valid_from_date")
 
 
 def rank_shrinking_hosts(orders: DataFrame, places: int = 10) -> DataFrame:
-    """Per hour, the hosts whose store the orders cut most. Ties go to the lesser name."""
-    cuts = (
-        orders.where("next_bytes < prev_bytes")
-        .groupBy(F.expr(f"{floor_to('sec', HOUR)} AS hour_sec"), "host")
+    """Per hour, the hosts whose store the orders cut most. Ties go to the lesser name.
+
+    Each task keeps its own first ``places`` before the shuffle, so no task ranks the whole fleet.
+    """
+    by_cut = Window.partitionBy("hour_sec").orderBy(F.desc("cut_bytes"), "host")
+    return (
+        orders.where(size_shrank())
+        .groupBy(period_start("sec", HOUR).alias("hour_sec"), "host")
         .agg(
-            F.expr("sum(prev_bytes - next_bytes) AS cut_bytes"),
-            F.expr("count(*) AS cuts"),
-            F.expr("max(evict_bytes) AS peak_evict_bytes"),
+            F.sum(F.col("prev_bytes") - F.col("next_bytes")).alias("cut_bytes"),
+            F.count("*").alias("cuts"),
+            F.max("evict_bytes").alias("peak_evict_bytes"),
         )
+        .withColumn("place", F.row_number().over(by_cut))
+        .where(F.col("place") <= places)
+        .select("hour_sec", "place", "host", "cut_bytes", "cuts", "peak_evict_bytes")
     )
-    place = "row_number() OVER (PARTITION BY hour_sec ORDER BY cut_bytes DESC, host) AS place"
-    return cuts.selectExpr("hour_sec", place, "* EXCEPT (hour_sec)").where(f"place <= {places}")
 
 
 def sum_rack_capacity(
@@ -72,17 +74,17 @@ def sum_rack_capacity(
     """Per rack and minute, the store sizes that its active hosts end the minute with."""
     minutes = (
         trace_sizes(per_second(records), ControlLaw.of(settings))
-        .groupBy("host", F.expr(f"{floor_to('sec', MINUTE)} AS minute_sec"))
-        .agg(F.expr("max_by(next_bytes, sec) AS size"))
+        .groupBy("host", period_start("sec", MINUTE).alias("minute_sec"))
+        .agg(F.max_by("next_bytes", "sec").alias("size"))
     )
     return (
         with_rack(minutes, profiles)
         .groupBy("rack", "minute_sec")
         .agg(
-            F.expr("count(*) AS hosts"),
-            F.expr("sum(size) AS size_bytes"),
-            F.expr(f"count_if(size < {settings.quota_bytes}) AS shrunk_hosts"),
-            F.expr("count_if(size = 0) AS empty_hosts"),
+            F.count("*").alias("hosts"),
+            F.sum("size").alias("size_bytes"),
+            F.count_if(F.col("size") < settings.quota_bytes).alias("shrunk_hosts"),
+            F.count_if(F.col("size") == 0).alias("empty_hosts"),
         )
     )
 
@@ -96,19 +98,20 @@ def check_store_quotas(
     """Take each store's most frequent sum of free and used as its capacity, and check it."""
     parts = ("df_free_bytes", "df_used_bytes")
     capacities = (
-        per_second(records.where(supplies(*parts)).where(describes_store(mount)), parts)
-        .where(" AND ".join(map(is_usable, parts)))
-        .groupBy("host", F.expr("try_add(df_free_bytes, df_used_bytes) AS capacity"))
-        .agg(F.expr("count(*) AS seconds"))
+        per_second(records.where(supplies(*parts) & describes_store(mount)), parts)
+        .where(is_usable("df_free_bytes") & is_usable("df_used_bytes"))
+        .groupBy("host", F.try_add(*parts).alias("capacity"))
+        .agg(F.count("*").alias("seconds"))
     )
     hosts = capacities.groupBy("host").agg(
-        F.expr("sum(seconds) AS seconds_seen"),
-        F.expr("min_by(capacity, struct(-seconds, capacity)) AS observed_bytes"),
-        F.expr("max(seconds) AS agreeing_seconds"),
+        F.sum("seconds").alias("seconds_seen"),
+        F.min_by("capacity", F.struct(-F.col("seconds"), "capacity")).alias("observed_bytes"),
+        F.max("seconds").alias("agreeing_seconds"),
     )
-    verdict = "nvl2(quota_bytes, IF(quota_bytes = observed_bytes, 'match', 'mismatch'), 'unknown')"
-    return hosts.join(profiles.select("host", "quota_bytes"), "host", "left").selectExpr(
-        "*", f"{verdict} AS verdict", f"observed_bytes = {settings.quota_bytes} AS fits_default"
+    quota, observed = F.col("quota_bytes"), F.col("observed_bytes")
+    verdict = F.when(quota.isNull(), "unknown").when(quota == observed, "match").otherwise("mismatch")
+    return hosts.join(profiles.select("host", "quota_bytes"), "host", "left").withColumns(
+        {"verdict": verdict, "fits_default": observed == settings.quota_bytes}
     )
 
 

@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memtide.functions.arithmetic import floor_to
-from memtide.functions.control_law import IS_COMPLETE, ControlLaw
-from memtide.functions.records import CONTROLLER_READINGS, READING_SOURCES, STORE_MOUNT, supplies
-from memtide.functions.wire import ORDER_TEXT
+from memtide.functions.arithmetic import floor_to, int64, positive_or
+from memtide.functions.control_law import ControlLaw
+from memtide.functions.records import (
+    ALL_READINGS,
+    CONTROLLER_READINGS,
+    STORE_MOUNT,
+    describes_store,
+    is_complete,
+    last_readings,
+    or_absent,
+    supplies,
+)
+from memtide.functions.wire import order_text
 from memtide.operators.controller import (
-    CHANGED,
     CORRECTIONS_SQL,
     RECORDED_ORDERS_SQL,
     RECORDED_SIZES_SQL,
@@ -17,30 +25,29 @@ from memtide.operators.controller import (
     STANDARD_SIZES_SQL,
     issue_orders,
     orders_from_records,
+    size_changed,
     trace_sizes,
 )
 from memtide.operators.readings import (
     RECORDED_SECONDS_SQL,
     TIMED_RECORDS_SQL,
     controller_readings,
-    describes_store,
-    last_readings,
-    or_absent,
     per_second,
     timed,
 )
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import read_profiles, read_records
-from memtide.sources.outputs import ORDER_FIELDS
+from memtide.sources.schemas import ORDER_FIELDS
 
 
 def reduce_to_windows(records: DataFrame, settings: ControlSettings = STANDARD) -> DataFrame:
     """The last memory and file-system readings of every host and second with any record."""
-    return per_second(records, tuple(READING_SOURCES)).selectExpr(
+    used = F.when(F.isnull("free_bytes"), 0).otherwise(F.try_subtract(int64(settings.total_bytes), "free_bytes"))
+    return per_second(records, ALL_READINGS).select(
         "host",
         "sec",
         or_absent("free_bytes"),
-        f"nvl2(free_bytes, try_subtract({settings.total_bytes}L, free_bytes), 0) AS used_bytes",
+        used.alias("used_bytes"),
         or_absent("cached_bytes"),
         or_absent("df_free_bytes"),
         or_absent("df_used_bytes"),
@@ -49,23 +56,31 @@ def reduce_to_windows(records: DataFrame, settings: ControlSettings = STANDARD)
 
 def explain_steps(records: DataFrame, settings: ControlSettings = STANDARD) -> DataFrame:
     """What the control law asks for in every complete second, inside the dead band too."""
-    law = ControlLaw.of(settings)
+    law, free = ControlLaw.of(settings), F.col("free_bytes")
     return (
         controller_readings(records)
-        .where(IS_COMPLETE)
-        .selectExpr(
+        .where(is_complete())
+        .withColumn("delta_bytes", law.delta_bytes(free))
+        .select(
             "host",
             "sec",
             *CONTROLLER_READINGS,
-            f"{law.utilisation()} AS utilisation",
-            f"{law.delta_bytes()} AS delta_bytes",
-            f"{law.step_blocks('delta_bytes')} AS step_blocks",
-            f"{law.passes_gate()} AS passes_gate",
-            f"{law.under_pressure()} AS under_pressure",
+            law.utilisation(free).alias("utilisation"),
+            "delta_bytes",
+            law.step_blocks(F.col("delta_bytes")).alias("step_blocks"),
+            law.passes_gate(free).alias("passes_gate"),
+            law.under_pressure(free).alias("under_pressure"),
         )
     )
 
 
+def trace_acting_seconds(records: DataFrame, settings: ControlSettings = STANDARD) -> DataFrame:
+    """The store's size before and after every second in which the controller acts."""
+    law = ControlLaw.of(settings)
+    sizes = trace_sizes(controller_readings(records).where(law.acts()), law)
+    return sizes.select("host", "sec", "prev_bytes", "next_bytes", size_changed().alias("changed"))
+
+
 def order_within_host_limits(
     records: DataFrame, profiles: DataFrame, settings: ControlSettings = STANDARD
 ) -> DataFrame:
@@ -74,20 +89,14 @@ def order_within_host_limits(
     A quota is cut down to whole blocks. ``settings`` stands in wherever the inventory lacks a host
     or a positive value.
     """
-    whole_quota = floor_to("quota_bytes", settings.block_bytes)
-    readings = (
-        controller_readings(records)
-        .join(profiles, "host", "left")
-        .selectExpr(
-            "host",
-            "sec",
-            *CONTROLLER_READINGS,
-            f"IF(total_bytes > 0, total_bytes, {settings.total_bytes}) AS total_bytes",
-            f"IF(quota_bytes > 0, {whole_quota}, {settings.quota_bytes}) AS quota_bytes",
-        )
-    )
-    law = ControlLaw.of(settings, total_bytes="total_bytes", quota_bytes="quota_bytes")
-    orders = issue_orders(readings, law, keys=("host", "total_bytes", "quota_bytes"))
+    total, quota = F.col("total_bytes"), F.col("quota_bytes")
+    limits = {
+        "total_bytes": positive_or(total, settings.total_bytes),
+        "quota_bytes": floor_to(positive_or(quota, settings.quota_bytes), settings.block_bytes),
+    }
+    listed = controller_readings(records).join(profiles.select("host", *limits), "host", "left")
+    law = ControlLaw.of(settings, total_bytes=total, quota_bytes=quota)
+    orders = issue_orders(listed.withColumns(limits), law, keys=("host", *limits))
     return orders.select("host", "sec", "quota_bytes", "next_bytes", "evict_bytes")
 
 
@@ -95,21 +104,22 @@ def compare_with_store_mount(
     records: DataFrame, mount: str = STORE_MOUNT, settings: ControlSettings = STANDARD
 ) -> DataFrame:
     """The seconds whose order differs once only memory bytes and the store's mount are read."""
-    runs = F.when(describes_store(mount), F.expr("array('plain', 'filtered')"))
+    runs = F.when(describes_store(mount), F.lit(["plain", "filtered"])).otherwise(F.lit(["plain"]))
     readings = (
         timed(records.where(supplies(*CONTROLLER_READINGS)))
-        .withColumn("run", F.explode(runs.otherwise(F.expr("array('plain')"))))
+        .withColumn("run", F.explode(runs))
         .groupBy("sec", "host", "run")
         .agg(*last_readings(CONTROLLER_READINGS))
     )
+    compared = ("next_bytes", "evict_bytes")
     side_by_side = [
-        F.expr(f"max(IF(run = '{run}', {column}, NULL)) AS {run}_{column}")
+        F.max(F.when(F.col("run") == run, F.col(column))).alias(f"{run}_{column}")
         for run in ("plain", "filtered")
-        for column in ("next_bytes", "evict_bytes")
+        for column in compared
     ]
-    agree = "plain_next_bytes <=> filtered_next_bytes AND plain_evict_bytes <=> filtered_evict_bytes"
+    same_size, same_order = (F.equal_null(f"plain_{column}", f"filtered_{column}") for column in compared)
     orders = issue_orders(readings, ControlLaw.of(settings), keys=("host", "run"))
-    return orders.groupBy("host", "sec").agg(*side_by_side).where(f"NOT ({agree})")
+    return orders.groupBy("host", "sec").agg(*side_by_side).where(~(same_size & same_order))
 
 
 def window_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,17 +134,13 @@ def control_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's size through every second in which the controller acts, changed or not."""
-    law = ControlLaw.of(STANDARD)
-    acting = controller_readings(read_records(spark, data_dir)).where(law.acts())
-    return trace_sizes(acting, law).selectExpr(
-        "host", "sec", "prev_bytes", "next_bytes", f"{CHANGED} AS changed"
-    )
+    return trace_acting_seconds(read_records(spark, data_dir))
 
 
 def eviction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eviction order for every change of a host's store size."""
     orders = orders_from_records(read_records(spark, data_dir))
-    return orders.selectExpr(*ORDER_FIELDS, f"{ORDER_TEXT} AS message")
+    return orders.select(*ORDER_FIELDS, order_text().alias("message"))
 
 
 def eviction_signals_host_limits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memtide.functions.control_law import IS_COMPLETE, ControlLaw
-from memtide.functions.records import is_usable
+from memtide.functions.control_law import ControlLaw
+from memtide.functions.records import is_complete, is_usable
 from memtide.operators.controller import (
-    CHANGED,
     RECORDED_ORDERS_SQL,
     RECORDED_SIZES_SQL,
     orders_from_records,
+    size_changed,
+    size_shrank,
     trace_sizes,
 )
-from memtide.operators.ordered import Measure, Nearby, collapse_runs, with_nearby
+from memtide.operators.ordered import Measure, Nearby, collapse_runs, merge_measures, with_nearby
 from memtide.operators.readings import RECORDED_SECONDS_SQL, controller_readings, per_second, timed
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import read_records
@@ -22,54 +23,50 @@ def count_gate_outcomes(records: DataFrame, settings: ControlSettings = STANDARD
     """Sort each host's seconds by the first reason for which they gave no order."""
     law = ControlLaw.of(settings)
     outcomes = {
-        "no_free": f"NOT {is_usable('free_bytes')}",
-        "no_df_used": f"NOT {is_usable('df_used_bytes')}",
-        "in_dead_band": f"NOT {law.passes_gate()}",
-        "unchanged": f"NOT {CHANGED}",
-        "signalled": CHANGED,
+        "no_free": ~is_usable("free_bytes"),
+        "no_df_used": is_usable("free_bytes") & ~is_usable("df_used_bytes"),
+        "in_dead_band": is_complete() & ~F.col("acts"),
+        "unchanged": F.col("acts") & ~size_changed(),
+        "signalled": size_changed(),
     }
-    cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in outcomes.items())
-    return (
-        trace_sizes(per_second(records), law)
-        .selectExpr("host", f"CASE {cases} END AS outcome")
-        .groupBy("host")
-        .agg(
-            F.expr("count(*) AS seconds_seen"),
-            *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in outcomes),
-        )
-    )
+    counts = [F.count_if(applies).alias(outcome) for outcome, applies in outcomes.items()]
+    seconds = trace_sizes(per_second(records), law).withColumn("acts", law.acts())
+    return seconds.groupBy("host").agg(F.count("*").alias("seconds_seen"), *counts)
 
 
 def measure_stability(records: DataFrame, settings: ControlSettings = STANDARD) -> DataFrame:
     """Per host: how often the size turns, how far it moves and how long the store is empty."""
-    orders = orders_from_records(records, settings).selectExpr("*", "next_bytes < prev_bytes AS down")
+    before, after = F.col("prev_bytes"), F.col("next_bytes")
     # Each empty spell adds the second it ends and takes away the second it starts.
-    refills = "int(prev_bytes = 0) - int(next_bytes = 0)"
+    refills = (before == 0).cast("int") - (after == 0).cast("int")
     measures = {
-        "signals": Measure("sum", "1"),
-        "moved_bytes": Measure("sum", "abs(next_bytes - prev_bytes)"),
-        "refills": Measure("sum", refills),
-        "empty_seconds": Measure("sum", f"sec * ({refills})"),
+        "signals": Measure.count(),
+        "moved_bytes": Measure.sum(F.abs(after - before)),
+        "refills": Measure.sum(refills),
+        "empty_seconds": Measure.sum(F.col("sec") * refills),
     }
+    orders = orders_from_records(records, settings).withColumn("down", size_shrank())
+    shrinks_in_run = F.when(F.col("down"), F.col("signals")).otherwise(0)
     hosts = (
         collapse_runs(orders, ["host"], "down", measures)
         .groupBy("host")
         .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in measures),
-            F.expr("sum(IF(down, signals, 0)) AS shrinks"),
-            F.expr("count(*) - 1 AS reversals"),
-            F.expr("max(IF(down, signals, 0)) AS longest_shrink_run"),
+            *merge_measures(measures),
+            F.sum(shrinks_in_run).alias("shrinks"),
+            (F.count("*") - 1).alias("reversals"),
+            F.max(shrinks_in_run).alias("longest_shrink_run"),
         )
     )
-    ends = timed(records).groupBy("host").agg(F.expr("max(sec) + 1 AS end_sec"))
-    return hosts.join(ends, "host", "left").selectExpr(
+    ends = timed(records).groupBy("host").agg((F.max("sec") + 1).alias("end_sec"))
+    open_spell_end = F.when(F.col("refills") < 0, F.col("end_sec")).otherwise(0)
+    return hosts.join(ends, "host", "left").select(
         "host",
         "signals",
         "shrinks",
         "reversals",
         "longest_shrink_run",
         "moved_bytes",
-        "empty_seconds + IF(refills < 0, end_sec, 0) AS empty_seconds",
+        (F.col("empty_seconds") + open_spell_end).alias("empty_seconds"),
     )
 
 
@@ -77,21 +74,21 @@ def measure_response(
     records: DataFrame, patience_s: int = 60, settings: ControlSettings = STANDARD
 ) -> DataFrame:
     """For each shrinking order: the wait until pressure ends, and what the store gave up by then."""
-    relieved = f"free_bytes > {settings.pressure_bytes}"
+    relieved = F.col("free_bytes") > settings.pressure_bytes
     recovery = {
-        f"recovery_{column}": Nearby(f"first(IF({relieved}, {column}, NULL), true)", 1, patience_s)
+        f"recovery_{column}": Nearby(F.first(F.when(relieved, F.col(column)), ignorenulls=True), 1, patience_s)
         for column in ("sec", "df_used_bytes")
     }
-    seconds = with_nearby(controller_readings(records).where(IS_COMPLETE), ["host"], recovery)
+    seconds = with_nearby(controller_readings(records).where(is_complete()), ["host"], recovery)
     return (
         trace_sizes(seconds, ControlLaw.of(settings))
-        .where("next_bytes < prev_bytes")
-        .selectExpr(
+        .where(size_shrank())
+        .select(
             "host",
             "sec",
             "evict_bytes",
-            "recovery_sec - sec AS wait_s",
-            "try_subtract(df_used_bytes, recovery_df_used_bytes) AS released_bytes",
+            (F.col("recovery_sec") - F.col("sec")).alias("wait_s"),
+            F.try_subtract("df_used_bytes", "recovery_df_used_bytes").alias("released_bytes"),
         )
     )
 

@@ -1,45 +1,38 @@
 """The orders that the monitor gives without late records, and their correction afterwards."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from memtide.functions.records import utc_date
-from memtide.operators.controller import (
-    RECORDED_ORDERS_SQL,
-    STANDARD_SIZES_SQL,
-    orders_from_records,
-)
-from memtide.operators.lateness import RECORD_LATENESS_SQL, is_late, with_newest_second
-from memtide.operators.readings import timed
+from memtide.functions.records import CONTROLLER_READINGS, supplies
+from memtide.functions.times import utc_date
+from memtide.operators.controller import RECORDED_ORDERS_SQL, STANDARD_SIZES_SQL, orders_from_records
+from memtide.operators.lateness import RECORD_LATENESS_SQL, on_time
 from memtide.session import checkpointed, work_folder
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import read_records
-from memtide.sources.outputs import ORDER_FIELDS, by_signal_date, orders_table
-from memtide.sources.schemas import ENVELOPE_FIELDS
+from memtide.sources.outputs import by_day, orders_table
+from memtide.sources.schemas import ORDER_FIELDS
 
 
 def order_on_time(records: DataFrame, settings: ControlSettings = STANDARD) -> DataFrame:
     """The eviction orders from only those records that came before their second had closed."""
-    needed = timed(records, required=()).select(
-        *ENVELOPE_FIELDS, "sec", "time_ms", "host", "plugin", "type_instance", "metric_value"
-    )
-    on_time = with_newest_second(needed).where(f"NOT {is_late()}").drop("sec")
-    return orders_from_records(on_time, settings).select(*ORDER_FIELDS)
+    needed = ("msg_time", "time_ms", "host", "plugin", "type_instance", "metric_value")
+    punctual = on_time(records, supplies(*CONTROLLER_READINGS), needed)
+    return orders_from_records(punctual, settings).select(*ORDER_FIELDS)
 
 
 def find_corrections(stored: DataFrame, true_orders: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn the ``stored`` orders into the true ones."""
-    old = stored.selectExpr(
-        "host", "sec", "next_bytes AS old_next_bytes", "evict_bytes AS old_evict_bytes"
+    old_names = {"next_bytes": "old_next_bytes", "evict_bytes": "old_evict_bytes"}
+    same_size, same_order = (F.equal_null(new, old) for new, old in old_names.items())
+    correction = (
+        F.when(F.isnull("old_next_bytes"), "insert").when(F.isnull("next_bytes"), "delete").otherwise("update")
     )
-    correction = """CASE
-        WHEN old_next_bytes IS NULL THEN 'insert'
-        WHEN next_bytes IS NULL THEN 'delete'
-        ELSE 'update'
-    END AS correction"""
     return (
-        old.join(true_orders.select(*ORDER_FIELDS), ["host", "sec"], "full")
-        .where("NOT (old_next_bytes <=> next_bytes AND old_evict_bytes <=> evict_bytes)")
-        .selectExpr("host", "sec", correction, "* EXCEPT (host, sec)")
+        stored.withColumnsRenamed(old_names)
+        .join(true_orders, ["host", "sec"], "full")
+        .where(~(same_size & same_order))
+        .select("host", "sec", correction.alias("correction"), *old_names.values(), *old_names)
     )
 
 
@@ -52,8 +45,8 @@ def correct_orders(records: DataFrame, path: str, settings: ControlSettings = ST
     table = orders_table(path)
     stored = table.read(records.sparkSession)
     corrections = checkpointed(find_corrections(stored, orders_from_records(records, settings)))
-    dated = corrections.selectExpr("*", f"{utc_date('sec')} AS signal_date")
-    table.merge(dated, delete_if="correction = 'delete'")
+    dated = corrections.withColumn("signal_date", utc_date(F.col("sec")))
+    table.merge(dated, delete_if=F.col("correction") == "delete")
     return corrections
 
 
@@ -66,7 +59,7 @@ def signal_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the on-time orders, correct them with the late records and list the corrections."""
     records = read_records(spark, data_dir)
     path = work_folder(spark, "orders")
-    orders_table(path).replace(by_signal_date(order_on_time(records)))
+    orders_table(path).replace(by_day(order_on_time(records), "signal_date"))
     return correct_orders(records, path)
 
 

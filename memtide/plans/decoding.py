@@ -1,17 +1,14 @@
 """Decode a captured metric topic, and account for the messages that cannot be decoded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from memtide.functions.arithmetic import int64
+from memtide.functions.records import POSITION
 from memtide.functions.wire import PAYLOAD_TEXT_SQL
-from memtide.operators.decode import (
-    JUDGED_MESSAGES_SQL,
-    decode,
-    decode_every_value,
-    judge_messages,
-)
+from memtide.operators.decode import JUDGED_MESSAGES_SQL, decode, decode_every_value, is_valid, judge_messages
 from memtide.operators.ordered import CHUNK_OFFSETS, chunk_of
-from memtide.session import cached, work_folder
+from memtide.session import checkpointed, work_folder
 from memtide.sources.dataset import read_messages, read_table
 from memtide.sources.outputs import Quarantine
 from memtide.sources.schemas import ENVELOPE_FIELDS
@@ -19,34 +16,39 @@ from memtide.sources.schemas import ENVELOPE_FIELDS
 
 def find_first_invalid(messages: DataFrame) -> DataFrame:
     """Per partition: how many messages are invalid, and how far a strict decode would get."""
-    invalid_offset = "IF(reason IS NULL, NULL, msg_offset)"
+    invalid_offset = F.when(~is_valid(), F.col("msg_offset"))
+    stop = F.col("first_invalid")
     chunks = (
         judge_messages(messages)
-        .groupBy("msg_partition", F.expr(f"{chunk_of('msg_offset', CHUNK_OFFSETS)} AS chunk"))
+        .groupBy("msg_partition", chunk_of(F.col("msg_offset"), CHUNK_OFFSETS).alias("chunk"))
         .agg(
-            F.expr("collect_set(msg_offset) AS offsets"),
-            F.expr(f"size(collect_set({invalid_offset})) AS invalid"),
-            F.expr(f"min({invalid_offset}) AS first_invalid"),
-        )
-        .selectExpr(
-            "* EXCEPT (offsets)",
-            "size(offsets) AS messages",
-            "size(filter(offsets, o -> first_invalid IS NULL OR o < first_invalid)) AS readable",
+            F.collect_set("msg_offset").alias("offsets"),
+            F.size(F.collect_set(invalid_offset)).alias("invalid"),
+            F.min(invalid_offset).alias("first_invalid"),
         )
+        .withColumn("messages", F.size("offsets"))
+        .withColumn("readable", F.size(F.filter("offsets", lambda offset: stop.isNull() | (offset < stop))))
     )
-    stop_chunk = "min(IF(invalid > 0, chunk, NULL)) OVER (PARTITION BY msg_partition)"
+    stop_chunk = F.min(F.when(stop.isNotNull(), F.col("chunk"))).over(Window.partitionBy("msg_partition"))
     return (
-        chunks.selectExpr("*", f"{stop_chunk} AS stop_chunk")
+        chunks.withColumn("reached", F.when(F.col("chunk") > stop_chunk, 0).otherwise(F.col("readable")))
         .groupBy("msg_partition")
         .agg(
-            F.expr("sum(messages) AS messages"),
-            F.expr("sum(invalid) AS invalid_messages"),
-            F.expr("min(first_invalid) AS first_invalid_offset"),
-            F.expr("sum(IF(chunk > stop_chunk, 0, readable)) AS readable_messages"),
+            F.sum("messages").alias("messages"),
+            F.sum("invalid").alias("invalid_messages"),
+            F.min(stop).alias("first_invalid_offset"),
+            F.sum("reached").alias("readable_messages"),
         )
     )
 
 
+def quarantine_invalid(messages: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """Add the invalid messages to the quarantine, and list all it holds by sender, size and reason."""
+    quarantine.add(checkpointed(judge_messages(messages).where(~is_valid())))
+    payload_bytes = int64(F.length("msg_value")).alias("payload_bytes")
+    return quarantine.read(messages.sparkSession).select(*ENVELOPE_FIELDS, "msg_key", payload_bytes, "reason")
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed ten-field record of every valid message, copies included."""
     return decode(read_messages(spark, data_dir))
@@ -54,13 +56,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid messages, and list each with its sender and a reason."""
-    quarantine = Quarantine(work_folder(spark, "quarantine"))
-    judged = judge_messages(read_messages(spark, data_dir))
-    with cached(judged.where("reason IS NOT NULL")) as rejected:
-        quarantine.add(rejected)
-    return quarantine.read(spark).selectExpr(
-        *ENVELOPE_FIELDS, "msg_key", "bigint(length(msg_value)) AS payload_bytes", "reason"
-    )
+    return quarantine_invalid(read_messages(spark, data_dir), Quarantine(work_folder(spark, "quarantine")))
 
 
 def strict_decode_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +67,7 @@ def strict_decode_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_batched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of every distinct message, not only the first that the monitor takes."""
     messages = read_table(spark, data_dir, "metric_messages")
-    return decode_every_value(messages.select("msg_partition", "msg_offset", "msg_value").distinct())
+    return decode_every_value(messages.select(*POSITION, "msg_value").distinct())
 
 
 DECODE_MESSAGES_SQL = f"""

@@ -5,14 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memtide.functions.records import ARRIVAL_SECOND, POSITION
+from memtide.functions.bitsets import mask_of, word_of
+from memtide.functions.times import arrival_second
 from memtide.operators.intervals import END_OF_TIME, aggregate_covering
-from memtide.operators.lateness import (
-    ALLOWED_LATENESS_S,
-    RECORD_LATENESS_SQL,
-    is_late,
-    with_newest_second,
-)
+from memtide.operators.lateness import ALLOWED_LATENESS_S, RECORD_LATENESS_SQL, is_late, measure_lateness
 from memtide.operators.ordered import Measure, percentile, with_preceding, with_ranks
 from memtide.operators.readings import TIMED_RECORDS_SQL, timed
 from memtide.sources.dataset import read_records
@@ -22,27 +18,25 @@ ALLOWANCES_S = (0, 1, 2, 5, 10, 30, 60, 300)
 
 def find_late_records(records: DataFrame, allowance_s: int = ALLOWED_LATENESS_S) -> DataFrame:
     """The records that trail an earlier one of their partition by more than the allowance."""
-    return _lateness(records).where(is_late(allowance_s))
+    return measure_lateness(records).where(is_late(allowance_s))
 
 
 def sweep_allowances(records: DataFrame, allowances_s: Sequence[int] = ALLOWANCES_S) -> DataFrame:
     """Per partition and allowance, how many records and hosts would be late."""
-    hosts = (
-        _lateness(records)
-        .groupBy("msg_partition", "host")
-        .agg(
-            F.expr("count(*) AS records"),
-            *(F.expr(f"count_if({is_late(limit)}) AS late_{limit}") for limit in allowances_s),
-        )
-    )
-    by_allowance = ", ".join(f"{limit}, late_{limit}" for limit in allowances_s)
+    losses = [
+        F.struct(F.lit(allowance).alias("allowance_s"), F.count_if(is_late(allowance)).alias("late"))
+        for allowance in allowances_s
+    ]
     return (
-        hosts.selectExpr("*", f"stack({len(allowances_s)}, {by_allowance}) AS (allowance_s, late)")
+        measure_lateness(records)
+        .groupBy("msg_partition", "host")
+        .agg(F.count("*").alias("records"), F.array(*losses).alias("losses"))
+        .select("*", F.inline("losses"))
         .groupBy("msg_partition", "allowance_s")
         .agg(
-            F.expr("sum(records) AS records"),
-            F.expr("sum(late) AS late_records"),
-            F.expr("count_if(late > 0 AND host IS NOT NULL) AS late_hosts"),
+            F.sum("records").alias("records"),
+            F.sum("late").alias("late_records"),
+            F.count_if((F.col("late") > 0) & F.isnotnull("host")).alias("late_hosts"),
         )
     )
 
@@ -55,52 +49,55 @@ def trace_watermarks(records: DataFrame, allowance_s: int = ALLOWED_LATENESS_S)
     """
     arrivals = (
         timed(records, required=())
-        .selectExpr("msg_partition", f"sec - {allowance_s} AS mark", f"{ARRIVAL_SECOND} AS sec")
-        .groupBy("msg_partition", "sec")
-        .agg(F.expr("max(mark) AS mark"))
+        .groupBy("msg_partition", arrival_second().alias("arrival_sec"))
+        .agg((F.max("sec") - allowance_s).alias("mark"))
     )
-    so_far = {"start_sec": Measure("max", "sec"), "watermark": Measure("max", "mark")}
-    closed = with_preceding(arrivals, ["msg_partition"], so_far).selectExpr(
-        "msg_partition", *so_far, "sec AS end_sec"
+    so_far = {"start_sec": Measure.max(F.col("arrival_sec")), "watermark": Measure.max(F.col("mark"))}
+    ended = with_preceding(arrivals, ["msg_partition"], F.col("arrival_sec"), so_far).select(
+        "msg_partition", *so_far, F.col("arrival_sec").alias("end_sec")
     )
     still_open = arrivals.groupBy("msg_partition").agg(
-        F.expr("max(sec)"), F.expr("max(mark)"), F.lit(END_OF_TIME)
+        F.max("arrival_sec").alias("start_sec"),
+        F.max("mark").alias("watermark"),
+        F.lit(END_OF_TIME).alias("end_sec"),
     )
     measures = {
-        "partitions_seen": Measure("sum", "1"),
-        "slowest": Measure("min", "struct(watermark, msg_partition)"),
-        "high_watermark_sec": Measure("max", "watermark"),
+        "partitions_seen": Measure.count(),
+        "slowest": Measure.min(F.struct("watermark", "msg_partition")),
+        "high_watermark_sec": Measure.max(F.col("watermark")),
     }
-    seconds = arrivals.select("sec").distinct()
-    return aggregate_covering(seconds, closed.union(still_open), measures).selectExpr(
-        "sec AS arrival_sec",
+    seconds = arrivals.select(F.col("arrival_sec").alias("sec")).distinct()
+    return aggregate_covering(seconds, ended.unionByName(still_open), measures).select(
+        F.col("sec").alias("arrival_sec"),
         "partitions_seen",
-        "slowest.watermark AS low_watermark_sec",
+        F.col("slowest.watermark").alias("low_watermark_sec"),
         "high_watermark_sec",
-        "slowest.msg_partition AS slowest_partition",
+        F.col("slowest.msg_partition").alias("slowest_partition"),
     )
 
 
 def measure_clock_offsets(records: DataFrame) -> DataFrame:
     """Per host, the exact distribution of broker time minus event time."""
+    lag, frequency = F.col("lag_s"), F.col("frequency")
     lags = (
         timed(records)
-        .selectExpr(*POSITION, "host", f"{ARRIVAL_SECOND} - sec AS lag_s")
-        .distinct()
+        .withColumn("lag_s", arrival_second() - F.col("sec"))
+        .groupBy("host", "lag_s", "msg_partition", word_of("msg_offset"))
+        .agg(F.bit_count(mask_of("msg_offset")).alias("records"))
         .groupBy("host", "lag_s")
-        .agg(F.expr("count(*) AS frequency"))
+        .agg(F.sum("records").alias("frequency"))
     )
     return (
         with_ranks(lags, ["host"], "lag_s")
         .groupBy("host")
         .agg(
-            F.expr("sum(frequency) AS records"),
-            F.expr("min(lag_s) AS min_lag_s"),
-            F.expr(f"{percentile('lag_s', 50)} AS median_lag_s"),
-            F.expr(f"{percentile('lag_s', 99)} AS p99_lag_s"),
-            F.expr("max(lag_s) AS max_lag_s"),
-            F.expr(f"sum(IF(lag_s > {ALLOWED_LATENESS_S}, frequency, 0)) AS behind_records"),
-            F.expr(f"sum(IF(lag_s < -{ALLOWED_LATENESS_S}, frequency, 0)) AS ahead_records"),
+            F.sum(frequency).alias("records"),
+            F.min(lag).alias("min_lag_s"),
+            percentile("lag_s", 50).alias("median_lag_s"),
+            percentile("lag_s", 99).alias("p99_lag_s"),
+            F.max(lag).alias("max_lag_s"),
+            F.sum(F.when(lag > ALLOWED_LATENESS_S, frequency).otherwise(0)).alias("behind_records"),
+            F.sum(F.when(lag < -ALLOWED_LATENESS_S, frequency).otherwise(0)).alias("ahead_records"),
         )
     )
 
@@ -125,10 +122,6 @@ def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_clock_offsets(read_records(spark, data_dir))
 
 
-def _lateness(records: DataFrame) -> DataFrame:
-    return with_newest_second(timed(records, required=()).select(*POSITION, "host", "sec"))
-
-
 LATE_RECORDS_SQL = f"""
 SELECT msg_partition, msg_offset, host, sec, newest_sec, behind_s
 FROM ({RECORD_LATENESS_SQL}) WHERE behind_s >= 2

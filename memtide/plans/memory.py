@@ -1,17 +1,11 @@
 """The course of free memory: spikes, trends, summaries, quantiles and a feed without holes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memtide.functions.arithmetic import floor_to
-from memtide.functions.records import (
-    CONTROLLER_READINGS,
-    GRAINS,
-    HOUR,
-    MINUTE,
-    is_usable,
-    utc_date,
-)
+from memtide.functions.arithmetic import floor_div
+from memtide.functions.records import is_usable
+from memtide.functions.times import HOUR, MINUTE, enclosing_periods, period_start
 from memtide.operators.ordered import Nearby, with_nearby
 from memtide.operators.readings import (
     FREE_MEMORY_SQL,
@@ -23,8 +17,11 @@ from memtide.operators.readings import (
 from memtide.session import work_folder
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import read_profiles, read_records
+from memtide.sources.outputs import by_day
 from memtide.sources.tables import Table
 
+_QUANTILES = {"p05_bytes": 0.05, "p50_bytes": 0.5, "p95_bytes": 0.95}
+
 # An estimated quantile is off by at most one in this many of the readings.
 _QUANTILE_ACCURACY = 2000
 
@@ -37,18 +34,14 @@ _ROLLUP_SCHEMA = (
 
 def find_spikes(readings: DataFrame, reach_s: int = 2, min_jump_bytes: int = 2**32) -> DataFrame:
     """Readings far from the median of those within ``reach_s``, given at least two neighbours."""
-    around = {"around": Nearby("collect_list(free_bytes)", -reach_s, reach_s)}
+    around = {"around": Nearby(F.collect_list("free_bytes"), -reach_s, reach_s)}
+    neighbours = F.size("around") - 1
+    median = F.get(F.sort_array("around"), floor_div(neighbours, 2).cast("int"))
     return (
         with_nearby(readings, ["host"], around)
-        .selectExpr(
-            "host",
-            "sec",
-            "free_bytes",
-            "get(sort_array(around), int((size(around) - 1) DIV 2)) AS median_bytes",
-            "size(around) - 1 AS neighbours",
-        )
-        .where("neighbours >= 2")
-        .where(f"abs(CAST(free_bytes AS DECIMAL(19)) - median_bytes) >= {min_jump_bytes}")
+        .select("host", "sec", "free_bytes", median.alias("median_bytes"), neighbours.alias("neighbours"))
+        .where(F.col("neighbours") >= 2)
+        .where(F.abs(_exact("free_bytes") - F.col("median_bytes")) >= min_jump_bytes)
     )
 
 
@@ -59,52 +52,43 @@ def find_falling_minutes(
 
     The sums are exact, so neither row order nor the size of epoch seconds blurs the slope.
     """
-    points = readings.selectExpr(
-        "*",
-        f"{floor_to('sec', MINUTE)} AS minute_sec",
-        f"tinyint(pmod(sec, {MINUTE})) AS x",
-        "CAST(free_bytes AS DECIMAL(19)) AS y",
-    )
+    x, y, count = F.pmod("sec", MINUTE).cast("smallint"), _exact("free_bytes"), F.count("*")
+    rise, run = F.col("rise"), F.col("run")
     return (
-        points.groupBy("host", "minute_sec")
+        readings.groupBy("host", period_start("sec", MINUTE).alias("minute_sec"))
         .agg(
-            F.expr("count(*) AS readings"),
-            F.expr("count(*) * sum(x * y) - sum(x) * sum(y) AS rise"),
-            F.expr("count(*) * sum(int(x) * x) - sum(x) * sum(x) AS run"),
-            F.expr("max_by(free_bytes, sec) AS last_free_bytes"),
-        )
-        .where(f"readings >= {min_readings} AND rise < 0 AND rise <= -{min_fall_per_s} * run")
-        .selectExpr(
-            "host",
-            "minute_sec",
-            "readings",
-            "double(rise) / run AS slope",
-            "last_free_bytes",
-            "greatest(last_free_bytes, 0) / -slope AS seconds_left",
+            count.alias("readings"),
+            (count.cast("tinyint") * F.sum(x * y) - F.sum(x).cast("smallint") * F.sum(y)).alias("rise"),
+            (count * F.sum(x * x) - F.sum(x) * F.sum(x)).alias("run"),
+            F.max_by("free_bytes", "sec").alias("last_free_bytes"),
         )
+        .where((F.col("readings") >= min_readings) & (rise < 0) & (rise <= -min_fall_per_s * run))
+        .withColumn("slope", rise.cast("double") / run)
+        .select("host", "minute_sec", "readings", "slope", "last_free_bytes")
+        .withColumn("seconds_left", F.greatest("last_free_bytes", F.lit(0)) / -F.col("slope"))
     )
 
 
 def roll_up(readings: DataFrame, settings: ControlSettings = STANDARD) -> DataFrame:
     """Summaries per host and UTC minute, hour and day. Hours and days are merged from minutes."""
-    minutes = readings.groupBy("host", F.expr(f"{floor_to('sec', MINUTE)} AS minute_sec")).agg(
-        F.expr("count(*) AS readings"),
-        F.expr("min(free_bytes) AS lowest"),
-        F.expr("max(free_bytes) AS highest"),
-        F.expr("sum(CAST(free_bytes AS DECIMAL(19))) AS total"),
-        F.expr("max_by(free_bytes, sec) AS newest"),
-        F.expr(f"count_if(free_bytes <= {settings.pressure_bytes}) AS pressed"),
+    minutes = readings.groupBy("host", period_start("sec", MINUTE).alias("minute_sec")).agg(
+        F.count("*").alias("readings"),
+        F.min("free_bytes").alias("lowest"),
+        F.max("free_bytes").alias("highest"),
+        F.sum(_exact("free_bytes")).alias("total"),
+        F.max_by("free_bytes", "sec").alias("newest"),
+        F.count_if(F.col("free_bytes") <= settings.pressure_bytes).alias("pressed"),
     )
     return (
-        minutes.selectExpr("*", GRAINS)
-        .groupBy("host", "grain", F.expr(f"{floor_to('minute_sec', 'grain_s')} AS start_sec"))
+        minutes.select("*", enclosing_periods("minute_sec"))
+        .groupBy("host", "grain", "start_sec")
         .agg(
-            F.expr("sum(readings) AS readings"),
-            F.expr("min(lowest) AS min_free_bytes"),
-            F.expr("max(highest) AS max_free_bytes"),
-            F.expr("double(sum(total)) / sum(readings) AS mean_free_bytes"),
-            F.expr("max_by(newest, minute_sec) AS last_free_bytes"),
-            F.expr("sum(pressed) AS pressure_readings"),
+            F.sum("readings").alias("readings"),
+            F.min("lowest").alias("min_free_bytes"),
+            F.max("highest").alias("max_free_bytes"),
+            (F.sum("total").cast("double") / F.sum("readings")).alias("mean_free_bytes"),
+            F.max_by("newest", "minute_sec").alias("last_free_bytes"),
+            F.sum("pressed").alias("pressure_readings"),
         )
     )
 
@@ -112,45 +96,46 @@ def roll_up(readings: DataFrame, settings: ControlSettings = STANDARD) -> DataFr
 def write_rollup(records: DataFrame, path: str) -> DataFrame:
     """Replace the summaries of the days that ``records`` cover, and return the table."""
     table = Table(path, _ROLLUP_SCHEMA, ("host", "grain", "start_sec"), "period_date")
-    dated = roll_up(free_memory(records)).selectExpr("*", f"{utc_date('start_sec')} AS period_date")
-    table.replace(dated.hint("rebalance", "period_date"))
+    table.replace(by_day(roll_up(free_memory(records)), "period_date", "start_sec"))
     return table.read(records.sparkSession).drop("period_date")
 
 
 def estimate_quantiles(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of free memory per rack and hour, from mergeable sketches."""
-    quantiles = f"percentile_approx(free_bytes, array(0.05, 0.5, 0.95), {_QUANTILE_ACCURACY})"
+    estimates = F.percentile_approx("free_bytes", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    quantiles = [estimates[index].alias(name) for index, name in enumerate(_QUANTILES)]
     return (
         with_rack(readings, profiles)
-        .groupBy("rack", F.expr(f"{floor_to('sec', HOUR)} AS hour_sec"))
-        .agg(F.expr("count(*) AS readings"), F.expr(f"{quantiles} AS q"))
-        .selectExpr("* EXCEPT (q)", "q[0] AS p05_bytes", "q[1] AS p50_bytes", "q[2] AS p95_bytes")
+        .groupBy("rack", period_start("sec", HOUR).alias("hour_sec"))
+        .agg(F.count("*").alias("readings"), *quantiles)
     )
 
 
 def fill_gaps(records: DataFrame, max_age_s: int = 10) -> DataFrame:
     """The controller's two readings for every second, each carried on for up to ``max_age_s``."""
-    newest = {
-        f"newest_{reading}": Nearby(
-            f"max(IF({is_usable(reading)}, struct(sec, {reading} AS value), NULL))", -max_age_s, 0
-        )
-        for reading in CONTROLLER_READINGS
+
+    def newest(reading: str) -> Nearby:
+        dated = F.when(is_usable(reading), F.struct("sec", F.col(reading).alias("value")))
+        return Nearby(F.last(dated, ignorenulls=True), -max_age_s, 0)
+
+    nearby = {
+        "free": newest("free_bytes"),
+        "df_used": newest("df_used_bytes"),
+        "next_sec": Nearby(F.min("sec"), 1, max_age_s),
     }
-    seconds = with_nearby(
-        controller_readings(records), ["host"], {**newest, "next_sec": Nearby("min(sec)", 1, max_age_s)}
-    )
     # Each second with a record speaks for itself and the silent ones up to the next record.
-    expiry = f"least(newest_free_bytes.sec, newest_df_used_bytes.sec) + {max_age_s}"
+    last_covered = F.least(F.col("next_sec") - 1, F.least("free.sec", "df_used.sec") + max_age_s)
     return (
-        seconds.dropna(subset=list(newest))
-        .selectExpr("host", *newest, f"explode(sequence(sec, least(next_sec - 1, {expiry}))) AS sec")
-        .selectExpr(
+        with_nearby(controller_readings(records), ["host"], nearby)
+        .dropna(subset=["free", "df_used"])
+        .withColumn("sec", F.explode(F.sequence("sec", last_covered)))
+        .select(
             "host",
             "sec",
-            "newest_free_bytes.value AS free_bytes",
-            "newest_df_used_bytes.value AS df_used_bytes",
-            "int(sec - newest_free_bytes.sec) AS free_age_s",
-            "int(sec - newest_df_used_bytes.sec) AS df_used_age_s",
+            F.col("free.value").alias("free_bytes"),
+            F.col("df_used.value").alias("df_used_bytes"),
+            (F.col("sec") - F.col("free.sec")).cast("int").alias("free_age_s"),
+            (F.col("sec") - F.col("df_used.sec")).cast("int").alias("df_used_age_s"),
         )
     )
 
@@ -181,6 +166,11 @@ def readings_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_gaps(read_records(spark, data_dir))
 
 
+def _exact(reading: str) -> Column:
+    """A 64-bit integer in a type whose sums and differences cannot overflow."""
+    return F.col(reading).cast("decimal(19)")
+
+
 FREE_MEMORY_SPIKES_SQL = f"""
 WITH around AS (
     SELECT *, list_sort(list(free_bytes) OVER (

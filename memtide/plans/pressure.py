@@ -15,18 +15,18 @@ def find_episodes(
     readings: DataFrame, max_gap_s: int = 5, settings: ControlSettings = STANDARD
 ) -> DataFrame:
     """Runs of a host's consecutive readings that all show pressure and lie close together."""
-    flagged = readings.selectExpr("*", f"free_bytes <= {settings.pressure_bytes} AS pressed")
-    measures = {"readings": Measure("sum", "1"), "deepest": Measure("min", "struct(free_bytes, sec)")}
+    flagged = readings.withColumn("pressed", F.col("free_bytes") <= settings.pressure_bytes)
+    measures = {"readings": Measure.count(), "deepest": Measure.min(F.struct("free_bytes", "sec"))}
     return (
         collapse_runs(flagged, ["host"], "pressed", measures, max_gap_s)
         .where("pressed")
-        .selectExpr(
+        .select(
             "host",
             "start_sec",
             "end_sec",
             "readings",
-            "deepest.free_bytes AS min_free_bytes",
-            "deepest.sec AS min_sec",
+            F.col("deepest.free_bytes").alias("min_free_bytes"),
+            F.col("deepest.sec").alias("min_sec"),
         )
     )
 
@@ -37,31 +37,34 @@ def find_rack_peaks(episodes: DataFrame, profiles: DataFrame) -> DataFrame:
     Only the seconds at which episodes start and end are visited, however long they last.
     """
     located = checkpointed(with_rack(episodes.select("host", "start_sec", "end_sec"), profiles))
+    edges = F.stack(F.lit(2), "start_sec", F.lit(1), F.col("end_sec") + 1, F.lit(-1))
     changes = (
-        located.selectExpr("rack", "stack(2, start_sec, 1, end_sec + 1, -1) AS (sec, change)")
+        located.select("rack", edges.alias("sec", "change"))
         .groupBy("rack", "sec")
-        .agg(F.expr("sum(change) AS change"))
+        .agg(F.sum("change").alias("change"))
     )
-    levels = with_preceding(changes, ["rack"], {"before": Measure("sum", "change")})
+    before = F.col("before")
+    level = before + F.col("change")
+    # Each overlap adds the second it ends and takes away the second it starts.
+    overlap_ends = (before >= 2).cast("int") - (level >= 2).cast("int")
     peaks = (
-        levels.selectExpr("*", "before + change AS level")
+        with_preceding(changes, ["rack"], F.col("sec"), {"before": Measure.sum(F.col("change"))})
         .groupBy("rack")
         .agg(
-            F.expr("max(level) AS peak_hosts"),
-            F.expr("min_by(sec, struct(-level, sec)) AS peak_sec"),
-            # Each overlap adds the second it ends and takes away the second it starts.
-            F.expr("sum(sec * (int(before >= 2) - int(level >= 2))) AS overlap_seconds"),
+            F.max(level).alias("peak_hosts"),
+            F.min_by("sec", F.struct(-level, "sec")).alias("peak_sec"),
+            F.sum(F.col("sec") * overlap_ends).alias("overlap_seconds"),
         )
     )
     counts = located.groupBy("rack").agg(
-        F.expr("count(*) AS episodes"), F.expr("count(DISTINCT host) AS hosts")
+        F.count("*").alias("episodes"), F.count_distinct("host").alias("hosts")
     )
     return counts.join(peaks, "rack")
 
 
 def group_by_onsets(episodes: DataFrame, min_readings: int = 3) -> DataFrame:
     """Group hosts whose episodes of at least ``min_readings`` often start in the same second."""
-    onsets = episodes.where(f"readings >= {min_readings}").selectExpr("host", "start_sec AS sec")
+    onsets = episodes.where(F.col("readings") >= min_readings).withColumnRenamed("start_sec", "sec")
     return group_by_overlap(onsets).withColumnRenamed("events", "onsets")
 
 

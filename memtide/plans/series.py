@@ -3,116 +3,121 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memtide.functions.arithmetic import floor_to
-from memtide.functions.records import (
-    ARRIVAL,
-    CONTROLLER_READINGS,
-    GRAINS,
-    MINUTE,
-    SERIES,
-    supplies,
-)
-from memtide.operators.ordered import with_previous
+from memtide.functions.bitsets import mask_of, members, word_of
+from memtide.functions.records import ARRIVAL, CONTROLLER_READINGS, SERIES, last_to_arrive, supplies
+from memtide.functions.times import MINUTE, enclosing_periods, period_start
+from memtide.operators.ordered import Measure, chunk_of, with_preceding, with_previous
 from memtide.operators.readings import SERIES_RECORDS_SQL, series_records
+from memtide.session import checkpointed, staged
 from memtide.sources.dataset import read_records
-from memtide.sources.schemas import ENVELOPE_FIELDS
-
-_LABELS = ", ".join(SERIES)
 
 # Sketches of 2**14 registers have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
+# Copies are told apart by a set of offsets, which never spans more than this many.
+_OFFSETS_PER_SET = 2**18
+
 
 def find_reporting_gaps(records: DataFrame) -> DataFrame:
-    """Neighbouring seconds of a series that lie more than twice its interval apart."""
-    seconds = (
-        series_records(records)
-        .groupBy("sec", *SERIES)
-        .agg(F.expr(f"greatest(max_by(interval_s, {ARRIVAL}), 1) AS interval_s"))
-    )
-    pairs = with_previous(seconds, SERIES, ["interval_s"]).selectExpr(
-        *SERIES,
-        "previous.sec AS from_sec",
-        "sec AS to_sec",
-        "sec - previous.sec AS gap_s",
-        "previous.interval_s",
+    """Neighbouring seconds of a series that lie more than twice its interval apart.
+
+    Gaps are rare. A pass over bit masks of the seconds finds every pause that could be one, and only
+    for those is the interval of the second's last record looked up.
+    """
+    reports = series_records(records).withColumn("interval_s", F.greatest("interval_s", F.lit(1)))
+    return (
+        reports.join(staged(_long_pauses(reports)), ["sec", *SERIES])
+        .groupBy(*SERIES, F.col("sec").alias("from_sec"), "to_sec", "gap_s")
+        .agg(last_to_arrive("interval_s").alias("interval_s"))
+        .where(F.col("gap_s") > 2 * F.col("interval_s"))
     )
-    return pairs.where("gap_s > 2 * interval_s")
 
 
 def find_conflicts(records: DataFrame) -> DataFrame:
-    """The seconds in which a series has different values, and the one that arrival order picks."""
-    values = series_records(records).selectExpr(
-        *ENVELOPE_FIELDS, *SERIES, "sec", "metric_value", f"xxhash64(sec, {_LABELS}) AS slot"
-    )
-    # Conflicts are rare. A pass over hashes finds every one, and the exact pass sees little else.
-    suspects = (
-        values.groupBy("slot")
-        .agg(F.expr("min(metric_value) < max(metric_value) AS differs"))
-        .where("differs")
-    )
+    """The seconds in which a series has different values, and the one that arrival order picks.
+
+    Conflicts are rare. A pass over hashes finds every one, and the exact pass sees little else.
+    """
+    slot = F.xxhash64("sec", *SERIES).alias("slot")
+    values = series_records(records).select(*ARRIVAL, *SERIES, "sec", "metric_value", slot)
+    lowest, highest = F.min("metric_value"), F.max("metric_value")
+    suspects = values.groupBy("slot").agg((lowest < highest).alias("differs")).where("differs")
     return (
-        values.join(suspects, "slot", "left_semi")
+        values.join(staged(suspects.select("slot")), "slot", "left_semi")
+        .drop("slot")
         .distinct()
         .groupBy(*SERIES, "sec")
         .agg(
-            F.expr("count(*) AS records"),
-            F.expr("count(DISTINCT metric_value) AS distinct_values"),
-            F.expr("min(metric_value) AS min_value"),
-            F.expr("max(metric_value) AS max_value"),
-            F.expr(f"max_by(metric_value, {ARRIVAL}) AS kept_value"),
+            F.count("*").alias("records"),
+            F.count_distinct("metric_value").alias("distinct_values"),
+            lowest.alias("min_value"),
+            highest.alias("max_value"),
+            last_to_arrive("metric_value").alias("kept_value"),
         )
-        .where("distinct_values > 1")
+        .where(F.col("distinct_values") > 1)
     )
 
 
 def catalogue_series(records: DataFrame) -> DataFrame:
-    """One row per series with its counts, its life span and its newest record."""
-    content = ("metric_value", "dstypes", "interval_s")
-    seconds = (
+    """One row per series with its counts, its life span and its newest record.
+
+    About a minute of a series crosses the shuffle as one row, which holds its seconds as a bit mask
+    and its offsets as a set.
+    """
+    offset_chunk = chunk_of(F.col("msg_offset"), _OFFSETS_PER_SET)
+    pieces = (
         series_records(records)
-        .select(*ENVELOPE_FIELDS, *SERIES, "sec", *content)
-        .distinct()
-        .groupBy("sec", *SERIES)
+        .groupBy(F.xxhash64(*SERIES), word_of("sec").alias("word"), "msg_partition", offset_chunk, *SERIES)
         .agg(
-            F.expr("count(*) AS records"),
-            F.expr(f"max_by(struct({', '.join(content)}), {ARRIVAL}) AS newest"),
+            F.size(F.collect_set("msg_offset")).alias("records"),
+            mask_of("sec").alias("mask"),
+            F.min("sec").alias("first_sec"),
+            F.max(F.struct("sec", *ARRIVAL, "metric_value", "dstypes", "interval_s")).alias("newest"),
         )
     )
-    series = seconds.groupBy(*SERIES).agg(
-        F.expr("sum(records) AS records"),
-        F.expr("count(*) AS seconds_seen"),
-        F.expr("min(sec) AS first_sec"),
-        F.expr("max(sec) AS last_sec"),
-        F.expr("max_by(newest, sec) AS newest"),
-    )
-    return series.selectExpr(
-        "* EXCEPT (newest)",
-        "newest.metric_value AS newest_value",
-        "newest.dstypes",
-        "newest.interval_s",
-        f"{supplies(*CONTROLLER_READINGS)} AS feeds_controller",
+    merged = [
+        F.sum("records").alias("records"),
+        F.min("first_sec").alias("first_sec"),
+        F.max("newest").alias("newest"),
+    ]
+    return (
+        pieces.groupBy("word", *SERIES)
+        .agg(F.bit_count(F.bit_or("mask")).alias("seconds"), *merged)
+        .groupBy(*SERIES)
+        .agg(F.sum("seconds").alias("seconds_seen"), *merged)
+        .select(
+            *SERIES,
+            "records",
+            "seconds_seen",
+            "first_sec",
+            F.col("newest.sec").alias("last_sec"),
+            F.col("newest.metric_value").alias("newest_value"),
+            "newest.dstypes",
+            "newest.interval_s",
+            supplies(*CONTROLLER_READINGS).alias("feeds_controller"),
+        )
     )
 
 
 def derive_rates(records: DataFrame) -> DataFrame:
     """The growth of each cumulative series since its previous second. A fall is a reset."""
     seconds = (
-        series_records(records.where("dstypes IN ('derive', 'counter')"))
+        series_records(records.where(F.col("dstypes").isin("derive", "counter")))
         .groupBy("sec", *SERIES)
-        .agg(F.expr(f"max_by(metric_value, {ARRIVAL}) AS value"))
+        .agg(last_to_arrive("metric_value").alias("value"))
     )
+    is_reset = F.col("value") < F.col("previous.value")
     return (
         with_previous(seconds, SERIES, ["value"])
-        .where("previous IS NOT NULL")
-        .selectExpr(
+        .where(F.isnotnull("previous"))
+        .select(
             *SERIES,
             "sec",
-            "sec - previous.sec AS elapsed_s",
-            "value < previous.value AS is_reset",
-            "IF(is_reset, NULL, try_subtract(value, previous.value)) AS increase",
-            "increase / elapsed_s AS per_second",
+            (F.col("sec") - F.col("previous.sec")).alias("elapsed_s"),
+            is_reset.alias("is_reset"),
+            F.when(~is_reset, F.try_subtract("value", "previous.value")).alias("increase"),
         )
+        .withColumn("per_second", F.col("increase") / F.col("elapsed_s"))
     )
 
 
@@ -121,28 +126,16 @@ def estimate_active_series(records: DataFrame) -> DataFrame:
 
     The records are sketched once, by minute. Hours and days are unions of those sketches.
     """
-    minutes = (
-        series_records(records)
-        .selectExpr(
-            f"{floor_to('sec', MINUTE)} AS minute_sec",
-            "xxhash64(host) AS host_id",
-            f"xxhash64({_LABELS}) AS series_id",
-        )
-        .groupBy("minute_sec")
-        .agg(
-            F.expr("count(*) AS records"),
-            F.expr(f"hll_sketch_agg(host_id, {_SKETCH_BITS}) AS hosts"),
-            F.expr(f"hll_sketch_agg(series_id, {_SKETCH_BITS}) AS series"),
-        )
-    )
+    identities = {"hosts": F.xxhash64("host"), "series": F.xxhash64(*SERIES)}
+    sketches = [F.hll_sketch_agg(identity, _SKETCH_BITS).alias(name) for name, identity in identities.items()]
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in identities]
     return (
-        minutes.selectExpr("*", GRAINS)
-        .groupBy("grain", F.expr(f"{floor_to('minute_sec', 'grain_s')} AS start_sec"))
-        .agg(
-            F.expr("sum(records) AS records"),
-            F.expr("hll_sketch_estimate(hll_union_agg(hosts)) AS hosts"),
-            F.expr("hll_sketch_estimate(hll_union_agg(series)) AS series"),
-        )
+        series_records(records)
+        .groupBy(period_start("sec", MINUTE).alias("minute_sec"))
+        .agg(F.count("*").alias("records"), *sketches)
+        .select("*", enclosing_periods("minute_sec"))
+        .groupBy("grain", "start_sec")
+        .agg(F.sum("records").alias("records"), *estimates)
     )
 
 
@@ -171,6 +164,25 @@ def distinct_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_active_series(read_records(spark, data_dir))
 
 
+def _long_pauses(reports: DataFrame) -> DataFrame:
+    """Each ``sec`` of a series that is followed by a pause of over twice the least interval nearby."""
+    words = reports.groupBy(word_of("sec").alias("word"), *SERIES).agg(
+        mask_of("sec").alias("mask"), F.min("sec").alias("first_sec"), F.min("interval_s").alias("shortest_s")
+    )
+    resumes = {"next_word_sec": Measure.min(F.col("first_sec"))}
+    next_secs = F.concat(F.slice("secs", 2, F.size("secs")), F.array("next_word_sec"))
+    return (
+        with_preceding(checkpointed(words), SERIES, -F.col("word"), resumes)
+        .withColumn("secs", members("word", "mask"))
+        .select(*SERIES, "shortest_s", F.inline(F.arrays_zip("secs", next_secs)).alias("sec", "to_sec"))
+        .withColumn("gap_s", F.col("to_sec") - F.col("sec"))
+        .where(F.col("gap_s") > 2 * F.col("shortest_s"))
+        .drop("shortest_s")
+    )
+
+
+_LABELS = ", ".join(SERIES)
+
 REPORTING_GAPS_SQL = f"""
 WITH seconds AS (
     SELECT {_LABELS}, sec, greatest(arg_max(interval_s, arrival), 1) AS interval_s

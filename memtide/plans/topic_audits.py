@@ -1,12 +1,12 @@
 """Audits of captured topics: what was lost, repeated or reordered, and who sends too much."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from memtide.functions.arithmetic import floor_to
-from memtide.functions.records import ARRIVAL_SECOND, HOUR, POSITION
-from memtide.functions.wire import PAYLOAD_TEXT, probe_number
-from memtide.operators.decode import VALID_ORDERS_SQL, judge_orders
+from memtide.functions.records import POSITION
+from memtide.functions.times import HOUR, arrival_second, period_start
+from memtide.functions.wire import as_text, probe_number
+from memtide.operators.decode import VALID_ORDERS_SQL, is_valid, judge_orders
 from memtide.operators.ordered import CHUNK_OFFSETS, Measure, chunk_of, with_preceding
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import read_table
@@ -14,98 +14,90 @@ from memtide.sources.dataset import read_table
 
 def audit_offsets(messages: DataFrame) -> DataFrame:
     """Per partition: skipped offsets, rows captured twice and payloads that were sent again."""
-    has_payload = "length(msg_value) > 0"
-    holes = "zip_with(slice(offsets, 2, size(offsets)), offsets, (next, this) -> next - this - 1)"
+    offset = F.col("msg_offset")
+    is_blank = F.zeroifnull(F.length("msg_value")) == 0
+    next_offsets = F.slice("offsets", 2, F.size("offsets"))
+    skipped = F.zip_with("offsets", next_offsets, lambda this, following: following - this - 1)
     chunks = (
-        messages.selectExpr(*POSITION, f"{has_payload} AS has_payload")
-        .groupBy("msg_partition", F.expr(chunk_of("msg_offset", CHUNK_OFFSETS)))
+        messages.groupBy("msg_partition", chunk_of(offset, CHUNK_OFFSETS))
         .agg(
-            F.expr("count(*) AS captured"),
-            F.expr("sort_array(collect_set(msg_offset)) AS offsets"),
-            F.expr("size(collect_set(IF(has_payload, NULL, msg_offset))) AS blank"),
-        )
-        .selectExpr("*", f"filter({holes}, hole -> hole > 0) AS holes")
-        .selectExpr(
-            "msg_partition",
-            "captured",
-            "blank",
-            "size(offsets) AS messages",
-            "element_at(offsets, 1) AS lowest",
-            "element_at(offsets, -1) AS highest",
-            "size(holes) AS gaps",
-            "array_max(holes) AS longest",
+            F.count("*").alias("captured"),
+            F.min(offset).alias("lowest"),
+            F.max(offset).alias("highest"),
+            F.sort_array(F.collect_set(offset)).alias("offsets"),
+            F.size(F.collect_set(F.when(is_blank, offset))).alias("blank"),
         )
+        .withColumn("holes", F.filter(skipped, lambda hole: hole > 0))
+        .withColumns({"messages": F.size("offsets"), "gaps": F.size("holes"), "longest": F.array_max("holes")})
     )
-    gap_before = "lowest - lag(highest) OVER (PARTITION BY msg_partition ORDER BY lowest) - 1"
+    chunk_before = F.lag("highest").over(Window.partitionBy("msg_partition").orderBy("lowest"))
     partitions = (
-        chunks.selectExpr("*", f"{gap_before} AS gap_before")
+        chunks.withColumn("gap_before", F.col("lowest") - chunk_before - 1)
         .groupBy("msg_partition")
         .agg(
-            F.expr("sum(captured) AS captured_rows"),
-            F.expr("sum(messages) AS messages"),
-            F.expr("min(lowest) AS first_offset"),
-            F.expr("max(highest) AS last_offset"),
-            F.expr("sum(gaps) + count_if(gap_before > 0) AS gaps"),
-            F.expr("max(highest) - min(lowest) - sum(messages) + 1 AS missing_offsets"),
-            F.expr("max(greatest(longest, gap_before, 0)) AS longest_gap"),
-            F.expr("sum(blank) AS blank"),
+            F.sum("captured").alias("captured_rows"),
+            F.sum("messages").alias("messages"),
+            F.min("lowest").alias("first_offset"),
+            F.max("highest").alias("last_offset"),
+            (F.sum("gaps") + F.count_if(F.col("gap_before") > 0)).alias("gaps"),
+            (F.max("highest") - F.min("lowest") - F.sum("messages") + 1).alias("missing_offsets"),
+            F.max(F.greatest("longest", "gap_before", F.lit(0))).alias("longest_gap"),
+            F.sum("blank").alias("blank"),
         )
     )
-    payloads = (
-        messages.where(has_payload)
-        .groupBy("msg_partition")
-        .agg(F.expr("count(DISTINCT unhex(sha2(msg_value, 256))) AS payloads"))
-    )
-    return partitions.join(payloads, "msg_partition", "left").selectExpr(
-        "* EXCEPT (blank, payloads)", "messages - blank - coalesce(payloads, 0) AS resent_messages"
+    digest = F.unhex(F.sha2("msg_value", 256))
+    payloads = messages.where(~is_blank).groupBy("msg_partition").agg(F.count_distinct(digest).alias("payloads"))
+    return (
+        partitions.join(payloads, "msg_partition", "left")
+        .withColumn("resent_messages", F.col("messages") - F.col("blank") - F.zeroifnull("payloads"))
+        .drop("blank", "payloads")
     )
 
 
 def audit_probes(messages: DataFrame, span: int = CHUNK_OFFSETS) -> DataFrame:
     """Loss, repeats and reordering per run of a partition's producer, which counts up from 0."""
-    probes = (
-        messages.selectExpr(*POSITION, f"{probe_number(PAYLOAD_TEXT)} AS number")
-        .where("number IS NOT NULL")
-        .distinct()
-    )
-    history = {
-        "previous": Measure("max", "struct(msg_offset, number)"),
-        "earlier_zero": Measure("max", "IF(number = 0, msg_offset, NULL)"),
-    }
-    marked = with_preceding(probes, ["msg_partition"], history, "msg_offset", span).selectExpr(
+    offset, number = F.col("msg_offset"), F.col("number")
+    probes = messages.select(*POSITION, probe_number(as_text()).alias("number")).dropna().distinct()
+
+    zero_offset = F.when(number == 0, offset)
+    history = {"previous": Measure.max(F.struct(offset, number)), "earlier_zero": Measure.max(zero_offset)}
+    opens_run = F.isnull("previous") | ((number == 0) & (F.col("previous.number") != 0))
+    marked = with_preceding(probes, ["msg_partition"], offset, history, span).select(
         *probes.columns,
-        "IF(previous IS NULL OR number = 0 AND previous.number != 0, msg_offset, NULL) AS opens",
+        F.when(opens_run, offset).alias("opens"),
         # Led by the newest zero, progress starts afresh with each run without being reset.
-        "struct(IF(number = 0, msg_offset, earlier_zero) AS zero, number) AS progress",
+        F.struct(F.coalesce(zero_offset, "earlier_zero").alias("zero"), number).alias("progress"),
     )
-    runs = {"opened": Measure("max", "opens"), "reached": Measure("max", "progress")}
+
+    runs = {"opened": Measure.max(F.col("opens")), "reached": Measure.max(F.col("progress"))}
     return (
-        with_preceding(marked, ["msg_partition"], runs, "msg_offset", span)
-        .groupBy("msg_partition", F.expr("coalesce(opens, opened) AS first_offset"))
+        with_preceding(marked, ["msg_partition"], offset, runs, span)
+        .groupBy("msg_partition", F.coalesce("opens", "opened").alias("first_offset"))
         .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("max(number) AS max_number"),
-            F.expr("max(number) + 1 - count(DISTINCT number) AS lost"),
-            F.expr("count(*) - count(DISTINCT number) AS repeats"),
-            F.expr("count_if(progress < reached) AS out_of_order"),
+            F.count("*").alias("messages"),
+            F.max(number).alias("max_number"),
+            (F.max(number) + 1 - F.count_distinct(number)).alias("lost"),
+            (F.count("*") - F.count_distinct(number)).alias("repeats"),
+            F.count_if(F.col("progress") < F.col("reached")).alias("out_of_order"),
         )
     )
 
 
 def audit_orders(messages: DataFrame, settings: ControlSettings = STANDARD) -> DataFrame:
     """Published orders per host and UTC hour, with those that ask for nothing or too much."""
+    size = F.col("evict_bytes")
     return (
         judge_orders(messages)
-        .where("reason IS NULL")
-        .selectExpr(*POSITION, "host", "evict_bytes", f"{floor_to(ARRIVAL_SECOND, HOUR)} AS hour_sec")
+        .where(is_valid())
+        .select(*POSITION, "host", size, arrival_second().alias("arrival_sec"))
         .distinct()
-        .groupBy("host", "hour_sec")
+        .groupBy("host", period_start("arrival_sec", HOUR).alias("hour_sec"))
         .agg(
-            F.expr("count(*) AS signals"),
-            F.expr("count_if(evict_bytes = 0) AS zero_signals"),
-            F.expr("count_if(evict_bytes < 0) AS negative_signals"),
-            F.expr(f"count_if(evict_bytes > {settings.quota_bytes}) AS over_quota_signals"),
-            F.expr("max(evict_bytes) AS max_evict_bytes"),
+            F.count("*").alias("signals"),
+            F.count_if(size == 0).alias("zero_signals"),
+            F.count_if(size < 0).alias("negative_signals"),
+            F.count_if(size > settings.quota_bytes).alias("over_quota_signals"),
+            F.max(size).alias("max_evict_bytes"),
         )
     )
 
@@ -115,9 +107,9 @@ def find_heavy_senders(messages: DataFrame, min_percent: int = 2) -> DataFrame:
 
     Only the key column is read and counts combine before the shuffle, so they can be exact.
     """
-    senders = messages.where("msg_key IS NOT NULL").groupBy("msg_key").agg(F.expr("count(*) AS est_rows"))
-    total = senders.selectExpr("sum(est_rows)").scalar()
-    return senders.withColumn("total_rows", total).where(f"100 * est_rows >= {min_percent} * total_rows")
+    senders = messages.where(F.isnotnull("msg_key")).groupBy("msg_key").agg(F.count("*").alias("est_rows"))
+    shares = senders.withColumn("total_rows", senders.agg(F.sum("est_rows")).scalar())
+    return shares.where(100 * F.col("est_rows") >= min_percent * F.col("total_rows"))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ import logging
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memtide.operators.controller import SEQUENTIAL_SIZES_SQL, STANDARD_INPUTS_SQL
@@ -27,19 +28,27 @@ SECONDS_PER_REVERSAL = 30
 _TUNABLE = ("gain", "target_ratio", "dead_band_bytes", "block_bytes")
 
 
+def usable_settings(
+    candidates: DataFrame, base: ControlSettings = STANDARD
+) -> Iterator[tuple[int, ControlSettings]]:
+    """Each ``setting_id`` of a hand-kept table with its settings. Unusable ones are logged with why."""
+    for row in candidates.toLocalIterator():
+        try:
+            yield row.setting_id, replace(base, **{name: row[name] for name in _TUNABLE})
+        except ValueError as fault:
+            logger.warning("Setting %d (%s) is unusable: %s", row.setting_id, row.setting_name, fault)
+
+
 def backtest_settings(
     records: DataFrame, candidates: DataFrame, base: ControlSettings = STANDARD
 ) -> DataFrame:
-    """Per usable candidate and host, what the controller would have done.
-
-    Unusable candidates are logged as warnings, with the reason, and left out.
-    """
+    """Per usable candidate and host, what the controller would have done."""
     readings = controller_readings(records)
-    usable_pages = filter(None, (_usable(page, base) for page in _pages(candidates)))
-    passes = [sweep_settings(readings, page) for page in usable_pages]
+    pages = batched(usable_settings(candidates, base), SETTINGS_PER_PASS)
+    passes = [sweep_settings(readings, dict(page)) for page in pages]
     outcomes = reduce(DataFrame.union, passes or [sweep_settings(readings, {0: base}).limit(0)])
-    return outcomes.where("counting_seconds > 0").selectExpr(
-        "candidate AS setting_id",
+    return outcomes.where(F.col("counting_seconds") > 0).select(
+        F.col("candidate").alias("setting_id"),
         "host",
         "counting_seconds",
         "signals",
@@ -52,14 +61,14 @@ def backtest_settings(
 def tune_dead_bands(records: DataFrame, base: ControlSettings = STANDARD) -> DataFrame:
     """Per host, the narrowest of ``DEAD_BANDS`` under which it settles, or else the widest."""
     candidates = {band: replace(base, dead_band_bytes=band) for band in DEAD_BANDS}
-    outcomes = sweep_settings(controller_readings(records), candidates).selectExpr(
-        "*", f"{SECONDS_PER_REVERSAL} * reversals <= complete_seconds AS settled"
-    )
-    choice = "struct(complete_seconds, candidate AS dead_band_bytes, settled, signals, reversals)"
+    choice = F.struct("complete_seconds", "dead_band_bytes", "settled", "signals", "reversals")
     return (
-        outcomes.where(f"settled OR candidate = {max(DEAD_BANDS)}")
+        sweep_settings(controller_readings(records), candidates)
+        .withColumnRenamed("candidate", "dead_band_bytes")
+        .withColumn("settled", SECONDS_PER_REVERSAL * F.col("reversals") <= F.col("complete_seconds"))
+        .where(F.col("settled") | (F.col("dead_band_bytes") == max(DEAD_BANDS)))
         .groupBy("host")
-        .agg(F.expr(f"min_by({choice}, candidate) AS choice"))
+        .agg(F.min_by(choice, "dead_band_bytes").alias("choice"))
         .select("host", "choice.*")
     )
 
@@ -75,26 +84,6 @@ def dead_band_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_dead_bands(read_records(spark, data_dir))
 
 
-def _pages(candidates: DataFrame) -> Iterator[list[Row]]:
-    remaining = candidates
-    while True:
-        page = remaining.orderBy("setting_id").take(SETTINGS_PER_PASS)
-        yield page
-        if len(page) < SETTINGS_PER_PASS:
-            return
-        remaining = candidates.where(F.col("setting_id") > page[-1].setting_id)
-
-
-def _usable(page: list[Row], base: ControlSettings) -> dict[int, ControlSettings]:
-    usable = {}
-    for row in page:
-        try:
-            usable[row.setting_id] = replace(base, **{name: row[name] for name in _TUNABLE})
-        except ValueError as fault:
-            logger.warning("Setting %d (%s) is unusable: %s", row.setting_id, row.setting_name, fault)
-    return usable
-
-
 CONTROL_SETTINGS_BACKTEST_SQL = f"""
 WITH records AS ({TIMED_RECORDS_SQL}), usable AS (
     SELECT list(c) AS settings FROM control_settings c

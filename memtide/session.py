@@ -14,7 +14,9 @@ def build_session(
     """Start a UTC session. Without ``master``, the one given to ``spark-submit`` is used."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.ui.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -23,12 +25,12 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="memtide-")
     if context.getCheckpointDir() is None:
@@ -47,6 +49,13 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a table, whose real size Spark checks when it plans a join."""
+    path = work_folder(frame.sparkSession, "staged")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the actions inside the ``with`` block."""

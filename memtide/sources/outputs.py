@@ -1,27 +1,27 @@
 """The output tables that several jobs share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from memtide.functions.records import ARRIVAL_SECOND, POSITION, utc_date
-from memtide.sources.schemas import MESSAGE
+from memtide.functions.records import POSITION
+from memtide.functions.times import arrival_second, utc_date
+from memtide.sources.schemas import MESSAGE, ORDER
 from memtide.sources.tables import Table
 
-ORDER_SCHEMA = "host STRING, sec BIGINT, next_bytes BIGINT, evict_bytes BIGINT"
-ORDER_FIELDS = ("host", "sec", "next_bytes", "evict_bytes")
-
 
 class Quarantine:
-    """Invalid messages with their original bytes and a reason, each once, by day of arrival."""
+    """Invalid messages with their original bytes and a reason, each once, by day of arrival.
+
+    With another ``schema`` it holds other rows of a topic, such as typed records.
+    """
 
-    def __init__(self, path: str):
-        schema = f"{MESSAGE}, reason STRING, arrival_date DATE"
-        self._table = Table(path, schema, POSITION, "arrival_date")
+    def __init__(self, path: str, schema: str = MESSAGE):
+        self._table = Table(path, f"{schema}, reason STRING, arrival_date DATE", POSITION, "arrival_date")
 
     def add(self, messages: DataFrame) -> None:
         """Keep those ``messages`` that have a ``reason`` and are not in the quarantine yet."""
-        rejected = messages.where("reason IS NOT NULL")
-        dated = rejected.selectExpr("*", f"{utc_date(ARRIVAL_SECOND)} AS arrival_date")
-        self._table.append_new(dated, "msg_time")
+        rejected = messages.where(F.isnotnull("reason"))
+        self._table.append_new(rejected.withColumn("arrival_date", utc_date(arrival_second())), "msg_time")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All quarantined messages."""
@@ -30,10 +30,9 @@ class Quarantine:
 
 def orders_table(path: str) -> Table:
     """Eviction orders by UTC day."""
-    return Table(path, f"signal_date DATE, {ORDER_SCHEMA}", ("host", "sec"), "signal_date")
+    return Table(path, f"signal_date DATE, {ORDER}", ("host", "sec"), "signal_date")
 
 
-def by_signal_date(orders: DataFrame) -> DataFrame:
-    """Add ``signal_date`` and gather each day's rows into files of even size."""
-    dated = orders.selectExpr("*", f"{utc_date('sec')} AS signal_date")
-    return dated.hint("rebalance", "signal_date")
+def by_day(rows: DataFrame, date_column: str, second: str = "sec") -> DataFrame:
+    """Add the UTC date of the column ``second``, and gather each day's rows into files of even size."""
+    return rows.withColumn(date_column, utc_date(F.col(second))).hint("rebalance", date_column)

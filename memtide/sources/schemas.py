@@ -1,4 +1,4 @@
-"""The declared schemas of the input tables."""
+"""The declared schemas of messages, records, orders and the input tables."""
 
 # Where and when the broker took a message. Every topic table starts with these.
 ENVELOPE = "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP"
@@ -22,6 +22,11 @@ RECORD = ", ".join(f"{name} {kind}" for name, kind in _RECORD_TYPES.items())
 
 # A captured message of any topic. Topics without keys may lack that column.
 MESSAGE = f"{ENVELOPE}, msg_key STRING, msg_value BINARY"
+MESSAGE_FIELDS = (*ENVELOPE_FIELDS, "msg_key", "msg_value")
+
+# An eviction order: the store's new size, and the bytes that the host is asked to evict.
+ORDER = "host STRING, sec BIGINT, next_bytes BIGINT, evict_bytes BIGINT"
+ORDER_FIELDS = ("host", "sec", "next_bytes", "evict_bytes")
 
 TABLE_SCHEMAS = {
     "metric_messages": MESSAGE,

@@ -2,26 +2,29 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from memtide.session import cached
+from memtide.functions.arithmetic import int64
+from memtide.sources.folders import Folder
 
 # The folder name that Spark gives a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).to(StructType.fromDDL(schema)).limit(0)
+
+
 def read_if_present(spark: SparkSession, schema: str, path: str, partitions: str) -> DataFrame:
     """The partitions of ``path`` that match a pattern, or no rows if there are none yet."""
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{partitions}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.range(0).to(StructType.fromDDL(schema)).limit(0)
+    if not Folder(spark, path).holds(partitions):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{partitions}")
 
 
 def write_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
@@ -46,73 +49,64 @@ class Table:
     key: Sequence[str]
     partition_column: str
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The column names in their declared order."""
         return StructType.fromDDL(self.schema).fieldNames()
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether any partition has been written."""
+        return Folder(spark, self.path).holds(f"{self.partition_column}=*")
+
     def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions without listing the others."""
         values = "*" if partitions is None else f"{{{','.join(partitions)}}}"
         rows = read_if_present(spark, self.schema, self.path, f"{self.partition_column}={values}")
-        return rows.where(f"{self.key[0]} IS NOT NULL").selectExpr(*self.columns)
+        return rows.select(*self.columns)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in."""
-        return rows.agg(self._partition_names()).first()[0]
+        return rows.agg(self._partition_names()).first().partitions
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
-        """Make ``rows`` the whole content of their own partitions and of ``partitions``.
-
-        Spark replaces only partitions that it writes to, so one that loses its last row gets a
-        single row of nulls, which ``read`` leaves out.
-        """
-        rows = rows.selectExpr(*self.columns)
+        """Make ``rows`` the whole content of their own partitions and of ``partitions``."""
+        rows = rows.select(*self.columns)
         if not partitions:
             write_partitions(rows, self.path, self.partition_column)
             return
-        with cached(rows):
-            emptied = set(partitions) - set(self.partitions_of(rows))
-            content = rows.union(self._blank_rows(rows, emptied)) if emptied else rows
-            write_partitions(content, self.path, self.partition_column)
+        written = Observation()
+        write_partitions(rows.observe(written, self._partition_names()), self.path, self.partition_column)
+        # Spark replaces only the partitions that it has rows for.
+        for emptied in set(partitions) - set(written.get["partitions"]):
+            nothing = no_rows(rows.sparkSession, self.schema).drop(self.partition_column)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_column}={emptied}")
 
     def append_new(self, rows: DataFrame, time_column: str) -> None:
-        """Append one row for each key that the table does not hold yet.
+        """Append the distinct ``rows`` whose key the table does not hold yet. They are read twice.
 
-        Rows with the same key must agree in the timestamp ``time_column``. Stored rows outside the
-        range of the new ones are then skipped by their Parquet statistics.
+        Rows with the same key must be copies. Stored rows outside the range of ``time_column`` in
+        the new ones are then skipped by their Parquet statistics.
         """
         micros = F.unix_micros(time_column)
-        partitions, first, last = rows.agg(
-            self._partition_names(), F.min(micros), F.max(micros)
-        ).first()
+        partitions, first, last = rows.agg(self._partition_names(), F.min(micros), F.max(micros)).first()
         if not partitions:
             return
-        stored = self.read(rows.sparkSession, partitions).where(
-            f"{time_column} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        )
+        in_range = F.col(time_column).between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
+        stored = self.read(rows.sparkSession, partitions).where(in_range)
         new = rows.dropDuplicates(list(self.key)).join(stored, list(self.key), "left_anti")
-        writer = new.selectExpr(*self.columns).write.mode("append")
-        writer.partitionBy(self.partition_column).parquet(self.path)
+        new.select(*self.columns).write.mode("append").partitionBy(self.partition_column).parquet(self.path)
 
-    def merge(self, changes: DataFrame, delete_if: str = "false") -> None:
+    def merge(self, changes: DataFrame, delete_if: Column) -> None:
         """Insert or update one row per key, and delete the keys whose change meets ``delete_if``."""
         partitions = self.partitions_of(changes)
         if not partitions:
             return
-        stored = self.read(changes.sparkSession, partitions)
-        kept = stored.join(changes, list(self.key), "left_anti")
-        upserts = changes.where(f"NOT ({delete_if})").selectExpr(*self.columns)
-        self.replace(kept.unionByName(upserts), partitions)
+        kept = self.read(changes.sparkSession, partitions).join(changes, list(self.key), "left_anti")
+        self.replace(kept.unionByName(changes.where(~delete_if).select(*self.columns)), partitions)
 
     def _partition_names(self) -> Column:
-        name = f"coalesce(CAST({self.partition_column} AS STRING), '{_NULL_PARTITION}')"
-        return F.expr(f"collect_set({name})")
-
-    def _blank_rows(self, like: DataFrame, partitions: Collection[str]) -> DataFrame:
-        names = like.sparkSession.range(1).select(F.explode(F.lit(list(partitions))).alias("name"))
-        value = F.col("name").try_cast(like.schema[self.partition_column].dataType)
-        return names.select(value.alias(self.partition_column)).to(StructType.fromDDL(self.schema))
+        name = F.coalesce(F.col(self.partition_column).cast("string"), F.lit(_NULL_PARTITION))
+        return F.collect_set(name).alias("partitions")
 
 
 class HostState:
@@ -126,9 +120,10 @@ class HostState:
         """Open the newest version, or the newest one below ``before``."""
         self._spark = spark
         self._table = Table(path, f"{schema}, version BIGINT, slot INT", ["host"], "slot")
-        versions = self._table.read(spark).where("true" if before is None else f"version < {before}")
-        newest = versions.selectExpr("max(struct(version, slot))").first()[0]
-        self.version, self._slot = newest or (None, 1)
+        versions = self._table.read(spark).select("version", "slot")
+        if before is not None:
+            versions = versions.where(F.col("version") < before)
+        self.version, self._slot = versions.orderBy(F.desc("version")).first() or (None, 1)
 
     def read(self) -> DataFrame:
         """The rows of the open version."""
@@ -138,9 +133,12 @@ class HostState:
     def write(self, rows: DataFrame, version: int) -> None:
         """Write and open a new version that holds ``rows``."""
         slot = 1 - self._slot
-        self._table.replace(rows.selectExpr("*", f"{version}L AS version", f"{slot} AS slot"))
+        self._table.replace(rows.withColumns({"version": int64(version), "slot": F.lit(slot)}))
         self.version, self._slot = version, slot
 
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Write and open a new version, in which ``changes`` replace or add their hosts' rows."""
-        self.write(self.read().join(changes, "host", "left_anti").unionByName(changes), version)
+    def upsert(self, changes: DataFrame, newest_by: Sequence[str], version: int) -> None:
+        """Write and open a new version with each host's newest row, stored or among ``changes``."""
+        stored = self.read()
+        newest = F.max_by(F.struct(*stored.columns), F.struct(*newest_by))
+        hosts = stored.union(changes.select(*stored.columns)).groupBy("host").agg(newest.alias("newest"))
+        self.write(hosts.select("newest.*"), version)

@@ -4,7 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from memtide.functions.wire import as_text
 from memtide.sources.schemas import MESSAGE
 from memtide.sources.tables import read_if_present, write_partitions
 
@@ -15,20 +17,19 @@ _CONNECTOR_OPTIONS = {
     "endingoffsets",
     "endingtimestamp",
     "failondataloss",
+    "groupidprefix",
     "minpartitions",
     "maxoffsetspertrigger",
     "maxrecordsperpartition",
 }
 
-_PAYLOAD = "CAST(message AS BINARY)"
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on the broker that ``options`` names in ``bootstrap.servers``."""
 
     name: str
-    options: Mapping[str, str]
+    options: Mapping[str, str] = field(repr=False)
 
     def spark_options(self) -> dict[str, str]:
         """The options as Spark wants them: those for the broker client get the ``kafka.`` prefix."""
@@ -44,13 +45,12 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as an unbounded stream."""
-        reader = spark.readStream.format("kafka")
-        return from_kafka_rows(reader.options(subscribe=self.name, **self.spark_options()).load())
+        reader = spark.readStream.format("kafka").options(subscribe=self.name, **self.spark_options())
+        return from_kafka_rows(reader.load())
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         """Send each ``message`` of a micro-batch as UTF-8 text without a key, at least once."""
-        writer = batch.selectExpr(f"{_PAYLOAD} AS value").write.format("kafka")
-        writer.options(topic=self.name, **self.spark_options()).save()
+        to_kafka_rows(batch).write.format("kafka").options(topic=self.name, **self.spark_options()).save()
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class FolderTopic:
     """A folder in place of a topic. ``options`` go to Spark's file source."""
 
     path: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The captured messages that the folder holds now."""
@@ -75,8 +75,12 @@ class FolderTopic:
         partition, so one that is replayed after a failure takes the place of its first attempt.
         """
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows = batch.selectExpr(
-            "*", f"{_PAYLOAD} AS msg_value", f"'{stream_id}' AS stream_id", f"{batch_id} AS batch_id"
+        rows = batch.withColumns(
+            {
+                "msg_value": F.col("message").cast("binary"),
+                "stream_id": F.lit(stream_id).cast("string"),
+                "batch_id": F.lit(batch_id),
+            }
         )
         write_partitions(rows.drop("message"), self.path, "stream_id", "batch_id")
 
@@ -84,9 +88,7 @@ class FolderTopic:
         """What was published: ``message``, its ``batch_id`` and the ``columns`` declared in DDL."""
         schema = ", ".join([*columns, "msg_value BINARY, stream_id STRING, batch_id BIGINT"])
         rows = read_if_present(spark, schema, self.path, "stream_id=*")
-        return rows.selectExpr("*", "CAST(msg_value AS STRING) AS message").drop(
-            "msg_value", "stream_id"
-        )
+        return rows.withColumn("message", as_text()).drop("msg_value", "stream_id")
 
 
 Topic = KafkaTopic | FolderTopic
@@ -106,10 +108,21 @@ def open_topic(name: str | None, options: Mapping[str, str] | None = None) -> To
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
-    return rows.selectExpr(
-        "partition AS msg_partition",
-        "offset AS msg_offset",
-        "timestamp AS msg_time",
-        "make_valid_utf8(CAST(key AS STRING)) AS msg_key",
-        "value AS msg_value",
+    return rows.select(
+        F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("msg_time"),
+        as_text("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
     )
+
+
+def to_kafka_rows(batch: DataFrame) -> DataFrame:
+    """Rows with a ``message`` as rows for Spark's Kafka sink.
+
+    The text tells no time, so a consumer takes a host's last message for its newest. Where rows have
+    a ``host`` and a ``sec``, each host's are therefore sent by one producer and in order.
+    """
+    if {"host", "sec"} <= set(batch.columns):
+        batch = batch.repartition("host").sortWithinPartitions("sec")
+    return batch.select(F.col("message").cast("binary").alias("value"))

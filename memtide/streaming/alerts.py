@@ -2,16 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memtide.functions.arithmetic import int64
 from memtide.operators.fold import run_machine
 from memtide.operators.readings import FREE_MEMORY_SQL, RECORDED_SECONDS_SQL
 from memtide.session import work_folder
 from memtide.settings import STANDARD
 from memtide.sources.dataset import stream_table
 from memtide.sources.topics import FolderTopic, Topic
-from memtide.streaming.carry import HostMachineSink
+from memtide.streaming.carry import HostMachine, cached_windows
 from memtide.streaming.runner import StreamJob, StreamOptions
 from memtide.streaming.seconds import closed_free_memory
 
@@ -29,60 +30,75 @@ class AlertRule:
     pressure_bytes: int = STANDARD.pressure_bytes
     relief_bytes: int = STANDARD.relief_bytes
 
-    def start(self) -> str:
+    def __post_init__(self) -> None:
+        if self.streak < 1 or self.pressure_bytes >= self.relief_bytes:
+            raise ValueError("streak must be positive, and pressure_bytes below relief_bytes")
+
+    def start(self) -> Column:
         """No alert and no streak."""
-        return "0"
+        return int64(0)
 
-    def advance(self, state: str, row: str) -> str:
+    def advance(self, state: Column, row: Column) -> Column:
         """The state after one reading."""
-        return f"""CASE
-            WHEN {state} >= {self.streak}
-                THEN IF({row}.free_bytes >= {self.relief_bytes}, 0, {self.streak})
-            WHEN {row}.free_bytes <= {self.pressure_bytes} THEN {state} + 1
-            ELSE 0
-        END"""
-
-    def effect(self, rows: str) -> str:
-        """The state in which ``rows`` end, for each state in which they could begin."""
-        ending = f"aggregate({rows}, entered, (seen, r) -> {self.advance('seen', 'r')})"
-        return f"transform(sequence(0, {self.streak}), entered -> {ending})"
-
-    def apply(self, state: str, effect: str) -> str:
-        """Look up the ending for ``state``."""
-        return f"{effect}[least({state}, {self.streak})]"
-
-
-class _AlertSink(HostMachineSink):
-    state_schema = "host STRING, state INT"
-
-    def __init__(self, topic: Topic, state_path: str, rule: AlertRule):
-        super().__init__(topic, state_path)
-        self._rule = rule
-
-    def run(self, seconds: DataFrame, states: DataFrame) -> DataFrame:
-        return run_machine(seconds, ["host"], self._rule, states).where("state_after != state_before")
-
-    def messages(self, steps: DataFrame) -> DataFrame:
-        was_on, is_on = (f"(state_{when} >= {self._rule.streak})" for when in ("before", "after"))
-        return steps.where(f"{was_on} != {is_on}").selectExpr(
-            "host",
-            "sec",
-            f"IF({is_on}, 'raised', 'cleared') AS transition",
-            "free_bytes",
-            r"concat(host, '\t', transition) AS message",
+        return (
+            F.when(row["free_bytes"] >= self.relief_bytes, 0)
+            .when(state >= self.streak, self.streak)
+            .when(row["free_bytes"] <= self.pressure_bytes, state + 1)
+            .otherwise(0)
+        )
+
+    def effect(self, rows: Column) -> Column:
+        """How ``rows`` end. A streak that is carried in matters only up to the first calm reading."""
+        calm = F.transform(rows, lambda row: row["free_bytes"] > self.pressure_bytes)
+        return F.struct(
+            (F.array_position(F.array_append(calm, True), True) - 1).alias("leading"),
+            F.size(rows).alias("readings"),
+            F.aggregate(rows, self.start(), self.advance).alias("from_quiet"),
+            F.aggregate(rows, int64(self.streak), self.advance).alias("from_alert"),
+        )
+
+    def apply(self, state: Column, effect: Column) -> Column:
+        """The state after the rows that ``effect`` stands for."""
+        reached = state + effect["leading"]
+        return (
+            F.when(reached >= self.streak, effect["from_alert"])
+            .when(effect["leading"] == effect["readings"], reached)
+            .otherwise(effect["from_quiet"])
         )
 
-    def final_states(self, steps: DataFrame) -> DataFrame:
-        return steps.groupBy("host").agg(F.expr("max_by(state_after, sec) AS state"))
+    def changes(self, readings: DataFrame, states: DataFrame) -> DataFrame:
+        """The readings that change a host's ``state``, with a ``message`` where the alert switches."""
+        was_on, is_on = (F.col(state) >= self.streak for state in ("state_before", "state_after"))
+        transition = F.when(is_on & ~was_on, "raised").when(was_on & ~is_on, "cleared")
+        return (
+            run_machine(readings, ["host"], self, states)
+            .where(F.col("state_after") != F.col("state_before"))
+            .select(
+                "host",
+                "sec",
+                transition.alias("transition"),
+                "free_bytes",
+                F.col("state_after").alias("state"),
+                F.concat("host", F.lit("\t"), transition).alias("message"),
+            )
+        )
+
+
+STANDARD_ALERT = AlertRule()
 
 
 def start_alerts(
-    records: DataFrame, alerts: Topic, options: StreamOptions, rule: AlertRule | None = None
+    records: DataFrame, alerts: Topic, options: StreamOptions, rule: AlertRule = STANDARD_ALERT
 ) -> StreamJob:
     """Publish each raising and clearing of an alert for a stream of typed records."""
-    readings = closed_free_memory(records).select("host", "sec", "free_bytes")
-    sink = _AlertSink(alerts, f"{options.checkpoint}/streaks", rule or AlertRule())
-    return StreamJob(options.start("alerts", readings, sink))
+    machine = HostMachine(rule.changes, alerts, options.checkpoint)
+
+    def dispatch(batch: DataFrame, batch_id: int) -> None:
+        with cached_windows(batch) as readings:
+            if readings.count():
+                machine.advance(readings, batch_id)
+
+    return options.start(closed_free_memory(records).select("host", "sec", "free_bytes"), dispatch)
 
 
 def pressure_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

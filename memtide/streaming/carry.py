@@ -1,52 +1,49 @@
 """Carry a state machine per host from one micro-batch to the next."""
 
-from abc import ABC, abstractmethod
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from memtide.session import cached, shuffle_width
 from memtide.sources.tables import HostState
 from memtide.sources.topics import Topic
 
+# Takes newly closed seconds and the hosts' ``state`` before them. Gives a row for each change of
+# state, with ``host``, ``sec``, the new ``state`` and the ``message`` to publish, if any.
+Step = Callable[[DataFrame, DataFrame], DataFrame]
 
-class HostMachineSink(ABC):
-    """A ``foreachBatch`` sink that runs closed seconds through a per-host state machine.
+_STATE_SCHEMA = "host STRING, sec BIGINT, state BIGINT"
+
+
+class HostMachine:
+    """Runs the closed seconds of each micro-batch through a per-host state machine.
 
     Spark's keyed state would hand all of a host's backlog to one Python worker. Here a micro-batch
     goes through the same chunked operators as a batch job, and the states live in a table beside the
     checkpoint, versioned by micro-batch. One that is replayed starts from the same states as before.
     """
 
-    state_schema: str
-
-    def __init__(self, topic: Topic, state_path: str):
+    def __init__(self, step: Step, topic: Topic, checkpoint: str):
+        self._step = step
         self._topic = topic
-        self._state_path = state_path
+        self._state_path = f"{checkpoint}/hosts"
         self._states: HostState | None = None
 
-    @abstractmethod
-    def run(self, seconds: DataFrame, states: DataFrame) -> DataFrame:
-        """The steps that hosts take from their ``states`` through their newly closed seconds."""
-
-    @abstractmethod
-    def messages(self, steps: DataFrame) -> DataFrame:
-        """The rows to publish for ``steps``, with their text in ``message``."""
-
-    @abstractmethod
-    def final_states(self, steps: DataFrame) -> DataFrame:
-        """The state after the last of each host's ``steps``."""
-
-    def __call__(self, seconds: DataFrame, batch_id: int) -> None:
-        # Coalescing forgets the aggregation's sort order, which Spark 4.1 fails to cache.
-        seconds = seconds.coalesce(shuffle_width(seconds.sparkSession))
-        with cached(seconds):
-            # Counting reads every partition, which the window state needs in order to commit.
-            if seconds.count() == 0:
-                return
-            if self._states is None:
-                self._states = HostState(
-                    seconds.sparkSession, self._state_path, self.state_schema, before=batch_id
-                )
-            with cached(self.run(seconds, self._states.read())) as steps:
-                self._topic.publish(self.messages(steps), batch_id)
-                self._states.upsert(self.final_states(steps), batch_id)
+    def advance(self, seconds: DataFrame, batch_id: int) -> None:
+        """Publish the messages that ``seconds`` lead to, and then store the new states."""
+        if self._states is None:
+            self._states = HostState(seconds.sparkSession, self._state_path, _STATE_SCHEMA, before=batch_id)
+        with cached(self._step(seconds, self._states.read())) as changes:
+            self._topic.publish(changes.where(F.isnotnull("message")).drop("state"), batch_id)
+            self._states.upsert(changes, ["sec"], batch_id)
+
+
+def cached_windows(batch: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache a micro-batch of closed windows, so that their state is not updated once per action.
+
+    The state is committed only when every partition has been read, so count the batch first.
+    """
+    # Coalescing forgets the aggregation's sort order, which Spark 4.1 fails to cache.
+    return cached(batch.coalesce(2 * shuffle_width(batch.sparkSession)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memtide.functions.records import EVENT_SECOND, utc_date
+from memtide.functions.times import event_second, utc_date
 from memtide.operators.decode import MESSAGE_RECORDS_SQL, judge_messages, valid_records
 from memtide.session import cached, work_folder
 from memtide.sources.dataset import stream_messages
@@ -27,13 +27,13 @@ def start_ingest(
     with the topic, and a copy is recognised however late it comes.
     """
 
-    def land(judged: DataFrame, _batch_id: int) -> None:
-        with cached(judged):
-            dated = valid_records(judged).selectExpr("*", f"{utc_date(EVENT_SECOND)} AS event_date")
+    def land(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch) as judged:
+            dated = valid_records(judged).withColumn("event_date", utc_date(event_second()))
             records.append_new(dated, "msg_time")
             quarantine.add(judged)
 
-    return StreamJob(options.start("ingest", judge_messages(messages), land))
+    return options.start(judge_messages(messages), land)
 
 
 def ingest_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Follow the eviction topic and keep a table of every host's newest order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from memtide.functions.records import ARRIVAL
-from memtide.operators.decode import VALID_ORDERS_SQL, judge_orders
+from memtide.operators.decode import VALID_ORDERS_SQL, is_valid, judge_orders
 from memtide.session import cached, work_folder
 from memtide.sources.dataset import stream_table
 from memtide.sources.outputs import Quarantine
@@ -28,16 +27,13 @@ def start_latest_orders(
     delivery, nor a replayed micro-batch can put an older order in place of a newer one.
     """
 
-    def upsert(judged: DataFrame, _batch_id: int) -> None:
-        table = HostState(judged.sparkSession, path, _SCHEMA)
-        stored = table.read()
-        with cached(judged):
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        table = HostState(batch.sparkSession, path, _SCHEMA)
+        with cached(batch) as judged:
             quarantine.add(judged)
-            orders = judged.where("reason IS NULL").select(*stored.columns).union(stored)
-            newest = orders.groupBy("host").agg(F.expr(f"max_by(struct(*), {ARRIVAL}) AS newest"))
-            table.write(newest.select("newest.*"), (table.version or 0) + 1)
+            table.upsert(judged.where(is_valid()), ARRIVAL, (table.version or 0) + 1)
 
-    return StreamJob(options.start("latest-orders", judge_orders(messages), upsert))
+    return options.start(judge_orders(messages), upsert)
 
 
 def latest_signal_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

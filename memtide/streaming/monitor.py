@@ -4,37 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memtide.functions.control_law import ControlLaw
-from memtide.functions.records import CONTROLLER_READINGS
-from memtide.functions.wire import ORDER_TEXT
+from memtide.functions.records import CONTROLLER_READINGS, describes_store, supplies
+from memtide.functions.wire import order_text
 from memtide.operators.controller import STANDARD_SIZES_SQL, issue_orders
-from memtide.operators.decode import MESSAGE_RECORDS_SQL, judge_messages, valid_records
+from memtide.operators.decode import MESSAGE_RECORDS_SQL, decode, is_valid, judge_messages
 from memtide.operators.lateness import ALLOWED_LATENESS_S
-from memtide.operators.readings import describes_store
-from memtide.session import cached, work_folder
+from memtide.session import shuffle_width, work_folder
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import stream_messages
-from memtide.sources.outputs import ORDER_FIELDS, ORDER_SCHEMA, Quarantine
+from memtide.sources.outputs import Quarantine
+from memtide.sources.schemas import MESSAGE_FIELDS, ORDER, ORDER_FIELDS
 from memtide.sources.topics import FolderTopic, Topic
-from memtide.streaming.carry import HostMachineSink
+from memtide.streaming.carry import HostMachine, cached_windows
 from memtide.streaming.runner import StreamJob, StreamOptions
 from memtide.streaming.seconds import closed_seconds
 
-
-class _ControllerSink(HostMachineSink):
-    state_schema = "host STRING, size_bytes BIGINT"
-
-    def __init__(self, topic: Topic, state_path: str, law: ControlLaw):
-        super().__init__(topic, state_path)
-        self._law = law
-
-    def run(self, seconds: DataFrame, states: DataFrame) -> DataFrame:
-        return issue_orders(seconds, self._law, saved_sizes=states).select(*ORDER_FIELDS)
-
-    def messages(self, steps: DataFrame) -> DataFrame:
-        return steps.selectExpr("*", f"{ORDER_TEXT} AS message")
-
-    def final_states(self, steps: DataFrame) -> DataFrame:
-        return steps.groupBy("host").agg(F.expr("max_by(next_bytes, sec) AS size_bytes"))
+_SECOND_FIELDS = ("host", "sec", *CONTROLLER_READINGS)
 
 
 def start_monitor(
@@ -48,6 +33,9 @@ def start_monitor(
 ) -> StreamJob:
     """Publish an eviction order whenever the size of a host's in-memory store changes.
 
+    Closed seconds and invalid messages reach the sink of one query side by side. So the topic has one
+    consumer and one read position, and each message is fetched and parsed once.
+
     Args:
         messages: A stream of raw metric messages.
         orders: The topic that takes the orders.
@@ -58,22 +46,34 @@ def start_monitor(
         store_mount: Take file-system readings from this mount only. By default any mount counts.
     """
     law = ControlLaw.of(settings)
-    judged = judge_messages(messages)
-    records = valid_records(judged, strict=quarantine is None)
+    wanted = supplies(*CONTROLLER_READINGS)
     if store_mount is not None:
-        # Without its plugin a record supplies no reading, but still advances event time.
-        records = records.withColumn("plugin", F.when(describes_store(store_mount), F.col("plugin")))
-    seconds = closed_seconds(records, CONTROLLER_READINGS, lateness_s).where(law.acts())
-    controller = _ControllerSink(orders, f"{options.checkpoint}/sizes", law)
-    queries = [options.start("orders", seconds.select("host", "sec", *CONTROLLER_READINGS), controller)]
+        wanted &= describes_store(store_mount)
+
+    def acting_seconds(records: DataFrame) -> DataFrame:
+        closed = closed_seconds(records, CONTROLLER_READINGS, lateness_s, only=wanted)
+        return closed.where(law.acts()).select(*_SECOND_FIELDS)
 
-    def set_aside(rejected: DataFrame, _batch_id: int) -> None:
-        with cached(rejected):
-            quarantine.add(rejected)
+    def resize(seconds: DataFrame, states: DataFrame) -> DataFrame:
+        issued = issue_orders(seconds, law, saved_sizes=states.withColumnRenamed("state", "size_bytes"))
+        return issued.select(*ORDER_FIELDS, F.col("next_bytes").alias("state"), order_text().alias("message"))
 
-    if quarantine is not None:
-        queries.append(options.start("quarantine", judged.where("reason IS NOT NULL"), set_aside))
-    return StreamJob(*queries)
+    controller = HostMachine(resize, orders, options.checkpoint)
+
+    def dispatch(batch: DataFrame, batch_id: int) -> None:
+        with cached_windows(batch) as rows:
+            total, seconds = rows.agg(F.count("*"), F.count("sec")).first()
+            if seconds:
+                controller.advance(rows.where(F.isnotnull("sec")).select(*_SECOND_FIELDS), batch_id)
+            if seconds < total:
+                quarantine.add(rows)
+
+    if quarantine is None:
+        return options.start(acting_seconds(decode(messages, strict=True)), dispatch)
+    judged = _shared_by_branches(judge_messages(messages).drop("dstypes", "dsnames", "interval_s"))
+    rejected = judged.where(~is_valid()).select(*MESSAGE_FIELDS, "reason")
+    both = acting_seconds(judged.where(is_valid())).unionByName(rejected, allowMissingColumns=True)
+    return options.start(both, dispatch)
 
 
 def drain_monitor(messages: DataFrame, folder: str) -> DataFrame:
@@ -81,7 +81,7 @@ def drain_monitor(messages: DataFrame, folder: str) -> DataFrame:
     orders = FolderTopic(f"{folder}/orders")
     options = StreamOptions(f"{folder}/checkpoint", drain=True)
     start_monitor(messages, orders, options, Quarantine(f"{folder}/quarantine")).wait()
-    return orders.published(messages.sparkSession, ORDER_SCHEMA)
+    return orders.published(messages.sparkSession, ORDER)
 
 
 def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +90,18 @@ def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.drop("batch_id")
 
 
+def _shared_by_branches(stream: DataFrame) -> DataFrame:
+    """Compute ``stream`` once per micro-batch, however many branches of the query read it.
+
+    A stream cannot be cached, but Spark reuses a shuffle that several branches have in common. Rows
+    cross this one packed, so that no branch can make it its own by pushing a filter into it.
+    """
+    packed = stream.select(F.array(F.struct(*stream.columns)).alias("row"))
+    return packed.repartitionById(shuffle_width(stream.sparkSession), F.spark_partition_id()).select(
+        F.inline("row")
+    )
+
+
 MONITOR_STREAM_SQL = f"""
 WITH records AS MATERIALIZED ({MESSAGE_RECORDS_SQL})
 SELECT host, sec, next_bytes, evict_bytes, host || chr(9) || evict_bytes AS message

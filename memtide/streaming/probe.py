@@ -3,60 +3,53 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from memtide.functions.wire import probe_number, probe_text
 from memtide.session import work_folder
 from memtide.sources.dataset import read_table
 from memtide.sources.topics import FolderTopic, Topic
-from memtide.streaming.runner import StreamOptions
+from memtide.streaming.runner import StreamJob, StreamOptions
 
 PAUSE_MS = 500
 
 # Messages that are due more often than this share a micro-batch.
 _SHORTEST_INTERVAL_MS = 500
 _UNPACED_BATCH = 1_000_000
-_POLL_S = 0.1
+_POLL_S = 0.05
 
 
 def start_probe(
-    spark: SparkSession,
-    topic: Topic,
-    checkpoint: str,
-    count: int | None = None,
-    pause_ms: int = PAUSE_MS,
-) -> StreamingQuery:
+    spark: SparkSession, topic: Topic, checkpoint: str, count: int | None = None, pause_ms: int = PAUSE_MS
+) -> StreamJob:
     """Start publishing the numbers from 0 up to ``count``, or without end.
 
-    A pause of 0 publishes as fast as the cluster can. After a restart from the same checkpoint the
-    numbers go on where they stopped.
+    A pause of 0 publishes as fast as the cluster can, and a given ``count`` then in one micro-batch.
+    After a restart from the same checkpoint the numbers go on where they stopped.
     """
-    per_batch = _messages_per_batch(pause_ms)
+    per_batch = _messages_per_batch(count, pause_ms)
     source = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", per_batch)
     if pause_ms:
         source = source.option("numPartitions", 1)
-    numbers = source.load() if count is None else source.load().where(f"value < {count}")
-    messages = numbers.selectExpr(f"{probe_text('value')} AS message")
-    return StreamOptions(checkpoint, per_batch * pause_ms).start("probe", messages, topic.publish)
+    numbers = source.load() if count is None else source.load().where(F.col("value") < count)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if batch_id < _batches(count, pause_ms):
+            topic.publish(batch, batch_id)
+
+    options = StreamOptions(checkpoint, per_batch * pause_ms, drain=count is not None and not pause_ms)
+    return options.start(numbers.select(probe_text(F.col("value")).alias("message")), publish)
 
 
 def run_probe(
-    spark: SparkSession,
-    topic: Topic,
-    checkpoint: str,
-    count: int | None = None,
-    pause_ms: int = PAUSE_MS,
+    spark: SparkSession, topic: Topic, checkpoint: str, count: int | None = None, pause_ms: int = PAUSE_MS
 ) -> None:
     """Publish ``count`` messages and return. Without a count, run until cancelled."""
-    batches = math.inf if count is None else math.ceil(count / _messages_per_batch(pause_ms))
-    query = start_probe(spark, topic, checkpoint, count, pause_ms)
-    try:
-        while not query.awaitTermination(_POLL_S):
-            progress = query.lastProgress
-            if progress is not None and progress.batchId + 1 >= batches:
+    with start_probe(spark, topic, checkpoint, count, pause_ms) as job:
+        while not job.query.awaitTermination(_POLL_S):
+            progress = job.query.lastProgress
+            if progress is not None and progress.batchId + 1 >= _batches(count, pause_ms):
                 return
-    finally:
-        query.stop()
 
 
 def probe_generator_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,15 +58,18 @@ def probe_generator_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(f"{folder}/probes")
     count = read_table(spark, data_dir, "probe_messages").count()
     run_probe(spark, topic, f"{folder}/checkpoint", count, pause_ms=0)
-    return topic.published(spark).selectExpr(
-        f"{probe_number('message')} AS seq", "message", f"seq * {PAUSE_MS} AS due_ms"
-    )
+    numbered = topic.published(spark).select(probe_number(F.col("message")).alias("seq"), "message")
+    return numbered.withColumn("due_ms", F.col("seq") * PAUSE_MS)
+
+
+def _messages_per_batch(count: int | None, pause_ms: int) -> int:
+    if pause_ms < 0 or (count or 0) < 0:
+        raise ValueError("the pause and the count must not be negative")
+    return math.ceil(_SHORTEST_INTERVAL_MS / pause_ms) if pause_ms else count or _UNPACED_BATCH
 
 
-def _messages_per_batch(pause_ms: int) -> int:
-    if pause_ms < 0:
-        raise ValueError("the pause must not be negative")
-    return math.ceil(_SHORTEST_INTERVAL_MS / pause_ms) if pause_ms else _UNPACED_BATCH
+def _batches(count: int | None, pause_ms: int) -> float:
+    return math.inf if count is None else math.ceil(count / _messages_per_batch(count, pause_ms))
 
 
 PROBE_GENERATOR_STREAM_SQL = """

@@ -1,39 +1,68 @@
 """Replay a capture piece by piece, to see what a live job closes, drops and keeps across stops."""
 
 import logging
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
-
-from memtide.functions.records import ARRIVAL_SECOND, POSITION
-from memtide.operators.decode import MESSAGE_RECORDS_SQL, decode
-from memtide.operators.readings import LAST_READINGS_SQL, TIMED_RECORDS_SQL, timed
-from memtide.session import checkpointed, work_folder
-from memtide.sources.dataset import read_messages, read_records
-from memtide.sources.topics import FolderTopic
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from memtide.functions.arithmetic import floor_div
+from memtide.functions.times import arrival_second, event_second
+from memtide.operators.decode import MESSAGE_RECORDS_SQL, is_valid, judge_messages
+from memtide.operators.readings import LAST_READINGS_SQL, TIMED_RECORDS_SQL
+from memtide.session import work_folder
+from memtide.sources.dataset import read_records, read_table, spread_over_cores
+from memtide.sources.folders import Folder
+from memtide.sources.schemas import MESSAGE_FIELDS
 from memtide.streaming.monitor import MONITOR_STREAM_SQL, drain_monitor
-from memtide.streaming.runner import StreamJob, StreamOptions
+from memtide.streaming.runner import StreamOptions
 from memtide.streaming.windows import close_windows
 
 logger = logging.getLogger(__name__)
 
 
+class Inbox:
+    """A stream to which a capture is delivered in numbered parts.
+
+    The capture is sorted into its parts in one pass, as a copy in a new folder below ``folder``.
+    """
+
+    def __init__(self, capture: DataFrame, folder: str):
+        """Prepare the rows of ``capture``, whose column ``delivery`` numbers the parts."""
+        self._spark = capture.sparkSession
+        self._schema = capture.drop("delivery").schema
+        self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
+        capture.write.partitionBy("delivery").parquet(self._waiting)
+        Folder(self._spark, self._delivered).create()
+
+    def read_stream(self) -> DataFrame:
+        """The rows delivered so far, and those that follow."""
+        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._delivered)
+
+    def deliver(self, number: int) -> None:
+        """Let the stream see all rows of one part at once."""
+        if Folder(self._spark, self._waiting).holds(f"delivery={number}"):
+            part = Folder(self._spark, f"{self._waiting}/delivery={number}")
+            part.move_to(Folder(self._spark, f"{self._delivered}/{number}"))
+
+
 def replay_windows(records: DataFrame, folder: str, deliveries: int = 8) -> tuple[DataFrame, int]:
     """Stream captured records into closed windows, in equal slices of their arrival time.
 
     Returns:
         The table of closed windows, and for how many of them records came too late.
     """
-    spark = records.sparkSession
-    inbox, table = f"{folder}/inbox", f"{folder}/windows"
-    options = StreamOptions(f"{folder}/checkpoint", drain=True)
-    late_seconds = 0
-    for delivery in _by_arrival(records, deliveries):
-        delivery.write.mode("append").parquet(inbox)
-        windows = close_windows(spark.readStream.schema(records.schema).parquet(inbox))
-        late_seconds += StreamJob(options.start("windows", windows, table)).wait().late_seconds()
+    first, last = _arrival_range(records)
+    delivery = floor_div(deliveries * (arrival_second() - first), last - first + 1)
+    inbox = Inbox(records.withColumn("delivery", delivery), folder)
+    windows, table = close_windows(inbox.read_stream()), f"{folder}/windows"
+    with StreamOptions(f"{folder}/checkpoint", interval_ms=0).start(windows, table) as job:
+        for number in range(deliveries):
+            inbox.deliver(number)
+            job.catch_up()
+    late_seconds = job.late_seconds()
     logger.info("The replay dropped late records for %d closed host seconds", late_seconds)
-    return spark.read.schema(windows.schema).parquet(table), late_seconds
+    return records.sparkSession.read.schema(windows.schema).parquet(table), late_seconds
 
 
 def rehearse_restart(messages: DataFrame, folder: str) -> DataFrame:
@@ -43,18 +72,17 @@ def rehearse_restart(messages: DataFrame, folder: str) -> DataFrame:
     orders with the ``run_no`` that wrote each.
     """
     first, last = _arrival_range(messages)
-    later = timed(decode(messages)).where(f"sec >= {(first + last) // 2}")
-    later_positions = checkpointed(later.select(*POSITION).distinct())
-    inbox = FolderTopic(f"{folder}/inbox")
+    comes_later = is_valid() & (event_second() >= (first + last) // 2)
+    judged = judge_messages(spread_over_cores(messages), keep_payloads=True)
+    inbox = Inbox(judged.select(*MESSAGE_FIELDS, _run_number(comes_later).alias("delivery")), folder)
 
-    def run(part: DataFrame) -> DataFrame:
-        part.write.mode("append").parquet(inbox.path)
-        return drain_monitor(inbox.read_stream(messages.sparkSession), folder)
+    inbox.deliver(1)
+    before_stop = drain_monitor(inbox.read_stream(), folder)
+    (last_batch,) = before_stop.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()
 
-    before_stop = run(messages.join(later_positions, list(POSITION), "left_anti"))
-    last_batch = before_stop.selectExpr("coalesce(max(batch_id), -1)").first()[0]
-    published = run(messages.join(later_positions, list(POSITION), "left_semi"))
-    return published.selectExpr("* EXCEPT (batch_id)", f"IF(batch_id <= {last_batch}, 1, 2) AS run_no")
+    inbox.deliver(2)
+    published = drain_monitor(inbox.read_stream(), folder)
+    return published.withColumn("run_no", _run_number(F.col("batch_id") > last_batch)).drop("batch_id")
 
 
 def window_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,21 +93,17 @@ def window_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the live monitor midway and start it again, without losing or repeating an order."""
-    return rehearse_restart(read_messages(spark, data_dir), work_folder(spark, "monitor-restart"))
+    messages = read_table(spark, data_dir, "metric_messages")
+    return rehearse_restart(messages, work_folder(spark, "monitor-restart"))
 
 
 def _arrival_range(capture: DataFrame) -> tuple[int, int]:
-    first, last = capture.selectExpr(f"min({ARRIVAL_SECOND})", f"max({ARRIVAL_SECOND})").first()
+    first, last = capture.agg(F.min(arrival_second()), F.max(arrival_second())).first()
     return first or 0, last or 0
 
 
-def _by_arrival(capture: DataFrame, slices: int) -> Iterator[DataFrame]:
-    first, last = _arrival_range(capture)
-    starts = [first + (index * (last - first + 1) + slices - 1) // slices for index in range(slices + 1)]
-    for start, end in zip(starts, starts[1:]):
-        yield capture.where(
-            f"msg_time >= timestamp_seconds({start}) AND msg_time < timestamp_seconds({end})"
-        )
+def _run_number(after_stop: Column) -> Column:
+    return F.when(after_stop, 2).otherwise(1)
 
 
 WINDOW_READINGS_STREAM_SQL = f"""

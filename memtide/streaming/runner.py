@@ -12,25 +12,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from memtide.session import shuffle_width
+from memtide.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
 BatchSink = Callable[[DataFrame, int], None]
 
-# Used unless the session says otherwise. A backlog can open more windows than fit on the heap, and
-# Parquet keeps statistics only for timestamps that it stores as integers.
+# Used unless the session says otherwise.
 _STREAM_DEFAULTS = {
+    # A backlog can open more windows than fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A micro-batch is cached too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Parquet keeps statistics only for timestamps that it stores as integers.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-_POLL_S = 5
+
+# On an ordinary mount a rename is atomic and Hadoop already keeps checksums. Spark's own safeguards
+# for both would double the time of a small micro-batch.
+_MOUNTED_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+_POLL_S = 15
 _settings_lock = threading.Lock()
 
 
+class StreamJob:
+    """A running query. As a context manager it stops the query at the end of the block."""
+
+    def __init__(self, query: StreamingQuery):
+        self.query = query
+        self._late_seconds = 0
+        self._counted_batch = -1
+
+    def __enter__(self) -> "StreamJob":
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self.query.stop()
+
+    def wait(self) -> "StreamJob":
+        """Block until the query has ended, logging late input on the way. Raise any failure."""
+        with self:
+            while not self.query.awaitTermination(_POLL_S):
+                self.late_seconds()
+        self.late_seconds()
+        return self
+
+    def catch_up(self) -> None:
+        """Block until the present input is processed and the windows it closes are written."""
+        self.query.processAllAvailable()
+
+    def late_seconds(self) -> int:
+        """How many times so far records came for a host's second that was already closed.
+
+        Records are combined per host and second before Spark checks them against the watermark, so
+        those that arrive in the same micro-batch count as one.
+        """
+        for progress in self.query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and progress.batchId > self._counted_batch:
+                logger.warning("Dropped late records for %d closed host seconds", dropped)
+                self._counted_batch = progress.batchId
+                self._late_seconds += dropped
+        return self._late_seconds
+
+
 @dataclass(frozen=True)
 class StreamOptions:
     """How a streaming job runs.
@@ -45,65 +101,21 @@ class StreamOptions:
     interval_ms: int = 1000
     drain: bool = False
 
-    def start(self, name: str, stream: DataFrame, sink: str | BatchSink) -> StreamingQuery:
+    def start(self, stream: DataFrame, sink: str | BatchSink) -> StreamJob:
         """Append ``stream`` to a Parquet folder, or hand each micro-batch to a function."""
-        writer = stream.writeStream.option("checkpointLocation", f"{self.checkpoint}/{name}")
+        writer = stream.writeStream.option("checkpointLocation", f"{self.checkpoint}/query")
         if self.drain:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval_ms} milliseconds")
-        spark = stream.sparkSession
-        width = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-        with _defaults_applied(spark, {**_STREAM_DEFAULTS, **width}):
-            if callable(sink):
-                return writer.foreachBatch(sink).start()
-            return writer.format("parquet").start(sink)
-
-
-class StreamJob:
-    """The running queries of one job, which end together if one of them fails."""
-
-    def __init__(self, *queries: StreamingQuery):
-        self.queries = queries
-        self._late_seconds = 0
-        self._counted_batches = dict.fromkeys(queries, -1)
+        writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
 
-    def wait(self) -> "StreamJob":
-        """Block until all queries have ended, logging late input on the way. Raise any failure."""
-        try:
-            while active := [query for query in self.queries if query.isActive]:
-                self._raise_failure()
-                active[0].awaitTermination(_POLL_S)
-                self.late_seconds()
-            self._raise_failure()
-        finally:
-            self.stop()
-        return self
-
-    def stop(self) -> None:
-        """Stop all queries. The job can be started again from its checkpoint."""
-        for query in self.queries:
-            query.stop()
-
-    def late_seconds(self) -> int:
-        """How many times so far records came for a host's second that was already closed.
-
-        Records are combined per host and second before Spark checks them against the watermark, so
-        those that arrive in the same micro-batch count as one.
-        """
-        for query in self.queries:
-            for progress in query.recentProgress:
-                dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                if dropped and progress.batchId > self._counted_batches[query]:
-                    logger.warning("Dropped late records for %d closed host seconds", dropped)
-                    self._counted_batches[query] = progress.batchId
-                    self._late_seconds += dropped
-        return self._late_seconds
-
-    def _raise_failure(self) -> None:
-        for query in self.queries:
-            if failure := query.exception():
-                raise failure
+        spark = stream.sparkSession
+        defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+        if Folder(spark, self.checkpoint).is_mounted:
+            defaults.update(_MOUNTED_CHECKPOINT_DEFAULTS)
+        with _defaults_applied(spark, defaults):
+            return StreamJob(writer.start())
 
 
 def run_with_restarts(run: Callable[[], object], restarts: int, delay_s: float = 1.0) -> None:
@@ -121,8 +133,7 @@ def run_with_restarts(run: Callable[[], object], restarts: int, delay_s: float =
 
 def drain_to_table(stream: DataFrame, folder: str) -> DataFrame:
     """Append all that ``stream`` has to give now to a table in ``folder``, and return the table."""
-    options = StreamOptions(f"{folder}/checkpoint", drain=True)
-    StreamJob(options.start("table", stream, f"{folder}/table")).wait()
+    StreamOptions(f"{folder}/checkpoint", drain=True).start(stream, f"{folder}/table").wait()
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
 
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memtide.functions.arithmetic import clamp
-from memtide.functions.records import DAY, is_usable, supplies
+from memtide.functions.records import is_usable, last_readings, supplies
+from memtide.functions.times import DAY
 from memtide.operators.lateness import ALLOWED_LATENESS_S
-from memtide.operators.readings import last_readings, timed
+from memtide.operators.readings import timed
 
 # Spark's watermark starts at 1970, which would make the records of a host with an unset clock late
 # from the outset. Event time therefore runs exactly 2,000 calendar years ahead inside the streams,
@@ -23,7 +24,7 @@ def closed_seconds(
     records: DataFrame,
     readings: Sequence[str] = (),
     lateness_s: int = ALLOWED_LATENESS_S,
-    only: str | None = None,
+    only: Column | None = None,
 ) -> DataFrame:
     """Stream one row per host and second, once the watermark has passed that second.
 
@@ -31,23 +32,20 @@ def closed_seconds(
         records: A stream of typed records. Every one with a host and a time advances event time.
         readings: The readings whose last value each row should hold.
         lateness_s: How far a record may trail the newest one without being dropped.
-        only: An SQL condition on the records that make up the rows. The others only tell the time.
+        only: A condition on the records that make up the rows. The others only tell the time.
 
     Returns:
         ``host``, ``sec``, the event-time ``window``, the number of ``records`` and the readings.
     """
-    event_second = clamp(f"sec + {EVENT_TIME_SHIFT_S}", 0, _LAST_EVENT_SECOND)
-    stamped = (
-        timed(records)
-        .selectExpr("*", f"timestamp_seconds({event_second}) AS event_time")
-        .withWatermark("event_time", f"{lateness_s} seconds")
-    )
-    if only:
+    event_time = F.timestamp_seconds(clamp(F.col("sec") + EVENT_TIME_SHIFT_S, 0, _LAST_EVENT_SECOND))
+    stamped = timed(records).withColumn("event_time", event_time)
+    watermarked = stamped.withWatermark("event_time", f"{lateness_s} seconds")
+    if only is not None:
         # The second condition never holds. A filter that did not mention event time would be moved
         # ahead of the watermark, and the records it removes would no longer advance it.
-        stamped = stamped.where(f"{only} OR event_time < timestamp_seconds(0)")
-    return stamped.groupBy("sec", "host", F.window("event_time", "1 second")).agg(
-        F.expr("count(*) AS records"), *last_readings(readings)
+        watermarked = watermarked.where(only | (F.unix_seconds("event_time") < 0))
+    return watermarked.groupBy("sec", "host", F.window("event_time", "1 second")).agg(
+        F.count("*").alias("records"), *last_readings(readings)
     )
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memtide.functions.records import READING_SOURCES, used_share
+from memtide.functions.records import ALL_READINGS, or_absent, used_share
 from memtide.operators.lateness import ALLOWED_LATENESS_S
-from memtide.operators.readings import FREE_MEMORY_SQL, RECORDED_SECONDS_SQL, or_absent
+from memtide.operators.readings import FREE_MEMORY_SQL, RECORDED_SECONDS_SQL
 from memtide.session import work_folder
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import stream_table
@@ -15,31 +15,27 @@ from memtide.streaming.seconds import EVENT_TIME_SHIFT_S, closed_free_memory, cl
 
 def close_windows(records: DataFrame, lateness_s: int = ALLOWED_LATENESS_S) -> DataFrame:
     """The number of records and the last readings of each host's closed seconds."""
-    seconds = closed_seconds(records, tuple(READING_SOURCES), lateness_s)
-    return seconds.selectExpr("host", "sec", "records", *map(or_absent, READING_SOURCES))
+    seconds = closed_seconds(records, ALL_READINGS, lateness_s)
+    return seconds.select("host", "sec", "records", *map(or_absent, ALL_READINGS))
 
 
 def slide_utilisation(
     records: DataFrame, length_s: int = 60, every_s: int = 10, settings: ControlSettings = STANDARD
 ) -> DataFrame:
     """Each host's mean and peak memory utilisation over sliding windows of its seconds."""
-    sliding = F.window(
-        "window", f"{length_s} seconds", f"{every_s} seconds", f"{EVENT_TIME_SHIFT_S % every_s} seconds"
-    )
+    offset_s = EVENT_TIME_SHIFT_S % every_s
+    sliding = F.window("window", f"{length_s} seconds", f"{every_s} seconds", f"{offset_s} seconds")
     utilisation = used_share(settings.total_bytes)
     return (
         closed_free_memory(records)
         .groupBy("host", sliding)
         .agg(
-            F.expr("count(*) AS readings"),
-            F.expr(f"avg({utilisation}) AS mean_utilisation"),
-            F.expr(f"max({utilisation}) AS peak_utilisation"),
-        )
-        .selectExpr(
-            "host",
-            f"unix_seconds(window.start) - {EVENT_TIME_SHIFT_S} AS start_sec",
-            "* EXCEPT (host, window)",
+            F.count("*").alias("readings"),
+            F.avg(utilisation).alias("mean_utilisation"),
+            F.max(utilisation).alias("peak_utilisation"),
         )
+        .withColumn("start_sec", F.unix_seconds("window.start") - EVENT_TIME_SHIFT_S)
+        .select("host", "start_sec", "readings", "mean_utilisation", "peak_utilisation")
     )
 
 
@@ -54,9 +50,9 @@ def detect_silences(records: DataFrame, patience_s: int = 30) -> DataFrame:
         .select("host", "sec", F.window_time("window").alias("second_end"))
         .groupBy("host", stretch)
         .agg(
-            F.expr("min(sec) AS first_sec"),
-            F.expr("max(sec) AS last_sec"),
-            F.expr("count(*) AS seconds_seen"),
+            F.min("sec").alias("first_sec"),
+            F.max("sec").alias("last_sec"),
+            F.count("*").alias("seconds_seen"),
         )
         .drop("session_window")
     )
