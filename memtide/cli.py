@@ -6,39 +6,22 @@ to the broker client.
 """
 
 import argparse
-import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from memtide import commands
 from memtide.catalog import dataset_queries
 from memtide.operators.lateness import ALLOWED_LATENESS_S
-from memtide.plans.archive import Archive, export_lines
-from memtide.plans.batch_monitor import backfill, continue_monitor
-from memtide.plans.capacity import write_size_history
-from memtide.plans.corrections import correct_orders
-from memtide.plans.memory import write_rollup
-from memtide.session import build_session, shared_folder
+from memtide.session import build_session
 from memtide.settings import ControlSettings
-from memtide.sources.outputs import Quarantine
-from memtide.sources.schemas import TABLE_SCHEMAS
-from memtide.sources.topics import open_topic
-from memtide.streaming.alerts import start_alerts
-from memtide.streaming.ingest import records_table, start_ingest
-from memtide.streaming.latest_orders import start_latest_orders
-from memtide.streaming.monitor import start_monitor
-from memtide.streaming.probe import PAUSE_MS, run_probe
-from memtide.streaming.runner import StreamJob, StreamOptions, run_with_restarts
-from memtide.streaming.windows import close_windows, detect_silences, slide_utilisation
+from memtide.streaming.probe import PAUSE_MS
+from memtide.streaming.runner import run_with_restarts
 
-Arguments = argparse.Namespace
-Command = Callable[[SparkSession, Arguments], object]
-
-_VIEWS = {"seconds": close_windows, "utilisation": slide_utilisation, "silences": detect_silences}
-_WRITERS = {"lines": export_lines, "rollup": write_rollup, "size-history": write_size_history}
+Parser = argparse.ArgumentParser
 
 # The options that name a job's inputs and outputs, with their kind and help text.
 _LOCATIONS = {
@@ -49,215 +32,112 @@ _LOCATIONS = {
     "output": ("PATH", "the folder for the job's tables"),
 }
 
+# Jobs that only fill tables take up input this seldom, so that their files are of a useful size.
+_TABLE_INTERVAL_MS = 60_000
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that ``argv`` names."""
+    """Run the job that ``argv`` names."""
     arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("memtide").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"memtide {arguments.job}")
-    run_with_restarts(lambda: arguments.command(spark, arguments), getattr(arguments, "restarts", 0))
+    spark = SparkSession.getActiveSession() or build_session(f"memtide {arguments.job}", conf=dict(arguments.conf))
+    run_with_restarts(lambda: arguments.command(commands.Run(spark, arguments)), arguments.restarts)
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
+def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """The command line, with the options meant for the broker client in ``client_options``."""
     parser = _parser()
     arguments, rest = parser.parse_known_args(argv)
-    takes_topic = any(name.startswith("topic") for name in vars(arguments))
+    takes_topic = any(location.startswith("topic") for location in arguments.locations)
     arguments.client_options = {}
     words = iter(rest)
     for word in words:
         key, separator, value = word.removeprefix("--").partition("=")
         value = value if separator else next(words, None)
-        if not takes_topic or not word.startswith("--") or value is None or value.startswith("--"):
+        # No client option has a hyphen, so a key with one is a mistyped option of the job.
+        is_client_option = takes_topic and word.startswith("--") and "-" not in key
+        if not is_client_option or value is None or value.startswith("--"):
             parser.error(f"unrecognized argument: {word}")
         arguments.client_options[key] = value
     return arguments
 
 
-def _monitor(spark: SparkSession, arguments: Arguments) -> None:
-    """Follow the metric topic and publish eviction orders."""
-    options = _stream_options(spark, arguments)
-    quarantine = Quarantine(arguments.quarantine or f"{options.checkpoint}-quarantine")
-    start_monitor(
-        _topic(arguments, "topic.in").read_stream(spark),
-        _topic(arguments, "topic.out"),
-        options,
-        None if arguments.strict else quarantine,
-        _settings(arguments),
-        arguments.lateness_s,
-        arguments.store_mount,
-    ).wait()
-
-
-def _probe(spark: SparkSession, arguments: Arguments) -> None:
-    """Publish numbered messages at a steady pace."""
-    checkpoint = _checkpoint(spark, arguments)
-    run_probe(spark, _topic(arguments, "topic"), checkpoint, arguments.count, arguments.pause_ms)
-
-
-def _ingest(spark: SparkSession, arguments: Arguments) -> None:
-    """Land the metric topic in a typed table by day."""
-    start_ingest(
-        _topic(arguments, "topic.in").read_stream(spark),
-        records_table(f"{arguments.output}/records"),
-        Quarantine(f"{arguments.output}/quarantine"),
-        _stream_options(spark, arguments),
-    ).wait()
-
-
-def _latest_orders(spark: SparkSession, arguments: Arguments) -> None:
-    """Follow the eviction topic and keep each host's newest order."""
-    start_latest_orders(
-        _topic(arguments, "topic").read_stream(spark),
-        f"{arguments.output}/table",
-        Quarantine(f"{arguments.output}/quarantine"),
-        _stream_options(spark, arguments),
-    ).wait()
-
-
-def _alerts(spark: SparkSession, arguments: Arguments) -> None:
-    """Follow typed records and publish pressure alerts."""
-    records = _records(spark.readStream, arguments.records)
-    start_alerts(records, _topic(arguments, "topic.out"), _stream_options(spark, arguments)).wait()
-
-
-def _watch(spark: SparkSession, arguments: Arguments) -> None:
-    """Follow typed records and append closed windows to a table."""
-    view = _VIEWS[arguments.view](_records(spark.readStream, arguments.records))
-    StreamJob(_stream_options(spark, arguments).start(arguments.view, view, arguments.output)).wait()
-
-
-def _backfill(spark: SparkSession, arguments: Arguments) -> None:
-    """Recompute eviction orders from archived messages."""
-    messages = _topic(arguments, "topic.in").read(spark)
-    backfill(messages, arguments.output, arguments.day, arguments.strict, _settings(arguments))
-
-
-def _continue(spark: SparkSession, arguments: Arguments) -> None:
-    """Carry the controller on from the sizes of the last scheduled run."""
-    initial = None
-    if arguments.initial_sizes:
-        initial = spark.read.schema(TABLE_SCHEMAS["saved_sizes"]).parquet(arguments.initial_sizes)
-    messages = _topic(arguments, "topic.in").read(spark)
-    continue_monitor(messages, arguments.output, initial, _settings(arguments))
-
-
-def _correct(spark: SparkSession, arguments: Arguments) -> None:
-    """Correct a table of orders with all records, late ones included."""
-    correct_orders(_records(spark.read, arguments.records), arguments.output, _settings(arguments))
-
-
-def _archive_import(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge typed records into an archive."""
-    Archive(arguments.output).upsert(records=_records(spark.read, arguments.records))
-
-
-def _archive_merge(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge raw messages into an archive."""
-    Archive(arguments.output).upsert(messages=_topic(arguments, "topic.in").read(spark))
-
-
-def _write(spark: SparkSession, arguments: Arguments) -> None:
-    """Write text lines, summaries or the size history from typed records."""
-    _WRITERS[arguments.product](_records(spark.read, arguments.records), arguments.output)
-
-
-def _report(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a named query over a dataset folder."""
-    result = dataset_queries()[arguments.name](spark, arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=60)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="memtide", description=__doc__, allow_abbrev=False)
+def _parser() -> Parser:
+    parser = Parser(prog="memtide", description=__doc__, allow_abbrev=False)
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
-    def add(name: str, command: Command, locations: Sequence[str], *parents: argparse.ArgumentParser):
-        summary = command.__doc__
-        job = jobs.add_parser(name, help=summary, description=summary, parents=parents, allow_abbrev=False)
-        job.set_defaults(command=command)
+    def add(name: str, command: Callable[[commands.Run], None], *locations: str) -> Parser:
+        job = jobs.add_parser(name, help=command.__doc__, description=command.__doc__, allow_abbrev=False)
+        job.set_defaults(command=command, locations=locations, restarts=0)
         for location in locations:
             kind, text = _LOCATIONS[location]
             job.add_argument(f"--{location}", required=True, metavar=kind, help=text)
+        job.add_argument(
+            "--conf", type=_key_and_value, action="append", default=[], metavar="KEY=VALUE", help="for Spark"
+        )
         return job
 
-    resumable, stream, controller = _shared_options()
-
-    job = add("monitor", _monitor, ["topic.in", "topic.out"], stream, controller)
+    job = add("monitor", commands.monitor, "topic.in", "topic.out")
+    _add_stream_options(job)
+    _add_controller_options(job)
     invalid = job.add_mutually_exclusive_group()
-    invalid.add_argument("--quarantine", help="the table for invalid messages; beside the checkpoint")
+    invalid.add_argument("--quarantine", metavar="PATH", help="for invalid messages; beside the checkpoint")
     invalid.add_argument("--strict", action="store_true", help="fail on an invalid message")
-    job.add_argument("--lateness-s", type=int, default=ALLOWED_LATENESS_S)
+    job.add_argument("--lateness-s", type=int, default=ALLOWED_LATENESS_S, help="before a second closes")
     job.add_argument("--store-mount", help="take file-system readings from this mount only")
 
-    job = add("probe", _probe, ["topic"], resumable)
+    job = add("probe", commands.probe, "topic")
+    _add_resume_options(job)
     job.add_argument("--count", type=int, help="stop after this many messages")
-    job.add_argument("--pause-ms", type=int, default=PAUSE_MS)
+    job.add_argument("--pause-ms", type=int, default=PAUSE_MS, help="between two messages")
+
+    _add_stream_options(add("ingest", commands.ingest, "topic.in", "output"), _TABLE_INTERVAL_MS)
+    _add_stream_options(add("latest-orders", commands.latest_orders, "topic", "output"))
+    _add_stream_options(add("alerts", commands.alerts, "records", "topic.out"))
 
-    add("ingest", _ingest, ["topic.in", "output"], stream)
-    add("latest-orders", _latest_orders, ["topic", "output"], stream)
-    add("alerts", _alerts, ["records", "topic.out"], stream)
-    add("watch", _watch, ["records", "output"], stream).add_argument("view", choices=_VIEWS)
+    job = add("watch", commands.watch, "records", "output")
+    _add_stream_options(job, _TABLE_INTERVAL_MS)
+    job.add_argument("view", choices=commands.VIEWS)
 
-    job = add("backfill", _backfill, ["topic.in", "output"], controller)
-    job.add_argument(
-        "--day", type=date.fromisoformat, action="append", default=[], help="replace only this YYYY-MM-DD"
-    )
+    job = add("backfill", commands.backfill_orders, "topic.in", "output")
+    _add_controller_options(job)
+    job.add_argument("--day", type=date.fromisoformat, action="append", default=[], help="replace only it")
     job.add_argument("--strict", action="store_true", help="fail on an invalid message")
 
-    job = add("continue", _continue, ["topic.in", "output"], controller)
+    job = add("continue", commands.continue_orders, "topic.in", "output")
+    _add_controller_options(job)
     job.add_argument("--initial-sizes", metavar="PATH", help="saved sizes for the first run")
 
-    add("correct", _correct, ["records", "output"], controller)
-    add("archive-import", _archive_import, ["records", "output"])
-    add("archive-merge", _archive_merge, ["topic.in", "output"])
-    add("write", _write, ["records", "output"]).add_argument("product", choices=_WRITERS)
+    _add_controller_options(add("correct", commands.correct, "records", "output"))
+    add("archive-import", commands.archive_import, "records", "output")
+    add("archive-merge", commands.archive_merge, "topic.in", "output")
+    add("write", commands.write, "records", "output").add_argument("product", choices=commands.PRODUCTS)
 
-    job = add("report", _report, [])
+    job = add("report", commands.report)
     job.add_argument("name", choices=sorted(dataset_queries()), metavar="NAME", help="%(choices)s")
     job.add_argument("--data", required=True, metavar="PATH", help="the dataset folder")
     job.add_argument("--output", metavar="PATH", help="a new folder for the result")
     return parser
 
 
-def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    resumable = argparse.ArgumentParser(add_help=False)
-    resumable.add_argument("--checkpoint", help="by default a folder under spark.checkpoint.dir")
-    resumable.add_argument("--restarts", type=int, default=4, help="how often to resume after a failure")
+def _add_resume_options(job: Parser) -> None:
+    job.add_argument("--checkpoint", metavar="PATH", help="by default a folder under spark.checkpoint.dir")
+    job.add_argument("--restarts", type=int, default=4, help="how often to resume after a failure")
 
-    stream = argparse.ArgumentParser(add_help=False, parents=[resumable])
-    stream.add_argument("--interval-ms", type=int, default=StreamOptions.interval_ms)
-    stream.add_argument("--drain", action="store_true", help="stop once the present input is done")
-
-    controller = argparse.ArgumentParser(add_help=False)
-    for setting in fields(ControlSettings):
-        option = f"--{setting.name.replace('_', '-')}"
-        controller.add_argument(option, type=setting.type, default=setting.default)
-    return resumable, stream, controller
-
-
-def _topic(arguments: Arguments, option: str):
-    return open_topic(getattr(arguments, option), arguments.client_options)
 
+def _add_stream_options(job: Parser, interval_ms: int = 1000) -> None:
+    _add_resume_options(job)
+    job.add_argument("--interval-ms", type=int, default=interval_ms, help="how often to take up new input")
+    job.add_argument("--drain", action="store_true", help="stop once the present input is done")
 
-def _records(reader, path: str) -> DataFrame:
-    return reader.schema(TABLE_SCHEMAS["metric_records"]).parquet(path)
 
-
-def _settings(arguments: Arguments) -> ControlSettings:
-    return ControlSettings(**{field.name: getattr(arguments, field.name) for field in fields(ControlSettings)})
-
-
-def _checkpoint(spark: SparkSession, arguments: Arguments) -> str:
-    """The given checkpoint, or one that the same inputs and outputs always lead back to."""
-    locations = repr([getattr(arguments, location, None) for location in _LOCATIONS])
-    digest = hashlib.sha256(locations.encode()).hexdigest()[:16]
-    return arguments.checkpoint or f"{shared_folder(spark)}/{arguments.job}-{digest}"
+def _add_controller_options(job: Parser) -> None:
+    for setting in fields(ControlSettings):
+        option = f"--{setting.name.replace('_', '-')}"
+        job.add_argument(option, type=setting.type, default=setting.default, help="default: %(default)s")
 
 
-def _stream_options(spark: SparkSession, arguments: Arguments) -> StreamOptions:
-    return StreamOptions(_checkpoint(spark, arguments), arguments.interval_ms, arguments.drain)
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value

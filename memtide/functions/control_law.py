@@ -9,7 +9,8 @@ from memtide.functions.arithmetic import clamp, float32, floor_div, floor_to, in
 from memtide.functions.records import is_complete
 from memtide.settings import ControlSettings
 
-# An absurd reading saturates the correction here instead of overflowing 64 bits.
+# An absurd reading and its correction saturate at these values instead of overflowing 64 bits.
+_LEAST_READING = -(2**62)
 _GREATEST_DELTA = 9e18
 
 
@@ -32,17 +33,13 @@ class ControlLaw:
     def of(cls, settings: ControlSettings, **per_row: Column) -> "ControlLaw":
         """The law under ``settings``, except for the parameters that are given ``per_row``."""
         parameters = {**asdict(settings), **per_row}
-        return cls(
-            **{
-                name: int64(value) if name.endswith("_bytes") else float32(value)
-                for name, value in parameters.items()
-            }
-        )
+        kinds = {name: int64 if name.endswith("_bytes") else float32 for name in parameters}
+        return cls(**{name: kinds[name](value) for name, value in parameters.items()})
 
     def passes_gate(self, free: Column) -> Column:
         """Whether free memory lies outside the dead band."""
         centre = int64((float32(1) - self.target_ratio) * float32(self.total_bytes))
-        return F.try_subtract(F.greatest(free, centre), F.least(free, centre)) >= self.dead_band_bytes
+        return F.abs(_bounded(free) - centre) >= self.dead_band_bytes
 
     def acts(self) -> Column:
         """Whether the controller acts in a second: it is complete and passes the gate."""
@@ -80,7 +77,12 @@ class ControlLaw:
         return F.try_add(self.quota_bytes - size, unused)
 
     def _used(self, free: Column) -> Column:
-        return float32(F.try_subtract(self.total_bytes, free))
+        return float32(self.total_bytes - _bounded(free))
 
     def _block_above(self, size: Column) -> Column:
         return floor_to(size, self.block_bytes) + self.block_bytes
+
+
+def _bounded(free: Column) -> Column:
+    """A non-null reading that other sizes can be subtracted from, and the other way around."""
+    return F.greatest(free, F.lit(_LEAST_READING))

@@ -1,5 +1,7 @@
 """The text forms in which eviction orders, probes and records travel."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,23 @@ def record_line() -> Column:
     return F.concat_ws(",", *fields, F.lit(""))
 
 
+def record_json() -> Column:
+    """A record as an agent would send it: a JSON array of one object. Nulls stay nulls."""
+    fields = F.struct(
+        F.array("metric_value").alias("values"),
+        F.array("dstypes").alias("dstypes"),
+        F.array("dsnames").alias("dsnames"),
+        (F.col("time_ms") * F.lit(Decimal("0.001"))).alias("time"),
+        F.col("interval_s").alias("interval"),
+        "host",
+        "plugin",
+        "plugin_instance",
+        F.col("metric_type").alias("type"),
+        "type_instance",
+    )
+    return F.to_json(F.array(fields), {"ignoreNullFields": "false"})
+
+
 def order_text() -> Column:
     """An eviction order as it is published: the host, a tab and the bytes to evict."""
     return F.concat("host", F.lit("\t"), F.col("evict_bytes").cast("string"))

@@ -128,14 +128,14 @@ def orders_from_records(records: DataFrame, settings: ControlSettings = STANDARD
     return issue_orders(controller_readings(records), ControlLaw.of(settings))
 
 
-# Reads a relation named records, and gives each second the standard parameters as run 0.
-STANDARD_INPUTS_SQL = f"""
-SELECT *, 0 AS run, 135199723520 AS total, 64424509440 AS quota, 64424509440 AS start_bytes,
-    0.5::DOUBLE AS gain, 0.95::DOUBLE AS target, 1073741824::BIGINT AS dead_band,
-    536870912::BIGINT AS block
-FROM ({LAST_READINGS_SQL})
+STANDARD_PARAMETERS_SQL = """
+0 AS run, 135199723520 AS total, 64424509440 AS quota, 64424509440 AS start_bytes, 0.5::DOUBLE AS gain,
+0.95::DOUBLE AS target, 1073741824::BIGINT AS dead_band, 536870912::BIGINT AS block
 """
 
+# Reads a relation named records, and gives each second the standard parameters.
+STANDARD_INPUTS_SQL = f"SELECT *, {STANDARD_PARAMETERS_SQL} FROM ({LAST_READINGS_SQL})"
+
 # Reads a relation named inputs, with the columns of STANDARD_INPUTS_SQL.
 CORRECTIONS_SQL = """
 SELECT *, (total - free_bytes)::FLOAT AS used, used / total::FLOAT AS ratio,

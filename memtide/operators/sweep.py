@@ -1,14 +1,16 @@
 """Run the controller under several settings at once.
 
-Each candidate setting has a *lane*: its index in the array of moves that every second carries.
+Candidates that differ only in their dead band share a *formula*. Every second carries an array with
+its step under each formula, and a candidate picks its own from the seconds outside its dead band.
 """
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from memtide.functions.arithmetic import clamp, int64
 from memtide.functions.control_law import ControlLaw
@@ -16,25 +18,19 @@ from memtide.functions.records import is_complete
 from memtide.operators.controller import after_walk, walk_effect
 from memtide.operators.fold import entry_states, join_entries, pack_chunks
 from memtide.operators.ordered import CHUNK_SECONDS, EARLIER_ROWS
-from memtide.settings import STANDARD, ControlSettings
+from memtide.settings import ControlSettings
 
-# The parameters that are still needed once the moves are known.
-_PARAMETERS = ("total_bytes", "quota_bytes", "target_ratio")
-_LANES_SCHEMA = (
-    "ARRAY<STRUCT<candidate: BIGINT, lane: INT, "
-    "total_bytes: BIGINT, quota_bytes: BIGINT, target_ratio: DOUBLE>>"
-)
+_GREATEST_READING = 2**63 - 1
 
 
-class _LaneSize:
-    """How the size in one lane crosses a chunk."""
+class _CandidateSize:
+    """How the size under one candidate crosses a chunk."""
 
     def start(self) -> Column:
-        return F.col("quota_bytes")
+        return F.col("run.quota_bytes")
 
     def effect(self, rows: Column) -> Column:
-        moves = F.transform(rows, lambda row: F.coalesce(_move(row), F.lit(0)))
-        return walk_effect(moves, F.col("quota_bytes"))
+        return walk_effect(_own_steps(rows)["move"], self.start())
 
     def apply(self, state: Column, effect: Column) -> Column:
         return after_walk(state, effect)
@@ -53,20 +49,21 @@ def sweep_settings(
         ``counting_seconds``, ``signals``, ``reversals``, ``min_size_bytes``, ``final_size_bytes``
         and ``max_evict_bytes``.
     """
-    seconds = _with_moves(readings.where(is_complete()), list(candidates.values()))
+    formulas = list(dict.fromkeys(map(_formula, candidates.values())))
+    steps = F.array(*map(_step, formulas)).alias("steps")
+    seconds = readings.where(is_complete()).select("host", "sec", "free_bytes", steps)
     chunks = pack_chunks(seconds, ["host"], span)
-    lanes = chunks.select("*", F.inline(_lanes(candidates)))
-    entries = entry_states(lanes, ["host", "candidate", "lane", *_PARAMETERS], _LaneSize())
+    runs = chunks.withColumn("run", F.explode(_describe(candidates, formulas)))
     tallies = (
-        join_entries(chunks, entries, ["host"])
-        .withColumn("acting", F.filter("rows", lambda row: _move(row).isNotNull()))
+        join_entries(chunks, entry_states(runs, ["host", "run"], _CandidateSize()), ["host"])
+        .withColumn("steps", _own_steps(F.col("rows")))
         .select(
-            "candidate",
+            F.col("run.id").alias("candidate"),
             "host",
             "chunk",
             F.size("rows").alias("complete_seconds"),
-            F.size("acting").alias("counting_seconds"),
-            _tally(F.col("acting")).alias("tally"),
+            F.size("steps").alias("counting_seconds"),
+            _tally(F.col("steps"), F.col("entry_state")).alias("tally"),
         )
     )
     earlier_chunks = Window.partitionBy("host", "candidate").orderBy("chunk").rowsBetween(*EARLIER_ROWS)
@@ -86,40 +83,49 @@ def sweep_settings(
     )
 
 
-def _with_moves(readings: DataFrame, candidates: Sequence[ControlSettings]) -> DataFrame:
-    """Add the array ``moves``: each candidate's move in bytes, or null inside its dead band."""
-    free = F.col("free_bytes")
-    formulas, names, moves = {}, {}, []
-    for settings in candidates:
-        law = ControlLaw.of(settings)
-        # Candidates that differ only in their dead band share a formula, which is computed once.
-        name = names.setdefault(replace(settings, dead_band_bytes=0), f"move_{len(names)}")
-        if name not in formulas:
-            formulas[name] = law.move_bytes(law.delta_bytes(free))
-        moves.append(F.when(law.passes_gate(free), F.col(name)))
-    return readings.withColumns(formulas).select(*readings.columns, F.array(*moves).alias("moves"))
-
-
-def _lanes(candidates: Mapping[int, ControlSettings]) -> Column:
-    """A constant array with each ``candidate``, its ``lane`` and its parameters."""
-    lanes = [
-        {"candidate": candidate, "lane": lane, **asdict(settings)}
-        for lane, (candidate, settings) in enumerate(candidates.items())
+def _formula(settings: ControlSettings) -> ControlSettings:
+    return replace(settings, dead_band_bytes=0)
+
+
+def _step(formula: ControlSettings) -> Column:
+    """A second's ``move`` in bytes, and what an order to empty the store would ask for."""
+    law, free = ControlLaw.of(formula), F.col("free_bytes")
+    return F.struct(
+        law.move_bytes(law.delta_bytes(free)).alias("move"),
+        law.evict_bytes(int64(0), free, F.col("df_used_bytes")).alias("evict_all"),
+    )
+
+
+def _describe(candidates: Mapping[int, ControlSettings], formulas: Sequence[ControlSettings]) -> Column:
+    """A constant array with one struct of integers per candidate."""
+    runs = [
+        {
+            "id": number,
+            "formula": formulas.index(_formula(settings)),
+            "quota_bytes": settings.quota_bytes,
+            "pressure_bytes": settings.pressure_bytes,
+            "relief_bytes": min(settings.relief_bytes, _GREATEST_READING),
+        }
+        for number, settings in candidates.items()
     ]
-    return F.from_json(F.lit(json.dumps(lanes)), _LANES_SCHEMA)
+    schema = StructType([StructField(name, LongType()) for name in runs[0]])
+    return F.from_json(F.lit(json.dumps(runs)), ArrayType(schema))
 
 
-def _move(row: Column) -> Column:
-    return row["moves"][F.col("lane")]
+def _own_steps(rows: Column) -> Column:
+    """The steps of the candidate in ``run``, in those ``rows`` that lie outside its dead band."""
+    lower, upper = F.col("run.pressure_bytes"), F.col("run.relief_bytes")
+    acting = F.filter(rows, lambda row: (row["free_bytes"] <= lower) | (row["free_bytes"] >= upper))
+    return F.transform(acting, lambda row: row["steps"][F.col("run.formula")])
 
 
-def _tally(acting: Column) -> Column:
-    """Walk a lane through the seconds of a chunk in which it acts, keeping count of its orders."""
-    law = ControlLaw.of(STANDARD, **{name: F.col(name) for name in _PARAMETERS})
+def _tally(steps: Column, start: Column) -> Column:
+    """Take ``steps`` from the size ``start``, keeping count of the orders that they give."""
+    quota = F.col("run.quota_bytes")
     no_direction = F.lit(None).cast("boolean")
     empty = F.struct(
-        F.col("entry_state").alias("size"),
-        law.quota_bytes.alias("min_size"),
+        start.alias("size"),
+        quota.alias("min_size"),
         F.lit(0).alias("signals"),
         F.lit(0).alias("reversals"),
         no_direction.alias("first_shrinks"),
@@ -127,19 +133,19 @@ def _tally(acting: Column) -> Column:
         int64(None).alias("max_evict"),
     )
 
-    def count_order(tally: Column, row: Column) -> Column:
-        size = clamp(tally["size"] + _move(row), 0, law.quota_bytes)
-        shrinks = _move(row) < 0
-        evict = law.evict_bytes(size, row["free_bytes"], row["df_used_bytes"])
+    def count_order(tally: Column, step: Column) -> Column:
+        size = clamp(tally["size"] + step["move"], 0, quota)
+        shrinks = step["move"] < 0
+        reverses = tally["last_shrinks"].eqNullSafe(~shrinks)
         with_order = F.struct(
             size.alias("size"),
             F.least(tally["min_size"], size).alias("min_size"),
             (tally["signals"] + 1).alias("signals"),
-            (tally["reversals"] + tally["last_shrinks"].eqNullSafe(~shrinks).cast("int")).alias("reversals"),
+            (tally["reversals"] + reverses.cast("int")).alias("reversals"),
             F.coalesce(tally["first_shrinks"], shrinks).alias("first_shrinks"),
             shrinks.alias("last_shrinks"),
-            F.greatest(tally["max_evict"], evict).alias("max_evict"),
+            F.greatest(tally["max_evict"], step["evict_all"] - size).alias("max_evict"),
         )
         return F.when(size == tally["size"], tally).otherwise(with_order)
 
-    return F.aggregate(acting, empty, count_order)
+    return F.aggregate(steps, empty, count_order)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from memtide.functions.records import ARRIVAL, POSITION, SERIES, all_present
 from memtide.functions.times import utc_date
-from memtide.functions.wire import record_line
+from memtide.functions.wire import as_text, record_json, record_line
 from memtide.operators.decode import MESSAGE_RECORDS_SQL, judge_messages, valid_records
 from memtide.operators.readings import SERIES_RECORDS_SQL, series_records
 from memtide.session import checkpointed, work_folder
 from memtide.sources.dataset import read_messages, read_records
 from memtide.sources.outputs import Quarantine
-from memtide.sources.schemas import ENVELOPE, TABLE_SCHEMAS
+from memtide.sources.schemas import ENVELOPE, ENVELOPE_FIELDS, TABLE_SCHEMAS
 from memtide.sources.tables import Table
+from memtide.sources.topics import FolderTopic
 
 _IDENTITY = ("sec", *SERIES)
 _CONTENT = ("metric_value", "dstypes", "dsnames", "interval_s")
@@ -81,6 +82,13 @@ def export_lines(records: DataFrame, path: str) -> DataFrame:
     return lines
 
 
+def export_messages(records: DataFrame, path: str) -> DataFrame:
+    """Write each record as a raw message into a new topic folder, from which any job can replay it."""
+    payload = record_json().cast("binary").alias("msg_value")
+    records.select(*ENVELOPE_FIELDS, F.col("host").alias("msg_key"), payload).write.parquet(path)
+    return FolderTopic(path).read(records.sparkSession)
+
+
 def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw messages into a working copy of the record archive, and return it."""
     archive = Archive(work_folder(spark, "archive"))
@@ -93,6 +101,12 @@ def record_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_lines(read_records(spark, data_dir), work_folder(spark, "record-lines"))
 
 
+def record_message_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the typed records back into raw messages, to replay history through the live monitor."""
+    messages = export_messages(read_records(spark, data_dir), work_folder(spark, "record-messages"))
+    return messages.select(*ENVELOPE_FIELDS, "msg_key", as_text().alias("message"))
+
+
 def _winners(candidates: DataFrame) -> DataFrame:
     in_messages, in_records = F.col("outcome") != "kept", F.col("outcome") != "inserted"
     outcome = F.when(~F.bool_or(in_messages), "kept").when(~F.bool_or(in_records), "inserted")

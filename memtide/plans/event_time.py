@@ -11,6 +11,7 @@ from memtide.operators.intervals import END_OF_TIME, aggregate_covering
 from memtide.operators.lateness import ALLOWED_LATENESS_S, RECORD_LATENESS_SQL, is_late, measure_lateness
 from memtide.operators.ordered import Measure, percentile, with_preceding, with_ranks
 from memtide.operators.readings import TIMED_RECORDS_SQL, timed
+from memtide.session import checkpointed
 from memtide.sources.dataset import read_records
 
 ALLOWANCES_S = (0, 1, 2, 5, 10, 30, 60, 300)
@@ -47,7 +48,7 @@ def trace_watermarks(records: DataFrame, allowance_s: int = ALLOWED_LATENESS_S)
     A partition's watermark holds from one of its arrivals to the next. Kept as such intervals, idle
     partitions cost nothing for the seconds they sit out.
     """
-    arrivals = (
+    arrivals = checkpointed(
         timed(records, required=())
         .groupBy("msg_partition", arrival_second().alias("arrival_sec"))
         .agg((F.max("sec") - allowance_s).alias("mark"))

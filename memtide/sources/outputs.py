@@ -8,6 +8,9 @@ from memtide.functions.times import arrival_second, utc_date
 from memtide.sources.schemas import MESSAGE, ORDER
 from memtide.sources.tables import Table
 
+# Spark merges shards that are too small for a file of their own, and splits those that are too large.
+_SHARDS_PER_DAY = 32
+
 
 class Quarantine:
     """Invalid messages with their original bytes and a reason, each once, by day of arrival.
@@ -34,5 +37,6 @@ def orders_table(path: str) -> Table:
 
 
 def by_day(rows: DataFrame, date_column: str, second: str = "sec") -> DataFrame:
-    """Add the UTC date of the column ``second``, and gather each day's rows into files of even size."""
-    return rows.withColumn(date_column, utc_date(F.col(second))).hint("rebalance", date_column)
+    """Add the UTC date of the column ``second``, and gather each day's hosts into a few even files."""
+    layout = {date_column: utc_date(F.col(second)), "_shard": F.pmod(F.xxhash64("host"), _SHARDS_PER_DAY)}
+    return rows.withColumns(layout).hint("rebalance", *layout).drop("_shard")

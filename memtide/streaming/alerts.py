@@ -12,7 +12,7 @@ from memtide.session import work_folder
 from memtide.settings import STANDARD
 from memtide.sources.dataset import stream_table
 from memtide.sources.topics import FolderTopic, Topic
-from memtide.streaming.carry import HostMachine, cached_windows
+from memtide.streaming.carry import HostMachine, start_cached
 from memtide.streaming.runner import StreamJob, StreamOptions
 from memtide.streaming.seconds import closed_free_memory
 
@@ -91,14 +91,8 @@ def start_alerts(
     records: DataFrame, alerts: Topic, options: StreamOptions, rule: AlertRule = STANDARD_ALERT
 ) -> StreamJob:
     """Publish each raising and clearing of an alert for a stream of typed records."""
-    machine = HostMachine(rule.changes, alerts, options.checkpoint)
-
-    def dispatch(batch: DataFrame, batch_id: int) -> None:
-        with cached_windows(batch) as readings:
-            if readings.count():
-                machine.advance(readings, batch_id)
-
-    return options.start(closed_free_memory(records).select("host", "sec", "free_bytes"), dispatch)
+    readings = closed_free_memory(records).select("host", "sec", "free_bytes")
+    return start_cached(options, readings, HostMachine(rule.changes, alerts, options.checkpoint).advance)
 
 
 def pressure_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

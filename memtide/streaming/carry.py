@@ -1,20 +1,21 @@
 """Carry a state machine per host from one micro-batch to the next."""
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memtide.session import cached, shuffle_width
+from memtide.session import cached
 from memtide.sources.tables import HostState
 from memtide.sources.topics import Topic
+from memtide.streaming.runner import BatchSink, StreamJob, StreamOptions
 
 # Takes newly closed seconds and the hosts' ``state`` before them. Gives a row for each change of
 # state, with ``host``, ``sec``, the new ``state`` and the ``message`` to publish, if any.
 Step = Callable[[DataFrame, DataFrame], DataFrame]
 
 _STATE_SCHEMA = "host STRING, sec BIGINT, state BIGINT"
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
 class HostMachine:
@@ -40,10 +41,18 @@ class HostMachine:
             self._states.upsert(changes, ["sec"], batch_id)
 
 
-def cached_windows(batch: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Cache a micro-batch of closed windows, so that their state is not updated once per action.
+def start_cached(options: StreamOptions, windows: DataFrame, sink: BatchSink) -> StreamJob:
+    """Start a stream of closed windows, and hand each non-empty micro-batch to ``sink`` cached.
 
-    The state is committed only when every partition has been read, so count the batch first.
+    Without the cache, every action of the sink would update the windows' state again.
     """
-    # Coalescing forgets the aggregation's sort order, which Spark 4.1 fails to cache.
-    return cached(batch.coalesce(2 * shuffle_width(batch.sparkSession)))
+
+    def dispatch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # Counting reads every partition, which the state needs in order to be committed.
+            if batch.count():
+                sink(batch, batch_id)
+
+    # No partitions are merged here. Coalescing only forgets the aggregation's sort order, with which
+    # Spark 4.1 fails to cache a micro-batch or to find it in the cache again.
+    return options.start(windows.coalesce(_ANY_NUMBER_OF_PARTITIONS), dispatch)

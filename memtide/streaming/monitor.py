@@ -15,7 +15,7 @@ from memtide.sources.dataset import stream_messages
 from memtide.sources.outputs import Quarantine
 from memtide.sources.schemas import MESSAGE_FIELDS, ORDER, ORDER_FIELDS
 from memtide.sources.topics import FolderTopic, Topic
-from memtide.streaming.carry import HostMachine, cached_windows
+from memtide.streaming.carry import HostMachine, start_cached
 from memtide.streaming.runner import StreamJob, StreamOptions
 from memtide.streaming.seconds import closed_seconds
 
@@ -59,21 +59,20 @@ def start_monitor(
         return issued.select(*ORDER_FIELDS, F.col("next_bytes").alias("state"), order_text().alias("message"))
 
     controller = HostMachine(resize, orders, options.checkpoint)
+    if quarantine is None:
+        return start_cached(options, acting_seconds(decode(messages, strict=True)), controller.advance)
 
     def dispatch(batch: DataFrame, batch_id: int) -> None:
-        with cached_windows(batch) as rows:
-            total, seconds = rows.agg(F.count("*"), F.count("sec")).first()
-            if seconds:
-                controller.advance(rows.where(F.isnotnull("sec")).select(*_SECOND_FIELDS), batch_id)
-            if seconds < total:
-                quarantine.add(rows)
+        closed, invalid = batch.agg(F.count("sec"), F.count("reason")).first()
+        if closed:
+            controller.advance(batch.where(is_valid()).select(*_SECOND_FIELDS), batch_id)
+        if invalid:
+            quarantine.add(batch)
 
-    if quarantine is None:
-        return options.start(acting_seconds(decode(messages, strict=True)), dispatch)
     judged = _shared_by_branches(judge_messages(messages).drop("dstypes", "dsnames", "interval_s"))
     rejected = judged.where(~is_valid()).select(*MESSAGE_FIELDS, "reason")
     both = acting_seconds(judged.where(is_valid())).unionByName(rejected, allowMissingColumns=True)
-    return options.start(both, dispatch)
+    return start_cached(options, both, dispatch)
 
 
 def drain_monitor(messages: DataFrame, folder: str) -> DataFrame:
@@ -97,9 +96,8 @@ def _shared_by_branches(stream: DataFrame) -> DataFrame:
     cross this one packed, so that no branch can make it its own by pushing a filter into it.
     """
     packed = stream.select(F.array(F.struct(*stream.columns)).alias("row"))
-    return packed.repartitionById(shuffle_width(stream.sparkSession), F.spark_partition_id()).select(
-        F.inline("row")
-    )
+    shuffled = packed.repartitionById(shuffle_width(stream.sparkSession), F.spark_partition_id())
+    return shuffled.select(F.inline("row"))
 
 
 MONITOR_STREAM_SQL = f"""
