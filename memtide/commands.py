@@ -144,12 +144,12 @@ def correct(run: Run) -> None:
 
 def archive_import(run: Run) -> None:
     """Merge typed records into an archive."""
-    Archive(run.output).upsert(records=run.records())
+    Archive(run.output).import_records(run.records())
 
 
 def archive_merge(run: Run) -> None:
     """Merge raw messages into an archive."""
-    Archive(run.output).upsert(messages=run.topic("topic.in").read(run.spark))
+    Archive(run.output).merge_messages(run.topic("topic.in").read(run.spark))
 
 
 def write(run: Run) -> None:

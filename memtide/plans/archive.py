@@ -1,7 +1,5 @@
 """Keep and export the archive of typed records."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,36 +41,27 @@ class Archive:
         """The current value and the ``outcome`` of every series and second."""
         return self.values.read(spark).drop("event_date", *ARRIVAL)
 
-    def upsert(self, records: DataFrame | None = None, messages: DataFrame | None = None) -> None:
-        """Merge typed records, raw messages or both. Only their days are read and rewritten.
-
-        Invalid messages and records without a full identity are set aside.
-        """
-        sources = []
-        if records is not None:
-            sources.append(self._identified(records).withColumn("outcome", F.lit("kept")))
-        if messages is not None:
-            sources.append(self._decoded(messages).withColumn("outcome", F.lit("inserted")))
-        if not sources:
-            raise ValueError("records or messages are required")
-        new = series_records(reduce(DataFrame.unionByName, sources))
-        candidates = new.withColumn("event_date", utc_date(F.col("sec")))
-        spark = candidates.sparkSession
-        if self.values.exists(spark):
-            stored = self.values.read(spark, self.values.partitions_of(candidates))
-            candidates = candidates.unionByName(stored)
-        self.values.replace(_winners(candidates))
-
-    def _identified(self, records: DataFrame) -> DataFrame:
+    def import_records(self, records: DataFrame) -> None:
+        """Upsert typed records, setting aside those without a full identity."""
         has_identity = all_present(["time_ms", *SERIES])
         incomplete = records.where(~has_identity).withColumn("reason", F.lit("a label or the time is null"))
         self.unidentified.add(checkpointed(incomplete))
-        return records.where(has_identity)
+        self._upsert(records.where(has_identity), "kept")
 
-    def _decoded(self, messages: DataFrame) -> DataFrame:
+    def merge_messages(self, messages: DataFrame) -> None:
+        """Upsert the records of raw messages, quarantining the invalid ones."""
         judged = checkpointed(judge_messages(messages))
         self.quarantine.add(judged)
-        return valid_records(judged)
+        self._upsert(valid_records(judged), "inserted")
+
+    def _upsert(self, records: DataFrame, outcome: str) -> None:
+        """Read and rewrite only the days that ``records`` fall in."""
+        spark = records.sparkSession
+        added = {"event_date": utc_date(F.col("sec")), "outcome": F.lit(outcome)}
+        candidates = series_records(records).withColumns(added).select(*self.values.columns)
+        if self.values.exists(spark):
+            candidates = candidates.union(self.values.read(spark, self.values.partitions_of(candidates)))
+        self.values.replace(_winners(candidates))
 
 
 def export_lines(records: DataFrame, path: str) -> DataFrame:
@@ -92,7 +81,8 @@ def export_messages(records: DataFrame, path: str) -> DataFrame:
 def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw messages into a working copy of the record archive, and return it."""
     archive = Archive(work_folder(spark, "archive"))
-    archive.upsert(read_records(spark, data_dir), read_messages(spark, data_dir))
+    archive.import_records(read_records(spark, data_dir))
+    archive.merge_messages(read_messages(spark, data_dir))
     return archive.read(spark)
 
 

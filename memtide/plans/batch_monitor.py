@@ -46,7 +46,7 @@ def backfill(
         settings: The controller's parameters.
     """
     if strict:
-        seconds = per_second(decode(messages, strict=True))
+        seconds = checkpointed(per_second(decode(messages, strict=True)))
     else:
         seconds = _seconds_of_valid(messages, Quarantine(f"{output}/quarantine"))
     orders = by_day(issue_orders(seconds, ControlLaw.of(settings)), "signal_date")
@@ -85,8 +85,9 @@ def continue_monitor(
     """
     spark = messages.sparkSession
     sizes = HostState(spark, f"{output}/sizes", _SIZES_SCHEMA)
-    run_id = (sizes.version or 0) + 1
-    saved = initial_sizes if sizes.version is None and initial_sizes is not None else sizes.read()
+    if sizes.version is None and initial_sizes is not None:
+        sizes.write(initial_sizes.withColumns({"signals": int64(0), "outcome": F.lit("kept")}), version=0)
+    saved, run_id = sizes.read(), (sizes.version or 0) + 1
 
     new_seconds = (
         _seconds_of_valid(messages, Quarantine(f"{output}/quarantine"))

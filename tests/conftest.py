@@ -1,15 +1,23 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from memtide.session import build_session
 from tests.awkward_fleet import awkward_tables
 from tests.support import write_dataset
 
+# Every example is a Spark job, so each holds many cases and there are few of them.
+settings.register_profile(
+    "spark", max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     conf = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -91,6 +91,11 @@ def as_messages(records):
     ]
 
 
+def pressure(host, *secs):
+    """Messages that show no free memory at ``secs``. Each such second takes six blocks off the store."""
+    return as_messages(row for sec in secs for row in complete_second(host, sec, 0))
+
+
 def arrow_table(rows, schema):
     """Dicts or tuples as an Arrow table. ``schema`` is a table's name or DDL."""
     columns = [column.split() for column in TABLE_SCHEMAS.get(schema, schema).split(", ")]
