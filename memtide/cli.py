@@ -41,7 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("memtide").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"memtide {arguments.job}", conf=dict(arguments.conf))
+    name = f"memtide {arguments.job}"
+    spark = SparkSession.getActiveSession() or build_session(name, conf=dict(arguments.conf))
     run_with_restarts(lambda: arguments.command(commands.Run(spark, arguments)), arguments.restarts)
 
 

@@ -54,7 +54,8 @@ class RiskModel:
             return cls({}, math.log((pressed + 1) / (calm + 1)), pressure_bytes)
         estimator = LogisticRegression(weightCol="weight", regParam=1 / (calm + pressed), tol=1e-4)
         model = estimator.fit(as_vectors(cells, features))
-        return cls(dict(zip(features, model.coefficients.toArray().tolist())), model.intercept, pressure_bytes)
+        weights = dict(zip(features, model.coefficients.toArray().tolist()))
+        return cls(weights, model.intercept, pressure_bytes)
 
     def predict(self, readings: DataFrame) -> DataFrame:
         """The ``risk`` of each reading above pressure, and ``pressure_follows`` where known."""

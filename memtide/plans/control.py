@@ -42,7 +42,8 @@ from memtide.sources.schemas import ORDER_FIELDS
 
 def reduce_to_windows(records: DataFrame, settings: ControlSettings = STANDARD) -> DataFrame:
     """The last memory and file-system readings of every host and second with any record."""
-    used = F.when(F.isnull("free_bytes"), 0).otherwise(F.try_subtract(int64(settings.total_bytes), "free_bytes"))
+    total = int64(settings.total_bytes)
+    used = F.when(F.isnull("free_bytes"), 0).otherwise(F.try_subtract(total, "free_bytes"))
     return per_second(records, ALL_READINGS).select(
         "host",
         "sec",

@@ -74,11 +74,12 @@ def measure_response(
     records: DataFrame, patience_s: int = 60, settings: ControlSettings = STANDARD
 ) -> DataFrame:
     """For each shrinking order: the wait until pressure ends, and what the store gave up by then."""
-    relieved = F.col("free_bytes") > settings.pressure_bytes
-    recovery = {
-        f"recovery_{column}": Nearby(F.first(F.when(relieved, F.col(column)), ignorenulls=True), 1, patience_s)
-        for column in ("sec", "df_used_bytes")
-    }
+
+    def at_recovery(column: str) -> Nearby:
+        if_relieved = F.when(F.col("free_bytes") > settings.pressure_bytes, F.col(column))
+        return Nearby(F.first(if_relieved, ignorenulls=True), 1, patience_s)
+
+    recovery = {"recovery_sec": at_recovery("sec"), "recovery_df_used_bytes": at_recovery("df_used_bytes")}
     seconds = with_nearby(controller_readings(records).where(is_complete()), ["host"], recovery)
     return (
         trace_sizes(seconds, ControlLaw.of(settings))

@@ -26,7 +26,9 @@ def find_corrections(stored: DataFrame, true_orders: DataFrame) -> DataFrame:
     old_names = {"next_bytes": "old_next_bytes", "evict_bytes": "old_evict_bytes"}
     same_size, same_order = (F.equal_null(new, old) for new, old in old_names.items())
     correction = (
-        F.when(F.isnull("old_next_bytes"), "insert").when(F.isnull("next_bytes"), "delete").otherwise("update")
+        F.when(F.isnull("old_next_bytes"), "insert")
+        .when(F.isnull("next_bytes"), "delete")
+        .otherwise("update")
     )
     return (
         stored.withColumnsRenamed(old_names)

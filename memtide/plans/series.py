@@ -1,6 +1,6 @@
 """Reports on the feed's series: what there is, where it has holes and where it contradicts itself."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memtide.functions.bitsets import mask_of, members, word_of
@@ -8,7 +8,7 @@ from memtide.functions.records import ARRIVAL, CONTROLLER_READINGS, SERIES, last
 from memtide.functions.times import MINUTE, enclosing_periods, period_start
 from memtide.operators.ordered import Measure, chunk_of, with_preceding, with_previous
 from memtide.operators.readings import SERIES_RECORDS_SQL, series_records
-from memtide.session import checkpointed, staged
+from memtide.session import checkpointed
 from memtide.sources.dataset import read_records
 
 # Sketches of 2**14 registers have a standard error of 0.8 percent.
@@ -17,19 +17,27 @@ _SKETCH_BITS = 14
 # Copies are told apart by a set of offsets, which never spans more than this many.
 _OFFSETS_PER_SET = 2**18
 
+# At most this many 64-bit hashes are sent to every executor.
+MAX_BROADCAST_SLOTS = 2_000_000
+
 
 def find_reporting_gaps(records: DataFrame) -> DataFrame:
     """Neighbouring seconds of a series that lie more than twice its interval apart.
 
-    Gaps are rare. A pass over bit masks of the seconds finds every pause that could be one, and only
-    for those is the interval of the second's last record looked up.
+    A pass over bit masks of the seconds finds every pause that could be a gap. Only where the series
+    changed its interval around that time are the records of the second looked up.
     """
-    reports = series_records(records).withColumn("interval_s", F.greatest("interval_s", F.lit(1)))
+    reports = series_records(records).select(
+        *ARRIVAL, *SERIES, "sec", F.greatest("interval_s", F.lit(1)).alias("interval_s")
+    )
+    pauses = checkpointed(_long_pauses(reports))
+    doubtful = pauses.where(F.col("shortest_s") != F.col("longest_s")).select(_slot())
+    intervals = _distinct_in_slots(reports, doubtful).groupBy("sec", *SERIES)
     return (
-        reports.join(staged(_long_pauses(reports)), ["sec", *SERIES])
-        .groupBy(*SERIES, F.col("sec").alias("from_sec"), "to_sec", "gap_s")
-        .agg(last_to_arrive("interval_s").alias("interval_s"))
+        pauses.join(intervals.agg(last_to_arrive("interval_s").alias("interval_s")), ["sec", *SERIES], "left")
+        .withColumn("interval_s", F.coalesce("interval_s", "shortest_s"))
         .where(F.col("gap_s") > 2 * F.col("interval_s"))
+        .select(*SERIES, F.col("sec").alias("from_sec"), "to_sec", "gap_s", "interval_s")
     )
 
 
@@ -38,14 +46,11 @@ def find_conflicts(records: DataFrame) -> DataFrame:
 
     Conflicts are rare. A pass over hashes finds every one, and the exact pass sees little else.
     """
-    slot = F.xxhash64("sec", *SERIES).alias("slot")
-    values = series_records(records).select(*ARRIVAL, *SERIES, "sec", "metric_value", slot)
+    values = series_records(records).select(*ARRIVAL, *SERIES, "sec", "metric_value")
     lowest, highest = F.min("metric_value"), F.max("metric_value")
-    suspects = values.groupBy("slot").agg((lowest < highest).alias("differs")).where("differs")
+    suspects = values.groupBy(_slot()).agg((lowest < highest).alias("differs")).where("differs")
     return (
-        values.join(staged(suspects.select("slot")), "slot", "left_semi")
-        .drop("slot")
-        .distinct()
+        _distinct_in_slots(values, checkpointed(suspects.select("slot")))
         .groupBy(*SERIES, "sec")
         .agg(
             F.count("*").alias("records"),
@@ -164,20 +169,42 @@ def distinct_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_active_series(read_records(spark, data_dir))
 
 
+def _slot() -> Column:
+    return F.xxhash64("sec", *SERIES).alias("slot")
+
+
+def _distinct_in_slots(records: DataFrame, slots: DataFrame) -> DataFrame:
+    """The distinct records whose series and second hash to one of ``slots``. Collisions only add some."""
+
+    def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        return rows.select("*", _slot()).join(wanted, "slot", "left_semi").drop("slot")
+
+    count = slots.count()
+    if count == 0:
+        return records.limit(0)
+    if count <= MAX_BROADCAST_SLOTS:
+        return matching(records, F.broadcast(slots)).distinct()
+    # Copies are merged before this join, since all of them would meet in one of its tasks.
+    return matching(records.distinct(), slots.hint("merge"))
+
+
 def _long_pauses(reports: DataFrame) -> DataFrame:
     """Each ``sec`` of a series that is followed by a pause of over twice the least interval nearby."""
     words = reports.groupBy(word_of("sec").alias("word"), *SERIES).agg(
-        mask_of("sec").alias("mask"), F.min("sec").alias("first_sec"), F.min("interval_s").alias("shortest_s")
+        mask_of("sec").alias("mask"),
+        F.min("sec").alias("first_sec"),
+        F.min("interval_s").alias("shortest_s"),
+        F.max("interval_s").alias("longest_s"),
     )
     resumes = {"next_word_sec": Measure.min(F.col("first_sec"))}
     next_secs = F.concat(F.slice("secs", 2, F.size("secs")), F.array("next_word_sec"))
     return (
         with_preceding(checkpointed(words), SERIES, -F.col("word"), resumes)
         .withColumn("secs", members("word", "mask"))
-        .select(*SERIES, "shortest_s", F.inline(F.arrays_zip("secs", next_secs)).alias("sec", "to_sec"))
+        .select("*", F.inline(F.arrays_zip("secs", next_secs)).alias("sec", "to_sec"))
         .withColumn("gap_s", F.col("to_sec") - F.col("sec"))
         .where(F.col("gap_s") > 2 * F.col("shortest_s"))
-        .drop("shortest_s")
+        .select(*SERIES, "sec", "to_sec", "gap_s", "shortest_s", "longest_s")
     )
 
 

@@ -28,7 +28,8 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
             F.size(F.collect_set(F.when(is_blank, offset))).alias("blank"),
         )
         .withColumn("holes", F.filter(skipped, lambda hole: hole > 0))
-        .withColumns({"messages": F.size("offsets"), "gaps": F.size("holes"), "longest": F.array_max("holes")})
+        .withColumn("messages", F.size("offsets"))
+        .withColumns({"gaps": F.size("holes"), "longest": F.array_max("holes")})
     )
     chunk_before = F.lag("highest").over(Window.partitionBy("msg_partition").orderBy("lowest"))
     partitions = (
@@ -45,8 +46,8 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
             F.sum("blank").alias("blank"),
         )
     )
-    digest = F.unhex(F.sha2("msg_value", 256))
-    payloads = messages.where(~is_blank).groupBy("msg_partition").agg(F.count_distinct(digest).alias("payloads"))
+    digests = F.count_distinct(F.unhex(F.sha2("msg_value", 256)))
+    payloads = messages.where(~is_blank).groupBy("msg_partition").agg(digests.alias("payloads"))
     return (
         partitions.join(payloads, "msg_partition", "left")
         .withColumn("resent_messages", F.col("messages") - F.col("blank") - F.zeroifnull("payloads"))

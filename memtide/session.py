@@ -50,13 +50,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as a table, whose real size Spark checks when it plans a join."""
-    path = work_folder(frame.sparkSession, "staged")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the actions inside the ``with`` block."""

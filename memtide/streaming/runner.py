@@ -108,7 +108,10 @@ class StreamOptions:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval_ms} milliseconds")
-        writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
+        if callable(sink):
+            writer = writer.foreachBatch(sink)
+        else:
+            writer = writer.format("parquet").option("path", sink)
 
         spark = stream.sparkSession
         defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}

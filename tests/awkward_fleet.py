@@ -9,6 +9,7 @@ import random
 
 from memtide.operators.ordered import CHUNK_OFFSETS, CHUNK_SECONDS
 from memtide.settings import STANDARD
+from memtide.sources.schemas import RECORD_FIELDS
 from tests.support import BLOCK, QUOTA, json_object, moment, record
 
 HOSTS = ["a", "A", "a ", "", "tab\tin", "line\nend", "～", "\U0001f600", "o'q\\", "twin-1", "twin-2"]
@@ -27,7 +28,7 @@ _EDGE_READINGS = [
     STANDARD.relief_bytes,
     STANDARD.relief_bytes - 1,
 ]
-_NULLABLE = ["dstypes", "dsnames", "time_ms", "host", "plugin", "plugin_instance", "metric_type", "type_instance"]
+_NULLABLE = [field for field in RECORD_FIELDS if field not in ("metric_value", "interval_s")]
 
 
 def awkward_tables(seed):
@@ -66,7 +67,8 @@ def _records(rng):
         counter = 2**53
         sec = rng.choice([-CHUNK_SECONDS - 30, -150, -60]) if phase else -100
         for _ in range(220):
-            sec += rng.choices([1, 2, 5, 6, 11, 30, 31, CHUNK_SECONDS], [300, 8, 2, 2, 2, 1, 1, phase / 30])[0]
+            pauses = [1, 2, 5, 6, 11, 30, 31, CHUNK_SECONDS]
+            sec += rng.choices(pauses, [300, 8, 2, 2, 2, 1, 1, phase / 30])[0]
             cycle = (sec + phase) % 40
             free = rng.randrange(10**9) if cycle < 24 else (41 - cycle) * 10**9
             free = rng.choice(_EDGE_READINGS) if rng.random() < 0.06 else free

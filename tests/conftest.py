@@ -9,7 +9,12 @@ from tests.support import write_dataset
 
 # Every example is a Spark job, so each holds many cases and there are few of them.
 settings.register_profile(
-    "spark", max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=5,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

@@ -27,7 +27,8 @@ def topic_of(spark, rows):
 
 
 def blocks(orders):
-    return [(host, sec, size // BLOCK) for host, sec, size in tuples(orders.select("host", "sec", "next_bytes"))]
+    sizes = tuples(orders.select("host", "sec", "next_bytes"))
+    return [(host, sec, size // BLOCK) for host, sec, size in sizes]
 
 
 def test_backfill_carries_sizes_over_midnight_and_can_be_repeated(spark, tmp_path):

@@ -53,7 +53,8 @@ def wandering_seconds(rng, count):
         sec += rng.choice([1, 1, 1, 2, 40])
         if rng.random() < 0.06:
             free = rng.choice([0, 0, 3 * 10**9, 6 * 10**9, 9 * 10**9, 60 * 10**9])
-        yield sec, rng.choices([free + rng.randrange(10**9), -1, None], [20, 1, 1])[0], rng.randrange(2 * QUOTA)
+        (reading,) = rng.choices([free + rng.randrange(10**9), -1, None], [20, 1, 1])
+        yield sec, reading, rng.randrange(2 * QUOTA)
 
 
 def test_known_steps(spark):
@@ -72,9 +73,9 @@ def test_optimised_plan_keeps_single_precision(spark):
 
 def test_known_orders_of_one_host(spark):
     readings = [(0, 5), (0, 5), (67599861760, 5), (67599861760, 5), (6759987712, 5), (1000000000, 60)]
-    rows = [
-        row for sec, (free, used) in enumerate(readings) for row in complete_second("a", sec, free, used * 10**9)
-    ]
+    rows = []
+    for sec, (free, used) in enumerate(readings):
+        rows += complete_second("a", sec, free, used * 10**9)
     orders = orders_from_records(frame(spark, rows, "metric_records"))
     assert tuples(orders.select("sec", "next_bytes", "evict_bytes")) == [
         (0, 114 * BLOCK, 62645734912),
@@ -94,8 +95,8 @@ def test_extreme_readings_do_not_fail_the_job(spark):
 def test_last_reading_goes_by_time_then_partition_then_offset(spark):
     arrivals = {1: (5, 9, 9), 2: (6, 0, 9), 3: (6, 1, 1), 4: (6, 1, 2)}
     rows = [
-        record("a", 5, "memory/free", value, msg_time=moment(time), msg_partition=partition, msg_offset=offset)
-        for value, (time, partition, offset) in arrivals.items()
+        record("a", 5, "memory/free", value, msg_time=moment(at), msg_partition=partition, msg_offset=offset)
+        for value, (at, partition, offset) in arrivals.items()
     ]
     rows += [record("a", 5, "swap/free", 9, msg_time=moment(7)), record("a", 6, "cpu/user", 1)]
     assert tuples(reduce_to_windows(frame(spark, rows[::-1], "metric_records"))) == [
@@ -137,7 +138,8 @@ def test_sweep_tallies_each_candidate_like_a_plain_loop(spark, span):
         reversals = np.count_nonzero(np.diff([shrinks for shrinks, _ in orders]))
         sizes = [after for _, _, after, _ in steps]
         peak = max(evict for _, evict in orders)
-        expected.append((number, "a", complete, len(steps), len(orders), reversals, min(sizes), sizes[-1], peak))
+        counts = (complete, len(steps), len(orders), reversals)
+        expected.append((number, "a", *counts, min(sizes), sizes[-1], peak))
 
     readings = frame(spark, [("a", *second) for second in seconds], SECONDS)
     assert tuples(sweep_settings(readings, candidates, span)) == ordered(expected)

@@ -77,11 +77,14 @@ def test_risk_ranks_and_estimates_coming_pressure(spark, request, dataset):
     assert np.mean((rows.risk - follows) ** 2) <= 0.7 * np.var(follows)
 
 
-@pytest.mark.parametrize(("model", "output"), [(forecast_held_out, "predicted_bytes"), (assess_held_out, "risk")])
+@pytest.mark.parametrize(
+    ("model", "output"), [(forecast_held_out, "predicted_bytes"), (assess_held_out, "risk")]
+)
 def test_later_readings_do_not_change_a_prediction(spark, medium_dir, model, output):
     now = history(medium_dir)[1] + 20
     readings = free_memory(read_records(spark, medium_dir))
-    other_future = readings.withColumn("free_bytes", F.when(F.col("sec") > now, 7).otherwise(F.col("free_bytes")))
+    exhausted_later = F.when(F.col("sec") > now, 7).otherwise(F.col("free_bytes"))
+    other_future = readings.withColumn("free_bytes", exhausted_later)
     first, second = (
         pd.DataFrame(tuples(model(rows).where(F.col("sec") <= now).select("host", "sec", output)))
         for rows in (readings, other_future)

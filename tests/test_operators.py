@@ -55,8 +55,8 @@ def test_preceding_measures_and_next_second(spark, fleet, span):
     for host, series in fleet.items():
         values, next_secs = list(series.values()), [*list(series)[1:], None]
         for index, point in enumerate(series.items()):
-            before = values[:index]
-            expected.append((host, *point, sum(before), max(before, default=None), sum(values), next_secs[index]))
+            before = (sum(values[:index]), max(values[:index], default=None))
+            expected.append((host, *point, *before, sum(values), next_secs[index]))
     assert tuples(with_next_second(rows, ["host"], span)) == ordered(expected)
 
 
@@ -98,7 +98,8 @@ def test_alert_streaks_from_any_saved_state(spark, span):
             expected.append((host, sec, streak))
 
     readings = points(spark, fleet).withColumnRenamed("value", "free_bytes")
-    states = run_machine(readings, ["host"], rule, frame(spark, saved.items(), "host STRING, state BIGINT"), span)
+    carried_in = frame(spark, saved.items(), "host STRING, state BIGINT")
+    states = run_machine(readings, ["host"], rule, carried_in, span)
     assert tuples(states.select("host", "sec", "state_after")) == ordered(expected)
 
 

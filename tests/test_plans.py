@@ -70,11 +70,13 @@ def test_orders_come_from_one_pruned_and_filtered_scan(spark, small_dir):
 
 
 def test_messages_are_parsed_once(spark, small_dir):
-    assert final_plan(QUERIES["decode_messages"](spark, small_dir).where("host > 'a'")).count("from_json") == 1
+    plan = final_plan(QUERIES["decode_messages"](spark, small_dir).where("host > 'a'"))
+    assert plan.count("from_json") == 1
 
 
 def test_top_hosts_are_cut_before_the_shuffle(spark, small_dir):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(QUERIES["top_shrinking_hosts"](spark, small_dir)))
+    plan = final_plan(QUERIES["top_shrinking_hosts"](spark, small_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.usefixtures("eight_fixed_tasks")

@@ -27,6 +27,12 @@ def test_on_a_recorded_fleet(spark, small_dir, name):
     assert_same(QUERIES[name](spark, small_dir), run_sql(small_dir, STATEMENTS[name]))
 
 
+@pytest.mark.parametrize("name", ["reporting_gaps", "conflicting_readings"])
+def test_with_too_many_suspects_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("memtide.plans.series.MAX_BROADCAST_SLOTS", 0)
+    assert_same(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -89,7 +89,9 @@ def test_restarted_monitor_keeps_sizes_open_seconds_and_watermark(bench):
     assert bench.orders() == [("a", 100, 114), ("a", 102, 108)]
 
 
-@pytest.mark.parametrize(("owner", "step"), [(FolderTopic, "publish"), (HostState, "upsert"), (Quarantine, "add")])
+@pytest.mark.parametrize(
+    ("owner", "step"), [(FolderTopic, "publish"), (HostState, "upsert"), (Quarantine, "add")]
+)
 def test_monitor_that_fails_after_any_step_resumes_without_loss_or_repeats(bench, monkeypatch, owner, step):
     bench.monitor(pressure("a", 100) + tick(102))
     original, failures = getattr(owner, step), [OSError("the machine is gone")]
@@ -118,7 +120,8 @@ def test_strict_monitor_works_until_an_invalid_message(bench):
 
 def test_monitor_can_wait_longer_and_ignore_other_mounts(bench):
     other_mount = [record("b", 100, "memory/free", 0), record("b", 100, "df/used", 1, plugin_instance="root")]
-    bench.monitor(pressure("a", 100, 101) + as_messages(other_mount) + tick(106), lateness_s=5, store_mount="ramdisk")
+    rows = pressure("a", 100, 101) + as_messages(other_mount) + tick(106)
+    bench.monitor(rows, lateness_s=5, store_mount="ramdisk")
     assert bench.orders() == [("a", 100, 114)]
 
 

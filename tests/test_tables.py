@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from memtide.session import checkpointed, shared_folder, staged
+from memtide.session import checkpointed, shared_folder
 from memtide.sources.tables import HostState, Table
 from tests.support import frame, moment, tuples
 
@@ -68,10 +68,10 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert checkpointed(spark.range(3)).count() == 3
     assert folder in spark.sparkContext.getCheckpointDir()
-    assert all(folder in path for path in staged(spark.range(3)).inputFiles())
 
 
 def test_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
