@@ -86,6 +86,7 @@ def _parser() -> Parser:
     invalid.add_argument("--quarantine", metavar="PATH", help="for invalid messages; beside the checkpoint")
     invalid.add_argument("--strict", action="store_true", help="fail on an invalid message")
     job.add_argument("--lateness-s", type=int, default=ALLOWED_LATENESS_S, help="before a second closes")
+    job.add_argument("--max-ahead-s", type=int, help="reject records dated further after their arrival")
     job.add_argument("--store-mount", help="take file-system readings from this mount only")
 
     job = add("probe", commands.probe, "topic")

@@ -20,7 +20,7 @@ from memtide.sources.topics import Topic, open_topic
 from memtide.streaming.alerts import start_alerts
 from memtide.streaming.ingest import records_table, start_ingest
 from memtide.streaming.latest_orders import start_latest_orders
-from memtide.streaming.monitor import start_monitor
+from memtide.streaming.monitor import Intake, start_monitor
 from memtide.streaming.probe import run_probe
 from memtide.streaming.runner import StreamOptions
 from memtide.streaming.windows import close_windows, detect_silences, slide_utilisation
@@ -82,8 +82,7 @@ def monitor(run: Run) -> None:
         run.stream_options(),
         None if run.arguments.strict else quarantine,
         run.settings(),
-        run.arguments.lateness_s,
-        run.arguments.store_mount,
+        Intake(run.arguments.lateness_s, run.arguments.max_ahead_s, run.arguments.store_mount),
     ).wait()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memtide.functions.records import POSITION
+from memtide.functions.times import arrival_second, event_second
 from memtide.functions.wire import PAYLOAD_TEXT_SQL, as_text, order_host, order_size
 from memtide.sources.schemas import ENVELOPE_FIELDS, MESSAGE_FIELDS, RECORD_FIELDS
 
@@ -30,11 +31,17 @@ _FAULTS = {
 }
 
 
-def judge_messages(messages: DataFrame, keep_payloads: bool = False) -> DataFrame:
+def judge_messages(
+    messages: DataFrame, keep_payloads: bool = False, max_ahead_s: int | None = None
+) -> DataFrame:
     """Add the ten record fields to each message, and the ``reason`` if it is invalid.
 
-    A message is a JSON array, of which only the first object is read; whatever follows that object
-    is ignored. Valid messages lose ``msg_key`` and ``msg_value``, unless ``keep_payloads`` is set.
+    A message is a JSON array, of which only the first object is read; whatever follows is ignored.
+
+    Args:
+        messages: Raw metric messages.
+        keep_payloads: Keep ``msg_key`` and ``msg_value`` of valid messages too.
+        max_ahead_s: Also reject a record that is dated more than this after the broker took it.
     """
     after_bracket = F.substr(as_text(), F.lit(2))
     first_object = F.from_json(after_bracket, _JSON_OBJECT.format(number="DOUBLE"), _STANDARD_JSON)
@@ -47,7 +54,10 @@ def judge_messages(messages: DataFrame, keep_payloads: bool = False) -> DataFram
         F.col("interval").alias("interval_s"),
         *_labels(),
     )
-    judged = typed.withColumn("reason", _reason())
+    reason = _reason()
+    if max_ahead_s is not None:
+        reason = reason.when(event_second() > arrival_second() + max_ahead_s, "time lies in the future")
+    judged = typed.withColumn("reason", reason)
     if keep_payloads:
         return judged
     return judged.withColumns({name: F.when(~is_valid(), F.col(name)) for name in ("msg_key", "msg_value")})

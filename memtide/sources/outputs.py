@@ -13,7 +13,7 @@ _SHARDS_PER_DAY = 32
 
 
 class Quarantine:
-    """Invalid messages with their original bytes and a reason, each once, by day of arrival.
+    """Invalid messages with their original bytes and a reason, by day of arrival.
 
     With another ``schema`` it holds other rows of a topic, such as typed records.
     """
@@ -23,12 +23,19 @@ class Quarantine:
 
     def add(self, messages: DataFrame) -> None:
         """Keep those ``messages`` that have a ``reason`` and are not in the quarantine yet."""
-        rejected = messages.where(F.isnotnull("reason"))
-        self._table.append_new(rejected.withColumn("arrival_date", utc_date(arrival_second())), "msg_time")
+        self._table.append_new(self._rejected(messages), "msg_time")
+
+    def append(self, messages: DataFrame) -> None:
+        """Like ``add``, but leaving copies to ``read``, so that it does not slow as the day fills."""
+        self._table.append(self._rejected(messages))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All quarantined messages."""
-        return self._table.read(spark)
+        """Each quarantined message once."""
+        return self._table.read(spark).distinct()
+
+    @staticmethod
+    def _rejected(messages: DataFrame) -> DataFrame:
+        return messages.where(F.isnotnull("reason")).withColumn("arrival_date", utc_date(arrival_second()))
 
 
 def orders_table(path: str) -> Table:

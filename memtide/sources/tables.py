@@ -81,6 +81,10 @@ class Table:
             nothing = no_rows(rows.sparkSession, self.schema).drop(self.partition_column)
             nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_column}={emptied}")
 
+    def append(self, rows: DataFrame) -> None:
+        """Append ``rows`` as they are."""
+        rows.select(*self.columns).write.mode("append").partitionBy(self.partition_column).parquet(self.path)
+
     def append_new(self, rows: DataFrame, time_column: str) -> None:
         """Append the distinct ``rows`` whose key the table does not hold yet. They are read twice.
 
@@ -93,8 +97,7 @@ class Table:
             return
         in_range = F.col(time_column).between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
         stored = self.read(rows.sparkSession, partitions).where(in_range)
-        new = rows.dropDuplicates(list(self.key)).join(stored, list(self.key), "left_anti")
-        new.select(*self.columns).write.mode("append").partitionBy(self.partition_column).parquet(self.path)
+        self.append(rows.dropDuplicates(list(self.key)).join(stored, list(self.key), "left_anti"))
 
     def merge(self, changes: DataFrame, delete_if: Column) -> None:
         """Insert or update one row per key, and delete the keys whose change meets ``delete_if``."""

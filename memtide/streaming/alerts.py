@@ -12,7 +12,7 @@ from memtide.session import work_folder
 from memtide.settings import STANDARD
 from memtide.sources.dataset import stream_table
 from memtide.sources.topics import FolderTopic, Topic
-from memtide.streaming.carry import HostMachine, start_cached
+from memtide.streaming.carry import HostMachine, start_routed
 from memtide.streaming.runner import StreamJob, StreamOptions
 from memtide.streaming.seconds import closed_free_memory
 
@@ -92,7 +92,8 @@ def start_alerts(
 ) -> StreamJob:
     """Publish each raising and clearing of an alert for a stream of typed records."""
     readings = closed_free_memory(records).select("host", "sec", "free_bytes")
-    return start_cached(options, readings, HostMachine(rule.changes, alerts, options.checkpoint).advance)
+    machine = HostMachine(rule.changes, alerts, options.checkpoint)
+    return start_routed(options, readings, {"sec": machine.advance})
 
 
 def pressure_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Carry a state machine per host from one micro-batch to the next."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,17 +41,19 @@ class HostMachine:
             self._states.upsert(changes, ["sec"], batch_id)
 
 
-def start_cached(options: StreamOptions, windows: DataFrame, sink: BatchSink) -> StreamJob:
-    """Start a stream of closed windows, and hand each non-empty micro-batch to ``sink`` cached.
+def start_routed(options: StreamOptions, windows: DataFrame, routes: Mapping[str, BatchSink]) -> StreamJob:
+    """Start a stream of closed windows. Each sink gets the rows in which its column is set, if any.
 
-    Without the cache, every action of the sink would update the windows' state again.
+    The micro-batch is cached, since every action on it would otherwise update the windows' state again.
     """
 
     def dispatch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Counting reads every partition, which the state needs in order to be committed.
-            if batch.count():
-                sink(batch, batch_id)
+            counts = batch.agg(*(F.count(column).alias(column) for column in routes)).first()
+            for column, sink in routes.items():
+                if counts[column]:
+                    sink(batch.where(F.isnotnull(column)), batch_id)
 
     # No partitions are merged here. Coalescing only forgets the aggregation's sort order, with which
     # Spark 4.1 fails to cache a micro-batch or to find it in the cache again.

@@ -30,7 +30,7 @@ def start_latest_orders(
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         table = HostState(batch.sparkSession, path, _SCHEMA)
         with cached(batch) as judged:
-            quarantine.add(judged)
+            quarantine.append(judged)
             table.upsert(judged.where(is_valid()), ARRIVAL, (table.version or 0) + 1)
 
     return options.start(judge_orders(messages), upsert)

@@ -1,5 +1,7 @@
 """The live monitor: raw metric messages in, eviction orders out."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from memtide.functions.control_law import ControlLaw
 from memtide.functions.records import CONTROLLER_READINGS, describes_store, supplies
 from memtide.functions.wire import order_text
 from memtide.operators.controller import STANDARD_SIZES_SQL, issue_orders
-from memtide.operators.decode import MESSAGE_RECORDS_SQL, decode, is_valid, judge_messages
+from memtide.operators.decode import MESSAGE_RECORDS_SQL, is_valid, judge_messages, valid_records
 from memtide.operators.lateness import ALLOWED_LATENESS_S
 from memtide.session import shuffle_width, work_folder
 from memtide.settings import STANDARD, ControlSettings
@@ -15,21 +17,46 @@ from memtide.sources.dataset import stream_messages
 from memtide.sources.outputs import Quarantine
 from memtide.sources.schemas import MESSAGE_FIELDS, ORDER, ORDER_FIELDS
 from memtide.sources.topics import FolderTopic, Topic
-from memtide.streaming.carry import HostMachine, start_cached
+from memtide.streaming.carry import HostMachine, start_routed
 from memtide.streaming.runner import StreamJob, StreamOptions
 from memtide.streaming.seconds import closed_seconds
 
 _SECOND_FIELDS = ("host", "sec", *CONTROLLER_READINGS)
 
 
+@dataclass(frozen=True)
+class Intake:
+    """Which records the live monitor acts on.
+
+    Attributes:
+        lateness_s: How far a record may trail the newest one. Later ones are counted and dropped.
+        max_ahead_s: Treat a record as invalid if it is dated more than this after the broker took it.
+            Without a limit, one wrong clock makes all records late until its time has really come.
+        store_mount: Take file-system readings from this mount only. By default any mount counts.
+    """
+
+    lateness_s: int = ALLOWED_LATENESS_S
+    max_ahead_s: int | None = None
+    store_mount: str | None = None
+
+    def close(self, records: DataFrame) -> DataFrame:
+        """The controller's readings for each closed second of a stream of typed records."""
+        wanted = supplies(*CONTROLLER_READINGS)
+        if self.store_mount is not None:
+            wanted &= describes_store(self.store_mount)
+        return closed_seconds(records, CONTROLLER_READINGS, self.lateness_s, wanted).select(*_SECOND_FIELDS)
+
+
+STANDARD_INTAKE = Intake()
+
+
 def start_monitor(
     messages: DataFrame,
     orders: Topic,
     options: StreamOptions,
     quarantine: Quarantine | None,
     settings: ControlSettings = STANDARD,
-    lateness_s: int = ALLOWED_LATENESS_S,
-    store_mount: str | None = None,
+    intake: Intake = STANDARD_INTAKE,
 ) -> StreamJob:
     """Publish an eviction order whenever the size of a host's in-memory store changes.
 
@@ -42,37 +69,26 @@ def start_monitor(
         options: Where the read position, the open seconds and the sizes are kept across restarts.
         quarantine: Where invalid messages go. With ``None`` the monitor is strict and fails on one.
         settings: The controller's parameters.
-        lateness_s: How far a record may trail the newest one. Later ones are counted and dropped.
-        store_mount: Take file-system readings from this mount only. By default any mount counts.
+        intake: Which records count.
     """
     law = ControlLaw.of(settings)
-    wanted = supplies(*CONTROLLER_READINGS)
-    if store_mount is not None:
-        wanted &= describes_store(store_mount)
-
-    def acting_seconds(records: DataFrame) -> DataFrame:
-        closed = closed_seconds(records, CONTROLLER_READINGS, lateness_s, only=wanted)
-        return closed.where(law.acts()).select(*_SECOND_FIELDS)
 
     def resize(seconds: DataFrame, states: DataFrame) -> DataFrame:
-        issued = issue_orders(seconds, law, saved_sizes=states.withColumnRenamed("state", "size_bytes"))
+        sizes = states.withColumnRenamed("state", "size_bytes")
+        issued = issue_orders(seconds.select(*_SECOND_FIELDS), law, saved_sizes=sizes)
         return issued.select(*ORDER_FIELDS, F.col("next_bytes").alias("state"), order_text().alias("message"))
 
-    controller = HostMachine(resize, orders, options.checkpoint)
+    routes = {"sec": HostMachine(resize, orders, options.checkpoint).advance}
+    judged = judge_messages(messages, max_ahead_s=intake.max_ahead_s)
     if quarantine is None:
-        return start_cached(options, acting_seconds(decode(messages, strict=True)), controller.advance)
-
-    def dispatch(batch: DataFrame, batch_id: int) -> None:
-        closed, invalid = batch.agg(F.count("sec"), F.count("reason")).first()
-        if closed:
-            controller.advance(batch.where(is_valid()).select(*_SECOND_FIELDS), batch_id)
-        if invalid:
-            quarantine.add(batch)
-
-    judged = _shared_by_branches(judge_messages(messages).drop("dstypes", "dsnames", "interval_s"))
-    rejected = judged.where(~is_valid()).select(*MESSAGE_FIELDS, "reason")
-    both = acting_seconds(judged.where(is_valid())).unionByName(rejected, allowMissingColumns=True)
-    return start_cached(options, both, dispatch)
+        seconds = intake.close(valid_records(judged, strict=True)).where(law.acts())
+        return start_routed(options, seconds, routes)
+
+    shared = _shared_by_branches(judged.drop("dstypes", "dsnames", "interval_s"))
+    seconds = intake.close(shared.where(is_valid())).where(law.acts())
+    rejected = shared.where(~is_valid()).select(*MESSAGE_FIELDS, "reason")
+    routes["reason"] = lambda batch, _batch_id: quarantine.append(batch)
+    return start_routed(options, seconds.unionByName(rejected, allowMissingColumns=True), routes)
 
 
 def drain_monitor(messages: DataFrame, folder: str) -> DataFrame:

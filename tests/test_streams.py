@@ -14,7 +14,7 @@ from memtide.sources.topics import FolderTopic
 from memtide.streaming.alerts import TRANSITION_SCHEMA, AlertRule, start_alerts
 from memtide.streaming.ingest import records_table, start_ingest
 from memtide.streaming.latest_orders import read_latest_orders, start_latest_orders
-from memtide.streaming.monitor import start_monitor
+from memtide.streaming.monitor import Intake, start_monitor
 from memtide.streaming.probe import run_probe, start_probe
 from memtide.streaming.replay import replay_windows
 from memtide.streaming.runner import StreamOptions, drain_to_table, run_with_restarts
@@ -110,6 +110,27 @@ def test_monitor_that_fails_after_any_step_resumes_without_loss_or_repeats(bench
     assert bench.set_aside() == [b"junk"]
 
 
+def test_monitor_survives_losing_its_cached_rows_in_mid_batch(spark, bench, monkeypatch):
+    publish = FolderTopic.publish
+
+    def publish_and_forget(*arguments):
+        publish(*arguments)
+        spark.catalog.clearCache()
+
+    monkeypatch.setattr(FolderTopic, "publish", publish_and_forget)
+    bench.monitor(pressure("a", 100, 101, 102))
+    bench.monitor(pressure("a", 103, 104))
+    assert bench.orders() == [("a", 100, 114), ("a", 101, 108), ("a", 102, 102)]
+
+
+def test_record_from_the_future_can_be_kept_from_closing_all_seconds(bench):
+    (wrong_clock,) = as_messages([record("b", 365 * DAY, "cpu/user", 1, msg_time=moment(99))])
+    for rows in ([wrong_clock], pressure("a", 100) + tick(102)):
+        bench.monitor(rows, intake=Intake(max_ahead_s=60))
+    assert bench.orders() == [("a", 100, 114)]
+    assert bench.set_aside() == [wrong_clock["msg_value"]]
+
+
 def test_strict_monitor_works_until_an_invalid_message(bench):
     bench.quarantine = None
     bench.monitor(pressure("a", 100) + tick(102))
@@ -121,7 +142,7 @@ def test_strict_monitor_works_until_an_invalid_message(bench):
 def test_monitor_can_wait_longer_and_ignore_other_mounts(bench):
     other_mount = [record("b", 100, "memory/free", 0), record("b", 100, "df/used", 1, plugin_instance="root")]
     rows = pressure("a", 100, 101) + as_messages(other_mount) + tick(106)
-    bench.monitor(rows, lateness_s=5, store_mount="ramdisk")
+    bench.monitor(rows, intake=Intake(lateness_s=5, store_mount="ramdisk"))
     assert bench.orders() == [("a", 100, 114)]
 
 
