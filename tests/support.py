@@ -1,5 +1,6 @@
 """Builders for test rows, and the comparison of results."""
 
+import inspect
 import itertools
 import json
 import math
@@ -12,12 +13,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from memtide.catalog import dataset_queries
 from memtide.settings import STANDARD
 from memtide.sources.schemas import TABLE_SCHEMAS
 
 QUOTA = STANDARD.quota_bytes
 BLOCK = STANDARD.block_bytes
 
+QUERIES = dataset_queries()
+
+# The SQL that stands beside each query with an exact result.
+STATEMENTS = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
+
 _ARROW_TYPES = {
     "INT": pa.int32(),
     "BIGINT": pa.int64(),

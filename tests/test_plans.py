@@ -7,14 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from memtide.catalog import dataset_queries
 from memtide.functions.control_law import ControlLaw
 from memtide.operators.controller import trace_sizes
 from memtide.operators.lateness import measure_lateness
 from memtide.operators.ordered import Nearby, with_nearby
 from memtide.settings import STANDARD
-
-QUERIES = dataset_queries()
+from tests.support import QUERIES
 
 
 def final_plan(result):

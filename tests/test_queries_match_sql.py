@@ -1,18 +1,8 @@
 """Every query with an exact result against the plain SQL that stands beside it."""
 
-import inspect
-
 import pytest
 
-from memtide.catalog import dataset_queries
-from tests.support import assert_same, run_sql
-
-QUERIES = dataset_queries()
-STATEMENTS = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-}
+from tests.support import QUERIES, STATEMENTS, assert_same, run_sql
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
