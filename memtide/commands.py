@@ -1,8 +1,10 @@
 """What each job of the command line does."""
 
 import hashlib
+import logging
 from argparse import Namespace
 from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,8 @@ from memtide.streaming.probe import run_probe
 from memtide.streaming.runner import StreamOptions
 from memtide.streaming.windows import close_windows, detect_silences, slide_utilisation
 
+logger = logging.getLogger(__name__)
+
 VIEWS = {"seconds": close_windows, "utilisation": slide_utilisation, "silences": detect_silences}
 PRODUCTS = {
     "lines": export_lines,
@@ -60,22 +64,25 @@ class Run:
         """The controller's parameters."""
         return ControlSettings(*(getattr(self.arguments, field.name) for field in fields(ControlSettings)))
 
+    @cached_property
     def checkpoint(self) -> str:
         """The given checkpoint, or one that the same inputs and outputs always lead back to."""
         if self.arguments.checkpoint:
             return self.arguments.checkpoint.rstrip("/")
         locations = repr([getattr(self.arguments, location) for location in self.arguments.locations])
         digest = hashlib.sha256(locations.encode()).hexdigest()[:16]
-        return f"{shared_folder(self.spark)}/{self.arguments.job}-{digest}"
+        checkpoint = f"{shared_folder(self.spark)}/{self.arguments.job}-{digest}"
+        logger.info("No --checkpoint was given; the job resumes from %s", checkpoint)
+        return checkpoint
 
     def stream_options(self) -> StreamOptions:
         """How a streaming job runs."""
-        return StreamOptions(self.checkpoint(), self.arguments.interval_ms, self.arguments.drain)
+        return StreamOptions(self.checkpoint, self.arguments.interval_ms, self.arguments.drain)
 
 
 def monitor(run: Run) -> None:
     """Follow the metric topic and publish eviction orders."""
-    quarantine = Quarantine(run.arguments.quarantine or f"{run.checkpoint()}-quarantine")
+    quarantine = Quarantine(run.arguments.quarantine or f"{run.checkpoint}-quarantine")
     start_monitor(
         run.topic("topic.in").read_stream(run.spark),
         run.topic("topic.out"),
@@ -88,7 +95,7 @@ def monitor(run: Run) -> None:
 
 def probe(run: Run) -> None:
     """Publish numbered messages at a steady pace."""
-    run_probe(run.spark, run.topic("topic"), run.checkpoint(), run.arguments.count, run.arguments.pause_ms)
+    run_probe(run.spark, run.topic("topic"), run.checkpoint, run.arguments.count, run.arguments.pause_ms)
 
 
 def ingest(run: Run) -> None:

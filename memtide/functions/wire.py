@@ -68,6 +68,8 @@ def _captured_number(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("bigint")
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 # Well-formed UTF-8 sequences in hexadecimal, and the beginnings of those that can be cut short.
 _TAIL = "[89AB]."
 _THREE_BYTE_START = f"(?:E0[AB].|ED[89].|E[1-9ABCEF]{_TAIL})"

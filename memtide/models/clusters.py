@@ -61,6 +61,8 @@ def host_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_hosts(describe_hosts(free_memory(read_records(spark, data_dir))))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 HOST_TRAITS_SQL = f"""
 SELECT host, avg(share) AS mean_utilisation, stddev_pop(share) AS sd_utilisation,
     avg((free_bytes <= 5686245888)::INT) AS pressure_share

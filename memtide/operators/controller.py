@@ -128,6 +128,8 @@ def orders_from_records(records: DataFrame, settings: ControlSettings = STANDARD
     return issue_orders(controller_readings(records), ControlLaw.of(settings))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 STANDARD_PARAMETERS_SQL = """
 0 AS run, 135199723520 AS total, 64424509440 AS quota, 64424509440 AS start_bytes, 0.5::DOUBLE AS gain,
 0.95::DOUBLE AS target, 1073741824::BIGINT AS dead_band, 536870912::BIGINT AS block

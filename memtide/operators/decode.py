@@ -165,6 +165,9 @@ def _reason() -> Column:
     return reason
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
+
 def _object_pattern(depth: int) -> str:
     """A regular expression for a JSON object that nests at most ``depth`` further objects."""
     inner = f"|{_object_pattern(depth - 1)}" if depth else ""

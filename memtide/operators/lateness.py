@@ -51,6 +51,8 @@ def _with_newest_second(arrivals: DataFrame) -> DataFrame:
     return seen.withColumn("behind_s", F.col("newest_sec") - F.col("sec"))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 RECORD_LATENESS_SQL = f"""
 SELECT *, max(sec) OVER (
         PARTITION BY msg_partition ORDER BY msg_offset

@@ -51,6 +51,8 @@ def with_rack(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return rows.join(profiles.select("host", "rack"), "host", "left").fillna("unknown", "rack")
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 TIMED_RECORDS_SQL = """
 SELECT *, time_ms // 1000 - (time_ms % 1000 < 0)::INT AS sec,
     (msg_time, msg_partition, msg_offset) AS arrival

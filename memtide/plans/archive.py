@@ -110,6 +110,8 @@ def _winners(candidates: DataFrame) -> DataFrame:
     )
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 ARCHIVE_UPSERT_SQL = f"""
 WITH candidates AS (
     SELECT *, false AS is_new FROM ({SERIES_RECORDS_SQL})

@@ -152,6 +152,8 @@ def _merge_state(
     )
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 MONITOR_BACKFILL_SQL = f"""
 WITH records AS ({MESSAGE_RECORDS_SQL})
 SELECT DATE '1970-01-01' + floor(sec / 86400)::INT AS signal_date, host, sec, next_bytes, evict_bytes

@@ -135,6 +135,8 @@ def store_quota_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_store_quotas(read_records(spark, data_dir), read_profiles(spark, data_dir))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 SIZE_HISTORY_SQL = f"""
 WITH orders AS (SELECT host, sec, next_bytes FROM ({RECORDED_ORDERS_SQL})),
 beginnings AS (SELECT host, min(sec) AS sec FROM ({RECORDED_SECONDS_SQL}) GROUP BY host)

@@ -154,6 +154,8 @@ def mount_mixup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_store_mount(read_records(spark, data_dir))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 WINDOW_READINGS_SQL = f"""
 SELECT host, sec, coalesce(r.free_bytes, -1) AS free_bytes,
     coalesce(135199723520 - r.free_bytes, 0) AS used_bytes,

@@ -109,6 +109,8 @@ def eviction_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_response(read_records(spark, data_dir))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 GATE_OUTCOMES_SQL = f"""
 SELECT host, count(*) AS seconds_seen,
     count(*) FILTER (coalesce(free_bytes, -1) = -1) AS no_free,

@@ -65,6 +65,8 @@ def signal_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return correct_orders(records, path)
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 EVICTION_SIGNALS_ON_TIME_SQL = f"""
 WITH records AS (SELECT * FROM ({RECORD_LATENESS_SQL}) WHERE behind_s < 2)
 SELECT host, sec, next_bytes, evict_bytes FROM ({STANDARD_SIZES_SQL}) WHERE changed

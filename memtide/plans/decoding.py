@@ -70,6 +70,8 @@ def decode_batched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_every_value(messages.select(*POSITION, "msg_value").distinct())
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 DECODE_MESSAGES_SQL = f"""
 SELECT * EXCLUDE (msg_key, msg_value, valid) FROM ({JUDGED_MESSAGES_SQL}) WHERE valid
 """

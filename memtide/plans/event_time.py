@@ -123,6 +123,8 @@ def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_clock_offsets(read_records(spark, data_dir))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 LATE_RECORDS_SQL = f"""
 SELECT msg_partition, msg_offset, host, sec, newest_sec, behind_s
 FROM ({RECORD_LATENESS_SQL}) WHERE behind_s >= 2

@@ -171,6 +171,8 @@ def _exact(reading: str) -> Column:
     return F.col(reading).cast("decimal(19)")
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 FREE_MEMORY_SPIKES_SQL = f"""
 WITH around AS (
     SELECT *, list_sort(list(free_bytes) OVER (

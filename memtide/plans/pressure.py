@@ -83,6 +83,8 @@ def co_pressure_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_by_onsets(pressure_episodes(spark, data_dir))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 PRESSURE_EPISODES_SQL = f"""
 WITH flagged AS (
     SELECT *, coalesce(lag(free_bytes) OVER w > 5686245888 OR sec - lag(sec) OVER w > 5, true) AS opens

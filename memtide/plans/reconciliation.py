@@ -90,6 +90,8 @@ def collection_path_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_collection_paths(read_records(spark, data_dir), read_messages(spark, data_dir))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 INVENTORY_RECONCILIATION_SQL = f"""
 WITH reporting AS (
     SELECT host, max(sec) AS newest_sec FROM ({TIMED_RECORDS_SQL}) WHERE host IS NOT NULL GROUP BY host

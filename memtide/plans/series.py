@@ -208,6 +208,8 @@ def _long_pauses(reports: DataFrame) -> DataFrame:
     )
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 _LABELS = ", ".join(SERIES)
 
 REPORTING_GAPS_SQL = f"""

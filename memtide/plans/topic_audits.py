@@ -133,6 +133,8 @@ def heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_heavy_senders(read_table(spark, data_dir, "metric_messages"))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 TOPIC_OFFSET_AUDIT_SQL = """
 WITH offsets AS (
     SELECT msg_partition, msg_offset, nullif(msg_value, ''::BLOB) AS payload, count(*) AS copies,

@@ -84,6 +84,8 @@ def dead_band_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_dead_bands(read_records(spark, data_dir))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 CONTROL_SETTINGS_BACKTEST_SQL = f"""
 WITH records AS ({TIMED_RECORDS_SQL}), usable AS (
     SELECT list(c) AS settings FROM control_settings c

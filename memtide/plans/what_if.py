@@ -58,6 +58,8 @@ def reclaimable_cache_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_cache_as_free(read_records(spark, data_dir))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 EVICTION_SIGNALS_GAP_FILLED_SQL = f"""
 WITH inputs AS MATERIALIZED (SELECT *, {STANDARD_PARAMETERS_SQL} FROM ({READINGS_GAP_FILLED_SQL}))
 SELECT host, sec, next_bytes, evict_bytes, greatest(free_age_s, df_used_age_s) AS reading_age_s

@@ -10,6 +10,8 @@ from memtide.functions.wire import as_text
 from memtide.sources.schemas import MESSAGE
 from memtide.sources.tables import read_if_present, write_partitions
 
+CONNECTOR = "kafka"
+
 # Options of Spark's Kafka connector itself. All others are meant for the broker client.
 _CONNECTOR_OPTIONS = {
     "startingoffsets",
@@ -40,17 +42,18 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
-        reader = spark.read.format("kafka").options(subscribe=self.name, **self.spark_options())
+        reader = spark.read.format(CONNECTOR).options(subscribe=self.name, **self.spark_options())
         return from_kafka_rows(reader.load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as an unbounded stream."""
-        reader = spark.readStream.format("kafka").options(subscribe=self.name, **self.spark_options())
+        reader = spark.readStream.format(CONNECTOR).options(subscribe=self.name, **self.spark_options())
         return from_kafka_rows(reader.load())
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         """Send each ``message`` of a micro-batch as UTF-8 text without a key, at least once."""
-        to_kafka_rows(batch).write.format("kafka").options(topic=self.name, **self.spark_options()).save()
+        writer = to_kafka_rows(batch).write.format(CONNECTOR).mode("append")
+        writer.options(topic=self.name, **self.spark_options()).save()
 
 
 @dataclass(frozen=True)

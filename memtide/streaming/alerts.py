@@ -105,6 +105,8 @@ def pressure_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.published(spark, TRANSITION_SCHEMA).drop("message", "batch_id")
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 PRESSURE_ALERTS_STREAM_SQL = f"""
 WITH triggers AS (
     SELECT *, CASE

@@ -46,6 +46,8 @@ def ingest_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.read(spark)
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 INGEST_MESSAGES_STREAM_SQL = f"""
 SELECT DISTINCT msg_partition, msg_offset, msg_time,
     DATE '1970-01-01' + floor(sec / 86400)::INT AS event_date,

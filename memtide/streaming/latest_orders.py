@@ -46,6 +46,8 @@ def latest_signal_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return read_latest_orders(spark, f"{folder}/table")
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 LATEST_SIGNAL_UPSERT_STREAM_SQL = f"""
 SELECT * FROM ({VALID_ORDERS_SQL}) QUALIFY row_number() OVER (
     PARTITION BY host ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1

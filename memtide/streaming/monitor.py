@@ -116,6 +116,8 @@ def _shared_by_branches(stream: DataFrame) -> DataFrame:
     return shuffled.select(F.inline("row"))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 MONITOR_STREAM_SQL = f"""
 WITH records AS MATERIALIZED ({MESSAGE_RECORDS_SQL})
 SELECT host, sec, next_bytes, evict_bytes, host || chr(9) || evict_bytes AS message

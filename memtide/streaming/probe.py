@@ -72,6 +72,8 @@ def _batches(count: int | None, pause_ms: int) -> float:
     return math.inf if count is None else math.ceil(count / _messages_per_batch(count, pause_ms))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 PROBE_GENERATOR_STREAM_SQL = """
 SELECT row_number() OVER () - 1 AS seq, 'Element - ' || seq AS message, 500 * seq AS due_ms
 FROM probe_messages

@@ -19,6 +19,8 @@ from memtide.streaming.windows import close_windows
 
 logger = logging.getLogger(__name__)
 
+_LEAST_ROWS_PER_FILE = 50_000
+
 
 class Inbox:
     """A stream to which a capture is delivered in numbered parts.
@@ -26,12 +28,15 @@ class Inbox:
     The capture is sorted into its parts in one pass, as a copy in a new folder below ``folder``.
     """
 
-    def __init__(self, capture: DataFrame, folder: str):
-        """Prepare the rows of ``capture``, whose column ``delivery`` numbers the parts."""
+    def __init__(self, capture: DataFrame, folder: str, rows_per_part: int):
+        """Prepare ``capture``, whose column ``delivery`` numbers parts of about ``rows_per_part``."""
         self._spark = capture.sparkSession
         self._schema = capture.drop("delivery").schema
         self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
-        capture.write.partitionBy("delivery").parquet(self._waiting)
+        # A file for each core lets all of them work on every part.
+        rows_per_core = rows_per_part // self._spark.sparkContext.defaultParallelism
+        writer = capture.write.option("maxRecordsPerFile", max(rows_per_core, _LEAST_ROWS_PER_FILE))
+        writer.partitionBy("delivery").parquet(self._waiting)
         Folder(self._spark, self._delivered).create()
 
     def read_stream(self) -> DataFrame:
@@ -52,9 +57,9 @@ def replay_windows(records: DataFrame, folder: str, deliveries: int = 8) -> tupl
     Returns:
         The table of closed windows, and for how many of them records came too late.
     """
-    first, last = _arrival_range(records)
+    rows, first, last = _extent(records)
     delivery = floor_div(deliveries * (arrival_second() - first), last - first + 1)
-    inbox = Inbox(records.withColumn("delivery", delivery), folder)
+    inbox = Inbox(records.withColumn("delivery", delivery), folder, rows // deliveries)
     windows, table = close_windows(inbox.read_stream()), f"{folder}/windows"
     with StreamOptions(f"{folder}/checkpoint", interval_ms=0).start(windows, table) as job:
         for number in range(deliveries):
@@ -71,10 +76,11 @@ def rehearse_restart(messages: DataFrame, folder: str) -> DataFrame:
     The capture is split by event time, so the stop makes no record late. Returns the published
     orders with the ``run_no`` that wrote each.
     """
-    first, last = _arrival_range(messages)
+    rows, first, last = _extent(messages)
     comes_later = is_valid() & (event_second() >= (first + last) // 2)
     judged = judge_messages(spread_over_cores(messages), keep_payloads=True)
-    inbox = Inbox(judged.select(*MESSAGE_FIELDS, _run_number(comes_later).alias("delivery")), folder)
+    halves = judged.select(*MESSAGE_FIELDS, _run_number(comes_later).alias("delivery"))
+    inbox = Inbox(halves, folder, rows // 2)
 
     inbox.deliver(1)
     before_stop = drain_monitor(inbox.read_stream(), folder)
@@ -97,15 +103,18 @@ def monitor_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearse_restart(messages, work_folder(spark, "monitor-restart"))
 
 
-def _arrival_range(capture: DataFrame) -> tuple[int, int]:
-    first, last = capture.agg(F.min(arrival_second()), F.max(arrival_second())).first()
-    return first or 0, last or 0
+def _extent(capture: DataFrame) -> tuple[int, int, int]:
+    """The number of rows, and the first and last second in which one arrived."""
+    rows, first, last = capture.agg(F.count("*"), F.min(arrival_second()), F.max(arrival_second())).first()
+    return rows, first or 0, last or 0
 
 
 def _run_number(after_stop: Column) -> Column:
     return F.when(after_stop, 2).otherwise(1)
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 WINDOW_READINGS_STREAM_SQL = f"""
 WITH span AS (
     SELECT floor(epoch(min(msg_time)))::BIGINT AS a, floor(epoch(max(msg_time)))::BIGINT AS z

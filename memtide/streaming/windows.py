@@ -70,6 +70,8 @@ def silent_hosts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain_to_table(silences, work_folder(spark, "silences"))
 
 
+# What follows states the same results in plain DuckDB SQL, for the tests to compare with.
+
 SLIDING_UTILISATION_STREAM_SQL = f"""
 SELECT host, start_sec, count(*) AS readings, avg(share) AS mean_utilisation,
     max(share) AS peak_utilisation
