@@ -33,7 +33,7 @@ class Archive:
     """
 
     def __init__(self, path: str):
-        self.values = Table(f"{path}/values", _SCHEMA, _IDENTITY, "event_date")
+        self.values = Table(f"{path}/values", _SCHEMA, _IDENTITY, ["event_date"])
         self.quarantine = Quarantine(f"{path}/quarantine")
         self.unidentified = Quarantine(f"{path}/unidentified", TABLE_SCHEMAS["metric_records"])
 

@@ -53,13 +53,13 @@ def backfill(
     if days:
         orders = orders.where(F.col("signal_date").isin(*days))
     table = orders_table(f"{output}/orders")
-    table.replace(orders, [day.isoformat() for day in days])
+    table.replace(orders, [table.partition(day) for day in days])
     return table.read(messages.sparkSession)
 
 
 def run_orders_table(output: str) -> Table:
     """The eviction orders of ``continue_monitor``, with one partition per run."""
-    return Table(f"{output}/orders", f"{ORDER}, run_id BIGINT", ("host", "sec"), "run_id")
+    return Table(f"{output}/orders", f"{ORDER}, run_id BIGINT", ("host", "sec"), ["run_id"])
 
 
 def continue_monitor(
@@ -97,9 +97,10 @@ def continue_monitor(
     )
     orders = issue_orders(new_seconds, ControlLaw.of(settings), saved_sizes=saved)
     table = run_orders_table(output)
-    table.replace(orders.withColumn("run_id", int64(run_id)), [str(run_id)])
+    this_run = [table.partition(run_id)]
+    table.replace(orders.withColumn("run_id", int64(run_id)), this_run)
 
-    sizes.write(_merge_state(saved, new_seconds, table.read(spark, [str(run_id)]), settings), run_id)
+    sizes.write(_merge_state(saved, new_seconds, table.read(spark, this_run), settings), run_id)
     return sizes.read()
 
 

@@ -43,7 +43,7 @@ def build_size_history(records: DataFrame, settings: ControlSettings = STANDARD)
 
 def write_size_history(records: DataFrame, path: str) -> DataFrame:
     """Write the size history as a table by the day on which an interval starts, and return it."""
-    table = Table(path, _HISTORY_SCHEMA, ("host", "valid_from_sec"), "valid_from_date")
+    table = Table(path, _HISTORY_SCHEMA, ("host", "valid_from_sec"), ["valid_from_date"])
     table.replace(by_day(build_size_history(records), "valid_from_date", "valid_from_sec"))
     return table.read(records.sparkSession).drop("valid_from_date")
 

@@ -95,7 +95,7 @@ def roll_up(readings: DataFrame, settings: ControlSettings = STANDARD) -> DataFr
 
 def write_rollup(records: DataFrame, path: str) -> DataFrame:
     """Replace the summaries of the days that ``records`` cover, and return the table."""
-    table = Table(path, _ROLLUP_SCHEMA, ("host", "grain", "start_sec"), "period_date")
+    table = Table(path, _ROLLUP_SCHEMA, ("host", "grain", "start_sec"), ["period_date"])
     table.replace(by_day(roll_up(free_memory(records)), "period_date", "start_sec"))
     return table.read(records.sparkSession).drop("period_date")
 

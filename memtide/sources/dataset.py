@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from memtide.sources.schemas import TABLE_SCHEMAS
 
+_PORTION_BYTES_PER_CORE = 64 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The file or folder that holds table ``name``."""
@@ -15,11 +17,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table ``name`` as a stream that delivers its present files as one backlog."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, in_portions: bool = False) -> DataFrame:
+    """Table ``name`` as a stream that delivers its present files as one backlog, so none is late.
+
+    A job that does not go by event time can take them ``in_portions`` of a size that suits the cluster.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if in_portions:
+        reader.option("maxBytesPerTrigger", _PORTION_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +44,10 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_table(spark, data_dir, "metric_messages"))
 
 
-def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw metric messages as one backlog, ready to be decoded on all cores."""
+def stream_messages(spark: SparkSession, data_dir: str, in_portions: bool = False) -> DataFrame:
+    """The raw metric messages as in ``stream_table``, ready to be decoded on all cores."""
     return spread_over_cores(
-        stream_table(spark, data_dir, "metric_messages"),
+        stream_table(spark, data_dir, "metric_messages", in_portions),
         scan=read_table(spark, data_dir, "metric_messages"),
     )
 

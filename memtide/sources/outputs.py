@@ -19,7 +19,7 @@ class Quarantine:
     """
 
     def __init__(self, path: str, schema: str = MESSAGE):
-        self._table = Table(path, f"{schema}, reason STRING, arrival_date DATE", POSITION, "arrival_date")
+        self._table = Table(path, f"{schema}, reason STRING, arrival_date DATE", POSITION, ["arrival_date"])
 
     def add(self, messages: DataFrame) -> None:
         """Keep those ``messages`` that have a ``reason`` and are not in the quarantine yet."""
@@ -40,7 +40,7 @@ class Quarantine:
 
 def orders_table(path: str) -> Table:
     """Eviction orders by UTC day."""
-    return Table(path, f"signal_date DATE, {ORDER}", ("host", "sec"), "signal_date")
+    return Table(path, f"signal_date DATE, {ORDER}", ("host", "sec"), ["signal_date"])
 
 
 def by_day(rows: DataFrame, date_column: str, second: str = "sec") -> DataFrame:

@@ -35,55 +35,60 @@ def write_partitions(rows: DataFrame, path: str, *partition_columns: str) -> Non
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table with one partition column. Every change touches only its own partitions.
+    """A partitioned Parquet table. Every change lists and touches only its own partitions.
+
+    A partition is named by its folder below ``path``, such as ``signal_date=2025-03-14``.
 
     Attributes:
         path: The table's folder.
-        schema: Its columns in DDL, the partition column included.
+        schema: Its columns in DDL, the partition columns included.
         key: The columns that identify a row. They are never null.
-        partition_column: A column that follows from the row's identity, such as its day.
+        partition_by: Dates or numbers that follow from the row's identity, such as its day.
     """
 
     path: str
     schema: str
     key: Sequence[str]
-    partition_column: str
+    partition_by: Sequence[str]
 
     @cached_property
     def columns(self) -> list[str]:
         """The column names in their declared order."""
         return StructType.fromDDL(self.schema).fieldNames()
 
+    def partition(self, *values: object) -> str:
+        """The name of the partition with these values."""
+        return "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in."""
+        return rows.agg(self._partition_names()).first().partitions
+
     def exists(self, spark: SparkSession) -> bool:
         """Whether any partition has been written."""
-        return Folder(spark, self.path).holds(f"{self.partition_column}=*")
+        return Folder(spark, self.path).holds(self.partition("*"))
 
     def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions without listing the others."""
-        values = "*" if partitions is None else f"{{{','.join(partitions)}}}"
-        rows = read_if_present(spark, self.schema, self.path, f"{self.partition_column}={values}")
-        return rows.select(*self.columns)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in."""
-        return rows.agg(self._partition_names()).first().partitions
+        pattern = self.partition("*") if partitions is None else "{" + ",".join(partitions) + "}"
+        return read_if_present(spark, self.schema, self.path, pattern).select(*self.columns)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make ``rows`` the whole content of their own partitions and of ``partitions``."""
         rows = rows.select(*self.columns)
         if not partitions:
-            write_partitions(rows, self.path, self.partition_column)
+            write_partitions(rows, self.path, *self.partition_by)
             return
         written = Observation()
-        write_partitions(rows.observe(written, self._partition_names()), self.path, self.partition_column)
+        write_partitions(rows.observe(written, self._partition_names()), self.path, *self.partition_by)
         # Spark replaces only the partitions that it has rows for.
         for emptied in set(partitions) - set(written.get["partitions"]):
-            nothing = no_rows(rows.sparkSession, self.schema).drop(self.partition_column)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_column}={emptied}")
+            nothing = no_rows(rows.sparkSession, self.schema).drop(*self.partition_by)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
 
     def append(self, rows: DataFrame) -> None:
         """Append ``rows`` as they are."""
-        rows.select(*self.columns).write.mode("append").partitionBy(self.partition_column).parquet(self.path)
+        rows.select(*self.columns).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
 
     def append_new(self, rows: DataFrame, time_column: str) -> None:
         """Append the distinct ``rows`` whose key the table does not hold yet. They are read twice.
@@ -108,8 +113,11 @@ class Table:
         self.replace(kept.unionByName(changes.where(~delete_if).select(*self.columns)), partitions)
 
     def _partition_names(self) -> Column:
-        name = F.coalesce(F.col(self.partition_column).cast("string"), F.lit(_NULL_PARTITION))
-        return F.collect_set(name).alias("partitions")
+        folders = [
+            F.concat(F.lit(f"{column}="), F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION)))
+            for column in self.partition_by
+        ]
+        return F.collect_set(F.concat_ws("/", *folders)).alias("partitions")
 
 
 class HostState:
@@ -122,7 +130,7 @@ class HostState:
     def __init__(self, spark: SparkSession, path: str, schema: str, before: int | None = None):
         """Open the newest version, or the newest one below ``before``."""
         self._spark = spark
-        self._table = Table(path, f"{schema}, version BIGINT, slot INT", ["host"], "slot")
+        self._table = Table(path, f"{schema}, version BIGINT, slot INT", ["host"], ["slot"])
         versions = self._table.read(spark).select("version", "slot")
         if before is not None:
             versions = versions.where(F.col("version") < before)
@@ -130,7 +138,7 @@ class HostState:
 
     def read(self) -> DataFrame:
         """The rows of the open version."""
-        slots = [] if self.version is None else [str(self._slot)]
+        slots = [] if self.version is None else [self._table.partition(self._slot)]
         return self._table.read(self._spark, slots).drop("version", "slot")
 
     def write(self, rows: DataFrame, version: int) -> None:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memtide.functions.times import event_second, utc_date
+from memtide.functions.arithmetic import floor_to
+from memtide.functions.times import HOUR, arrival_second, event_second, utc_date
 from memtide.operators.decode import MESSAGE_RECORDS_SQL, judge_messages, valid_records
 from memtide.session import cached, work_folder
 from memtide.sources.dataset import stream_messages
@@ -13,9 +14,12 @@ from memtide.streaming.runner import StreamJob, StreamOptions
 
 
 def records_table(path: str) -> Table:
-    """Typed records by the UTC day of their event time, one per message."""
-    schema = f"{ENVELOPE}, event_date DATE, {RECORD}"
-    return Table(path, schema, ("msg_offset", "msg_partition"), "event_date")
+    """Typed records by the UTC day of their event time, one per message.
+
+    A day is split by the hour of arrival, which copies share, so the search for them stays short.
+    """
+    schema = f"{ENVELOPE}, event_date DATE, {RECORD}, arrival_hour BIGINT"
+    return Table(path, schema, ("msg_offset", "msg_partition"), ["event_date", "arrival_hour"])
 
 
 def start_ingest(
@@ -26,11 +30,11 @@ def start_ingest(
     The tables themselves tell which messages have been seen. So the stream keeps no state that grows
     with the topic, and a copy is recognised however late it comes.
     """
+    partition = {"event_date": utc_date(event_second()), "arrival_hour": floor_to(arrival_second(), HOUR)}
 
     def land(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as judged:
-            dated = valid_records(judged).withColumn("event_date", utc_date(event_second()))
-            records.append_new(dated, "msg_time")
+            records.append_new(valid_records(judged).withColumns(partition), "msg_time")
             quarantine.add(judged)
 
     return options.start(judge_messages(messages), land)
@@ -42,8 +46,8 @@ def ingest_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     records = records_table(f"{folder}/records")
     quarantine = Quarantine(f"{folder}/quarantine")
     options = StreamOptions(f"{folder}/checkpoint", drain=True)
-    start_ingest(stream_messages(spark, data_dir), records, quarantine, options).wait()
-    return records.read(spark)
+    start_ingest(stream_messages(spark, data_dir, in_portions=True), records, quarantine, options).wait()
+    return records.read(spark).drop("arrival_hour")
 
 
 # What follows states the same results in plain DuckDB SQL, for the tests to compare with.

@@ -39,7 +39,7 @@ def start_latest_orders(
 def latest_signal_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the eviction topic into a table of each host's newest order, and return it."""
     folder = work_folder(spark, "latest-orders")
-    messages = stream_table(spark, data_dir, "signal_messages")
+    messages = stream_table(spark, data_dir, "signal_messages", in_portions=True)
     quarantine = Quarantine(f"{folder}/quarantine")
     options = StreamOptions(f"{folder}/checkpoint", drain=True)
     start_latest_orders(messages, f"{folder}/table", quarantine, options).wait()

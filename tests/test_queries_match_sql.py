@@ -1,20 +1,23 @@
 """Every query with an exact result against the plain SQL that stands beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import QUERIES, STATEMENTS, assert_same, run_sql
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    expected = run_sql(awkward_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, awkward_dir), expected)
-
+def test_on_awkward_recorded_and_empty_tables(spark, awkward_dir, small_dir, empty_dir, name):
+    def matching_rows(data_dir):
+        expected = run_sql(data_dir, STATEMENTS[name])
+        assert_same(QUERIES[name](spark, data_dir), expected)
+        return expected.num_rows
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_a_recorded_fleet(spark, small_dir, name):
-    assert_same(QUERIES[name](spark, small_dir), run_sql(small_dir, STATEMENTS[name]))
+    with ThreadPoolExecutor() as pool:
+        awkward, _, empty = pool.map(matching_rows, [awkward_dir, small_dir, empty_dir])
+    assert awkward > 0
+    assert empty == 0
 
 
 @pytest.mark.parametrize("name", ["reporting_gaps", "conflicting_readings"])
@@ -23,6 +26,6 @@ def test_with_too_many_suspects_to_broadcast(spark, awkward_dir, monkeypatch, na
     assert_same(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_queries_without_sql_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

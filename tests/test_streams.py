@@ -19,7 +19,21 @@ from memtide.streaming.probe import run_probe, start_probe
 from memtide.streaming.replay import replay_windows
 from memtide.streaming.runner import StreamOptions, drain_to_table, run_with_restarts
 from memtide.streaming.windows import detect_silences, slide_utilisation
-from tests.support import BLOCK, as_messages, deliver, frame, message, moment, pressure, record, tuples
+from tests.support import (
+    BLOCK,
+    QUERIES,
+    STATEMENTS,
+    as_messages,
+    assert_same,
+    deliver,
+    frame,
+    message,
+    moment,
+    pressure,
+    record,
+    run_sql,
+    tuples,
+)
 
 
 @dataclass
@@ -90,7 +104,7 @@ def test_restarted_monitor_keeps_sizes_open_seconds_and_watermark(bench):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(FolderTopic, "publish"), (HostState, "upsert"), (Quarantine, "add")]
+    ("owner", "step"), [(FolderTopic, "publish"), (HostState, "upsert"), (Quarantine, "append")]
 )
 def test_monitor_that_fails_after_any_step_resumes_without_loss_or_repeats(bench, monkeypatch, owner, step):
     bench.monitor(pressure("a", 100) + tick(102))
@@ -176,6 +190,12 @@ def test_ingest_lands_each_message_once_however_late_its_copy_comes(spark, bench
     assert bench.set_aside() == [b"junk"]
 
 
+@pytest.mark.parametrize("name", ["ingest_messages_stream", "latest_signal_upsert_stream"])
+def test_result_is_the_same_with_one_file_per_micro_batch(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("memtide.sources.dataset._PORTION_BYTES_PER_CORE", 1)
+    assert_same(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))
+
+
 def test_older_order_never_replaces_a_newer_one(spark, bench):
     path = f"{bench.folder}/table"
     deliveries = [{"junk": 1}, {"a\t1": 5, "b\t2": 5}, {"a\t3": 4, "b\t4": 6, "b\tjunk": 7}]

@@ -16,22 +16,22 @@ SIZES = "host STRING, sec BIGINT"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = Table(f"{tmp_path}/table", ROWS, ["id"], "day")
+    table = Table(f"{tmp_path}/table", ROWS, ["id"], ["day"])
     table.replace(frame(spark, [(1, "a", 1), (2, "b", 1), (3, "c", 2), (4, "d", None)], ROWS))
     return table
 
 
 def test_missing_table_has_no_rows(spark, tmp_path):
-    table = Table(f"{tmp_path}/nothing", ROWS, ["id"], "day")
+    table = Table(f"{tmp_path}/nothing", ROWS, ["id"], ["day"])
     assert not table.exists(spark)
     assert table.read(spark).columns == ["id", "text", "day"]
     assert table.read(spark).isEmpty()
 
 
 def test_replace_empties_named_partitions_and_leaves_the_others(spark, table):
-    table.replace(frame(spark, [(5, "e", 3)], ROWS), partitions=["1"])
+    table.replace(frame(spark, [(5, "e", 3)], ROWS), partitions=[table.partition(1)])
     assert tuples(spark.read.parquet(table.path)) == [(3, "c", 2), (4, "d", None), (5, "e", 3)]
-    table.replace(frame(spark, [], ROWS), partitions=["2"])
+    table.replace(frame(spark, [], ROWS), partitions=[table.partition(2)])
     assert tuples(table.read(spark)) == [(4, "d", None), (5, "e", 3)]
 
 
@@ -46,7 +46,7 @@ def test_merge_rewrites_only_the_partitions_with_changes(spark, table):
 
 def test_append_new_takes_each_key_once(spark, tmp_path):
     schema = "id BIGINT, at TIMESTAMP, day INT"
-    table = Table(f"{tmp_path}/table", schema, ["id"], "day")
+    table = Table(f"{tmp_path}/table", schema, ["id"], ["day"])
     rows = [(number, moment(number + 0.001), number // 2) for number in range(5)]
     for delivery in (rows[:3] * 2, rows[2:], rows, []):
         table.append_new(frame(spark, delivery, schema), "at")
