@@ -1,12 +1,13 @@
 """The proportional control law that sizes a host's in-memory store."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from memtide.functions.arithmetic import clamp, float32, floor_div, floor_to, int64
 from memtide.functions.records import is_complete
+from memtide.functions.reuse import reused
 from memtide.settings import ControlSettings
 
 # An absurd reading and its correction saturate at these values instead of overflowing 64 bits.
@@ -30,17 +31,24 @@ class ControlLaw:
     block_bytes: Column
 
     @classmethod
-    def of(cls, settings: ControlSettings, **per_row: Column) -> "ControlLaw":
-        """The law under ``settings``, except for the parameters that are given ``per_row``."""
-        parameters = {**asdict(settings), **per_row}
-        kinds = {name: int64 if name.endswith("_bytes") else float32 for name in parameters}
-        return cls(**{name: kinds[name](value) for name, value in parameters.items()})
+    @reused
+    def of(cls, settings: ControlSettings) -> "ControlLaw":
+        """The law with the constant parameters of ``settings``."""
+        return cls(
+            total_bytes=int64(settings.total_bytes),
+            quota_bytes=int64(settings.quota_bytes),
+            gain=float32(settings.gain),
+            target_ratio=float32(settings.target_ratio),
+            dead_band_bytes=int64(settings.dead_band_bytes),
+            block_bytes=int64(settings.block_bytes),
+        )
 
     def passes_gate(self, free: Column) -> Column:
         """Whether free memory lies outside the dead band."""
         centre = int64((float32(1) - self.target_ratio) * float32(self.total_bytes))
         return F.abs(_bounded(free) - centre) >= self.dead_band_bytes
 
+    @reused
     def acts(self) -> Column:
         """Whether the controller acts in a second: it is complete and passes the gate."""
         return is_complete() & self.passes_gate(F.col("free_bytes"))

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from memtide.functions.reuse import reused
+
 # Identifies a message in its topic. Rows that agree in it are copies.
 POSITION = ("msg_partition", "msg_offset")
 
@@ -46,6 +48,7 @@ def last_to_arrive(value: Column | str) -> Column:
     return F.max_by(value, F.struct(*ARRIVAL))
 
 
+@reused
 def supplies(*readings: str) -> Column:
     """Whether a record supplies one of the named readings."""
     sources = (READING_SOURCES[reading] for reading in readings)
@@ -64,6 +67,7 @@ def or_absent(reading: str) -> Column:
     return F.coalesce(reading, F.lit(_ABSENT_READINGS[reading])).alias(reading)
 
 
+@reused
 def is_usable(reading: str) -> Column:
     """Whether a reading exists and did not fail. Never null."""
     return F.isnotnull(reading) & (F.col(reading) != FAILED_READING)

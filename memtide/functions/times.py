@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from memtide.functions.arithmetic import Operand, floor_div, floor_to
+from memtide.functions.reuse import reused
 
 MINUTE = 60
 HOUR = 60 * MINUTE
@@ -13,6 +14,7 @@ DAY = 24 * HOUR
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 
+@reused
 def event_second() -> Column:
     """The second of a record on its host's clock."""
     return floor_div(F.col("time_ms"), 1000)

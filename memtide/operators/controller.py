@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from memtide.functions.arithmetic import clamp, int64
 from memtide.functions.arrays import let
 from memtide.functions.control_law import ControlLaw
+from memtide.functions.reuse import reused
 from memtide.operators.fold import run_machine
 from memtide.operators.ordered import CHUNK_SECONDS
 from memtide.operators.readings import LAST_READINGS_SQL, TIMED_RECORDS_SQL, controller_readings
@@ -91,15 +92,14 @@ def trace_sizes(
     Returns:
         The readings with ``prev_bytes``, ``next_bytes`` and ``evict_bytes``.
     """
-    free, delta, size = F.col("free_bytes"), F.col("delta_bytes"), F.col("state_after")
-    corrections = readings.withColumn("delta_bytes", F.when(law.acts(), law.delta_bytes(free)))
-    steps = corrections.withColumn("move_bytes", F.when(delta.isNotNull(), law.move_bytes(delta)))
+    delta, move, evict = _row_formulas(law)
+    steps = readings.withColumn("delta_bytes", delta).withColumn("move_bytes", move)
     saved = None if saved_sizes is None else saved_sizes.withColumnRenamed("size_bytes", "state")
     return run_machine(steps, keys, _StoreSize(law), saved, span).select(
         *readings.columns,
         F.col("state_before").alias("prev_bytes"),
-        size.alias("next_bytes"),
-        law.evict_bytes(size, free, F.col("df_used_bytes")).alias("evict_bytes"),
+        F.col("state_after").alias("next_bytes"),
+        evict.alias("evict_bytes"),
     )
 
 
@@ -128,6 +128,17 @@ def orders_from_records(records: DataFrame, settings: ControlSettings = STANDARD
     return issue_orders(controller_readings(records), ControlLaw.of(settings))
 
 
+@reused
+def _row_formulas(law: ControlLaw) -> tuple[Column, Column, Column]:
+    """A second's correction, its move, and what an order asks for once the new size is known."""
+    free, delta = F.col("free_bytes"), F.col("delta_bytes")
+    return (
+        F.when(law.acts(), law.delta_bytes(free)),
+        F.when(delta.isNotNull(), law.move_bytes(delta)),
+        law.evict_bytes(F.col("state_after"), free, F.col("df_used_bytes")),
+    )
+
+
 # What follows states the same results in plain DuckDB SQL, for the tests to compare with.
 
 STANDARD_PARAMETERS_SQL = """

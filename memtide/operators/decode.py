@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memtide.functions.records import POSITION
+from memtide.functions.reuse import reused
 from memtide.functions.times import arrival_second, event_second
 from memtide.functions.wire import PAYLOAD_TEXT_SQL, as_text, order_host, order_size
 from memtide.sources.schemas import ENVELOPE_FIELDS, MESSAGE_FIELDS, RECORD_FIELDS
@@ -153,6 +154,7 @@ def _whole_second_ms(seconds: Column) -> Column:
     return F.try_multiply(seconds.try_cast("bigint"), F.lit(1000))
 
 
+@reused
 def _reason() -> Column:
     first_read = F.coalesce(*(F.when(F.isnotnull(field), True) for field in RECORD_FIELDS))
     reason = (

@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memtide.functions.arrays import states_before
+from memtide.functions.reuse import reused
 from memtide.operators.ordered import CHUNK_SECONDS, chunk_of
 from memtide.session import shuffle_width
 
 
 class ChunkRule(Protocol):
-    """How a state crosses whole chunks."""
+    """How a state crosses whole chunks. A rule is immutable, since its expressions are built once."""
 
     def start(self) -> Column:
         """The state of a key that has no saved one."""
@@ -52,12 +53,11 @@ def run_machine(
     ``saved`` holds the keys and the ``state`` of those that continue from an earlier run.
     """
     chunks = pack_chunks(rows, keys, span)
-    states = states_before(F.col("rows"), F.col("entry_state"), machine.advance)
+    rows_with_state, state_after = _replay(machine)
     return (
         join_entries(chunks, entry_states(chunks, keys, machine, saved), keys)
-        .select(*keys, F.inline(F.arrays_zip("rows", states)).alias("row", "state_before"))
-        .withColumn("state_after", machine.advance(F.col("state_before"), F.col("row")))
-        .select(*keys, "row.*", "state_before", "state_after")
+        .select(*keys, rows_with_state)
+        .select(*keys, "row.*", "state_before", state_after)
     )
 
 
@@ -77,17 +77,38 @@ def entry_states(
     chunks: DataFrame, keys: Sequence[str], rule: ChunkRule, saved: DataFrame | None = None
 ) -> DataFrame:
     """The keys, ``chunk`` and ``entry_state`` before the first row, for the rows of ``pack_chunks``."""
-    link = F.struct("chunk", rule.effect(F.col("rows")).alias("effect"))
-    links = chunks.select(*keys, link.alias("link"))
+    links = chunks.select(*keys, _link(rule))
     chains = links.groupBy(*keys).agg(F.sort_array(F.collect_list("link")).alias("links"))
-    start = rule.start()
-    if saved is not None:
+    if saved is None:
+        chains = chains.withColumn("state", F.lit(None))
+    else:
         chains = chains.join(saved.select(*keys, "state"), list(keys), "left")
-        start = F.coalesce("state", start)
-    states = states_before(F.col("links"), start, lambda state, link: rule.apply(state, link["effect"]))
-    return chains.select(*keys, F.inline(F.arrays_zip("links.chunk", states)).alias("chunk", "entry_state"))
+    return chains.select(*keys, _follow_links(rule))
 
 
 def join_entries(chunks: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring entry states to the tasks that hold their chunks, so the chunks are not shuffled again."""
     return chunks.join(entries.hint("shuffle_hash"), [*keys, "chunk"])
+
+
+@reused
+def _link(rule: ChunkRule) -> Column:
+    return F.struct("chunk", rule.effect(F.col("rows")).alias("effect")).alias("link")
+
+
+@reused
+def _follow_links(rule: ChunkRule) -> Column:
+    """Generator: each ``chunk`` of ``links`` with its ``entry_state``, from the saved ``state`` on."""
+    start = F.coalesce("state", rule.start())
+    states = states_before(F.col("links"), start, lambda state, link: rule.apply(state, link["effect"]))
+    return F.inline(F.arrays_zip("links.chunk", states)).alias("chunk", "entry_state")
+
+
+@reused
+def _replay(machine: Machine) -> tuple[Column, Column]:
+    """A generator of each ``row`` of a chunk with its ``state_before``, and the state after that row."""
+    states = states_before(F.col("rows"), F.col("entry_state"), machine.advance)
+    return (
+        F.inline(F.arrays_zip("rows", states)).alias("row", "state_before"),
+        machine.advance(F.col("state_before"), F.col("row")).alias("state_after"),
+    )

@@ -6,7 +6,7 @@ its step under each formula, and a candidate picks its own from the seconds outs
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from memtide.functions.arithmetic import clamp, int64
 from memtide.functions.control_law import ControlLaw
 from memtide.functions.records import is_complete
+from memtide.functions.reuse import reused
 from memtide.operators.controller import after_walk, walk_effect
 from memtide.operators.fold import entry_states, join_entries, pack_chunks
 from memtide.operators.ordered import CHUNK_SECONDS, EARLIER_ROWS
@@ -23,6 +24,7 @@ from memtide.settings import ControlSettings
 _GREATEST_READING = 2**63 - 1
 
 
+@dataclass(frozen=True)
 class _CandidateSize:
     """How the size under one candidate crosses a chunk."""
 
@@ -63,7 +65,7 @@ def sweep_settings(
             "chunk",
             F.size("rows").alias("complete_seconds"),
             F.size("steps").alias("counting_seconds"),
-            _tally(F.col("steps"), F.col("entry_state")).alias("tally"),
+            _tally().alias("tally"),
         )
     )
     earlier_chunks = Window.partitionBy("host", "candidate").orderBy("chunk").rowsBetween(*EARLIER_ROWS)
@@ -87,6 +89,7 @@ def _formula(settings: ControlSettings) -> ControlSettings:
     return replace(settings, dead_band_bytes=0)
 
 
+@reused
 def _step(formula: ControlSettings) -> Column:
     """A second's ``move`` in bytes, and what an order to empty the store would ask for."""
     law, free = ControlLaw.of(formula), F.col("free_bytes")
@@ -119,12 +122,13 @@ def _own_steps(rows: Column) -> Column:
     return F.transform(acting, lambda row: row["steps"][F.col("run.formula")])
 
 
-def _tally(steps: Column, start: Column) -> Column:
-    """Take ``steps`` from the size ``start``, keeping count of the orders that they give."""
+@reused
+def _tally() -> Column:
+    """Take a chunk's ``steps`` from its ``entry_state``, keeping count of the orders that they give."""
     quota = F.col("run.quota_bytes")
     no_direction = F.lit(None).cast("boolean")
     empty = F.struct(
-        start.alias("size"),
+        F.col("entry_state").alias("size"),
         quota.alias("min_size"),
         F.lit(0).alias("signals"),
         F.lit(0).alias("reversals"),
@@ -148,4 +152,4 @@ def _tally(steps: Column, start: Column) -> Column:
         )
         return F.when(size == tally["size"], tally).otherwise(with_order)
 
-    return F.aggregate(steps, empty, count_order)
+    return F.aggregate("steps", empty, count_order)

@@ -1,5 +1,7 @@
 """The monitor's stages over typed records: readings, control steps, sizes and eviction orders."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,7 +98,7 @@ def order_within_host_limits(
         "quota_bytes": floor_to(positive_or(quota, settings.quota_bytes), settings.block_bytes),
     }
     listed = controller_readings(records).join(profiles.select("host", *limits), "host", "left")
-    law = ControlLaw.of(settings, total_bytes=total, quota_bytes=quota)
+    law = replace(ControlLaw.of(settings), total_bytes=total, quota_bytes=quota)
     orders = issue_orders(listed.withColumns(limits), law, keys=("host", *limits))
     return orders.select("host", "sec", "quota_bytes", "next_bytes", "evict_bytes")
 
