@@ -31,6 +31,9 @@ READING_SOURCES = {
 ALL_READINGS = tuple(READING_SOURCES)
 CONTROLLER_READINGS = ("free_bytes", "df_used_bytes")
 
+# The fields of a record that it takes, beside its arrival, to find the readings of a second.
+READING_FIELDS = ("time_ms", "host", "plugin", "type_instance", "metric_value")
+
 # What a published window shows for a reading that it lacks.
 _ABSENT_READINGS = {"free_bytes": -1, "cached_bytes": -1, "df_free_bytes": 0, "df_used_bytes": -1}
 

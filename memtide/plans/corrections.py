@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memtide.functions.records import CONTROLLER_READINGS, supplies
+from memtide.functions.records import CONTROLLER_READINGS, READING_FIELDS, supplies
 from memtide.functions.times import utc_date
 from memtide.operators.controller import RECORDED_ORDERS_SQL, STANDARD_SIZES_SQL, orders_from_records
 from memtide.operators.lateness import RECORD_LATENESS_SQL, on_time
@@ -16,8 +16,7 @@ from memtide.sources.schemas import ORDER_FIELDS
 
 def order_on_time(records: DataFrame, settings: ControlSettings = STANDARD) -> DataFrame:
     """The eviction orders from only those records that came before their second had closed."""
-    needed = ("msg_time", "time_ms", "host", "plugin", "type_instance", "metric_value")
-    punctual = on_time(records, supplies(*CONTROLLER_READINGS), needed)
+    punctual = on_time(records, supplies(*CONTROLLER_READINGS), ["msg_time", *READING_FIELDS])
     return orders_from_records(punctual, settings).select(*ORDER_FIELDS)
 
 

@@ -70,6 +70,7 @@ def catalogue_series(records: DataFrame) -> DataFrame:
     and its offsets as a set.
     """
     offset_chunk = chunk_of(F.col("msg_offset"), _OFFSETS_PER_SET)
+    # The aggregate sorts its input. A hash in front spares it most comparisons of the five labels.
     pieces = (
         series_records(records)
         .groupBy(F.xxhash64(*SERIES), word_of("sec").alias("word"), "msg_partition", offset_chunk, *SERIES)

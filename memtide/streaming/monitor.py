@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memtide.functions.control_law import ControlLaw
-from memtide.functions.records import CONTROLLER_READINGS, describes_store, supplies
+from memtide.functions.records import CONTROLLER_READINGS, READING_FIELDS, describes_store, supplies
 from memtide.functions.wire import order_text
 from memtide.operators.controller import STANDARD_SIZES_SQL, issue_orders
 from memtide.operators.decode import MESSAGE_RECORDS_SQL, is_valid, judge_messages, valid_records
@@ -39,12 +39,10 @@ class Intake:
     max_ahead_s: int | None = None
     store_mount: str | None = None
 
-    def close(self, records: DataFrame) -> DataFrame:
-        """The controller's readings for each closed second of a stream of typed records."""
+    def wants(self) -> Column:
+        """Whether a record supplies one of the controller's readings."""
         wanted = supplies(*CONTROLLER_READINGS)
-        if self.store_mount is not None:
-            wanted &= describes_store(self.store_mount)
-        return closed_seconds(records, CONTROLLER_READINGS, self.lateness_s, wanted).select(*_SECOND_FIELDS)
+        return wanted if self.store_mount is None else wanted & describes_store(self.store_mount)
 
 
 STANDARD_INTAKE = Intake()
@@ -78,14 +76,19 @@ def start_monitor(
         issued = issue_orders(seconds.select(*_SECOND_FIELDS), law, saved_sizes=sizes)
         return issued.select(*ORDER_FIELDS, F.col("next_bytes").alias("state"), order_text().alias("message"))
 
+    def acting_seconds(records: DataFrame, wanted: Column) -> DataFrame:
+        closed = closed_seconds(records, CONTROLLER_READINGS, intake.lateness_s, wanted)
+        return closed.where(law.acts()).select(*_SECOND_FIELDS)
+
     routes = {"sec": HostMachine(resize, orders, options.checkpoint).advance}
     judged = judge_messages(messages, max_ahead_s=intake.max_ahead_s)
     if quarantine is None:
-        seconds = intake.close(valid_records(judged, strict=True)).where(law.acts())
-        return start_routed(options, seconds, routes)
+        records = valid_records(judged, strict=True)
+        return start_routed(options, acting_seconds(records, intake.wants()), routes)
 
-    shared = _shared_by_branches(judged.drop("dstypes", "dsnames", "interval_s"))
-    seconds = intake.close(shared.where(is_valid())).where(law.acts())
+    needed = (*MESSAGE_FIELDS, *READING_FIELDS, "reason", intake.wants().alias("wanted"))
+    shared = _shared_by_branches(judged.select(*needed))
+    seconds = acting_seconds(shared.where(is_valid()), F.col("wanted"))
     rejected = shared.where(~is_valid()).select(*MESSAGE_FIELDS, "reason")
     routes["reason"] = lambda batch, _batch_id: quarantine.append(batch)
     return start_routed(options, seconds.unionByName(rejected, allowMissingColumns=True), routes)

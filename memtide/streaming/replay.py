@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from memtide.functions.arithmetic import floor_div
 from memtide.functions.times import arrival_second, event_second
 from memtide.operators.decode import MESSAGE_RECORDS_SQL, is_valid, judge_messages
-from memtide.operators.readings import LAST_READINGS_SQL, TIMED_RECORDS_SQL
+from memtide.operators.lateness import ALLOWED_LATENESS_S
+from memtide.operators.readings import LAST_READINGS_SQL, TIMED_RECORDS_SQL, timed
 from memtide.session import work_folder
 from memtide.sources.dataset import read_records, read_table, spread_over_cores
 from memtide.sources.folders import Folder
@@ -55,7 +56,7 @@ def replay_windows(records: DataFrame, folder: str, deliveries: int = 8) -> tupl
     """Stream captured records into closed windows, in equal slices of their arrival time.
 
     Returns:
-        The table of closed windows, and for how many of them records came too late.
+        The table of closed windows, and the number of records that were dropped as late.
     """
     rows, first, last = _extent(records)
     delivery = floor_div(deliveries * (arrival_second() - first), last - first + 1)
@@ -65,9 +66,11 @@ def replay_windows(records: DataFrame, folder: str, deliveries: int = 8) -> tupl
         for number in range(deliveries):
             inbox.deliver(number)
             job.catch_up()
-    late_seconds = job.late_seconds()
-    logger.info("The replay dropped late records for %d closed host seconds", late_seconds)
-    return records.sparkSession.read.schema(windows.schema).parquet(table), late_seconds
+    closed = records.sparkSession.read.schema(windows.schema).parquet(table)
+    dropped = _count_dropped(records, closed)
+    if dropped:
+        logger.warning("The replay dropped %d of %d records as late", dropped, rows)
+    return closed, dropped
 
 
 def rehearse_restart(messages: DataFrame, folder: str) -> DataFrame:
@@ -109,6 +112,14 @@ def _extent(capture: DataFrame) -> tuple[int, int, int]:
     return rows, first or 0, last or 0
 
 
+def _count_dropped(records: DataFrame, closed: DataFrame) -> int:
+    """How many records belong to a second that has closed, but to none of its ``closed`` windows."""
+    seconds = timed(records).groupBy("sec").count()
+    due = seconds.where(F.col("sec") + ALLOWED_LATENESS_S < seconds.agg(F.max("sec")).scalar())
+    balance = due.select("count").union(closed.select(-F.col("records")))
+    return balance.agg(F.sum("count")).first()[0] or 0
+
+
 def _run_number(after_stop: Column) -> Column:
     return F.when(after_stop, 2).otherwise(1)
 

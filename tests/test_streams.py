@@ -174,11 +174,11 @@ def test_stream_settings_do_not_stay_in_the_session(spark, bench):
 
 def test_replay_drops_and_counts_records_for_closed_seconds(spark, tmp_path):
     on_time = [record("a", sec, "memory/free", sec) for sec in (10, 11, 12)]
-    stragglers = [record("a", sec, "memory/free", -sec, msg_time=moment(20)) for sec in (10, 11)]
+    stragglers = [record("a", sec, "memory/free", -sec, msg_time=moment(20)) for sec in (10, 10, 11)]
     records = frame(spark, [*on_time, *stragglers, record("b", 20, "cpu/user", 1)], "metric_records")
-    windows, late_seconds = replay_windows(records, str(tmp_path), deliveries=2)
+    windows, dropped = replay_windows(records, str(tmp_path), deliveries=2)
     assert tuples(windows.select("sec", "records", "free_bytes")) == [(10, 1, 10), (11, 2, -11), (12, 1, 12)]
-    assert late_seconds == 1
+    assert dropped == 2
 
 
 def test_ingest_lands_each_message_once_however_late_its_copy_comes(spark, bench):
