@@ -5,8 +5,9 @@ host's seconds. Three things keep the work near the number of real links:
 
 * Hosts that differ only in seconds nobody else has are alike to all others. One stands for them all,
   and the links among them are counted, not listed.
-* Hosts meet only on two shared seconds that stand close together in both their lists. One second
-  that the whole fleet shares therefore brings no hosts together.
+* A host is not looked for in its most crowded seconds, as long as these are too few for a link on
+  their own. So seconds that the whole fleet shares bring no hosts together. This is the prefix filter
+  of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning".
 * Hosts that meet in a crowd are compared in tiles, by many tasks.
 """
 
@@ -17,10 +18,6 @@ from memtide.operators.components import component_roots
 from memtide.operators.ordered import CHUNK_SECONDS, chunk_of
 from memtide.session import checkpointed, shuffle_width
 
-# If s shared seconds fill a third of two sorted lists, the s - 1 steps between them cover at most
-# 2 * (3s - 1) places in both lists together. So for some step, neither list advances more than 7.
-_REACH = 7
-
 _HOSTS_PER_TILE = 64
 
 
@@ -31,7 +28,7 @@ def group_by_overlap(events: DataFrame, span: int = CHUNK_SECONDS) -> DataFrame:
         Per host: its number of ``events`` and of direct ``links``, the least name in its group as
         ``group_host``, and ``group_size``.
     """
-    events = checkpointed(_with_shared_flag(checkpointed(events.select("host", "sec"))))
+    events = checkpointed(_with_crowds(checkpointed(events.select("host", "sec"))))
     hosts = checkpointed(_with_delegates(events))
     delegates = hosts.where(F.col("host") == F.col("delegate")).select("host", "events", "alike")
     links = checkpointed(_links(events.where("is_shared").join(delegates, "host"), span))
@@ -56,8 +53,10 @@ def _is_enough(shared: Column, events: Column) -> Column:
     return (shared >= 2) & (3 * shared >= events)
 
 
-def _with_shared_flag(events: DataFrame) -> DataFrame:
-    return events.join(events.groupBy("sec").agg((F.count("*") > 1).alias("is_shared")), "sec")
+def _with_crowds(events: DataFrame) -> DataFrame:
+    """Add the ``crowd``, which is the number of hosts that have the second, and if it ``is_shared``."""
+    crowds = events.groupBy("sec").agg(F.count("*").alias("crowd"))
+    return events.join(crowds, "sec").withColumn("is_shared", F.col("crowd") > 1)
 
 
 def _with_delegates(events: DataFrame) -> DataFrame:
@@ -79,9 +78,9 @@ def _with_delegates(events: DataFrame) -> DataFrame:
 def _links(events: DataFrame, span: int) -> DataFrame:
     """The linked delegates ``a`` and ``b``, with the number of hosts that each stands for."""
     by_chunk = events.groupBy("host", "events", "alike", chunk_of(F.col("sec"), span).alias("chunk"))
-    chunks = checkpointed(by_chunk.agg(F.sort_array(F.collect_list("sec")).alias("secs")))
+    chunks = by_chunk.agg(F.collect_list("sec").alias("secs"))
     return (
-        _candidates(_close_pairs(chunks))
+        _candidates(_telling_seconds(events))
         .join(_as_side(chunks, "a"), "a")
         .join(_as_side(chunks, "b"), ["b", "chunk"])
         .groupBy("a", "b", "a_alike", "b_alike", F.greatest("a_events", "b_events").alias("events"))
@@ -96,32 +95,29 @@ def _as_side(hosts: DataFrame, side: str) -> DataFrame:
     return hosts.withColumnsRenamed({"host": side, **details})
 
 
-def _close_pairs(chunks: DataFrame) -> DataFrame:
-    """Each second of a host, ``early``, together with each of its next ``_REACH`` seconds, ``late``."""
-    next_chunks = Window.partitionBy("host").orderBy("chunk").rowsBetween(1, _REACH)
-    heads = F.collect_list(F.slice("secs", 1, _REACH)).over(next_chunks)
-    beyond = chunks.select("host", "chunk", F.sort_array(F.flatten(heads)).alias("beyond"))
-    following = F.slice(F.concat(F.slice("secs", F.col("index") + 2, _REACH), "beyond"), 1, _REACH)
-    return (
-        chunks.join(beyond, ["host", "chunk"])
-        .select("*", F.posexplode("secs").alias("index", "early"))
-        .select("host", "events", "early", F.explode(following).alias("late"))
-    )
+def _telling_seconds(events: DataFrame) -> DataFrame:
+    """The events whose host has enough seconds for a link that are at least as crowded.
 
-
-def _candidates(pairs: DataFrame) -> DataFrame:
-    """The hosts ``a`` < ``b`` of comparable size that hold the same close pair of seconds."""
-    meeting = ["early", "late"]
-    crowds = pairs.groupBy(*meeting).count().where(F.col("count") > 1)
-    crowded = pairs.join(crowds, meeting)
-    tiles = F.ceil(F.col("count") / _HOSTS_PER_TILE)
-    in_own_tile = crowded.withColumn("tile", F.pmod(F.xxhash64("host"), tiles))
-    in_every_tile = crowded.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    The least crowded second that two linked hosts share is such a one for both of them.
+    """
+    # Crowds of different sizes add up to at most all n events, so a host meets fewer than sqrt(2n) sizes.
+    as_crowded = F.sum("count").over(Window.partitionBy("host").orderBy(F.desc("crowd")))
+    sizes = events.groupBy("host", "events", "crowd").count().withColumn("as_crowded", as_crowded)
+    telling = sizes.where(_is_enough(F.col("as_crowded"), F.col("events")))
+    return events.join(telling, ["host", "crowd"], "left_semi")
+
+
+def _candidates(events: DataFrame) -> DataFrame:
+    """The hosts ``a`` < ``b`` of comparable size that have one of these events in the same second."""
+    events = checkpointed(events.select("host", "events", "sec", "crowd"))
+    tiles = F.ceil(F.col("crowd") / _HOSTS_PER_TILE)
+    in_own_tile = events.withColumn("tile", F.pmod(F.xxhash64("host"), tiles))
+    in_every_tile = events.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     # A tile yields far more rows than it holds, so its tasks are not left to be merged by size.
     return (
         _as_side(in_own_tile, "a")
-        .repartition(shuffle_width(pairs.sparkSession), *meeting, "tile")
-        .join(_as_side(in_every_tile, "b").hint("merge"), [*meeting, "tile"])
+        .repartition(shuffle_width(events.sparkSession), "sec", "tile")
+        .join(_as_side(in_every_tile, "b").hint("merge"), ["sec", "tile"])
         .where(F.col("a") < F.col("b"))
         .where(_is_enough(F.least("a_events", "b_events"), F.greatest("a_events", "b_events")))
         .select("a", "b")

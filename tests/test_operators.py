@@ -147,7 +147,7 @@ def test_overlap_groups_equal_a_comparison_of_all_hosts(spark, span):
     hosts = {f"random-{index}": set(rng.sample(range(90), rng.randint(1, 24))) for index in range(70)}
     hosts |= {f"clone-{index}": {200, 210, 220, 1000 + index} for index in range(30)}
     hosts |= {f"crowd-{index}": {300, 301, 2000 + index, 2001 + index} for index in range(140)}
-    # Two shared seconds as far apart as a link allows, and a third host that just misses one.
+    # Exactly as many shared seconds as a link needs, and a third host that just misses one.
     hosts |= {"far-a": {400, 401, 403, 405, 407, 420}, "far-b": {400, 402, 404, 406, 408, 420}}
     hosts["far-c"] = set(range(401, 414))
     links = [
@@ -162,3 +162,12 @@ def test_overlap_groups_equal_a_comparison_of_all_hosts(spark, span):
     ]
     events = frame(spark, [(host, sec) for host in hosts for sec in hosts[host]], "host STRING, sec BIGINT")
     assert tuples(group_by_overlap(events, span)) == ordered(expected)
+
+
+def test_seconds_that_all_hosts_share_make_no_pairs(spark):
+    """Neighbours share four seconds two by two, and all 20,000 hosts share three. No two are alike."""
+    fleet_wide, with_partner = "array(-1, -2, -3)", "sequence(id DIV 2 * 4, id DIV 2 * 4 + 3)"
+    with_neighbours, alone = "array(id + 100000, id + 100001)", "sequence(id * 9 + 200000, id * 9 + 200005)"
+    secs = f"explode(concat({fleet_wide}, {with_partner}, {with_neighbours}, {alone})) AS sec"
+    groups = group_by_overlap(spark.range(20_000).selectExpr("string(id) AS host", secs))
+    assert tuples(groups.groupBy("events", "links", "group_size").count()) == [(15, 1, 2, 20_000)]
