@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from memtide.functions.records import ALL_READINGS, or_absent, used_share
 from memtide.operators.lateness import ALLOWED_LATENESS_S
+from memtide.operators.ordered import CHUNK_SECONDS, chunk_of
 from memtide.operators.readings import FREE_MEMORY_SQL, RECORDED_SECONDS_SQL
 from memtide.session import work_folder
 from memtide.settings import STANDARD, ControlSettings
@@ -27,7 +28,7 @@ def slide_utilisation(
     sliding = F.window("window", f"{length_s} seconds", f"{every_s} seconds", f"{offset_s} seconds")
     utilisation = used_share(settings.total_bytes)
     return (
-        closed_free_memory(records)
+        _neighbours_together(closed_free_memory(records))
         .groupBy("host", sliding)
         .agg(
             F.count("*").alias("readings"),
@@ -46,7 +47,7 @@ def detect_silences(records: DataFrame, patience_s: int = 30) -> DataFrame:
     """
     stretch = F.session_window("second_end", f"{patience_s} seconds")
     return (
-        closed_seconds(records)
+        _neighbours_together(closed_seconds(records))
         .select("host", "sec", F.window_time("window").alias("second_end"))
         .groupBy("host", stretch)
         .agg(
@@ -70,6 +71,11 @@ def silent_hosts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain_to_table(silences, work_folder(spark, "silences"))
 
 
+def _neighbours_together(seconds: DataFrame) -> DataFrame:
+    """Gather each chunk of a host's seconds, so that they combine before they meet in a longer window."""
+    return seconds.repartition("host", chunk_of(F.col("sec"), CHUNK_SECONDS))
+
+
 # What follows states the same results in plain DuckDB SQL, for the tests to compare with.
 
 SLIDING_UTILISATION_STREAM_SQL = f"""
