@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from memtide.functions.arithmetic import clamp, positive_or
 from memtide.functions.records import describes_store, is_complete
 from memtide.models.history import in_gib, training_cut
+from memtide.operators.lookup import join_by_host
 from memtide.operators.ordered import Nearby, with_nearby
 from memtide.operators.readings import controller_readings
 from memtide.session import checkpointed
@@ -43,8 +44,7 @@ def recommend_gains(
     """
     readings = checkpointed(controller_readings(records.where(describes_store())).where(is_complete()))
     steps = (
-        _steps(readings)
-        .join(profiles.select("host", *_CLASS), "host", "left")
+        join_by_host(_steps(readings), profiles.select("host", *_CLASS))
         .withColumns({limit: positive_or(F.col(limit), getattr(settings, limit)) for limit in _CLASS})
         .withColumn("held_out", F.col("sec") >= training_cut(readings))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memtide.operators.components import component_roots
+from memtide.operators.lookup import join_by_host
 from memtide.operators.ordered import CHUNK_SECONDS, chunk_of
 from memtide.session import checkpointed, shuffle_width
 
@@ -31,7 +32,7 @@ def group_by_overlap(events: DataFrame, span: int = CHUNK_SECONDS) -> DataFrame:
     events = checkpointed(_with_crowds(checkpointed(events.select("host", "sec"))))
     hosts = checkpointed(_with_delegates(events))
     delegates = hosts.where(F.col("host") == F.col("delegate")).select("host", "events", "alike")
-    links = checkpointed(_links(events.where("is_shared").join(delegates, "host"), span))
+    links = checkpointed(_links(join_by_host(events.where("is_shared"), delegates).dropna(), span))
 
     roots = component_roots(links).withColumnRenamed("node", "delegate")
     outside = (
@@ -104,7 +105,8 @@ def _telling_seconds(events: DataFrame) -> DataFrame:
     as_crowded = F.sum("count").over(Window.partitionBy("host").orderBy(F.desc("crowd")))
     sizes = events.groupBy("host", "events", "crowd").count().withColumn("as_crowded", as_crowded)
     telling = sizes.where(_is_enough(F.col("as_crowded"), F.col("events")))
-    return events.join(telling, ["host", "crowd"], "left_semi")
+    limits = telling.groupBy("host").agg(F.max("crowd").alias("largest_crowd"))
+    return join_by_host(events, limits).where(F.col("crowd") <= F.col("largest_crowd"))
 
 
 def _candidates(events: DataFrame) -> DataFrame:

@@ -46,11 +46,6 @@ def free_memory(records: DataFrame) -> DataFrame:
     return seconds.where(is_usable("free_bytes"))
 
 
-def with_rack(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add each host's ``rack``, which is ``unknown`` where the inventory does not tell."""
-    return rows.join(profiles.select("host", "rack"), "host", "left").fillna("unknown", "rack")
-
-
 # What follows states the same results in plain DuckDB SQL, for the tests to compare with.
 
 TIMED_RECORDS_SQL = """

@@ -17,6 +17,7 @@ from memtide.operators.controller import (
     issue_orders,
 )
 from memtide.operators.decode import MESSAGE_RECORDS_SQL, decode, is_valid, judge_messages
+from memtide.operators.lookup import join_by_host
 from memtide.operators.readings import per_second
 from memtide.session import checkpointed, work_folder
 from memtide.settings import STANDARD, ControlSettings
@@ -89,9 +90,9 @@ def continue_monitor(
         sizes.write(initial_sizes.withColumns({"signals": int64(0), "outcome": F.lit("kept")}), version=0)
     saved, run_id = sizes.read(), (sizes.version or 0) + 1
 
+    seconds = _seconds_of_valid(messages, Quarantine(f"{output}/quarantine"))
     new_seconds = (
-        _seconds_of_valid(messages, Quarantine(f"{output}/quarantine"))
-        .join(saved.select("host", "last_sec"), "host", "left")
+        join_by_host(seconds, saved.select("host", "last_sec"))
         .where(F.isnull("last_sec") | (F.col("sec") > F.col("last_sec")))
         .drop("last_sec")
     )

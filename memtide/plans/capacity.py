@@ -7,6 +7,7 @@ from memtide.functions.control_law import ControlLaw
 from memtide.functions.records import STORE_MOUNT, describes_store, is_usable, supplies
 from memtide.functions.times import HOUR, MINUTE, period_start
 from memtide.operators.controller import RECORDED_ORDERS_SQL, orders_from_records, size_shrank, trace_sizes
+from memtide.operators.lookup import with_rack
 from memtide.operators.ordered import with_next_second
 from memtide.operators.readings import (
     LAST_READINGS_SQL,
@@ -14,7 +15,6 @@ from memtide.operators.readings import (
     TIMED_RECORDS_SQL,
     per_second,
     timed,
-    with_rack,
 )
 from memtide.session import work_folder
 from memtide.settings import STANDARD, ControlSettings
@@ -78,7 +78,7 @@ def sum_rack_capacity(
         .agg(F.max_by("next_bytes", "sec").alias("size"))
     )
     return (
-        with_rack(minutes, profiles)
+        with_rack(minutes, profiles, "minute_sec")
         .groupBy("rack", "minute_sec")
         .agg(
             F.count("*").alias("hosts"),

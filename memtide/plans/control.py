@@ -30,6 +30,7 @@ from memtide.operators.controller import (
     size_changed,
     trace_sizes,
 )
+from memtide.operators.lookup import join_by_host
 from memtide.operators.readings import (
     RECORDED_SECONDS_SQL,
     TIMED_RECORDS_SQL,
@@ -97,7 +98,7 @@ def order_within_host_limits(
         "total_bytes": positive_or(total, settings.total_bytes),
         "quota_bytes": floor_to(positive_or(quota, settings.quota_bytes), settings.block_bytes),
     }
-    listed = controller_readings(records).join(profiles.select("host", *limits), "host", "left")
+    listed = join_by_host(controller_readings(records), profiles.select("host", *limits))
     law = replace(ControlLaw.of(settings), total_bytes=total, quota_bytes=quota)
     orders = issue_orders(listed.withColumns(limits), law, keys=("host", *limits))
     return orders.select("host", "sec", "quota_bytes", "next_bytes", "evict_bytes")

@@ -6,14 +6,9 @@ from pyspark.sql import functions as F
 from memtide.functions.arithmetic import floor_div
 from memtide.functions.records import is_usable
 from memtide.functions.times import HOUR, MINUTE, enclosing_periods, period_start
+from memtide.operators.lookup import with_rack
 from memtide.operators.ordered import Nearby, with_nearby
-from memtide.operators.readings import (
-    FREE_MEMORY_SQL,
-    RECORDED_SECONDS_SQL,
-    controller_readings,
-    free_memory,
-    with_rack,
-)
+from memtide.operators.readings import FREE_MEMORY_SQL, RECORDED_SECONDS_SQL, controller_readings, free_memory
 from memtide.session import work_folder
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import read_profiles, read_records

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memtide.operators.lookup import with_rack
 from memtide.operators.ordered import Measure, collapse_runs, with_preceding
 from memtide.operators.overlap import group_by_overlap
-from memtide.operators.readings import FREE_MEMORY_SQL, free_memory, with_rack
+from memtide.operators.readings import FREE_MEMORY_SQL, free_memory
 from memtide.session import checkpointed
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import read_profiles, read_records
@@ -36,7 +37,7 @@ def find_rack_peaks(episodes: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Only the seconds at which episodes start and end are visited, however long they last.
     """
-    located = checkpointed(with_rack(episodes.select("host", "start_sec", "end_sec"), profiles))
+    located = checkpointed(with_rack(episodes.select("host", "start_sec", "end_sec"), profiles, "start_sec"))
     edges = F.stack(F.lit(2), "start_sec", F.lit(1), F.col("end_sec") + 1, F.lit(-1))
     changes = (
         located.select("rack", edges.alias("sec", "change"))

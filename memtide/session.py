@@ -59,6 +59,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the size that Spark knows for ``frame`` lies within the session's broadcast threshold."""
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, or one per core if none is configured."""
     configured = spark.conf.get(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memtide.functions.records import POSITION
-from memtide.functions.times import arrival_second, utc_date
+from memtide.functions.times import HOUR, arrival_second, period_start, utc_date
 from memtide.sources.schemas import MESSAGE, ORDER
 from memtide.sources.tables import Table
 
@@ -44,6 +44,7 @@ def orders_table(path: str) -> Table:
 
 
 def by_day(rows: DataFrame, date_column: str, second: str = "sec") -> DataFrame:
-    """Add the UTC date of the column ``second``, and gather each day's hosts into a few even files."""
-    layout = {date_column: utc_date(F.col(second)), "_shard": F.pmod(F.xxhash64("host"), _SHARDS_PER_DAY)}
+    """Add the UTC date of the column ``second``, and gather each day's rows into a few even files."""
+    shard = F.pmod(F.xxhash64("host", period_start(second, HOUR)), _SHARDS_PER_DAY)
+    layout = {date_column: utc_date(F.col(second)), "_shard": shard}
     return rows.withColumns(layout).hint("rebalance", *layout).drop("_shard")

@@ -35,6 +35,18 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark, request):
+    """A function that changes a setting of the session until the end of the test."""
+
+    def change(key, value):
+        before = spark.conf.get(key, None)
+        request.addfinalizer(lambda: spark.conf.unset(key) if before is None else spark.conf.set(key, before))
+        spark.conf.set(key, value)
+
+    return change
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

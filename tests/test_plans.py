@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from memtide.functions.control_law import ControlLaw
 from memtide.operators.controller import trace_sizes
 from memtide.operators.lateness import measure_lateness
+from memtide.operators.lookup import join_by_host
 from memtide.operators.ordered import Nearby, with_nearby
 from memtide.settings import STANDARD
 from tests.support import QUERIES
@@ -23,23 +24,6 @@ def final_plan(result):
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
-@pytest.fixture
-def long_plan_lines(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    yield
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
-
-
-@pytest.fixture
-def eight_fixed_tasks(spark):
-    width = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", 8)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.set("spark.sql.shuffle.partitions", width)
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -57,8 +41,8 @@ def test_no_python_and_no_join_without_a_key(spark, small_dir, name):
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plan)
 
 
-@pytest.mark.usefixtures("long_plan_lines")
-def test_orders_come_from_one_pruned_and_filtered_scan(spark, small_dir):
+def test_orders_come_from_one_pruned_and_filtered_scan(spark, small_dir, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
     plan = final_plan(QUERIES["eviction_signals"](spark, small_dir))
     (scan,) = [line for line in plan.splitlines() if "FileScan" in line]
     assert "EqualTo(plugin,memory)" in scan
@@ -77,17 +61,20 @@ def test_top_hosts_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-@pytest.mark.usefixtures("eight_fixed_tasks")
 @pytest.mark.parametrize(
     "operator",
     [
         lambda rows: trace_sizes(rows, ControlLaw.of(STANDARD)).where("next_bytes >= 0"),
         lambda rows: with_nearby(rows, ["host"], {"low": Nearby(F.min("sec"), -5, 5)}).where("low >= 0"),
         lambda rows: measure_lateness(rows).where("newest_sec >= 0"),
+        lambda rows: join_by_host(rows, rows.groupBy("host").count()).where("count > sec"),
     ],
-    ids=["controller", "nearby", "lateness"],
+    ids=["controller", "nearby", "lateness", "lookup"],
 )
-def test_one_host_on_one_partition_is_spread_over_all_tasks(spark, operator):
+def test_one_host_on_one_partition_is_spread_over_all_tasks(spark, configure, operator):
+    configure("spark.sql.shuffle.partitions", 8)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = spark.range(1_000_000, numPartitions=2).selectExpr(
         "IF(id < 0, 'other', 'busy') AS host",
         "int(id < 0) AS msg_partition",

@@ -26,6 +26,14 @@ def test_with_too_many_suspects_to_broadcast(spark, awkward_dir, monkeypatch, na
     assert_same(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))
 
 
+@pytest.mark.parametrize(
+    "name", ["eviction_signals_host_limits", "monitor_incremental_upsert", "rack_store_capacity"]
+)
+def test_with_too_many_hosts_to_broadcast(spark, awkward_dir, configure, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_same(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_queries_without_sql_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from memtide.session import checkpointed, shared_folder
+from memtide.session import checkpointed, fits_broadcast, shared_folder
 from memtide.sources.tables import HostState, Table
 from tests.support import frame, moment, tuples
 
@@ -70,6 +70,11 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_only_tables_of_a_known_small_size_fit_a_broadcast(spark):
+    assert fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(spark.range(2**62))
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
