@@ -18,8 +18,9 @@ def as_text(payload: str = "msg_value") -> Column:
 
 def record_line() -> Column:
     """A record as a line: every field followed by a comma, nulls spelled out, nothing quoted."""
-    fields = [F.coalesce(F.col(field).cast("string"), F.lit("null")) for field in RECORD_FIELDS]
-    return F.concat_ws(",", *fields, F.lit(""))
+    texts = {field: F.col(field).cast("string") for field in RECORD_FIELDS}
+    texts["interval_s"] = _fewest_digits(F.col("interval_s"))
+    return F.concat_ws(",", *(F.coalesce(text, F.lit("null")) for text in texts.values()), F.lit(""))
 
 
 def record_json() -> Column:
@@ -64,6 +65,18 @@ def probe_number(text: Column) -> Column:
     return _captured_number(text, rf"\A{PROBE_PREFIX}([0-9]{{1,18}})\z")
 
 
+def _fewest_digits(number: Column) -> Column:
+    """A double as text. Java 17 spells some, such as 2e23, with more digits than it takes to tell them."""
+    text = number.cast("string")
+    shorter = []
+    for decimals in (14, 15, 16):
+        padded = F.format_string(f"%.{decimals}e", number)
+        trimmed = F.regexp_replace(padded, r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")
+        shorter.append(F.when(padded.cast("double") == number, trimmed))
+    is_long = text.contains("E") & (F.length(text) > 17)
+    return F.when(is_long, F.coalesce(*shorter, text)).otherwise(text)
+
+
 def _captured_number(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("bigint")
 

@@ -111,6 +111,22 @@ def test_line_has_a_comma_after_every_field_and_no_quoting(spark):
     ]
 
 
+def test_line_spells_an_interval_with_the_fewest_digits(spark):
+    spellings = {
+        0.0: "0.0",
+        0.001: "0.001",
+        5e-4: "5.0E-4",
+        1 / 3: "0.3333333333333333",
+        2.0**30: "1.073741824E9",
+        2.0**60: "1.152921504606847E18",
+        -2e23: "-2.0E23",
+        1e-7 / 3: "3.3333333333333334E-8",
+    }
+    rows = [{**SOUND, "msg_offset": offset, "interval_s": value} for offset, value in enumerate(spellings)]
+    lines = by_offset(frame(spark, rows, "metric_records"), record_line())
+    assert [line.split(",")[4] for line in lines] == list(spellings.values())
+
+
 @pytest.mark.parametrize("dataset", ["awkward_dir", "medium_dir"])
 def test_rejected_messages_are_those_that_sql_finds_invalid(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
