@@ -25,7 +25,8 @@ def start_probe(
     """Start publishing the numbers from 0 up to ``count``, or without end.
 
     A pause of 0 publishes as fast as the cluster can, and a given ``count`` then in one micro-batch.
-    After a restart from the same checkpoint the numbers go on where they stopped.
+    After a restart with the same checkpoint, count and pause the numbers go on where they stopped.
+    Another count or pause begins a new run at 0, since micro-batches would no longer line up.
     """
     per_batch = _messages_per_batch(count, pause_ms)
     source = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", per_batch)
@@ -37,7 +38,8 @@ def start_probe(
         if batch_id < _batches(count, pause_ms):
             topic.publish(batch, batch_id)
 
-    options = StreamOptions(checkpoint, per_batch * pause_ms, drain=count is not None and not pause_ms)
+    run = f"{checkpoint}/{'endless' if count is None else count}-every-{pause_ms}ms"
+    options = StreamOptions(run, per_batch * pause_ms, drain=count is not None and not pause_ms)
     return options.start(numbers.select(probe_text(F.col("value")).alias("message")), publish)
 
 

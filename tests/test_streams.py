@@ -236,15 +236,36 @@ def test_sliding_window_is_appended_once_when_it_closes(bench):
     assert starts(record("b", 22, "cpu/user", 1)) == [(0, 1), (7, 1)]
 
 
-def test_probe_keeps_its_pace_and_resumes_its_count(spark, bench):
+def test_probe_keeps_its_pace(spark, bench):
     started = time.monotonic()
     run_probe(spark, bench.outbox, bench.drain.checkpoint, count=4)
     assert time.monotonic() - started >= 1
+    assert bench.texts() == [f"Element - {number}" for number in range(4)]
+
+
+def test_probe_resumes_its_count_after_a_failure_and_adds_nothing_once_done(spark, bench, monkeypatch):
+    publish = FolderTopic.publish
+
+    def fail_after_third(topic, batch, batch_id):
+        publish(topic, batch, batch_id)
+        if batch_id == 2:
+            raise OSError("the machine is gone")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(FolderTopic, "publish", fail_after_third)
+        run_probe(spark, bench.outbox, bench.drain.checkpoint, count=6)
     for _ in range(2):
         run_probe(spark, bench.outbox, bench.drain.checkpoint, count=6)
         assert bench.texts() == [f"Element - {number}" for number in range(6)]
 
 
+@pytest.mark.parametrize("pause_ms", [0, 200])
+def test_probe_with_another_count_begins_a_whole_new_run(spark, bench, pause_ms):
+    for count in (2, 4):
+        run_probe(spark, bench.outbox, bench.drain.checkpoint, count, pause_ms)
+    assert bench.texts() == [f"Element - {number}" for number in (0, 0, 1, 1, 2, 3)]
+
+
 def test_probe_without_a_count_runs_until_it_is_stopped(spark, bench):
     with start_probe(spark, bench.outbox, bench.drain.checkpoint, pause_ms=50) as job:
         deadline = time.monotonic() + 60
