@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(
@@ -71,3 +72,12 @@ def shuffle_width(spark: SparkSession) -> int:
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
     ) or spark.conf.get("spark.sql.shuffle.partitions", None)
     return int(configured or spark.sparkContext.defaultParallelism)
+
+
+def splittable(frame: DataFrame) -> DataFrame:
+    """``frame`` with its partitioning forgotten.
+
+    Spark splits a hot key of a join only if both sides are shuffled for that join, which it would
+    spare a side that was just grouped by the same key.
+    """
+    return frame.select(F.inline(F.array(F.struct("*"))))
