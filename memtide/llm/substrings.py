@@ -103,7 +103,8 @@ class _Block:
         ids, counts = docs.field("doc_id").cast(pa.int64()), self.words.counts
         self.owners = np.repeat(ids.fill_null(0).to_numpy(), counts)
         ends = np.where(ids.is_valid().to_numpy(zero_copy_only=False), self.words.offsets[1:], 0)
-        self.candidates = np.flatnonzero(np.arange(len(self.words)) + length <= np.repeat(ends, counts))
+        self.words_left = np.repeat(ends, counts) - np.arange(len(self.words))
+        self.candidates = np.flatnonzero(self.words_left >= length)
 
     def mask(self) -> np.ndarray:
         """For each word, whether a candidate starts there."""
@@ -138,7 +139,7 @@ class _Block:
     def extend(self, length: int) -> None:
         """Go on to the windows of ``length`` that both begin and end with a candidate."""
         mask, step = self.mask(), length - self.length
-        self.candidates = np.flatnonzero(mask[:-step] & mask[step:])
+        self.candidates = np.flatnonzero(mask[:-step] & mask[step:] & (self.words_left[:-step] >= length))
         self.hashes, self.length = extend_windows(self.hashes, self.length, length), length
 
 
