@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -93,7 +94,8 @@ class _Block:
     """Some documents, and the windows of one length in them that may still repeat."""
 
     def __init__(self, rows: pa.Table, length: int):
-        docs = rows["doc"].combine_chunks()
+        # Each level must see the words at the same places, in whatever order the rows arrive.
+        self.docs = docs = rows["doc"].combine_chunks().take(_stable_order(rows["doc"]))
         self.number = rows["block"][0].as_py()
         self.texts = docs.field("text").cast(pa.large_binary()).fill_null(b"").to_pylist()
         self.words = Words(self.texts)
@@ -220,7 +222,12 @@ def _cut(rows: pa.Table, answers: pa.Table, window: int, schema: pa.Schema) -> p
 
     spans = pa.StructArray.from_arrays([firsts - words.offsets[text_of], ends - firsts], ["first_word", "n_words"])
     columns = [words.counts, run_sums(ends - firsts, spans_from), pa.ListArray.from_arrays(spans_from, spans)]
-    return pa.table([*columns, kept], schema=schema).add_column(0, "doc", rows["doc"])
+    return pa.table([*columns, kept], schema=schema).add_column(0, "doc", block.docs)
+
+
+def _stable_order(docs: pa.ChunkedArray) -> pa.Array:
+    keys = pa.table({name: pc.struct_field(docs, name) for name in ("doc_id", "text")})
+    return pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
 
 
 def _pack(values: np.ndarray, firsts: np.ndarray) -> list[bytes]:
