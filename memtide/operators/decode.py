@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from memtide.functions.arrays import let
 from memtide.functions.records import POSITION
 from memtide.functions.reuse import reused
 from memtide.functions.times import arrival_second, event_second
@@ -17,6 +18,8 @@ _JSON_OBJECT = (
 )
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_FIRST_NUMBER = r'("values"\s*:\s*\[\s*)(-?[0-9][-+.0-9eE]*)'
+
 # Why a message is rejected when a field of its record comes out null.
 _FAULTS = {
     "metric_value": "values does not start with a number",
@@ -48,7 +51,7 @@ def judge_messages(
     first_object = F.from_json(after_bracket, _JSON_OBJECT.format(number="DOUBLE"), _STANDARD_JSON)
     typed = messages.select(*MESSAGE_FIELDS, _unpacked_once(first_object)).select(
         *MESSAGE_FIELDS,
-        _truncated(F.get("values", 0)).alias("metric_value"),
+        _first_value().alias("metric_value"),
         F.get("dstypes", 0).alias("dstypes"),
         F.get("dsnames", 0).alias("dsnames"),
         _whole_second_ms(F.col("time")).alias("time_ms"),
@@ -139,10 +142,33 @@ def _labels() -> list[Column | str]:
     return ["host", "plugin", "plugin_instance", F.col("type").alias("metric_type"), "type_instance"]
 
 
-def _truncated(number_text: Column) -> Column:
+@reused
+def _first_value() -> Column:
+    """The first of ``values``, cut toward zero.
+
+    The JSON parser rounds a decimal to a double. That can change its whole part only if the double has
+    no fraction left, and just then the number is read again as it was written.
+    """
+    parsed = F.get("values", 0)
+    number = parsed.try_cast("double")
+    quoted = F.regexp_replace(F.substr(as_text(), F.lit(2)), _FIRST_NUMBER, '$1"$2"')
+
+    def exactly(written: Column) -> Column:
+        return _whole_part(F.when(written.try_cast("double") == number, written).otherwise(parsed))
+
     # A failed cast costs an exception, so fractions do not try the integer cast first.
-    exact = F.when(~number_text.contains("."), number_text).try_cast("bigint")
-    return F.coalesce(exact, number_text.try_cast("double").try_cast("bigint"))
+    integer = F.when(~parsed.contains("."), parsed).try_cast("bigint")
+    reread = F.when(number == F.rint(number), let(F.get_json_object(quoted, "$.values[0]"), exactly))
+    return F.coalesce(integer, reread, F.when(F.abs(number) < 2.0**63, number).try_cast("bigint"))
+
+
+def _whole_part(decimal: Column) -> Column:
+    """The digits before the point once the exponent has moved it, or null if they exceed 64 bits."""
+    pattern = r"^(-?)([0-9]+)\.?([0-9]*)(?:[eE]([-+]?[0-9]{1,4}))?$"
+    sign, whole, fraction, exponent = (F.regexp_extract(decimal, pattern, group) for group in range(1, 5))
+    digits = F.length(whole) + F.when(exponent == "", 0).otherwise(exponent.cast("int"))
+    kept = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), digits, "0"))
+    return F.when(whole != "", kept).try_cast("bigint")
 
 
 def _finite(number_text: Column) -> Column:

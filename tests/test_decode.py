@@ -41,6 +41,23 @@ def test_first_value_is_truncated_and_integers_stay_exact(spark):
     assert by_offset(decoded, "metric_value") == list(values.values())
 
 
+def test_decimals_are_cut_as_written_and_not_as_their_nearest_double(spark):
+    values = {
+        "5686245888.9999999": 5686245888,
+        "-0.99999999999999999999": 0,
+        "9007199254740993.0": 9007199254740993,
+        "9.007199254740993e15": 9007199254740993,
+        "-90071992547409939E-1": -9007199254740993,
+        "0.0000000000000000000000000000012e+31": 12,
+        "9223372036854775807.9": 2**63 - 1,
+        "1e-99999": 0,
+    }
+    numbers = [*values, "9223372036854775808", "9223372036854775808.0", "1e400"]
+    with_decoy = json.dumps([{"meta": {"values": [0.5]}} | json_object(SOUND)])
+    payloads = [with_decoy.replace("[42]", f"[ {number}, 7]") for number in numbers]
+    assert by_offset(decode(topic_of(spark, payloads)), "metric_value") == list(values.values())
+
+
 def test_time_is_cut_to_whole_seconds(spark):
     decoded = decode(topic_of(spark, [payload(time=1467000000.987), payload(time=-1.5)]))
     assert by_offset(decoded, "time_ms") == [1467000000000, -1000]
