@@ -5,12 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from memtide.functions.arithmetic import floor_to
 from memtide.operators.ordered import Measure, measure_values, merge_measures
+from memtide.session import checkpointed
 
 # Blocks of level n are 16**n seconds long and start at a multiple of their length.
 _FAN_OUT = 16
 _TOP_LEVEL = 11
 
+# The blocks of this level, 4,096 seconds each, are the chunks for which all longer ones are merged.
+_CHUNK_LEVEL = 3
+
 # Later than any timestamp: the end of an interval that is still open.
 END_OF_TIME = _FAN_OUT**_TOP_LEVEL
 
@@ -22,18 +27,22 @@ def aggregate_covering(
 
     Seconds are never paired with intervals. Every interval is tiled with a few aligned blocks, the
     measures are aggregated per block, and a second merges the one block it lies in on each level.
-    Seconds that no interval covers give no row.
+    The long blocks, which all seconds share, are merged once per chunk of seconds beforehand, so no key
+    of a join holds more seconds than a chunk. Seconds that no interval covers give no row.
     """
-    merged = merge_measures(measures)
+    merged, sec, level = merge_measures(measures), F.col("sec"), F.col("level")
     valued = intervals.select("start_sec", "end_sec", *measure_values(measures))
-    blocks = _tiles(valued).groupBy("level", "block").agg(*merged)
-    return (
-        seconds.select("sec", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))).alias("level"))
-        .withColumn("block", _block_of(F.col("sec")))
-        .join(blocks, ["level", "block"])
-        .groupBy("sec")
-        .agg(*merged)
-    )
+    blocks = checkpointed(_tiles(valued).groupBy("level", "block").agg(*merged))
+
+    def look_up(points: DataFrame, lowest: int, highest: int, among: DataFrame) -> DataFrame:
+        on_levels = points.select(sec, F.explode(F.sequence(F.lit(lowest), F.lit(highest))).alias("level"))
+        found = on_levels.withColumn("block", _block_of(sec)).join(among, ["level", "block"])
+        return found.groupBy(sec).agg(*merged)
+
+    chunks = seconds.select(floor_to(sec, _FAN_OUT**_CHUNK_LEVEL).alias("sec")).distinct()
+    resolved = look_up(chunks, _CHUNK_LEVEL, _TOP_LEVEL, blocks).withColumn("level", F.lit(_CHUNK_LEVEL))
+    short = blocks.where(level < _CHUNK_LEVEL).unionByName(resolved.withColumn("block", _block_of(sec)).drop(sec))
+    return look_up(seconds, 0, _CHUNK_LEVEL, short)
 
 
 def _block_of(second: Column) -> Column:

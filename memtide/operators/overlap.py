@@ -8,7 +8,8 @@ host's seconds. Three things keep the work near the number of real links:
 * A host is not looked for in its most crowded seconds, as long as these are too few for a link on
   their own. So seconds that the whole fleet shares bring no hosts together. This is the prefix filter
   of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning".
-* Hosts that meet in a crowd are compared in tiles, by many tasks.
+* Hosts are dealt into blocks by their least crowded second, and two blocks that meet make a tile. Its
+  pairs exist only inside its task, which passes on a count per host and edges between groups.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,13 +17,13 @@ from pyspark.sql import functions as F
 
 from memtide.operators.components import component_roots
 from memtide.operators.lookup import join_by_host
-from memtide.operators.ordered import CHUNK_SECONDS, chunk_of
-from memtide.session import checkpointed, shuffle_width
+from memtide.session import checkpointed, shuffle_width, splittable
 
-_HOSTS_PER_TILE = 64
+HOSTS_PER_BLOCK = 256
+_BLOCKS_PER_SLICE = 64
 
 
-def group_by_overlap(events: DataFrame, span: int = CHUNK_SECONDS) -> DataFrame:
+def group_by_overlap(events: DataFrame, block_hosts: int = HOSTS_PER_BLOCK) -> DataFrame:
     """Group the hosts of distinct (``host``, ``sec``) rows by chains of links.
 
     Returns:
@@ -32,14 +33,26 @@ def group_by_overlap(events: DataFrame, span: int = CHUNK_SECONDS) -> DataFrame:
     events = checkpointed(_with_crowds(checkpointed(events.select("host", "sec"))))
     hosts = checkpointed(_with_delegates(events))
     delegates = hosts.where(F.col("host") == F.col("delegate")).select("host", "events", "alike")
-    links = checkpointed(_links(join_by_host(events.where("is_shared"), delegates).dropna(), span))
-
-    roots = component_roots(links).withColumnRenamed("node", "delegate")
-    outside = (
-        links.select(F.stack(F.lit(2), "a", "b_alike", "b", "a_alike").alias("delegate", "others"))
+    shared = checkpointed(join_by_host(events.where("is_shared"), delegates).dropna())
+    members = checkpointed(_in_blocks(shared, block_hosts))
+    tiles = checkpointed(_tiles(join_by_host(_telling_seconds(shared), members.select("host", "block"))))
+
+    both_ends = F.stack(F.lit(2), "a.host", "b.host", "b.alike", "b.host", "a.host", "a.alike")
+    outside = checkpointed(
+        _links(members.withColumn("root", F.col("host")), tiles)
+        .select(both_ends.alias("delegate", "other", "others"))
         .groupBy("delegate")
-        .agg(F.sum("others").alias("outside_links"))
+        .agg(F.sum("others").alias("outside_links"), F.min("other").alias("least_other"))
     )
+    # Each host's least neighbour connects most of a group. A second pass finds what joins the rest.
+    roots = component_roots(outside.select(F.col("delegate").alias("a"), F.col("least_other").alias("b")))
+    rooted = members.join(roots.withColumnRenamed("node", "host"), "host", "left")
+    bridges = _links(rooted.withColumn("root", F.coalesce("root", "host")), tiles).select("a.root", "b.root")
+    bridges = checkpointed(bridges.toDF("a", "b").distinct())
+    if not bridges.isEmpty():
+        roots = component_roots(bridges.union(roots))
+    roots = roots.withColumnRenamed("node", "delegate")
+
     grouped = hosts.join(outside.join(roots, "delegate", "left"), "delegate", "left").select(
         "host",
         "events",
@@ -51,7 +64,7 @@ def group_by_overlap(events: DataFrame, span: int = CHUNK_SECONDS) -> DataFrame:
 
 
 def _is_enough(shared: Column, events: Column) -> Column:
-    return (shared >= 2) & (3 * shared >= events)
+    return 3 * shared >= F.greatest(events, F.lit(6))
 
 
 def _with_crowds(events: DataFrame) -> DataFrame:
@@ -76,24 +89,30 @@ def _with_delegates(events: DataFrame) -> DataFrame:
     return hosts.join(kinds, "kind").drop("kind")
 
 
-def _links(events: DataFrame, span: int) -> DataFrame:
-    """The linked delegates ``a`` and ``b``, with the number of hosts that each stands for."""
-    by_chunk = events.groupBy("host", "events", "alike", chunk_of(F.col("sec"), span).alias("chunk"))
-    chunks = by_chunk.agg(F.collect_list("sec").alias("secs"))
-    return (
-        _candidates(_telling_seconds(events))
-        .join(_as_side(chunks, "a"), "a")
-        .join(_as_side(chunks, "b"), ["b", "chunk"])
-        .groupBy("a", "b", "a_alike", "b_alike", F.greatest("a_events", "b_events").alias("events"))
-        .agg(F.sum(F.size(F.array_intersect("a_secs", "b_secs"))).alias("shared"))
-        .where(_is_enough(F.col("shared"), F.col("events")))
-        .select("a", "b", "a_alike", "b_alike")
+def _in_blocks(events: DataFrame, block_hosts: int) -> DataFrame:
+    """Per host, its shared ``secs`` and a ``block`` of hosts that have the same least crowded one."""
+    hosts = events.groupBy("host", "events", "alike").agg(
+        F.collect_list("sec").alias("secs"), F.min(F.struct("crowd", "sec")).alias("anchor")
     )
+    part = F.pmod(F.xxhash64("host"), F.ceil(F.col("anchor.crowd") / block_hosts))
+    return hosts.withColumn("block", F.struct("anchor.sec", part.alias("part"))).drop("anchor")
 
 
-def _as_side(hosts: DataFrame, side: str) -> DataFrame:
-    details = {column: f"{side}_{column}" for column in ("events", "alike", "secs")}
-    return hosts.withColumnsRenamed({"host": side, **details})
+def _links(members: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The linked hosts ``a`` and ``b`` of different ``root``, each pair once, in the task of their tile."""
+    host = F.struct("host", "root", "events", "alike", "secs")
+    first, second = (
+        members.select(F.col("block").alias(f"{side}_block"), host.alias(side)).join(tiles, f"{side}_block")
+        for side in "ab"
+    )
+    shared = F.size(F.array_intersect("a.secs", "b.secs"))
+    # A tile is far more work than it is bytes, so its tasks are not left to be merged by size.
+    return (
+        first.repartition(shuffle_width(members.sparkSession), "a_block", "b_block")
+        .join(second.hint("merge"), ["a_block", "b_block"])
+        .where("a.root != b.root AND (a_block != b_block OR a.host < b.host)")
+        .where(_is_enough(shared, F.greatest("a.events", "b.events")))
+    )
 
 
 def _telling_seconds(events: DataFrame) -> DataFrame:
@@ -109,19 +128,18 @@ def _telling_seconds(events: DataFrame) -> DataFrame:
     return join_by_host(events, limits).where(F.col("crowd") <= F.col("largest_crowd"))
 
 
-def _candidates(events: DataFrame) -> DataFrame:
-    """The hosts ``a`` < ``b`` of comparable size that have one of these events in the same second."""
-    events = checkpointed(events.select("host", "events", "sec", "crowd"))
-    tiles = F.ceil(F.col("crowd") / _HOSTS_PER_TILE)
-    in_own_tile = events.withColumn("tile", F.pmod(F.xxhash64("host"), tiles))
-    in_every_tile = events.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    # A tile yields far more rows than it holds, so its tasks are not left to be merged by size.
+def _tiles(events: DataFrame) -> DataFrame:
+    """The blocks ``a_block`` <= ``b_block`` that have one of these events in the same second."""
+    present = checkpointed(events.select("sec", "block").distinct())
+    slices = present.groupBy("sec").agg(F.ceil(F.count("*") / _BLOCKS_PER_SLICE).alias("slices"))
+    present = present.join(splittable(slices), "sec")
+    in_own_slice = present.withColumn("slice", F.pmod(F.xxhash64("block"), F.col("slices")))
+    in_every_slice = present.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     return (
-        _as_side(in_own_tile, "a")
-        .repartition(shuffle_width(events.sparkSession), "sec", "tile")
-        .join(_as_side(in_every_tile, "b").hint("merge"), ["sec", "tile"])
-        .where(F.col("a") < F.col("b"))
-        .where(_is_enough(F.least("a_events", "b_events"), F.greatest("a_events", "b_events")))
-        .select("a", "b")
+        in_own_slice.withColumnRenamed("block", "a_block")
+        .repartition(shuffle_width(events.sparkSession), "sec", "slice")
+        .join(in_every_slice.withColumnRenamed("block", "b_block").hint("merge"), ["sec", "slice"])
+        .where("a_block <= b_block")
+        .select("a_block", "b_block")
         .distinct()
     )

@@ -24,6 +24,7 @@ from memtide.operators.ordered import (
     with_ranks,
 )
 from memtide.operators.overlap import group_by_overlap
+from memtide.session import checkpointed
 from memtide.streaming.alerts import AlertRule
 from tests.support import frame, ordered, tuples
 
@@ -141,15 +142,17 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     assert tuples(component_roots(frame(spark, edges, "a BIGINT, b BIGINT"))) == expected
 
 
-@pytest.mark.parametrize("span", [4, 4096])
-def test_overlap_groups_equal_a_comparison_of_all_hosts(spark, span):
-    rng = random.Random(span)
+@pytest.mark.parametrize("block_hosts", [4, 4096])
+def test_overlap_groups_equal_a_comparison_of_all_hosts(spark, block_hosts):
+    rng = random.Random(block_hosts)
     hosts = {f"random-{index}": set(rng.sample(range(90), rng.randint(1, 24))) for index in range(70)}
     hosts |= {f"clone-{index}": {200, 210, 220, 1000 + index} for index in range(30)}
     hosts |= {f"crowd-{index}": {300, 301, 2000 + index, 2001 + index} for index in range(140)}
     # Exactly as many shared seconds as a link needs, and a third host that just misses one.
     hosts |= {"far-a": {400, 401, 403, 405, 407, 420}, "far-b": {400, 402, 404, 406, 408, 420}}
     hosts["far-c"] = set(range(401, 414))
+    # A chain whose middle link is the least of neither end.
+    hosts |= {f"chain-{name}": set(range(500 + 2 * at, 504 + 2 * at)) for at, name in enumerate("acdb")}
     links = [
         (a, b)
         for a, b in itertools.permutations(hosts, 2)
@@ -161,7 +164,7 @@ def test_overlap_groups_equal_a_comparison_of_all_hosts(spark, span):
         for host, secs in hosts.items()
     ]
     events = frame(spark, [(host, sec) for host in hosts for sec in hosts[host]], "host STRING, sec BIGINT")
-    assert tuples(group_by_overlap(events, span)) == ordered(expected)
+    assert tuples(group_by_overlap(events, block_hosts)) == ordered(expected)
 
 
 def test_seconds_that_all_hosts_share_make_no_pairs(spark):
@@ -171,3 +174,18 @@ def test_seconds_that_all_hosts_share_make_no_pairs(spark):
     secs = f"explode(concat({fleet_wide}, {with_partner}, {with_neighbours}, {alone})) AS sec"
     groups = group_by_overlap(spark.range(20_000).selectExpr("string(id) AS host", secs))
     assert tuples(groups.groupBy("events", "links", "group_size").count()) == [(15, 1, 2, 20_000)]
+
+
+def test_nearly_alike_hosts_are_counted_without_storing_their_pairs(spark, monkeypatch):
+    stored = []
+
+    def counting(rows):
+        stored.append(checkpointed(rows))
+        return stored[-1]
+
+    for module in ("overlap", "components"):
+        monkeypatch.setattr(f"memtide.operators.{module}.checkpointed", counting)
+    onsets = spark.range(1000).selectExpr("string(id) AS host", "explode(sequence(1L, 60L)) AS sec")
+    groups = group_by_overlap(onsets.where("pmod(xxhash64(host, sec), 10) > 0"))
+    assert tuples(groups.groupBy("links", "group_size").count()) == [(999, 1000, 1000)]
+    assert max(rows.count() for rows in stored) < 60_000
