@@ -19,7 +19,7 @@ def measure_lateness(records: DataFrame) -> DataFrame:
     ``newest_sec`` is the greatest ``sec`` at a lower offset of the partition, and ``behind_s`` the
     record's distance from it. Both are null for a partition's first record.
     """
-    return _with_newest_second(timed(records, required=()).select(*POSITION, "host", "sec").distinct())
+    return _with_newest_second(timed(records, required=()).select(*POSITION, "host", "sec"))
 
 
 def is_late(allowance_s: int = ALLOWED_LATENESS_S) -> Column:
@@ -32,22 +32,17 @@ def on_time(
 ) -> DataFrame:
     """The position and ``columns`` of each distinct ``wanted`` record that was not late.
 
-    The other records only move event time on. For that the first of each second is enough, so the
-    rest of them never leave the scan.
+    The other records only move event time on, so nothing but their offset and second leaves the scan.
     """
-    record = F.when(wanted, F.struct(*POSITION, *columns))
-    arrivals = (
-        timed(records, required=())
-        .groupBy("msg_partition", "sec", record.alias("record"))
-        .agg(F.min("msg_offset").alias("msg_offset"))
-    )
+    record = F.when(wanted, F.struct(*columns))
+    arrivals = timed(records, required=()).select(*POSITION, "sec", record.alias("record"))
     punctual = _with_newest_second(arrivals).where(~is_late(allowance_s))
-    return punctual.where(F.isnotnull("record")).select("record.*")
+    return punctual.where(F.isnotnull("record")).select(*POSITION, "record.*")
 
 
 def _with_newest_second(arrivals: DataFrame) -> DataFrame:
-    newest = {"newest_sec": Measure.max(F.col("sec"))}
-    seen = with_preceding(arrivals, ["msg_partition"], F.col("msg_offset"), newest, CHUNK_OFFSETS)
+    newest, offset = {"newest_sec": Measure.max(F.col("sec"))}, F.col("msg_offset")
+    seen = with_preceding(arrivals, ["msg_partition"], offset, newest, CHUNK_OFFSETS, merge_copies=True)
     return seen.withColumn("behind_s", F.col("newest_sec") - F.col("sec"))
 
 

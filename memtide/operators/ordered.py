@@ -91,11 +91,13 @@ def with_preceding(
     measures: Mapping[str, Measure],
     span: int = CHUNK_SECONDS,
     totals: Mapping[str, str] | None = None,
+    merge_copies: bool = False,
 ) -> DataFrame:
     """Add each measure over all rows of the same key at a lower ``position``.
 
     For a key's first row, sums are 0 and extremes are null. ``totals`` names further columns, each
-    holding one of the measures over all rows of the key.
+    holding one of the measures over all rows of the key. With ``merge_copies``, equal rows count as one,
+    at no further shuffle.
     """
     totals = totals or {}
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(position).rowsBetween(*EARLIER_ROWS)
@@ -112,6 +114,10 @@ def with_preceding(
         carry.append(measures[name].aggregate(name).over(by_chunk.rowsBetween(*_ALL_ROWS)).alias(total))
 
     chunked = rows.withColumn("_chunk", chunk_of(position, span))
+    if merge_copies:
+        row = F.struct(*(column for column in rows.columns if column not in keys))
+        sets = chunked.groupBy(*keys, "_chunk").agg(F.collect_set(row).alias("_rows"))
+        chunked = sets.select(*keys, "_chunk", F.inline("_rows"))
     carried = chunked.groupBy(*keys, "_chunk").agg(*summary).select(*keys, "_chunk", *carry)
     # The window leaves the rows partitioned and sorted by chunk, so a merge join does not move them.
     return (
