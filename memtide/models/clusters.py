@@ -1,6 +1,6 @@
 """Sort hosts into kinds of memory behaviour, so that each kind can get its own settings."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ TRAITS = ("mean_utilisation", "sd_utilisation", "pressure_share")
 
 # K-means can settle in a poor optimum, so the best of several starts is taken.
 _STARTS = 3
-_MAX_ITERATIONS = 100
+_FIRST_ITERATIONS = 100
 
 
 def describe_hosts(
@@ -43,7 +43,7 @@ def cluster_hosts(hosts: DataFrame, clusters: int = 4) -> DataFrame:
     if hosts.isEmpty():
         return hosts.withColumn("cluster_id", F.lit(0))
     points = as_vectors(hosts, TRAITS)
-    fits = (KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS).fit(points) for seed in range(_STARTS))
+    fits = (_converged(points, clusters, seed) for seed in range(_STARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     centres = sorted(centre.tolist() for centre in best.clusterCenters())
     by_distance = [
@@ -61,6 +61,16 @@ def host_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_hosts(describe_hosts(free_memory(read_records(spark, data_dir))))
 
 
+def _converged(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """K-means that has come to rest. Spark cannot resume a fit, so one that ran out is done anew."""
+    iterations = _FIRST_ITERATIONS
+    while True:
+        model = KMeans(k=clusters, seed=seed, maxIter=iterations).fit(points)
+        if model.summary.numIter < iterations:
+            return model
+        iterations *= 4
+
+
 # What follows states the same results in plain DuckDB SQL, for the tests to compare with.
 
 HOST_TRAITS_SQL = f"""

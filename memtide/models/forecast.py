@@ -14,6 +14,7 @@ from memtide.models.history import (
     describe_recent_past,
     in_gib,
     training_cut,
+    trust,
     weighted_sum,
 )
 from memtide.operators.ordered import Nearby
@@ -26,6 +27,9 @@ HORIZON_S = 5
 # The ridge penalty weighs as much as this many examples in which nothing changes.
 _PRIOR_EXAMPLES = 20
 
+# Real spikes are worth learning from, so only changes far beyond them are distrusted.
+_TOLERANCE = 1000
+
 
 @dataclass(frozen=True)
 class Forecaster:
@@ -46,8 +50,11 @@ class Forecaster:
         count, varies = examples.agg(F.count("*"), F.min("label") < F.max("label")).first()
         if not varies:
             return cls({})
-        ridge = LinearRegression(solver="normal", fitIntercept=False, regParam=_PRIOR_EXAMPLES / count)
-        return cls(dict(zip(features, ridge.fit(as_vectors(examples, features)).coefficients.tolist())))
+        weighted = examples.withColumn("trust", trust(examples, examples.columns, _TOLERANCE))
+        ridge = LinearRegression(
+            solver="normal", fitIntercept=False, regParam=_PRIOR_EXAMPLES / count, weightCol="trust"
+        )
+        return cls(dict(zip(features, ridge.fit(as_vectors(weighted, features)).coefficients.tolist())))
 
     def predict(self, readings: DataFrame) -> DataFrame:
         """Add ``predicted_bytes`` to each reading, and ``actual_bytes`` where already known."""

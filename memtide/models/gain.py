@@ -14,22 +14,23 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memtide.functions.arithmetic import clamp, positive_or
+from memtide.functions.arithmetic import positive_or
 from memtide.functions.records import describes_store, is_complete
-from memtide.models.history import in_gib, training_cut
+from memtide.models.history import in_gib, training_cuts, trust
 from memtide.operators.lookup import join_by_host
 from memtide.operators.ordered import Nearby, with_nearby
 from memtide.operators.readings import controller_readings
-from memtide.session import checkpointed
-from memtide.settings import STANDARD, ControlSettings
-from memtide.sources.dataset import read_profiles, read_records
+from memtide.session import checkpointed, splittable
+from memtide.settings import MAX_GAIN, STANDARD, ControlSettings
+from memtide.sources.dataset import read_profiles, read_records, read_table
 
-MIN_SAMPLES = 100
-GAIN_RANGE = (0.1, 2.0)
+# A step this many times the usual one is more likely a false reading than an answer to the store.
+_TOLERANCE = 30
 
 _CLASS = ("total_bytes", "quota_bytes")
 _CONTROLS = ("level", "momentum")
 _VARIABLES = (*_CONTROLS, "released", "freed")
+_CHANGES = ("momentum", "released", "freed")
 
 
 def recommend_gains(
@@ -37,24 +38,29 @@ def recommend_gains(
 ) -> DataFrame:
     """One row per class of host, which is a pair of memory size and quota in the inventory.
 
-    The response is fitted on the earlier part of the history and checked on the later part.
+    The response is fitted on the earlier part of the class's history and checked on the later part.
     ``held_out_error_ratio`` is the squared error there with the fitted response, over that with
     none. A class keeps the standard gain unless its response is positive by three standard errors
-    and lowers that error; ``basis`` says which case applies.
+    and lowers that error. ``basis`` says which case applies, and marks a fitted gain that the
+    controller would refuse.
     """
-    readings = checkpointed(controller_readings(records.where(describes_store())).where(is_complete()))
-    steps = (
-        join_by_host(_steps(readings), profiles.select("host", *_CLASS))
-        .withColumns({limit: positive_or(F.col(limit), getattr(settings, limit)) for limit in _CLASS})
-        .withColumn("held_out", F.col("sec") >= training_cut(readings))
-    )
+    readings = controller_readings(records.where(describes_store())).where(is_complete())
+    limits = {limit: positive_or(F.col(limit), getattr(settings, limit)) for limit in _CLASS}
+    classed = join_by_host(_steps(readings), profiles.select("host", *_CLASS)).withColumns(limits)
+    steps = checkpointed(classed.select(*_CLASS, "sec", *_VARIABLES))
+    steps = steps.join(splittable(training_cuts(steps, _CLASS)), list(_CLASS))
+    steps = steps.withColumn("held_out", F.col("sec") > F.col("cut"))
+    steps = steps.withColumn("trust", trust(steps.where("NOT held_out"), _CHANGES, _TOLERANCE))
+
     response, error_ratio = F.col("response"), F.col("held_out_error_ratio")
+    is_clear = (response > 3 * F.col("response_error")) & (error_ratio < 1)
+    fitted_gain = F.when(is_clear, settings.gain / response)
     basis = (
-        F.when((F.col("samples") < MIN_SAMPLES) | error_ratio.isNull(), "too little history")
-        .when((response > 3 * F.col("response_error")) & (error_ratio < 1), "fitted")
-        .otherwise("no clear response")
+        F.when(F.isnull("response_error") | error_ratio.isNull(), "too little history")
+        .when(~is_clear, "no clear response")
+        .when(fitted_gain > MAX_GAIN, "beyond the controller's range")
+        .otherwise("fitted")
     )
-    fitted_gain = F.when(F.col("basis") == "fitted", clamp(settings.gain / response, *GAIN_RANGE))
     return (
         _fit_responses(_partial_covariances(steps))
         .withColumn("basis", basis)
@@ -67,6 +73,11 @@ def controller_gain_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_gains(read_records(spark, data_dir), read_profiles(spark, data_dir))
 
 
+def trial_gain_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from the closed-loop trial, in which the stores really followed their orders."""
+    return recommend_gains(read_table(spark, data_dir, "trial_records"), read_profiles(spark, data_dir))
+
+
 def _steps(readings: DataFrame) -> DataFrame:
     """Each second between two others, with what the store released and memory gained after it."""
     sizes = readings.select(
@@ -92,9 +103,15 @@ def _partial_covariances(steps: DataFrame) -> DataFrame:
         explained = F.try_divide(F.col(f"{control}_{a}") * F.col(f"{control}_{b}"), f"{control}_{control}")
         return F.col(f"{a}_{b}") - F.zeroifnull(explained)
 
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("trust") * value) / F.sum("trust")
+
+    def covariance(a: str, b: str) -> Column:
+        return mean(F.col(a) * F.col(b)) - mean(F.col(a)) * mean(F.col(b))
+
     pairs = list(combinations_with_replacement(_VARIABLES, 2))
     moments = steps.groupBy(*_CLASS, "held_out").agg(
-        F.count("*").alias("samples"), *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs)
+        F.count("*").alias("samples"), *(covariance(a, b).alias(f"{a}_{b}") for a, b in pairs)
     )
     for control in _CONTROLS:
         pairs = [pair for pair in pairs if control not in pair]

@@ -1,12 +1,11 @@
 """What the models share: a split of history by time, and features that look only backward."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memtide.functions.arithmetic import clamp
 from memtide.operators.ordered import Nearby, percentile, with_nearby, with_ranks
 
 GIB = 2**30
@@ -16,20 +15,33 @@ TRAINING_PERCENT = 70
 # Hosts may report only every ten seconds, so a speed is measured against a reading this old.
 _SPEED_LOOKBACK_S = 15
 
-# Readings beyond this are faults. They are cut off here, so that one cannot dominate a fit.
-_GREATEST_READING = 2**40
+
+def training_cuts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the last second to learn from as ``cut``: the one that ``TRAINING_PERCENT`` of rows reach."""
+    seconds = rows.groupBy(*keys, "sec").agg(F.count("*").alias("frequency"))
+    cut = percentile("sec", TRAINING_PERCENT).alias("cut")
+    return with_ranks(seconds, keys, "sec").groupBy(*keys).agg(cut)
 
 
 def training_cut(readings: DataFrame) -> int:
-    """The last second to learn from: the one that ``TRAINING_PERCENT`` of the readings reach."""
-    seconds = readings.groupBy("sec").agg(F.count("*").alias("frequency"))
-    (cut,) = with_ranks(seconds, [], "sec").agg(percentile("sec", TRAINING_PERCENT)).first()
-    return cut or 0
+    """The one of ``training_cuts`` for the whole fleet."""
+    return training_cuts(readings, []).first().cut or 0
 
 
 def in_gib(reading: str) -> Column:
-    """A non-null reading in GiB, within the plausible range."""
-    return clamp(F.col(reading), 0, _GREATEST_READING) / GIB
+    """A reading in GiB."""
+    return F.col(reading) / GIB
+
+
+def trust(training: DataFrame, changes: Iterable[str], tolerance: float) -> Column:
+    """The weight of an example under a robust loss, so that a faulty reading cannot dominate a fit.
+
+    The weight is near 1 until the example's ``changes`` approach ``tolerance`` times those that are
+    typical of ``training``, and then falls so fast that a wilder example pulls less, not more.
+    """
+    size = F.greatest(*map(F.abs, changes))
+    typical = training.where(size > 0).agg(F.expm1(F.avg(F.log1p(size)))).first()[0] or 1.0
+    return (1 + (size / (tolerance * typical)) ** 2) ** -2
 
 
 def describe_recent_past(readings: DataFrame, outcomes: Mapping[str, Nearby]) -> DataFrame:

@@ -4,6 +4,8 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 
+MAX_GAIN = 10
+
 
 @dataclass(frozen=True)
 class ControlSettings:
@@ -34,8 +36,8 @@ class ControlSettings:
                 raise ValueError(f"{field.name} is missing")
         if self.total_bytes <= 0 or self.quota_bytes <= 0:
             raise ValueError("total_bytes and quota_bytes must be positive")
-        if not 0 < self.gain <= 10:
-            raise ValueError("gain must be above 0 and at most 10")
+        if not 0 < self.gain <= MAX_GAIN:
+            raise ValueError(f"gain must be above 0 and at most {MAX_GAIN}")
         if not 0.01 <= self.target_ratio < 1:
             raise ValueError("target_ratio must be at least 0.01 and below 1")
         if self.dead_band_bytes < 0:

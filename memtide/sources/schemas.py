@@ -33,6 +33,8 @@ TABLE_SCHEMAS = {
     "signal_messages": MESSAGE,
     "probe_messages": MESSAGE,
     "metric_records": f"{ENVELOPE}, {RECORD}",
+    "trial_records": f"{ENVELOPE}, {RECORD}",
+    "trial_signals": MESSAGE,
     "host_profiles": "host STRING, rack STRING, total_bytes BIGINT, quota_bytes BIGINT",
     "saved_sizes": "host STRING, size_bytes BIGINT, last_sec BIGINT",
     "control_settings": (

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from memtide.models.clusters import HOST_TRAITS_SQL, TRAITS, cluster_hosts, host_clusters
 from memtide.models.forecast import forecast_held_out, free_memory_forecast
-from memtide.models.gain import controller_gain_fit, recommend_gains
+from memtide.models.gain import controller_gain_fit, recommend_gains, trial_gain_fit
 from memtide.models.history import GIB
 from memtide.models.risk import assess_held_out, pressure_risk
 from memtide.operators.readings import FREE_MEMORY_SQL, free_memory
-from memtide.settings import STANDARD
+from memtide.settings import MAX_GAIN, STANDARD
 from memtide.sources.dataset import read_records
 from tests.support import QUOTA, assert_same, complete_second, frame, ordered, run_sql, tuples
 
@@ -28,16 +28,23 @@ def history(data_dir):
     return readings, seconds[(7 * len(seconds) + 9) // 10 - 1]
 
 
-def controlled_host(rng, host, response):
+def controlled_host(rng, host, response, seconds=range(1500), extra_gib=0):
     """Records of a made-up host whose store follows its free memory, which answers by ``response``."""
     free, stored = 7.0, 30.0
-    for sec in range(1500):
-        yield from complete_second(host, sec, int(free * GIB), int(stored * GIB))
+    for sec in seconds:
+        yield from complete_second(host, sec, int((free + extra_gib) * GIB), int(stored * GIB))
         released = 0.3 * (7 - free) + 0.05 * (stored - 30) + rng.gauss(0, 0.2)
         stored -= released
         free += response * released + 0.1 * (7 - free) + rng.gauss(0, 0.1)
 
 
+def fits_of(spark, **records_by_host):
+    """The gain fit with each host in a class of its own, in the order of the hosts."""
+    records = frame(spark, [row for rows in records_by_host.values() for row in rows], "metric_records")
+    profiles = [(host, "rack", size, QUOTA) for size, host in enumerate(records_by_host, start=1)]
+    return recommend_gains(records, frame(spark, profiles, "host_profiles")).orderBy("total_bytes").collect()
+
+
 def test_forecasts_cover_the_held_out_readings(spark, awkward_dir):
     readings, cut = history(awkward_dir)
     forecasts = tuples(free_memory_forecast(spark, awkward_dir))
@@ -124,18 +131,58 @@ def test_equal_hosts_share_a_cluster_even_if_there_are_few(spark):
 def test_gain_fit_recovers_each_response_from_a_closed_loop(spark):
     rng = random.Random(0)
     responses = {"full": 1.0, "half": 0.5, "none": 0.0}
-    records = [row for host, response in responses.items() for row in controlled_host(rng, host, response)]
-    profiles = [(host, "rack", size, QUOTA) for size, host in enumerate(responses, start=1)]
-
-    fits = recommend_gains(frame(spark, records, "metric_records"), frame(spark, profiles, "host_profiles"))
-
-    full, half, none = fits.orderBy("total_bytes").collect()
+    loops = {host: controlled_host(rng, host, response) for host, response in responses.items()}
+    full, half, none = fits_of(spark, **loops)
     assert [full.response, half.response, none.response] == pytest.approx([1, 0.5, 0], abs=0.05)
     assert [full.recommended_gain, half.recommended_gain] == pytest.approx([0.5, 1], rel=0.1)
     assert max(full.held_out_error_ratio, half.held_out_error_ratio) < 0.6
     assert (none.basis, none.recommended_gain) == ("no clear response", STANDARD.gain)
 
 
+def test_gain_fit_is_the_same_a_tebibyte_higher_and_with_a_false_reading(spark):
+    false_reading = complete_second("faulty", 9, 2**62, 2**61)
+    low, high, faulty = fits_of(
+        spark,
+        low=controlled_host(random.Random(0), "low", 0.5),
+        high=controlled_host(random.Random(0), "high", 0.5, extra_gib=1024),
+        faulty=[*controlled_host(random.Random(0), "faulty", 0.5, range(10, 1510)), *false_reading],
+    )
+    assert high.response == pytest.approx(low.response, rel=1e-6)
+    assert faulty.response == pytest.approx(low.response, rel=0.01)
+    assert {low.basis, high.basis, faulty.basis} == {"fitted"}
+
+
+def test_gains_are_not_clamped_and_each_class_has_its_own_held_out_history(spark):
+    rng = random.Random(0)
+    weak, faint, early = fits_of(
+        spark,
+        weak=controlled_host(rng, "weak", 0.1, range(6000)),
+        faint=controlled_host(rng, "faint", 0.035, range(20_000)),
+        early=controlled_host(rng, "early", 1.0, range(-100, -40)),
+    )
+    assert all(fit.recommended_gain == STANDARD.gain / fit.response for fit in (weak, faint, early))
+    assert weak.basis == "fitted" and weak.recommended_gain == pytest.approx(5, rel=0.25)
+    assert faint.basis == "beyond the controller's range" and faint.recommended_gain > MAX_GAIN
+    assert (early.basis, early.samples, early.held_out_samples) == ("fitted", 41, 17)
+
+
+def test_the_recorded_trial_shows_a_response(spark, large_dir):
+    commonest = trial_gain_fit(spark, large_dir).orderBy(F.desc("samples")).first()
+    assert commonest.basis == "fitted" and commonest.held_out_error_ratio < 1
+
+
+def test_forecast_of_a_host_with_over_a_tebibyte_survives_a_false_reading(spark):
+    falling = {sec: (2000 - sec) * GIB for sec in range(400)} | {100: 2**62}
+    forecasts = forecast_held_out(frame(spark, [("a", *reading) for reading in falling.items()], READINGS))
+    assert max(abs(row.predicted_bytes - row.actual_bytes) for row in forecasts.collect()) < GIB
+
+
+def test_clustering_goes_on_until_it_has_converged(spark, medium_dir, monkeypatch):
+    settled = tuples(host_clusters(spark, medium_dir).select("host", "cluster_id"))
+    monkeypatch.setattr("memtide.models.clusters._FIRST_ITERATIONS", 1)
+    assert tuples(host_clusters(spark, medium_dir).select("host", "cluster_id")) == settled
+
+
 def test_gain_fit_recommends_usable_gains_for_awkward_rows(spark, awkward_dir):
     gains = tuples(controller_gain_fit(spark, awkward_dir).select("recommended_gain"))
     assert gains and all(0 < gain <= 2 for (gain,) in gains)
