@@ -20,6 +20,7 @@ from memtide.session import build_session
 from memtide.settings import ControlSettings
 from memtide.streaming.probe import PAUSE_MS
 from memtide.streaming.runner import run_with_restarts
+from memtide.streaming.watchdog import PATIENCE_S
 
 Parser = argparse.ArgumentParser
 
@@ -28,6 +29,7 @@ _LOCATIONS = {
     "topic": ("TOPIC", "the topic"),
     "topic.in": ("TOPIC", "the topic of raw metric messages"),
     "topic.out": ("TOPIC", "the topic to publish to"),
+    "topic.orders": ("TOPIC", "the topic of published eviction orders"),
     "records": ("PATH", "a Parquet table of typed records"),
     "output": ("PATH", "the folder for the job's tables"),
 }
@@ -80,12 +82,11 @@ def _parser() -> Parser:
         return job
 
     job = add("monitor", commands.monitor, "topic.in", "topic.out")
-    _add_stream_options(job)
+    _add_event_time_options(job)
     _add_controller_options(job)
     invalid = job.add_mutually_exclusive_group()
     invalid.add_argument("--quarantine", metavar="PATH", help="for invalid messages; beside the checkpoint")
     invalid.add_argument("--strict", action="store_true", help="fail on an invalid message")
-    job.add_argument("--lateness-s", type=int, default=ALLOWED_LATENESS_S, help="before a second closes")
     job.add_argument("--max-ahead-s", type=int, help="reject records dated further after their arrival")
     job.add_argument("--store-mount", help="take file-system readings from this mount only")
 
@@ -96,10 +97,15 @@ def _parser() -> Parser:
 
     _add_stream_options(add("ingest", commands.ingest, "topic.in", "output"), _TABLE_INTERVAL_MS)
     _add_stream_options(add("latest-orders", commands.latest_orders, "topic", "output"))
-    _add_stream_options(add("alerts", commands.alerts, "records", "topic.out"))
+    _add_event_time_options(add("alerts", commands.alerts, "records", "topic.out"))
+
+    job = add("watchdog", commands.watchdog, "topic.orders", "topic.in", "topic.out")
+    _add_event_time_options(job)
+    _add_controller_options(job)
+    job.add_argument("--patience-s", type=int, default=PATIENCE_S, help="for a store to obey an order")
 
     job = add("watch", commands.watch, "records", "output")
-    _add_stream_options(job, _TABLE_INTERVAL_MS)
+    _add_event_time_options(job, _TABLE_INTERVAL_MS)
     job.add_argument("view", choices=commands.VIEWS)
 
     job = add("backfill", commands.backfill_orders, "topic.in", "output")
@@ -134,6 +140,11 @@ def _add_stream_options(job: Parser, interval_ms: int = 1000) -> None:
     job.add_argument("--drain", action="store_true", help="stop once the present input is done")
 
 
+def _add_event_time_options(job: Parser, interval_ms: int = 1000) -> None:
+    _add_stream_options(job, interval_ms)
+    job.add_argument("--lateness-s", type=int, default=ALLOWED_LATENESS_S, help="before a second closes")
+
+
 def _add_controller_options(job: Parser) -> None:
     for setting in fields(ControlSettings):
         option = f"--{setting.name.replace('_', '-')}"

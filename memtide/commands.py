@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from memtide.catalog import dataset_queries
+from memtide.operators.decode import decode
 from memtide.plans.archive import Archive, export_lines, export_messages
 from memtide.plans.batch_monitor import backfill, continue_monitor
 from memtide.plans.capacity import write_size_history
@@ -25,6 +26,7 @@ from memtide.streaming.latest_orders import start_latest_orders
 from memtide.streaming.monitor import Intake, start_monitor
 from memtide.streaming.probe import run_probe
 from memtide.streaming.runner import StreamOptions
+from memtide.streaming.watchdog import judge_obedience, start_watchdog
 from memtide.streaming.windows import close_windows, detect_silences, slide_utilisation
 
 logger = logging.getLogger(__name__)
@@ -71,7 +73,7 @@ class Run:
             return self.arguments.checkpoint.rstrip("/")
         locations = repr([getattr(self.arguments, location) for location in self.arguments.locations])
         digest = hashlib.sha256(locations.encode()).hexdigest()[:16]
-        checkpoint = f"{shared_folder(self.spark)}/{self.arguments.job}-{digest}"
+        checkpoint = f"{shared_folder(self.spark, lasting=True)}/{self.arguments.job}-{digest}"
         logger.info("No --checkpoint was given; the job resumes from %s", checkpoint)
         return checkpoint
 
@@ -101,7 +103,7 @@ def probe(run: Run) -> None:
 def ingest(run: Run) -> None:
     """Land the metric topic in a typed table by day."""
     start_ingest(
-        run.topic("topic.in").read_stream(run.spark),
+        run.topic("topic.in").read_stream(run.spark, in_portions=True),
         records_table(f"{run.output}/records"),
         Quarantine(f"{run.output}/quarantine"),
         run.stream_options(),
@@ -111,7 +113,7 @@ def ingest(run: Run) -> None:
 def latest_orders(run: Run) -> None:
     """Follow the eviction topic and keep each host's newest order."""
     start_latest_orders(
-        run.topic("topic").read_stream(run.spark),
+        run.topic("topic").read_stream(run.spark, in_portions=True),
         f"{run.output}/table",
         Quarantine(f"{run.output}/quarantine"),
         run.stream_options(),
@@ -120,12 +122,25 @@ def latest_orders(run: Run) -> None:
 
 def alerts(run: Run) -> None:
     """Follow typed records and publish pressure alerts."""
-    start_alerts(run.records(as_stream=True), run.topic("topic.out"), run.stream_options()).wait()
+    records, lateness_s = run.records(as_stream=True), run.arguments.lateness_s
+    start_alerts(records, run.topic("topic.out"), run.stream_options(), lateness_s=lateness_s).wait()
+
+
+def watchdog(run: Run) -> None:
+    """Follow the orders and the metrics, and publish whether each store obeyed."""
+    verdicts = judge_obedience(
+        run.topic("topic.orders").read_stream(run.spark),
+        decode(run.topic("topic.in").read_stream(run.spark)),
+        run.settings(),
+        run.arguments.patience_s,
+        run.arguments.lateness_s,
+    )
+    start_watchdog(verdicts, run.topic("topic.out"), run.stream_options()).wait()
 
 
 def watch(run: Run) -> None:
     """Follow typed records and append closed windows to a table."""
-    view = VIEWS[run.arguments.view](run.records(as_stream=True))
+    view = VIEWS[run.arguments.view](run.records(as_stream=True), lateness_s=run.arguments.lateness_s)
     run.stream_options().start(view, run.output).wait()
 
 

@@ -10,8 +10,9 @@ from memtide.functions.records import is_complete
 from memtide.functions.reuse import reused
 from memtide.settings import ControlSettings
 
-# An absurd reading and its correction saturate at these values instead of overflowing 64 bits.
-_LEAST_READING = -(2**62)
+# Absurd free memory and its correction saturate at these values instead of overflowing 64 bits. That
+# changes no size, since far smaller corrections already empty the store.
+LEAST_READING = -(2**62)
 _GREATEST_DELTA = 9e18
 
 
@@ -80,9 +81,13 @@ class ControlLaw:
         return clamp(self._block_above(size - delta), 0, self.quota_bytes)
 
     def evict_bytes(self, size: Column, free: Column, stored: Column) -> Column:
-        """What an order asks for: the quota above ``size`` and, under pressure, its unused part."""
+        """What an order asks for: the quota above ``size`` and, under pressure, its unused part.
+
+        A reading so far below zero that the order would overflow 64 bits fails the job.
+        """
         unused = F.when(self.under_pressure(free), F.try_subtract(self.quota_bytes, stored)).otherwise(0)
-        return F.try_add(self.quota_bytes - size, unused)
+        failure = F.raise_error(F.format_string("No order can follow from a store of %d bytes", stored))
+        return F.coalesce(F.try_add(self.quota_bytes - size, unused), F.when(stored.isNotNull(), failure))
 
     def _used(self, free: Column) -> Column:
         return float32(self.total_bytes - _bounded(free))
@@ -93,4 +98,4 @@ class ControlLaw:
 
 def _bounded(free: Column) -> Column:
     """A non-null reading that other sizes can be subtracted from, and the other way around."""
-    return F.greatest(free, F.lit(_LEAST_READING))
+    return F.greatest(free, F.lit(LEAST_READING))

@@ -75,3 +75,11 @@ RECORDED_SECONDS_SQL = f"WITH records AS ({TIMED_RECORDS_SQL}) {LAST_READINGS_SQ
 FREE_MEMORY_SQL = f"""
 SELECT host, sec, free_bytes FROM ({RECORDED_SECONDS_SQL}) WHERE free_bytes != -1
 """
+
+STORE_SECONDS_SQL = f"""
+WITH records AS (
+    SELECT * FROM ({TIMED_RECORDS_SQL})
+    WHERE plugin = 'memory' AND metric_type = 'memory'
+        OR plugin = 'df' AND metric_type = 'df_complex' AND plugin_instance = 'ramdisk'
+) {LAST_READINGS_SQL}
+"""

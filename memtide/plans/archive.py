@@ -1,18 +1,20 @@
 """Keep and export the archive of typed records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from memtide.functions.records import ARRIVAL, POSITION, SERIES, all_present
-from memtide.functions.times import utc_date
+from memtide.functions.times import event_second, utc_date
 from memtide.functions.wire import as_text, record_json, record_line
-from memtide.operators.decode import MESSAGE_RECORDS_SQL, judge_messages, valid_records
+from memtide.operators.decode import MESSAGE_RECORDS_SQL, is_valid, judge_messages, valid_records
 from memtide.operators.readings import SERIES_RECORDS_SQL, series_records
 from memtide.session import checkpointed, work_folder
 from memtide.sources.dataset import read_messages, read_records
-from memtide.sources.outputs import Quarantine
+from memtide.sources.outputs import Quarantine, by_day
 from memtide.sources.schemas import ENVELOPE, ENVELOPE_FIELDS, TABLE_SCHEMAS
-from memtide.sources.tables import Table
+from memtide.sources.tables import Table, partition_name
 from memtide.sources.topics import FolderTopic
 
 _IDENTITY = ("sec", *SERIES)
@@ -29,7 +31,8 @@ class Archive:
     A value from a raw message beats one from a typed record, and among equals the last to arrive
     wins. Each row keeps what it won by, so upserts can be repeated and can come in any order. Its
     ``outcome`` is ``kept`` if only records had the identity, ``inserted`` if only messages had it,
-    and otherwise ``updated``.
+    and otherwise ``updated``. An upsert that fails, even while it replaces a day, loses no stored row:
+    the next one completes it first.
     """
 
     def __init__(self, path: str):
@@ -44,24 +47,28 @@ class Archive:
     def import_records(self, records: DataFrame) -> None:
         """Upsert typed records, setting aside those without a full identity."""
         has_identity = all_present(["time_ms", *SERIES])
-        incomplete = records.where(~has_identity).withColumn("reason", F.lit("a label or the time is null"))
-        self.unidentified.add(checkpointed(incomplete))
-        self._upsert(records.where(has_identity), "kept")
+        touched = Observation()
+        incomplete = records.observe(touched, _days_of(has_identity)).where(~has_identity)
+        self.unidentified.add(checkpointed(incomplete.withColumn("reason", F.lit("a label or the time is null"))))
+        self._upsert(records.where(has_identity), touched.get["days"], "kept")
 
     def merge_messages(self, messages: DataFrame) -> None:
         """Upsert the records of raw messages, quarantining the invalid ones."""
-        judged = checkpointed(judge_messages(messages))
-        self.quarantine.add(judged)
-        self._upsert(valid_records(judged), "inserted")
-
-    def _upsert(self, records: DataFrame, outcome: str) -> None:
-        """Read and rewrite only the days that ``records`` fall in."""
-        spark = records.sparkSession
+        spark, touched = messages.sparkSession, Observation()
+        judged = judge_messages(messages).withColumn("valid", is_valid())
+        path = work_folder(spark, "judged")
+        judged.observe(touched, _days_of(is_valid())).write.partitionBy("valid").parquet(path)
+        stored = spark.read.schema(judged.schema).parquet(path)
+        self.quarantine.add(stored.where("NOT valid"))
+        self._upsert(valid_records(stored.where("valid")), touched.get["days"], "inserted")
+
+    def _upsert(self, records: DataFrame, days: Collection[str], outcome: str) -> None:
+        """Read and rewrite only the ``days`` that ``records`` fall in."""
         added = {"event_date": utc_date(F.col("sec")), "outcome": F.lit(outcome)}
         candidates = series_records(records).withColumns(added).select(*self.values.columns)
-        if self.values.exists(spark):
-            candidates = candidates.union(self.values.read(spark, self.values.partitions_of(candidates)))
-        self.values.replace(_winners(candidates))
+        self.values.rewrite(
+            records.sparkSession, days, lambda stored: by_day(_winners(candidates.union(stored)), "event_date")
+        )
 
 
 def export_lines(records: DataFrame, path: str) -> DataFrame:
@@ -97,6 +104,11 @@ def record_message_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select(*ENVELOPE_FIELDS, "msg_key", as_text().alias("message"))
 
 
+def _days_of(counts: Column) -> Column:
+    """Aggregate: the partitions of the archive in which the records that meet ``counts`` fall."""
+    return F.collect_set(F.when(counts, partition_name("event_date", utc_date(event_second())))).alias("days")
+
+
 def _winners(candidates: DataFrame) -> DataFrame:
     in_messages, in_records = F.col("outcome") != "kept", F.col("outcome") != "inserted"
     outcome = F.when(~F.bool_or(in_messages), "kept").when(~F.bool_or(in_records), "inserted")

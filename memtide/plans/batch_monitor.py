@@ -22,9 +22,10 @@ from memtide.operators.readings import per_second
 from memtide.session import checkpointed, work_folder
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import read_messages, read_table
-from memtide.sources.outputs import Quarantine, by_day, orders_table
+from memtide.sources.host_state import HostState
+from memtide.sources.outputs import Quarantine, by_day, days_covered, orders_table
 from memtide.sources.schemas import MESSAGE_FIELDS, ORDER, TABLE_SCHEMAS
-from memtide.sources.tables import HostState, Table
+from memtide.sources.tables import Table
 
 # Beside a host's state stands what the last run did with it.
 _SIZES_SCHEMA = f"{TABLE_SCHEMAS['saved_sizes']}, signals BIGINT, outcome STRING"
@@ -42,7 +43,7 @@ def backfill(
     Args:
         messages: Raw metric messages. Every host starts at its quota.
         output: The folder for the tables ``orders``, by day, and ``quarantine``.
-        days: The UTC days to replace. By default, all that have an order.
+        days: The UTC days to replace. By default, all in which a valid message is dated.
         strict: Fail on an invalid message instead of quarantining it.
         settings: The controller's parameters.
     """
@@ -54,7 +55,7 @@ def backfill(
     if days:
         orders = orders.where(F.col("signal_date").isin(*days))
     table = orders_table(f"{output}/orders")
-    table.replace(orders, [table.partition(day) for day in days])
+    table.replace(orders, [table.partition(day) for day in days] or days_covered(table, seconds))
     return table.read(messages.sparkSession)
 
 

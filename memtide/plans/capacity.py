@@ -19,7 +19,7 @@ from memtide.operators.readings import (
 from memtide.session import work_folder
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import read_profiles, read_records
-from memtide.sources.outputs import by_day
+from memtide.sources.outputs import by_day, days_covered
 from memtide.sources.tables import Table
 
 _HISTORY_SCHEMA = (
@@ -42,9 +42,10 @@ def build_size_history(records: DataFrame, settings: ControlSettings = STANDARD)
 
 
 def write_size_history(records: DataFrame, path: str) -> DataFrame:
-    """Write the size history as a table by the day on which an interval starts, and return it."""
+    """Replace the intervals that start on the days that ``records`` cover, and return the table."""
     table = Table(path, _HISTORY_SCHEMA, ("host", "valid_from_sec"), ["valid_from_date"])
-    table.replace(by_day(build_size_history(records), "valid_from_date", "valid_from_sec"))
+    intervals = by_day(build_size_history(records), "valid_from_date", "valid_from_sec")
+    table.replace(intervals, days_covered(table, timed(records)))
     return table.read(records.sparkSession).drop("valid_from_date")
 
 

@@ -8,11 +8,17 @@ from memtide.functions.records import is_usable
 from memtide.functions.times import HOUR, MINUTE, enclosing_periods, period_start
 from memtide.operators.lookup import with_rack
 from memtide.operators.ordered import Nearby, with_nearby
-from memtide.operators.readings import FREE_MEMORY_SQL, RECORDED_SECONDS_SQL, controller_readings, free_memory
+from memtide.operators.readings import (
+    FREE_MEMORY_SQL,
+    RECORDED_SECONDS_SQL,
+    controller_readings,
+    free_memory,
+    timed,
+)
 from memtide.session import work_folder
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import read_profiles, read_records
-from memtide.sources.outputs import by_day
+from memtide.sources.outputs import by_day, days_covered
 from memtide.sources.tables import Table
 
 _QUANTILES = {"p05_bytes": 0.05, "p50_bytes": 0.5, "p95_bytes": 0.95}
@@ -91,7 +97,8 @@ def roll_up(readings: DataFrame, settings: ControlSettings = STANDARD) -> DataFr
 def write_rollup(records: DataFrame, path: str) -> DataFrame:
     """Replace the summaries of the days that ``records`` cover, and return the table."""
     table = Table(path, _ROLLUP_SCHEMA, ("host", "grain", "start_sec"), ["period_date"])
-    table.replace(by_day(roll_up(free_memory(records)), "period_date", "start_sec"))
+    summaries = by_day(roll_up(free_memory(records)), "period_date", "start_sec")
+    table.replace(summaries, days_covered(table, timed(records)))
     return table.read(records.sparkSession).drop("period_date")
 
 

@@ -24,15 +24,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession, lasting: bool = False) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    That does not do if the folder must be ``lasting``, so that a later process finds it again.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if lasting and not configured:
+        raise ValueError("give a checkpoint or set spark.checkpoint.dir, so that the job can resume")
+    folder = configured or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="memtide-")
     if context.getCheckpointDir() is None:
@@ -67,11 +70,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, or one per core if none is configured."""
+    """The session's number of shuffle partitions. A single machine that sets none gets one per core.
+
+    A cluster's cores say nothing, since it may still be starting its executors.
+    """
     configured = spark.conf.get(
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
     ) or spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+    if not configured and _is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def splittable(frame: DataFrame) -> DataFrame:
@@ -81,3 +89,7 @@ def splittable(frame: DataFrame) -> DataFrame:
     spare a side that was just grouped by the same key.
     """
     return frame.select(F.inline(F.array(F.struct("*"))))
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from memtide.session import shuffle_width
 from memtide.sources.schemas import TABLE_SCHEMAS
 
-_PORTION_BYTES_PER_CORE = 64 * 2**20
+_PORTION_BYTES_PER_TASK = 64 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def portion_bytes(spark: SparkSession) -> int:
+    """How many bytes of files a micro-batch takes if a backlog is read in portions."""
+    return _PORTION_BYTES_PER_TASK * shuffle_width(spark)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, in_portions: bool = False) -> DataFrame:
     """Table ``name`` as a stream that delivers its present files as one backlog, so none is late.
 
@@ -24,7 +30,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, in_portions: boo
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if in_portions:
-        reader.option("maxBytesPerTrigger", _PORTION_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        reader.option("maxBytesPerTrigger", portion_bytes(spark))
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +23,16 @@ class Folder:
         """Whether the name of any entry in the folder matches a glob pattern."""
         return bool(self._files.globStatus(self._new_path(self._path, pattern)))
 
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted paths below the folder that match a glob pattern."""
+        found, depth = self._files.globStatus(self._new_path(self._path, pattern)), pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found or [])
+
+    def read_text(self, name: str) -> str:
+        """The whole content of a small file in the folder."""
+        with closing(self._files.open(self._new_path(self._path, name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
@@ -28,3 +41,28 @@ class Folder:
         """Rename the folder, so that all its files appear at ``target`` together."""
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self._path} to {target._path}")
+
+
+class NewFolder(Folder):
+    """A folder that this process names and makes itself. No other kind is ever removed."""
+
+    _COMPLETE = "_complete"
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
+
+    @classmethod
+    def completed_in(cls, spark: SparkSession, parent: str) -> list[str]:
+        """The sorted names of the folders in ``parent`` that any process has marked as complete."""
+        return [mark.split("/")[0] for mark in Folder(spark, parent).paths(f"*/{cls._COMPLETE}")]
+
+    def mark_complete(self) -> None:
+        """Declare that all files are there. A commit that fails midway leaves some, but not this mark."""
+        self._files.create(self._new_path(self._path, self._COMPLETE)).close()
+
+    def remove(self) -> None:
+        """Remove the folder, its mark first."""
+        self._files.delete(self._new_path(self._path, self._COMPLETE), False)
+        self._files.delete(self._path, True)

@@ -43,6 +43,13 @@ def orders_table(path: str) -> Table:
     return Table(path, f"signal_date DATE, {ORDER}", ("host", "sec"), ["signal_date"])
 
 
+def days_covered(table: Table, rows: DataFrame) -> list[str]:
+    """The days that a rerun over ``rows`` must replace in ``table``: those of their column ``sec``."""
+    if not table.exists(rows.sparkSession):
+        return []
+    return table.partitions_of(rows.select(utc_date(F.col("sec")).alias(*table.partition_by)))
+
+
 def by_day(rows: DataFrame, date_column: str, second: str = "sec") -> DataFrame:
     """Add the UTC date of the column ``second``, and gather each day's rows into a few even files."""
     shard = F.pmod(F.xxhash64("host", period_start(second, HOUR)), _SHARDS_PER_DAY)

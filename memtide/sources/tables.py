@@ -1,6 +1,6 @@
 """Parquet output tables whose writes can be repeated without doubling rows."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from memtide.functions.arithmetic import int64
-from memtide.sources.folders import Folder
+from memtide.sources.folders import Folder, NewFolder
 
 # The folder name that Spark gives a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -27,6 +26,11 @@ def read_if_present(spark: SparkSession, schema: str, path: str, partitions: str
     return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{partitions}")
 
 
+def partition_name(column: str, value: Column) -> Column:
+    """The name of the folder that holds the rows with this ``value`` in a partition ``column``."""
+    return F.concat(F.lit(f"{column}="), F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)))
+
+
 def write_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
     """Write ``rows`` in place of the partitions they fall in. All others stay as they are."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -83,8 +87,35 @@ class Table:
         write_partitions(rows.observe(written, self._partition_names()), self.path, *self.partition_by)
         # Spark replaces only the partitions that it has rows for.
         for emptied in set(partitions) - set(written.get["partitions"]):
-            nothing = no_rows(rows.sparkSession, self.schema).drop(*self.partition_by)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
+            if Folder(rows.sparkSession, self.path).holds(emptied):
+                nothing = no_rows(rows.sparkSession, self.schema).drop(*self.partition_by)
+                nothing.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
+
+    def rewrite(
+        self, spark: SparkSession, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace ``partitions`` by what ``change`` makes of their stored rows.
+
+        A replacement that fails midway loses stored rows. So the new rows are kept whole in a staging
+        folder until it has ended, and the next rewrite finishes it from there before it reads anything.
+        """
+        staging = f"{self.path}/_staging"
+        for name in NewFolder.completed_in(spark, staging):
+            if not Folder(spark, f"{staging}/{name}").holds("_applied"):
+                self._apply(spark, f"{staging}/{name}")
+        if not partitions:
+            return
+        rows = change(self.read(spark, partitions)).select(*self.columns)
+        if not self.exists(spark):
+            self.replace(rows)
+            return
+        staged = NewFolder(spark, staging, "rewrite")
+        rows.write.partitionBy(*self.partition_by).parquet(staged.path)
+        for partition in partitions:
+            Folder(spark, f"{staged.path}/{partition}").create()
+        staged.mark_complete()
+        self._apply(spark, staged.path)
+        staged.remove()
 
     def append(self, rows: DataFrame) -> None:
         """Append ``rows`` as they are."""
@@ -106,50 +137,19 @@ class Table:
 
     def merge(self, changes: DataFrame, delete_if: Column) -> None:
         """Insert or update one row per key, and delete the keys whose change meets ``delete_if``."""
-        partitions = self.partitions_of(changes)
-        if not partitions:
-            return
-        kept = self.read(changes.sparkSession, partitions).join(changes, list(self.key), "left_anti")
-        self.replace(kept.unionByName(changes.where(~delete_if).select(*self.columns)), partitions)
+        upserts = changes.where(~delete_if).select(*self.columns)
+        self.rewrite(
+            changes.sparkSession,
+            self.partitions_of(changes),
+            lambda stored: stored.join(changes, list(self.key), "left_anti").unionByName(upserts),
+        )
+
+    def _apply(self, spark: SparkSession, staged: str) -> None:
+        every_partition = self.partition(*["*"] * len(self.partition_by))
+        rows = read_if_present(spark, self.schema, staged, every_partition)
+        self.replace(rows, Folder(spark, staged).paths(every_partition))
+        Folder(spark, f"{staged}/_applied").create()
 
     def _partition_names(self) -> Column:
-        folders = [
-            F.concat(F.lit(f"{column}="), F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION)))
-            for column in self.partition_by
-        ]
+        folders = [partition_name(column, F.col(column)) for column in self.partition_by]
         return F.collect_set(F.concat_ws("/", *folders)).alias("partitions")
-
-
-class HostState:
-    """One row per host, carried from one run or micro-batch to the next.
-
-    Versions are written to two slots in turn. The version that a step started from therefore stays
-    whole until a later step begins, and a step that failed at any point can be repeated.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, before: int | None = None):
-        """Open the newest version, or the newest one below ``before``."""
-        self._spark = spark
-        self._table = Table(path, f"{schema}, version BIGINT, slot INT", ["host"], ["slot"])
-        versions = self._table.read(spark).select("version", "slot")
-        if before is not None:
-            versions = versions.where(F.col("version") < before)
-        self.version, self._slot = versions.orderBy(F.desc("version")).first() or (None, 1)
-
-    def read(self) -> DataFrame:
-        """The rows of the open version."""
-        slots = [] if self.version is None else [self._table.partition(self._slot)]
-        return self._table.read(self._spark, slots).drop("version", "slot")
-
-    def write(self, rows: DataFrame, version: int) -> None:
-        """Write and open a new version that holds ``rows``."""
-        slot = 1 - self._slot
-        self._table.replace(rows.withColumns({"version": int64(version), "slot": F.lit(slot)}))
-        self.version, self._slot = version, slot
-
-    def upsert(self, changes: DataFrame, newest_by: Sequence[str], version: int) -> None:
-        """Write and open a new version with each host's newest row, stored or among ``changes``."""
-        stored = self.read()
-        newest = F.max_by(F.struct(*stored.columns), F.struct(*newest_by))
-        hosts = stored.union(changes.select(*stored.columns)).groupBy("host").agg(newest.alias("newest"))
-        self.write(hosts.select("newest.*"), version)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memtide.functions.wire import as_text
+from memtide.session import shuffle_width
+from memtide.sources.dataset import portion_bytes
 from memtide.sources.schemas import MESSAGE
 from memtide.sources.tables import read_if_present, write_partitions
 
@@ -15,16 +17,33 @@ CONNECTOR = "kafka"
 # Options of Spark's Kafka connector itself. All others are meant for the broker client.
 _CONNECTOR_OPTIONS = {
     "startingoffsets",
+    "startingoffsetsbytimestamp",
+    "startingoffsetsbytimestampstrategy",
     "startingtimestamp",
     "endingoffsets",
+    "endingoffsetsbytimestamp",
     "endingtimestamp",
     "failondataloss",
+    "fetchoffset.numretries",
+    "fetchoffset.retryintervalms",
     "groupidprefix",
+    "includeheaders",
+    "kafkaconsumer.polltimeoutms",
     "minpartitions",
+    "minoffsetspertrigger",
     "maxoffsetspertrigger",
     "maxrecordsperpartition",
+    "maxtriggerdelay",
 }
 
+# The consumer's setting for where to start. Spark refuses it and has an option of its own instead.
+_START_PROPERTY = "kafka.auto.offset.reset"
+
+_PORTION_MESSAGES_PER_TASK = 1_000_000
+
+# Published micro-batches are nested in groups, so that no one folder gets an entry every second.
+_BATCHES_PER_GROUP = 10_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -35,26 +54,37 @@ class KafkaTopic:
 
     def spark_options(self) -> dict[str, str]:
         """The options as Spark wants them: those for the broker client get the ``kafka.`` prefix."""
-        return {
-            key if key.lower() in _CONNECTOR_OPTIONS else f"kafka.{key.removeprefix('kafka.')}": value
-            for key, value in self.options.items()
-        }
+        return {key: value for key, value in self._prefixed().items() if key != _START_PROPERTY}
+
+    def stream_options(self, portion: int | None = None) -> dict[str, str]:
+        """The options for reading a stream. What the user set for Spark itself comes first."""
+        implied = {"startingOffsets": self._prefixed().get(_START_PROPERTY), "maxOffsetsPerTrigger": portion}
+        given = {key.lower() for key in self.options}
+        defaults = {key: str(value) for key, value in implied.items() if value and key.lower() not in given}
+        return {**defaults, **self.spark_options()}
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
         reader = spark.read.format(CONNECTOR).options(subscribe=self.name, **self.spark_options())
         return from_kafka_rows(reader.load())
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The topic's messages as an unbounded stream."""
-        reader = spark.readStream.format(CONNECTOR).options(subscribe=self.name, **self.spark_options())
-        return from_kafka_rows(reader.load())
+    def read_stream(self, spark: SparkSession, in_portions: bool = False) -> DataFrame:
+        """The topic's messages as an unbounded stream, a backlog ``in_portions`` if so asked."""
+        portion = _PORTION_MESSAGES_PER_TASK * shuffle_width(spark) if in_portions else None
+        reader = spark.readStream.format(CONNECTOR).option("subscribe", self.name)
+        return from_kafka_rows(reader.options(**self.stream_options(portion)).load())
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         """Send each ``message`` of a micro-batch as UTF-8 text without a key, at least once."""
         writer = to_kafka_rows(batch).write.format(CONNECTOR).mode("append")
         writer.options(topic=self.name, **self.spark_options()).save()
 
+    def _prefixed(self) -> dict[str, str]:
+        return {
+            key if key.lower() in _CONNECTOR_OPTIONS else f"kafka.{key.removeprefix('kafka.')}": value
+            for key, value in self.options.items()
+        }
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -67,9 +97,12 @@ class FolderTopic:
         """The captured messages that the folder holds now."""
         return spark.read.schema(MESSAGE).options(**self.options).parquet(self.path)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The captured messages as an unbounded stream that takes up new files."""
-        return spark.readStream.schema(MESSAGE).options(**self.options).parquet(self.path)
+    def read_stream(self, spark: SparkSession, in_portions: bool = False) -> DataFrame:
+        """The captured messages as an unbounded stream that takes up new files, ``in_portions`` if asked."""
+        reader = spark.readStream.schema(MESSAGE)
+        if in_portions and "maxfilespertrigger" not in map(str.lower, self.options):
+            reader.option("maxBytesPerTrigger", portion_bytes(spark))
+        return reader.options(**self.options).parquet(self.path)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         """Store each ``message`` of a micro-batch as UTF-8 text in ``msg_value``, exactly once.
@@ -82,16 +115,17 @@ class FolderTopic:
             {
                 "msg_value": F.col("message").cast("binary"),
                 "stream_id": F.lit(stream_id).cast("string"),
+                "batch_group": F.lit(batch_id // _BATCHES_PER_GROUP),
                 "batch_id": F.lit(batch_id),
             }
         )
-        write_partitions(rows.drop("message"), self.path, "stream_id", "batch_id")
+        write_partitions(rows.drop("message"), self.path, "stream_id", "batch_group", "batch_id")
 
     def published(self, spark: SparkSession, *columns: str) -> DataFrame:
         """What was published: ``message``, its ``batch_id`` and the ``columns`` declared in DDL."""
-        schema = ", ".join([*columns, "msg_value BINARY, stream_id STRING, batch_id BIGINT"])
+        schema = ", ".join([*columns, "msg_value BINARY, stream_id STRING, batch_group INT, batch_id BIGINT"])
         rows = read_if_present(spark, schema, self.path, "stream_id=*")
-        return rows.withColumn("message", as_text()).drop("msg_value", "stream_id")
+        return rows.withColumn("message", as_text()).drop("msg_value", "stream_id", "batch_group")
 
 
 Topic = KafkaTopic | FolderTopic

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from memtide.functions.arithmetic import int64
 from memtide.operators.fold import run_machine
+from memtide.operators.lateness import ALLOWED_LATENESS_S
 from memtide.operators.readings import FREE_MEMORY_SQL, RECORDED_SECONDS_SQL
 from memtide.session import work_folder
 from memtide.settings import STANDARD
@@ -88,10 +89,14 @@ STANDARD_ALERT = AlertRule()
 
 
 def start_alerts(
-    records: DataFrame, alerts: Topic, options: StreamOptions, rule: AlertRule = STANDARD_ALERT
+    records: DataFrame,
+    alerts: Topic,
+    options: StreamOptions,
+    rule: AlertRule = STANDARD_ALERT,
+    lateness_s: int = ALLOWED_LATENESS_S,
 ) -> StreamJob:
     """Publish each raising and clearing of an alert for a stream of typed records."""
-    readings = closed_free_memory(records).select("host", "sec", "free_bytes")
+    readings = closed_free_memory(records, lateness_s).select("host", "sec", "free_bytes")
     machine = HostMachine(rule.changes, alerts, options.checkpoint)
     return start_routed(options, readings, {"sec": machine.advance})
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memtide.session import cached
-from memtide.sources.tables import HostState
+from memtide.sources.host_state import HostState
 from memtide.sources.topics import Topic
+from memtide.streaming.late import LateCount
 from memtide.streaming.runner import BatchSink, StreamJob, StreamOptions
 
 # Takes newly closed seconds and the hosts' ``state`` before them. Gives a row for each change of
@@ -33,24 +34,38 @@ class HostMachine:
         self._states: HostState | None = None
 
     def advance(self, seconds: DataFrame, batch_id: int) -> None:
-        """Publish the messages that ``seconds`` lead to, and then store the new states."""
+        """Publish the messages that ``seconds`` lead to, and then store the states that changed."""
         if self._states is None:
-            self._states = HostState(seconds.sparkSession, self._state_path, _STATE_SCHEMA, before=batch_id)
+            self._states = HostState(seconds.sparkSession, self._state_path, _STATE_SCHEMA, ["sec"], batch_id)
         with cached(self._step(seconds, self._states.read())) as changes:
-            self._topic.publish(changes.where(F.isnotnull("message")).drop("state"), batch_id)
-            self._states.upsert(changes, ["sec"], batch_id)
+            changed, messages = changes.agg(F.count("*"), F.count("message")).first()
+            if messages:
+                self._topic.publish(changes.where(F.isnotnull("message")).drop("state"), batch_id)
+            if changed:
+                self._states.upsert(changes, batch_id)
 
 
-def start_routed(options: StreamOptions, windows: DataFrame, routes: Mapping[str, BatchSink]) -> StreamJob:
+def start_routed(
+    options: StreamOptions,
+    windows: DataFrame,
+    routes: Mapping[str, BatchSink],
+    late: LateCount | None = None,
+) -> StreamJob:
     """Start a stream of closed windows. Each sink gets the rows in which its column is set, if any.
 
     The micro-batch is cached, since every action on it would otherwise update the windows' state again.
+    With ``late``, the stream also holds the second of every record read, as ``record_sec``.
     """
 
     def dispatch(batch: DataFrame, batch_id: int) -> None:
+        tallies = [F.count(column).alias(column) for column in routes]
+        if late:
+            tallies.append(F.count_if(F.col("record_sec") < late.first_open_second(batch_id)).alias("late"))
         with cached(batch):
             # Counting reads every partition, which the state needs in order to be committed.
-            counts = batch.agg(*(F.count(column).alias(column) for column in routes)).first()
+            counts = batch.agg(*tallies).first()
+            if late:
+                late.add(batch_id, counts["late"])
             for column, sink in routes.items():
                 if counts[column]:
                     sink(batch.where(F.isnotnull(column)), batch_id)

@@ -1,13 +1,14 @@
 """Follow the eviction topic and keep a table of every host's newest order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memtide.functions.records import ARRIVAL
 from memtide.operators.decode import VALID_ORDERS_SQL, is_valid, judge_orders
 from memtide.session import cached, work_folder
 from memtide.sources.dataset import stream_table
+from memtide.sources.host_state import HostState
 from memtide.sources.outputs import Quarantine
-from memtide.sources.tables import HostState
 from memtide.streaming.runner import StreamJob, StreamOptions
 
 _SCHEMA = "host STRING, evict_bytes BIGINT, msg_time TIMESTAMP, msg_partition INT, msg_offset BIGINT"
@@ -15,7 +16,7 @@ _SCHEMA = "host STRING, evict_bytes BIGINT, msg_time TIMESTAMP, msg_partition IN
 
 def read_latest_orders(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``start_latest_orders`` keeps at ``path``."""
-    return HostState(spark, path, _SCHEMA).read()
+    return HostState(spark, path, _SCHEMA, ARRIVAL).read()
 
 
 def start_latest_orders(
@@ -26,12 +27,15 @@ def start_latest_orders(
     The stored order competes with the new ones by arrival, so neither copies, nor the order of
     delivery, nor a replayed micro-batch can put an older order in place of a newer one.
     """
+    table = HostState(messages.sparkSession, path, _SCHEMA, ARRIVAL)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table = HostState(batch.sparkSession, path, _SCHEMA)
         with cached(batch) as judged:
-            quarantine.append(judged)
-            table.upsert(judged.where(is_valid()), ARRIVAL, (table.version or 0) + 1)
+            valid, invalid = judged.agg(F.count_if(is_valid()), F.count("reason")).first()
+            if invalid:
+                quarantine.append(judged)
+            if valid:
+                table.upsert(judged.where(is_valid()), (table.version or 0) + 1)
 
     return options.start(judge_orders(messages), upsert)
 

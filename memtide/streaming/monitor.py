@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memtide.functions.control_law import ControlLaw
-from memtide.functions.records import CONTROLLER_READINGS, READING_FIELDS, describes_store, supplies
+from memtide.functions.control_law import LEAST_READING, ControlLaw
+from memtide.functions.records import ARRIVAL, CONTROLLER_READINGS, READING_FIELDS, describes_store, supplies
+from memtide.functions.times import event_second
 from memtide.functions.wire import order_text
 from memtide.operators.controller import STANDARD_SIZES_SQL, issue_orders
 from memtide.operators.decode import MESSAGE_RECORDS_SQL, is_valid, judge_messages, valid_records
@@ -18,6 +19,7 @@ from memtide.sources.outputs import Quarantine
 from memtide.sources.schemas import MESSAGE_FIELDS, ORDER, ORDER_FIELDS
 from memtide.sources.topics import FolderTopic, Topic
 from memtide.streaming.carry import HostMachine, start_routed
+from memtide.streaming.late import LateCount
 from memtide.streaming.runner import StreamJob, StreamOptions
 from memtide.streaming.seconds import closed_seconds
 
@@ -39,6 +41,12 @@ class Intake:
     max_ahead_s: int | None = None
     store_mount: str | None = None
 
+    def judge(self, messages: DataFrame) -> DataFrame:
+        """``judge_messages``, also rejecting a store size for which no order can be written."""
+        judged = judge_messages(messages, keep_payloads=True, max_ahead_s=self.max_ahead_s)
+        impossible = supplies("df_used_bytes") & (F.col("metric_value") < LEAST_READING)
+        return judged.withColumn("reason", F.coalesce("reason", F.when(impossible, "the size is impossible")))
+
     def wants(self) -> Column:
         """Whether a record supplies one of the controller's readings."""
         wanted = supplies(*CONTROLLER_READINGS)
@@ -59,7 +67,8 @@ def start_monitor(
     """Publish an eviction order whenever the size of a host's in-memory store changes.
 
     Closed seconds and invalid messages reach the sink of one query side by side. So the topic has one
-    consumer and one read position, and each message is fetched and parsed once.
+    consumer and one read position, and each message is fetched and parsed once. Valid records of any
+    plugin that come for a closed second are dropped; ``LateCount`` tells how many.
 
     Args:
         messages: A stream of raw metric messages.
@@ -76,22 +85,21 @@ def start_monitor(
         issued = issue_orders(seconds.select(*_SECOND_FIELDS), law, saved_sizes=sizes)
         return issued.select(*ORDER_FIELDS, F.col("next_bytes").alias("state"), order_text().alias("message"))
 
-    def acting_seconds(records: DataFrame, wanted: Column) -> DataFrame:
-        closed = closed_seconds(records, CONTROLLER_READINGS, intake.lateness_s, wanted)
-        return closed.where(law.acts()).select(*_SECOND_FIELDS)
-
     routes = {"sec": HostMachine(resize, orders, options.checkpoint).advance}
-    judged = judge_messages(messages, max_ahead_s=intake.max_ahead_s)
+    judged = intake.judge(messages)
     if quarantine is None:
-        records = valid_records(judged, strict=True)
-        return start_routed(options, acting_seconds(records, intake.wants()), routes)
+        judged = valid_records(judged, strict=True).withColumn("rejected", F.lit(None).cast("string"))
+    else:
+        judged = judged.withColumn("rejected", F.when(~is_valid(), F.struct(*MESSAGE_FIELDS, "reason")))
+        routes["rejected"] = lambda batch, _batch_id: quarantine.append(batch.select("rejected.*"))
 
-    needed = (*MESSAGE_FIELDS, *READING_FIELDS, "reason", intake.wants().alias("wanted"))
-    shared = _shared_by_branches(judged.select(*needed))
-    seconds = acting_seconds(shared.where(is_valid()), F.col("wanted"))
-    rejected = shared.where(~is_valid()).select(*MESSAGE_FIELDS, "reason")
-    routes["reason"] = lambda batch, _batch_id: quarantine.append(batch)
-    return start_routed(options, seconds.unionByName(rejected, allowMissingColumns=True), routes)
+    shared = _shared_by_branches(_narrowed(judged, intake))
+    records = shared.select("time_ms", "reading.*").fillna("", "host")
+    closed = closed_seconds(records, CONTROLLER_READINGS, intake.lateness_s, only=F.isnotnull("plugin"))
+    seconds = closed.where(law.acts()).select(*_SECOND_FIELDS)
+    unwindowed = shared.select("rejected", event_second().alias("record_sec"))
+    rows = seconds.unionByName(unwindowed, allowMissingColumns=True)
+    return start_routed(options, rows, routes, LateCount(messages.sparkSession, options.checkpoint))
 
 
 def drain_monitor(messages: DataFrame, folder: str) -> DataFrame:
@@ -108,6 +116,17 @@ def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.drop("batch_id")
 
 
+def _narrowed(judged: DataFrame, intake: Intake) -> DataFrame:
+    """Of most messages only the time. A wanted one keeps its ``reading``, and an invalid one is ``rejected``."""
+    valid = F.isnull("rejected")
+    reading = F.struct(*ARRIVAL, *(field for field in READING_FIELDS if field != "time_ms"))
+    return judged.select(
+        F.when(valid, F.col("time_ms")).alias("time_ms"),
+        F.when(valid & intake.wants(), reading).alias("reading"),
+        "rejected",
+    )
+
+
 def _shared_by_branches(stream: DataFrame) -> DataFrame:
     """Compute ``stream`` once per micro-batch, however many branches of the query read it.
 

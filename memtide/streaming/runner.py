@@ -1,4 +1,4 @@
-"""Start streaming queries, wait for them and count the input that they drop as late."""
+"""Start streaming queries, wait for them and restart them."""
 
 import logging
 import threading
@@ -51,8 +51,7 @@ class StreamJob:
 
     def __init__(self, query: StreamingQuery):
         self.query = query
-        self._late_seconds = 0
-        self._counted_batch = -1
+        self._reported_batch = -1
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -64,27 +63,20 @@ class StreamJob:
         """Block until the query has ended, logging late input on the way. Raise any failure."""
         with self:
             while not self.query.awaitTermination(_POLL_S):
-                self.late_seconds()
-        self.late_seconds()
+                self._report_late_input()
+        self._report_late_input()
         return self
 
     def catch_up(self) -> None:
         """Block until the present input is processed and the windows it closes are written."""
         self.query.processAllAvailable()
 
-    def late_seconds(self) -> int:
-        """How many times so far records came for a host's second that was already closed.
-
-        Records are combined per host and second before Spark checks them against the watermark, so
-        those that arrive in the same micro-batch count as one.
-        """
+    def _report_late_input(self) -> None:
         for progress in self.query.recentProgress:
             dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            if dropped and progress.batchId > self._counted_batch:
+            if dropped and progress.batchId > self._reported_batch:
                 logger.warning("Dropped late records for %d closed host seconds", dropped)
-                self._counted_batch = progress.batchId
-                self._late_seconds += dropped
-        return self._late_seconds
+                self._reported_batch = progress.batchId
 
 
 @dataclass(frozen=True)

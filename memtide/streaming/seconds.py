@@ -9,6 +9,7 @@ from memtide.functions.arithmetic import clamp
 from memtide.functions.records import is_usable, last_readings, supplies
 from memtide.functions.times import DAY
 from memtide.operators.lateness import ALLOWED_LATENESS_S
+from memtide.operators.ordered import CHUNK_SECONDS, chunk_of
 from memtide.operators.readings import timed
 
 # Spark's watermark starts at 1970, which would make the records of a host with an unset clock late
@@ -25,6 +26,7 @@ def closed_seconds(
     readings: Sequence[str] = (),
     lateness_s: int = ALLOWED_LATENESS_S,
     only: Column | None = None,
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """Stream one row per host and second, once the watermark has passed that second.
 
@@ -33,6 +35,7 @@ def closed_seconds(
         readings: The readings whose last value each row should hold.
         lateness_s: How far a record may trail the newest one without being dropped.
         only: A condition on the records that make up the rows. The others only tell the time.
+        aggregates: Further columns for each row.
 
     Returns:
         ``host``, ``sec``, the event-time ``window``, the number of ``records`` and the readings.
@@ -45,7 +48,7 @@ def closed_seconds(
         # ahead of the watermark, and the records it removes would no longer advance it.
         watermarked = watermarked.where(only | (F.unix_seconds("event_time") < 0))
     return watermarked.groupBy("sec", "host", F.window("event_time", "1 second")).agg(
-        F.count("*").alias("records"), *last_readings(readings)
+        F.count("*").alias("records"), *last_readings(readings), *aggregates
     )
 
 
@@ -53,3 +56,8 @@ def closed_free_memory(records: DataFrame, lateness_s: int = ALLOWED_LATENESS_S)
     """The rows of ``closed_seconds`` whose last reading of free memory did not fail."""
     seconds = closed_seconds(records, ["free_bytes"], lateness_s, only=supplies("free_bytes"))
     return seconds.where(is_usable("free_bytes"))
+
+
+def neighbours_together(seconds: DataFrame) -> DataFrame:
+    """Gather each chunk of a host's seconds, so that they combine before they meet in a longer window."""
+    return seconds.repartition("host", chunk_of(F.col("sec"), CHUNK_SECONDS))

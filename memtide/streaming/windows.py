@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from memtide.functions.records import ALL_READINGS, or_absent, used_share
 from memtide.operators.lateness import ALLOWED_LATENESS_S
-from memtide.operators.ordered import CHUNK_SECONDS, chunk_of
 from memtide.operators.readings import FREE_MEMORY_SQL, RECORDED_SECONDS_SQL
 from memtide.session import work_folder
 from memtide.settings import STANDARD, ControlSettings
 from memtide.sources.dataset import stream_table
 from memtide.streaming.runner import drain_to_table
-from memtide.streaming.seconds import EVENT_TIME_SHIFT_S, closed_free_memory, closed_seconds
+from memtide.streaming.seconds import (
+    EVENT_TIME_SHIFT_S,
+    closed_free_memory,
+    closed_seconds,
+    neighbours_together,
+)
 
 
 def close_windows(records: DataFrame, lateness_s: int = ALLOWED_LATENESS_S) -> DataFrame:
@@ -21,14 +25,18 @@ def close_windows(records: DataFrame, lateness_s: int = ALLOWED_LATENESS_S) -> D
 
 
 def slide_utilisation(
-    records: DataFrame, length_s: int = 60, every_s: int = 10, settings: ControlSettings = STANDARD
+    records: DataFrame,
+    length_s: int = 60,
+    every_s: int = 10,
+    settings: ControlSettings = STANDARD,
+    lateness_s: int = ALLOWED_LATENESS_S,
 ) -> DataFrame:
     """Each host's mean and peak memory utilisation over sliding windows of its seconds."""
     offset_s = EVENT_TIME_SHIFT_S % every_s
     sliding = F.window("window", f"{length_s} seconds", f"{every_s} seconds", f"{offset_s} seconds")
     utilisation = used_share(settings.total_bytes)
     return (
-        _neighbours_together(closed_free_memory(records))
+        neighbours_together(closed_free_memory(records, lateness_s))
         .groupBy("host", sliding)
         .agg(
             F.count("*").alias("readings"),
@@ -40,14 +48,16 @@ def slide_utilisation(
     )
 
 
-def detect_silences(records: DataFrame, patience_s: int = 30) -> DataFrame:
+def detect_silences(
+    records: DataFrame, patience_s: int = 30, lateness_s: int = ALLOWED_LATENESS_S
+) -> DataFrame:
     """Each stretch of a host's reports, as soon as event time shows it silent for longer.
 
     Other hosts' records move event time on, so a silence is reported even if the host never returns.
     """
     stretch = F.session_window("second_end", f"{patience_s} seconds")
     return (
-        _neighbours_together(closed_seconds(records))
+        neighbours_together(closed_seconds(records, lateness_s=lateness_s))
         .select("host", "sec", F.window_time("window").alias("second_end"))
         .groupBy("host", stretch)
         .agg(
@@ -71,11 +81,6 @@ def silent_hosts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain_to_table(silences, work_folder(spark, "silences"))
 
 
-def _neighbours_together(seconds: DataFrame) -> DataFrame:
-    """Gather each chunk of a host's seconds, so that they combine before they meet in a longer window."""
-    return seconds.repartition("host", chunk_of(F.col("sec"), CHUNK_SECONDS))
-
-
 # What follows states the same results in plain DuckDB SQL, for the tests to compare with.
 
 SLIDING_UTILISATION_STREAM_SQL = f"""

@@ -10,7 +10,7 @@ import random
 from memtide.operators.ordered import CHUNK_OFFSETS, CHUNK_SECONDS
 from memtide.settings import STANDARD
 from memtide.sources.schemas import RECORD_FIELDS
-from tests.support import BLOCK, QUOTA, json_object, moment, record
+from tests.support import BLOCK, QUOTA, complete_second, json_object, moment, record, sequential_sizes
 
 HOSTS = ["a", "A", "a ", "", "tab\tin", "line\nend", "～", "\U0001f600", "o'q\\", "twin-1", "twin-2"]
 
@@ -57,6 +57,7 @@ def awkward_tables(seed):
             ("retired", 3 * BLOCK, 5),
         ],
         "control_settings": _settings(rng),
+        **_trial(rng),
     }
 
 
@@ -161,6 +162,21 @@ def _order_message(rng):
     return {"msg_time": moment(rng.randrange(-40, 40) * 100), "msg_value": payload}
 
 
+def _trial(rng):
+    """Records, and orders that partly follow from them and are lost, sent twice or held up."""
+    records, signals = _records(rng), [_order_message(rng) for _ in range(60)]
+    for host in HOSTS:
+        frees = [rng.choice([0, STANDARD.pressure_bytes, QUOTA]) for _ in range(40)]
+        seconds = [(sec, free, rng.choice([QUOTA, 100 * BLOCK])) for sec, free in enumerate(frees, 3 * CHUNK_SECONDS - 20)]
+        records += [row for second in seconds for row in complete_second(host, *second)]
+        signals += [
+            {"msg_time": moment(sec + rng.choice([2, 3, 60])), "msg_value": f"{host}\t{size}".encode()}
+            for sec, before, after, size in sequential_sizes(seconds)
+            for _ in range(rng.choice([0, 1, 1, 2]) * (before != after))
+        ]
+    return {"trial_records": _capture(rng, records), "trial_signals": _capture(rng, signals)}
+
+
 def _probe_messages(rng):
     rows, number = [], 3
     for index in range(900):

@@ -4,6 +4,7 @@ import logging
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -11,13 +12,29 @@ from memtide.functions.times import DAY
 from memtide.operators.controller import orders_from_records
 from memtide.plans.archive import ARCHIVE_UPSERT_SQL, Archive, export_lines
 from memtide.plans.batch_monitor import backfill, continue_monitor, run_orders_table
+from memtide.plans.capacity import write_size_history
 from memtide.plans.corrections import correct_orders, order_on_time
+from memtide.plans.memory import write_rollup
 from memtide.plans.tuning import backtest_settings
 from memtide.sources.dataset import read_messages, read_records
+from memtide.sources.folders import NewFolder
+from memtide.sources.host_state import HostState
 from memtide.sources.outputs import Quarantine, by_day, orders_table
 from memtide.sources.schemas import ORDER_FIELDS
-from memtide.sources.tables import HostState
-from tests.support import BLOCK, assert_same, complete_second, frame, message, pressure, run_sql, tuples
+from memtide.sources.tables import write_partitions
+from tests.support import (
+    BLOCK,
+    QUOTA,
+    as_messages,
+    assert_same,
+    complete_second,
+    frame,
+    message,
+    pressure,
+    record,
+    run_sql,
+    tuples,
+)
 
 FIRST_DAY, SECOND_DAY = date(1970, 1, 1), date(1970, 1, 2)
 
@@ -49,6 +66,17 @@ def test_backfill_of_named_days_replaces_exactly_those(spark, tmp_path):
     assert blocks(orders) == [("a", 5, 114)]
 
 
+def test_rerun_empties_a_day_whose_only_order_a_late_record_cancels(spark, tmp_path):
+    first = [record("a", 5, "cpu/user", 1), *complete_second("a", DAY, 0)]
+    cancelled = [*first, record("a", DAY, "memory/free", -1)]
+    for rows, orders in ((complete_second("b", 2 * DAY, 0), 1), (first, 2), (cancelled, 1)):
+        records = frame(spark, rows, "metric_records")
+        assert backfill(topic_of(spark, as_messages(rows)), f"{tmp_path}/backfill").count() == orders
+        assert write_rollup(records, f"{tmp_path}/rollup").count() == 3 * orders
+        history = tuples(write_size_history(records, f"{tmp_path}/history"))
+    assert history == [("a", 5, None, QUOTA), ("b", 2 * DAY, None, 114 * BLOCK)]
+
+
 def test_strict_backfill_fails_before_it_changes_the_table(spark, tmp_path):
     backfill(topic_of(spark, pressure("a", 5)), str(tmp_path), strict=True)
     with pytest.raises(SparkRuntimeException, match="junk"):
@@ -89,6 +117,46 @@ def test_run_that_fails_after_writing_its_orders_can_be_repeated(spark, tmp_path
     assert blocks(run_orders_table(output).read(spark)) == [("a", 1, 114), ("a", 2, 108), ("a", 3, 102)]
 
 
+def test_run_whose_sizes_are_half_written_can_be_repeated(spark, tmp_path, monkeypatch):
+    def lose_a_host(folder):
+        for part in Path(folder.path).glob("part-*"):
+            pq.write_table(pq.read_table(part, filters=[("host", "=", "a")]), part)
+        raise OSError("the commit broke off")
+
+    output, second_run = str(tmp_path), topic_of(spark, pressure("a", 2) + pressure("b", 2))
+    continue_monitor(topic_of(spark, pressure("a", 1) + pressure("b", 1)), output)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="broke off"):
+        patch.setattr(NewFolder, "mark_complete", lose_a_host)
+        continue_monitor(second_run, output)
+
+    continue_monitor(second_run, output)
+    expected = [(host, sec, size) for host in "ab" for sec, size in ((1, 114), (2, 108))]
+    assert blocks(run_orders_table(output).read(spark)) == expected
+
+
+def test_merge_that_breaks_off_while_it_replaces_a_day_loses_no_stored_row(spark, tmp_path, monkeypatch):
+    def replace_half(rows, *arguments):
+        write_partitions(rows.where("sec % 2 = 0"), *arguments)
+        raise OSError("the commit broke off")
+
+    records = frame(spark, [record("a", sec, "cpu/user", 1) for sec in (1, 2, DAY + 1)], "metric_records")
+    messages = topic_of(spark, pressure("a", 1, 2))
+    disturbed, undisturbed = Archive(f"{tmp_path}/disturbed"), Archive(f"{tmp_path}/undisturbed")
+    for archive in (disturbed, undisturbed):
+        archive.import_records(records)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="broke off"):
+        patch.setattr("memtide.sources.tables.write_partitions", replace_half)
+        disturbed.merge_messages(messages)
+    assert disturbed.read(spark).where("sec = 1").isEmpty()
+
+    later = topic_of(spark, pressure("b", 3))
+    for archive in (disturbed, undisturbed):
+        for delivery in (messages, later, messages):
+            archive.merge_messages(delivery)
+    assert tuples(disturbed.read(spark)) == tuples(undisturbed.read(spark))
+    assert disturbed.read(spark).count() == 9
+
+
 def test_archive_is_the_same_however_its_input_is_cut_ordered_and_repeated(spark, tmp_path, awkward_dir):
     records, messages = read_records(spark, awkward_dir), read_messages(spark, awkward_dir)
     archive = Archive(str(tmp_path))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from memtide.functions.control_law import ControlLaw
 from memtide.operators.controller import orders_from_records, trace_sizes
@@ -85,11 +86,13 @@ def test_known_orders_of_one_host(spark):
     ]
 
 
-def test_extreme_readings_do_not_fail_the_job(spark):
+def test_extreme_readings_give_a_size_and_an_order_that_overflows_fails(spark):
     extremes = [-(2**63), 2**63 - 1]
     rows = [row for sec, value in enumerate(extremes) for row in complete_second("a", sec, value, value)]
     orders = orders_from_records(frame(spark, rows, "metric_records"))
     assert tuples(orders.select("sec", "next_bytes")) == [(0, 0)]
+    with pytest.raises(SparkRuntimeException, match=f"store of {extremes[0]} bytes"):
+        orders.collect()
 
 
 def test_last_reading_goes_by_time_then_partition_then_offset(spark):

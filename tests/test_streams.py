@@ -2,22 +2,25 @@
 
 import time
 from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from memtide.functions.times import DAY
+from memtide.sources.host_state import HostState
 from memtide.sources.outputs import Quarantine
 from memtide.sources.schemas import ORDER, TABLE_SCHEMAS
-from memtide.sources.tables import HostState
 from memtide.sources.topics import FolderTopic
 from memtide.streaming.alerts import TRANSITION_SCHEMA, AlertRule, start_alerts
 from memtide.streaming.ingest import records_table, start_ingest
+from memtide.streaming.late import LateCount
 from memtide.streaming.latest_orders import read_latest_orders, start_latest_orders
 from memtide.streaming.monitor import Intake, start_monitor
 from memtide.streaming.probe import run_probe, start_probe
 from memtide.streaming.replay import replay_windows
 from memtide.streaming.runner import StreamOptions, drain_to_table, run_with_restarts
+from memtide.streaming.watchdog import judge_obedience, start_watchdog
 from memtide.streaming.windows import detect_silences, slide_utilisation
 from tests.support import (
     BLOCK,
@@ -25,6 +28,7 @@ from tests.support import (
     STATEMENTS,
     as_messages,
     assert_same,
+    complete_second,
     deliver,
     frame,
     message,
@@ -63,6 +67,9 @@ class Bench:
     def texts(self):
         return [text for (text,) in tuples(self.outbox.published(self.spark).select("message"))]
 
+    def late(self):
+        return LateCount(self.spark, self.drain.checkpoint).total
+
     def set_aside(self):
         return [payload for (payload,) in tuples(self.quarantine.read(self.spark).select("msg_value"))]
 
@@ -92,19 +99,54 @@ def test_running_monitor_closes_a_second_once_a_record_is_two_seconds_newer(benc
         bench.send(pressure("c", 100) + pressure("a", 101) + tick(103))
         job.catch_up()
         assert bench.orders() == [("a", 100, 114), ("a", 101, 108), ("b", 100, 114)]
-        assert job.late_seconds() == 1
+        assert bench.late() == 2
 
 
 def test_restarted_monitor_keeps_sizes_open_seconds_and_watermark(bench):
     free, df_used = pressure("a", 102)
     bench.monitor([*pressure("a", 100), free])
-    assert bench.monitor([df_used, *pressure("a", 99), *tick(104)]).late_seconds() == 1
+    bench.monitor([df_used, *pressure("a", 99), *tick(104)])
     bench.monitor([])
+    assert bench.late() == 2
     assert bench.orders() == [("a", 100, 114), ("a", 102, 108)]
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_every_late_record_of_any_plugin_is_counted(bench, strict):
+    bench.quarantine = None if strict else bench.quarantine
+    bench.monitor(tick(102))
+    bench.monitor(pressure("a", 100, 100, 100) + tick(100) * 4 + pressure("a", 101) + tick(101))
+    assert bench.late() == 10
+    bench.monitor(tick(5) + tick(103))
+    assert (bench.late(), bench.orders()) == (11, [("a", 101, 114)])
+
+
+def test_late_means_dropped_also_when_batches_follow_without_a_pause(spark, bench):
+    for rows in (tick(102), pressure("a", 100), pressure("b", 100), tick(104)):
+        bench.send(rows)
+        time.sleep(0.01)
+    messages = FolderTopic(bench.inbox.path, {"maxFilesPerTrigger": "1"}).read_stream(spark)
+    start_monitor(messages, bench.outbox, bench.drain, bench.quarantine).wait()
+    assert (bench.late(), bench.orders()) == (2, [("a", 100, 114)])
+
+
+def test_only_the_sizes_that_changed_are_written(spark, bench):
+    bench.monitor(pressure("a", 100) + pressure("b", 100) + tick(102))
+    bench.monitor(as_messages(complete_second("at its quota", 102, 2**36)) + tick(104))
+    bench.monitor(pressure("b", 104) + tick(106))
+    versions = sorted(Path(bench.drain.checkpoint, "hosts").iterdir())
+    assert [spark.read.parquet(str(version)).count() for version in versions] == [2, 1]
+
+
+def test_reading_that_would_overflow_an_order_is_set_aside_before_it_moves_the_size(bench):
+    free, impossible = as_messages(complete_second("a", 100, 0, -(2**63)))
+    bench.monitor([free, impossible, *pressure("a", 101), *tick(103)])
+    assert (bench.orders(), bench.set_aside()) == ([("a", 101, 114)], [impossible["msg_value"]])
+
+
 @pytest.mark.parametrize(
-    ("owner", "step"), [(FolderTopic, "publish"), (HostState, "upsert"), (Quarantine, "append")]
+    ("owner", "step"),
+    [(FolderTopic, "publish"), (HostState, "upsert"), (Quarantine, "append"), (LateCount, "add")],
 )
 def test_monitor_that_fails_after_any_step_resumes_without_loss_or_repeats(bench, monkeypatch, owner, step):
     bench.monitor(pressure("a", 100) + tick(102))
@@ -116,10 +158,11 @@ def test_monitor_that_fails_after_any_step_resumes_without_loss_or_repeats(bench
             raise failures.pop()
 
     monkeypatch.setattr(owner, step, do_then_fail)
-    bench.send(pressure("a", 103, 104) + tick(106) + [message("junk")])
+    bench.send(pressure("a", 99, 103, 104) + tick(106) + [message("junk")])
     run_with_restarts(lambda: bench.monitor([]), restarts=1, delay_s=0)
 
     assert not failures
+    assert bench.late() == 2
     assert bench.orders() == [("a", 100, 114), ("a", 103, 108), ("a", 104, 102)]
     assert bench.set_aside() == [b"junk"]
 
@@ -192,7 +235,7 @@ def test_ingest_lands_each_message_once_however_late_its_copy_comes(spark, bench
 
 @pytest.mark.parametrize("name", ["ingest_messages_stream", "latest_signal_upsert_stream"])
 def test_result_is_the_same_with_one_file_per_micro_batch(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr("memtide.sources.dataset._PORTION_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("memtide.sources.dataset._PORTION_BYTES_PER_TASK", 1)
     assert_same(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))
 
 
@@ -216,6 +259,21 @@ def test_alert_streak_and_state_outlive_restarts(spark, bench):
     assert tuples(published.select("sec", "message")) == [(11, "a\traised"), (24, "a\tcleared")]
 
 
+def test_watchdog_keeps_open_orders_across_restarts_and_judges_each_once(spark, bench):
+    orders = FolderTopic(f"{bench.folder}/orders")
+    deliver(orders.path, [message(text, msg_time=moment(100)) for text in ("a\t5", "z\t7")], "trial_signals")
+
+    def verdicts(*records):
+        judged = judge_obedience(orders.read_stream(spark), bench.send(records, "trial_records"))
+        start_watchdog(judged, bench.outbox, bench.drain).wait()
+        return bench.texts()
+
+    assert verdicts(record("a", 101, "df/used", 2**40)) == []
+    assert verdicts(record("a", 110, "df/used", 2**39), record("b", 111, "cpu/user", 1)) == []
+    for sec in (112, 200):
+        assert verdicts(record("b", sec, "cpu/user", 1)) == ["a\t100\t5\tshrinking", "z\t100\t7\tunobserved"]
+
+
 def test_silence_is_reported_once_without_the_host_returning(bench):
     def silences(*reports):
         rows = [record(host, sec, "cpu/user", 1) for host, sec in reports]

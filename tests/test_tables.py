@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from memtide.session import checkpointed, fits_broadcast, shared_folder
-from memtide.sources.tables import HostState, Table
+from memtide.session import checkpointed, fits_broadcast, shared_folder, shuffle_width
+from memtide.sources.host_state import HostState
+from memtide.sources.tables import Table
 from tests.support import frame, moment, tuples
 
 ROWS = "id BIGINT, text STRING, day INT"
@@ -55,13 +56,30 @@ def test_append_new_takes_each_key_once(spark, tmp_path):
 
 def test_host_state_keeps_the_version_before_the_newest(spark, tmp_path):
     path = f"{tmp_path}/state"
-    state = HostState(spark, path, SIZES)
+    state = HostState(spark, path, SIZES, ["sec"])
     assert state.version is None and state.read().isEmpty()
     for version, changes in {0: [("a", 5)], 3: [("a", 4), ("b", 1)], 4: [("b", 2)]}.items():
-        state.upsert(frame(spark, changes, SIZES), ["sec"], version)
+        state.upsert(frame(spark, changes, SIZES), version)
 
-    assert tuples(HostState(spark, path, SIZES).read()) == [("a", 5), ("b", 2)]
-    assert tuples(HostState(spark, path, SIZES, before=4).read()) == [("a", 5), ("b", 1)]
+    assert tuples(HostState(spark, path, SIZES, ["sec"]).read()) == [("a", 5), ("b", 2)]
+    assert tuples(HostState(spark, path, SIZES, ["sec"], before=4).read()) == [("a", 5), ("b", 1)]
+
+
+def test_host_state_is_compacted_and_removes_only_folders_of_its_own(spark, tmp_path, monkeypatch):
+    def opened(before=None):
+        return HostState(spark, str(tmp_path), SIZES, ["sec"], before)
+
+    monkeypatch.setattr("memtide.sources.host_state.MAX_PARTIAL_VERSIONS", 2)
+    opened().upsert(frame(spark, [("old", 0)], SIZES), 0)
+    (inherited,) = tmp_path.iterdir()
+
+    state = opened()
+    for version in range(1, 10):
+        state.upsert(frame(spark, [("a", version)], SIZES), version)
+
+    assert inherited.exists() and len(list(tmp_path.iterdir())) == 5
+    assert tuples(opened().read()) == [("a", 9), ("old", 0)]
+    assert tuples(opened(before=9).read()) == [("a", 8), ("old", 0)]
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -75,8 +93,19 @@ def test_only_tables_of_a_known_small_size_fit_a_broadcast(spark):
     assert not fits_broadcast(spark.range(2**62))
 
 
-def test_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(conf={}, sparkContext=context)
+def bare_session(master):
+    """A stand-in for a session in which nothing is set, and which has two cores so far."""
+    context = SimpleNamespace(master=master, defaultParallelism=2, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default="200": default), sparkContext=context)
+
+
+@pytest.mark.parametrize(
+    ("master", "lasting"), [("yarn", False), ("local-cluster[2,1,1024]", False), ("local[2]", True)]
+)
+def test_clusters_and_resumable_jobs_must_name_a_shared_folder(master, lasting):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(bare_session(master), lasting)
+
+
+def test_shuffles_on_a_cluster_do_not_follow_the_cores_present():
+    assert [shuffle_width(bare_session(master)) for master in ("yarn", "local[2]")] == [200, 2]
