@@ -21,6 +21,9 @@ from memtide.sources.dataset import spread_over_cores
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
 
+# The more text a batch holds, the fewer of its words are new to the tokenizer.
+_BATCH_BYTES = 32 * 2**20
+
 
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
@@ -44,7 +47,8 @@ def cut_pieces(
         tokenizer = WordTokenizer(definition)
         return lambda texts: [[cut(ids + end) for ids in tokenizer.encode(texts)]]
 
-    tokenized = annotate(docs.select("doc_id", "text"), prepare, "pieces ARRAY<BINARY>")
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    tokenized = annotate(texts, prepare, "pieces ARRAY<BINARY>", _BATCH_BYTES)
     return tokenized.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",

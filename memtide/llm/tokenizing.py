@@ -1,30 +1,31 @@
-"""Turn texts into token ids with an existing tokenizer, spelling each distinct word only once."""
+"""Turn texts into token ids with an existing tokenizer, spelling each distinct word of a batch once."""
 
 import os
 from array import array
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from memtide.llm.words import Words
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 500_000
-_LONGEST_CACHED_WORD = 48
-_WORDS_PER_CALL = 4096
+_TEXTS_PER_SPLIT = 256
+_WORDS_PER_CALL = 256
 
 # Cutting these off leaves far fewer distinct words.
 _CLAUSE_MARKS = b",.!?;:"
-_PROBE = "One, two.  Three!!\n\nit's 4; née\tfive: six? end".encode()
+_PROBE = "One, two.  THREE!!\n\nit's 4; Née\tfive: six? end".encode()
 
 
 class WordTokenizer:
-    """A tokenizer of the ``tokenizers`` library with a bounded cache of words.
+    """A tokenizer of the ``tokenizers`` library that is asked about words, not texts, where it can be.
 
-    The cache serves tokenizers that drop white space and end a word before punctuation. Any other
-    gives different ids for a probe text when it is split, and is then handed whole texts.
+    It must mark the ends of words, and ignore white space and the case of A to Z. Any other gives
+    different ids for a probe text when that is split, and is then handed whole texts.
     """
 
     def __init__(self, definition: str):
@@ -33,32 +34,59 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
-        self._splits_at_words = self._by_words([_PROBE]) == self._whole([_PROBE])
+
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._takes_words = bool(suffix) and self._by_words([_PROBE]) == self._whole([_PROBE.decode()])
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as unsigned 32-bit integers, with no special token added."""
-        return self._by_words(texts) if self._splits_at_words else [self._whole([text])[0] for text in texts]
+        """The ids of each valid UTF-8 text as unsigned 32-bit integers, with no special token added."""
+        if self._takes_words:
+            return self._by_words(texts)
+        return [self._whole([text.decode()])[0] for text in texts]
 
-    def _whole(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
     def _by_words(self, texts: list[bytes]) -> list[bytes]:
-        words = Words(texts, split_before=_CLAUSE_MARKS)
-        distinct, index = words.distinct()
-        spellings = distinct.to_pylist()
-        ids = list(map(self._cache.get, spellings))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            new, has_room = [spellings[place] for place in places], len(self._cache) < _CACHED_WORDS
-            for place, word, encoded in zip(places, new, self._whole(new)):
-                ids[place] = encoded
-                if has_room and len(word) <= _LONGEST_CACHED_WORD:
-                    self._cache[word] = encoded
-
-        _, offsets, data = pa.array(ids, pa.large_binary()).take(index).buffers()
-        cuts = np.frombuffer(offsets, np.int64)[words.offsets].tolist()
-        return [data[start:end].to_pybytes() for start, end in zip(cuts, cuts[1:])]
+        splits = (Words(some, _CLAUSE_MARKS) for some in batched(texts, _TEXTS_PER_SPLIT))
+        spellings, first_words = zip(*((words.spellings(), words.offsets) for words in splits))
+        numbered = pa.chunked_array(spellings).dictionary_encode()
+        if not len(numbered):
+            return [b""] * len(texts)
+        ids_of_word = self._spell(numbered.chunk(0).dictionary.cast(pa.string()))
+        index = pa.chunked_array(chunk.indices for chunk in numbered.chunks)
+
+        encoded = []
+        for firsts in first_words:
+            _, offsets, ids = ids_of_word.take(index[: firsts[-1]].combine_chunks()).buffers()
+            cuts = np.frombuffer(offsets, np.int64)[firsts].tolist()
+            encoded += [ids[start:end].to_pybytes() for start, end in pairwise(cuts)]
+            index = index[firsts[-1] :]
+        return encoded
+
+    def _spell(self, words: pa.Array) -> pa.Array:
+        """The ids of each word."""
+        is_plain = pc.utf8_is_alpha(words)
+        folded = pc.ascii_lower(words.filter(is_plain)).dictionary_encode()
+        ids = []
+        for some in batched(folded.dictionary.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            ids += self._spell_together(list(some))
+        for some in batched(words.filter(pc.invert(is_plain)).to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            ids += self._whole(list(some))
+
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        places = len(folded.dictionary) - 1 + np.cumsum(~is_plain)
+        places[is_plain] = folded.indices
+        return pa.array(ids, pa.large_binary()).take(places)
+
+    def _spell_together(self, words: list[str]) -> list[bytes]:
+        """Words of letters as one text, cut at its word ends. Each has one at least, and rarely more."""
+        (ids,) = self._whole([" ".join(words)])
+        ends = ID_BYTES * (np.flatnonzero(self._ends_word[np.frombuffer(ids, np.uint32)]) + 1)
+        if len(ends) != len(words):
+            return self._whole(words)
+        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]

@@ -72,13 +72,17 @@ class Words:
         """The number of words of each text."""
         return np.diff(self.offsets)
 
-    def distinct(self) -> tuple[pa.Array, np.ndarray]:
-        """The different words, and the index among them of every word."""
+    def spellings(self) -> pa.Array:
+        """The bytes of every word."""
         if not len(self):
-            return pa.array([], pa.binary()), np.empty(0, np.int32)
+            return pa.array([], pa.binary())
         buffers = [None, pa.py_buffer(self._edges.astype(np.int32)), pa.py_buffer(self.data)]
         words_and_gaps = pa.Array.from_buffers(pa.binary(), len(self._edges) - 1, buffers)
-        encoded = words_and_gaps.take(np.arange(0, len(self._edges), 2)).dictionary_encode()
+        return words_and_gaps.take(np.arange(0, len(self._edges), 2))
+
+    def distinct(self) -> tuple[pa.Array, np.ndarray]:
+        """The different words, and the index among them of every word."""
+        encoded = self.spellings().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:

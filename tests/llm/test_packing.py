@@ -27,7 +27,7 @@ from tests.llm.support import (
 )
 from tests.support import frame, ordered
 
-FRAGMENTS = [*"aZé1 ,.!?;:'\n\t\v\x1c ́Σ漢", "'s", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aZé1 ,.!?;:'\n\t\v\x1c ́Σ漢İ\u0958", "'s", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER, "byte_bpe_50k.json"])
@@ -61,9 +61,9 @@ def expanded(plan):
 
 @settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
-def test_cached_words_give_the_ids_of_whole_texts(tokenizers, texts):
-    cached, plain = tokenizers
-    assert cached.encode([text.encode() for text in texts]) == [id_bytes(plain, text, ()) for text in texts]
+def test_single_words_give_the_ids_of_whole_texts(tokenizers, texts):
+    by_words, plain = tokenizers
+    assert by_words.encode([text.encode() for text in texts]) == [id_bytes(plain, text, ()) for text in texts]
 
 
 @settings(max_examples=300)
