@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memtide.session import checkpointed
+from memtide.session import checkpointed, splittable
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    return splittable(edges.groupBy("high").agg(F.min("low").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
