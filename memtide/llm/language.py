@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memtide.llm.batches import annotate, portions, utf8
@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 DIMENSIONS = 2048
 MAX_LANGUAGES = 2048
 
+# A word or two share too few trigrams with any prototype to stand out from chance.
+_TELLING_CHARS = 40
 # A code point fits in 21 bits, so a trigram fits in one integer.
 _LETTER_BITS = 21
 # So many vectors can be added with one byte per dimension.
@@ -113,6 +115,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, prepare, "lang_pred STRING, score DOUBLE")
 
 
+def is_plausible(model: LanguageModel) -> Column:
+    """Whether a row of ``identify_languages`` may be in a known language.
+
+    It must beat chance, unless its text has letters but is too short for a low score to mean anything.
+    """
+    undecidable = (F.char_length("text") < _TELLING_CHARS) & (F.col("lang_pred") != UNDETERMINED)
+    return undecidable | (F.col("score") > model.chance_score)
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs = spread_over_cores(read_documents(spark, data_dir)).withColumn("held_out", in_fold(2, 4))

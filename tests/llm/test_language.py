@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from memtide.llm import language
-from memtide.llm.language import identify_languages, language_predictions, learn_languages
+from memtide.llm.language import identify_languages, is_plausible, language_predictions, learn_languages
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -30,10 +30,11 @@ def labelled(count):
 def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
     encoder, text = language._Encoder(256), " ".join(prose(1, 200))
     trigrams = encoder.trigrams(f"--{text.upper().replace(' ', ', 1 ')}".encode())
-    vector = {letter: 1 - 2.0 * np.unpackbits(encoder._rotated_vectors([letter])[0, 0]) for letter in set(text)}
+    vector = {char: 1 - 2.0 * np.unpackbits(encoder._rotated_vectors([char])[0, 0]) for char in set(text)}
     padded = f" {text} "
     expected = sum(
-        np.roll(vector[a], 2) * np.roll(vector[b], 1) * vector[c] for a, b, c in set(zip(padded, padded[1:], padded[2:]))
+        np.roll(vector[a], 2) * np.roll(vector[b], 1) * vector[c]
+        for a, b, c in set(zip(padded, padded[1:], padded[2:]))
     )
     assert (encoder.bundle(trigrams) == expected).all()
     assert (encoder.bundle_counted(trigrams, np.full(len(trigrams), 5)) == 5 * expected).all()
@@ -55,7 +56,8 @@ def test_held_out_labels_teach_nothing(spark, tmp_path):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    teachers = [*labelled(3), document(None, None, "mute"), document(50, "1 2", "mute"), document(51, "abc", None)]
+    useless = [document(None, None, "mute"), document(50, "1 2", "mute"), document(51, "abc", None)]
+    teachers = labelled(3) + useless
     model = learn_languages(documents(spark, teachers))
     assert model.languages == sorted(ALPHABETS)
 
@@ -68,11 +70,13 @@ def test_odd_rows_and_clashing_columns(spark):
     assert {row.lang_pred for row in result if row.text == "ΑΒΓ"} == {"greek"}
 
 
-def test_an_unknown_script_scores_no_better_than_chance(spark):
+def test_an_unknown_script_is_implausible_unless_the_text_is_too_short_to_tell(spark):
     model = learn_languages(documents(spark, labelled(3)))
-    texts = [prose(1, 300, "абвгдежз"), prose(2, 10, ALPHABETS["low"])]
-    found = by_id(identify_languages(documents(spark, numbered(texts)), model))
+    texts = [prose(1, 300, "абвгдежз"), prose(2, 10, ALPHABETS["low"]), "Да.", "1 2", None]
+    identified = identify_languages(documents(spark, numbered(texts)), model)
+    found = by_id(identified)
     assert found[0].score < model.chance_score < found[1].score
+    assert by_id(identified.where(is_plausible(model))).keys() == {1, 2}
 
 
 def test_ties_go_to_the_first_name(spark):
