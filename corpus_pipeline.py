@@ -17,16 +17,16 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, have no letter, or resemble no language more than by chance.
+    """Drop documents that have no letter, or are long enough to show that they are in no known language.
 
     The languages are learned from the documents' own labels. If there are none, every document with
-    a letter stays.
+    a letter stays. A null text has no letter.
     """
     docs = spread_over_cores(docs.select(*COLUMNS))
     model = language.learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language.identify_languages(docs, model).where(F.col("score") > model.chance_score).select(*COLUMNS)
+    return language.identify_languages(docs, model).where(language.is_plausible(model)).select(*COLUMNS)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         "text": F.when(untouched, F.col("text")).otherwise(F.col("kept_text")),
         "n_chars": F.when(untouched, F.col("n_chars")).otherwise(F.char_length("kept_text")),
     }
-    return cut.where(untouched | (F.col("n_removed") < F.col("n_words"))).withColumns(shortened).select(*COLUMNS)
+    kept = cut.where(untouched | (F.col("n_removed") < F.col("n_words")))
+    return kept.withColumns(shortened).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
