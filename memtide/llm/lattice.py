@@ -53,7 +53,8 @@ class PieceSet:
         """
         alive, nodes = np.arange(len(ends)), np.zeros(len(ends), np.int64)
         for width, (edges, children) in enumerate(self._levels, 1):
-            found = pc.index_in(pa.array(nodes << 8 | data[ends[alive] - width]), edges).fill_null(-1).to_numpy()
+            wanted = pa.array(nodes << 8 | data[ends[alive] - width])
+            found = pc.index_in(wanted, edges).fill_null(-1).to_numpy()
             goes_on = (found >= 0) & (room[alive] >= width)
             alive, nodes = alive[goes_on], children[found[goes_on]]
             pieces = self._piece_at[nodes]
@@ -78,7 +79,8 @@ class _Lattice:
         order = np.argsort(depths.astype(np.min_scalar_type(lengths.max())), kind="stable")
         self._nodes = order + 1
 
-        matches = piece_set.ending_at(np.frombuffer(marked.buffers()[2], np.uint8), self._nodes, depths[order] + 1)
+        data = np.frombuffer(marked.buffers()[2], np.uint8)
+        matches = piece_set.ending_at(data, self._nodes, depths[order] + 1)
         places, widths, pieces = map(np.concatenate, zip(*matches))
         by_end = np.argsort(places, kind="stable")
         widths, self.pieces, self._targets = widths[by_end], pieces[by_end], self._nodes[places[by_end]]
@@ -92,7 +94,8 @@ class _Lattice:
         for first, end in pairwise(self._steps):
             edges = slice(self._first_edges[first], self._first_edges[end])
             paths = reached[self._sources[edges]] + edge_weights[edges]
-            reached[self._nodes[first:end]] = np.logaddexp.reduceat(paths, self._first_edges[first:end] - edges.start)
+            by_node = self._first_edges[first:end] - edges.start
+            reached[self._nodes[first:end]] = np.logaddexp.reduceat(paths, by_node)
         return reached
 
     def edge_flows(self, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:

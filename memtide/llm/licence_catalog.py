@@ -49,7 +49,7 @@ FAMILIES = (
         Terms.PERMISSIVE,
         ("mit",),
         ("mit license", "mit licence"),
-        ("under the mit license", "permission is hereby granted free of charge to any person obtaining a copy"),
+        ("under the mit license", "permission is hereby granted free of charge to any person obtaining"),
     ),
     Family(
         "apache",
@@ -92,12 +92,23 @@ FAMILIES = (
     ),
     Family("agpl", Terms.COPYLEFT, ("agpl",), ("affero general public license", "gnu agpl")),
     Family("gfdl", Terms.COPYLEFT, ("gfdl",), ("gnu free documentation license",)),
-    Family("cc-by-sa", Terms.COPYLEFT, ("cc-by-sa",), ("cc by sa", "creative commons attribution sharealike")),
     Family(
-        "cc-by-nc", Terms.RESTRICTED, ("cc-by-nc",), ("cc by nc", "creative commons attribution noncommercial")
+        "cc-by-sa",
+        Terms.COPYLEFT,
+        ("cc-by-sa",),
+        ("cc by sa", "creative commons attribution sharealike"),
+    ),
+    Family(
+        "cc-by-nc",
+        Terms.RESTRICTED,
+        ("cc-by-nc",),
+        ("cc by nc", "creative commons attribution noncommercial"),
     ),
     Family(
-        "cc-by-nd", Terms.RESTRICTED, ("cc-by-nd",), ("cc by nd", "creative commons attribution noderivatives")
+        "cc-by-nd",
+        Terms.RESTRICTED,
+        ("cc-by-nd",),
+        ("cc by nd", "creative commons attribution noderivatives"),
     ),
     Family("proprietary", Terms.RESTRICTED, ("licenseref-proprietary",), ("proprietary and confidential",)),
     RESERVED,

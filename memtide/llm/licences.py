@@ -28,7 +28,8 @@ _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for
 
 _SCAN = (
     "n_words BIGINT, base_places ARRAY<STRUCT<word: BIGINT, label: STRING>>, "
-    "findings ARRAY<STRUCT<word: BIGINT, kind: STRING, wording: STRING, labels: ARRAY<STRING>, terms: STRING>>, "
+    "findings ARRAY<STRUCT<word: BIGINT, kind: STRING, wording: STRING, "
+    "labels: ARRAY<STRING>, terms: STRING>>, "
     "terms STRING, score DOUBLE"
 )
 
@@ -73,7 +74,8 @@ class _Scanner:
             for word, kind, wording, families, terms in findings
         ]
         strictest = max(found.terms for found in deciding).name.lower() if deciding else None
-        return len(words), base, listed, strictest, max((EVIDENCE[found.kind] for found in findings), default=0.0)
+        score = max((EVIDENCE[found.kind] for found in findings), default=0.0)
+        return len(words), base, listed, strictest, score
 
     def _matches(self, words: list[bytes]) -> Iterator[tuple[int, int, str]]:
         """Every phrase in ``words``, with the number of its first word and of the word after it."""
@@ -116,6 +118,7 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences of every document, and where it names the commonest ones."""
     scanned = scan_licences(spread_over_cores(read_documents(spark, data_dir)))
     base_labels = F.array_distinct("base_places.label")
+    labels = F.array_union(base_labels, F.flatten("findings.labels"))
     return scanned.select(
         "doc_id",
         "n_words",
@@ -123,7 +126,7 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min("base_places.word").alias("first_word"),
         F.array_max("base_places.word").alias("last_word"),
         F.array_join(F.sort_array(base_labels), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.array_union(base_labels, F.flatten("findings.labels"))), ",").alias("labels"),
+        F.array_join(F.sort_array(labels), ",").alias("labels"),
         "score",
         "terms",
     )

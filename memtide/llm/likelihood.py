@@ -35,6 +35,8 @@ _LONGEST_COMMON_WORD = 32
 # Logarithms are added across tasks as whole multiples of this, so that their order does not matter.
 _QUANTUM = 2.0**-32
 
+_MEASURES = "n_tokens BIGINT, n_common BIGINT, common_logs DOUBLE, log_probability DOUBLE, rare ARRAY<BINARY>"
+
 
 @dataclass(frozen=True)
 class LatticeModel:
@@ -68,7 +70,8 @@ def piece_probabilities(scores: Mapping[bytes, float]) -> dict[bytes, float]:
     shares = dict(zip(scores, np.exp(np.maximum(values - values.max(), np.log(np.finfo(np.float32).tiny)))))
     least = min(shares.values())
     shares = {bytes([byte]): least for byte in range(256)} | shares
-    usable = {piece: share for piece, share in shares.items() if _fits_a_word(piece)} | {WORD_START + END: least}
+    usable = {piece: share for piece, share in shares.items() if _fits_a_word(piece)}
+    usable[WORD_START + END] = least
     total = math.fsum(usable.values())
     return {piece: share / total for piece, share in usable.items()}
 
@@ -119,9 +122,8 @@ def score_documents(docs: DataFrame, model: LatticeModel, keep: Sequence[str] =
         listed = pa.ListArray.from_arrays(np.searchsorted(rare, offsets), distinct.take(index[rare]))
         return np.diff(offsets), *sums, listed
 
-    schema = "n_tokens BIGINT, n_common BIGINT, common_logs DOUBLE, log_probability DOUBLE, rare ARRAY<BINARY>"
     wrapped = docs.drop(*results).select(F.struct(*keep).alias("doc"), "text")
-    measured = annotate(wrapped, lambda: measure, schema).drop("text")
+    measured = annotate(wrapped, lambda: measure, _MEASURES).drop("text")
     rows = checkpointed(measured.withColumn("line", F.monotonically_increasing_id()))
 
     quanta = F.rint(F.log10(F.col("count") + 1) / _QUANTUM).cast("bigint")

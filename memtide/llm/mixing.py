@@ -108,7 +108,7 @@ def plan_mix(
     targets = targets.withColumns({"whole": whole, "rest": F.col("target") - whole * F.col("source_size")})
 
     with_source = _source_join(targets)
-    ranks = with_source(sizes, targets).where("size > 0").select("source", "size", "rest", _rank().alias("rank"))
+    ranks = with_source(sizes, targets).where("size > 0").select("source", "size", "rest", _rank())
     last_ranks = _last_ranks(checkpointed(ranks)).withColumnRenamed("source", "sampled")
     plan = checkpointed(targets.join(last_ranks, F.col("source").eqNullSafe(F.col("sampled")), "left"))
 
@@ -165,7 +165,7 @@ def _rank() -> Column:
     share = F.try_divide(F.col("preference").cast("double"), "preferred_words")
     chance, draw = F.least(F.col("rest") * share, F.lit(1.0)), F.col("draw")
     against, in_favour = draw * (1 - chance), chance * (1 - draw)
-    return F.floor(against / (against + in_favour) * (2**_RANK_BITS - 1))
+    return F.floor(against / (against + in_favour) * (2**_RANK_BITS - 1)).alias("rank")
 
 
 def _last_ranks(ranks: DataFrame) -> DataFrame:
@@ -181,6 +181,7 @@ def _last_ranks(ranks: DataFrame) -> DataFrame:
         before = F.sum("words").over(Window.partitionBy("source").orderBy("band")) - F.col("words")
         last = bands.withColumn("rest", F.col("rest") - before).where("rest > 0 AND rest <= words")
         in_last = F.col("source").eqNullSafe(F.col("key")) & (band == F.col("band"))
-        rows = ranks.drop("rest").join(last.withColumnRenamed("source", "key"), in_last).select(*ranks.columns)
+        narrowed = ranks.drop("rest").join(last.withColumnRenamed("source", "key"), in_last)
+        rows = narrowed.select(*ranks.columns)
     overshoots = (F.col("rest") < F.col("words") / 2).cast("int")
     return last.select("source", (F.col("band") - overshoots).alias("last_rank"))

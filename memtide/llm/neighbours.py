@@ -74,7 +74,8 @@ def build_index(
     rows = checkpointed(numbered.where(F.col("copy") <= k + 1).drop("copy"))
 
     count, draw = rows.count(), F.xxhash64(F.lit(seed), "vec_id")
-    sample = rows.where(F.pmod(draw, F.lit(max(1, count // sample_rows))) == 0).orderBy(draw).limit(sample_rows)
+    thinned = rows.where(F.pmod(draw, F.lit(max(1, count // sample_rows))) == 0)
+    sample = thinned.orderBy(draw).limit(sample_rows)
     lists = fit_lists(_matrix(sample.toArrow()["embedding"], dimensions), math.isqrt(count), k, recall, seed)
 
     @F.arrow_udf("list BIGINT, rotated ARRAY<FLOAT>")
@@ -110,10 +111,12 @@ def search(index: VectorIndex, queries: DataFrame, scan: DimensionScan = Dimensi
 
     def probe(bounded: DataFrame, route: str) -> DataFrame:
         visits = bounded.select(F.explode(route).alias("cell"), "block", "query_id", "embedding", "bound")
-        return visits.groupBy("cell", "block").cogroup(cells.groupBy("cell", "block")).applyInArrow(scan_cell, _FOUND)
+        meetings = visits.groupBy("cell", "block").cogroup(cells.groupBy("cell", "block"))
+        return meetings.applyInArrow(scan_cell, _FOUND)
 
     at_home = checkpointed(_ranked(probe(routed.withColumn("bound", F.lit(math.inf)), "home"), index.k))
-    bounds = at_home.where(F.col("rank") == index.k).select("query_id", (2 - 2 * F.col("score")).alias("bound"))
+    squared_distance = 2 - 2 * F.col("score")
+    bounds = at_home.where(F.col("rank") == index.k).select("query_id", squared_distance.alias("bound"))
     away = probe(routed.join(bounds, "query_id", "left").fillna(math.inf, "bound"), "away")
     return _ranked(at_home.drop("rank").unionByName(away), index.k)
 
@@ -127,11 +130,13 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value.cast("double")) < math.inf)
     not_zero = F.exists("embedding", lambda value: value != 0)
-    return vectors.where(F.isnotnull("vec_id") & finite & not_zero).select(F.col("vec_id").cast("bigint"), "embedding")
+    usable = vectors.where(F.isnotnull("vec_id") & finite & not_zero)
+    return usable.select(F.col("vec_id").cast("bigint"), "embedding")
 
 
 def _one_per_id(usable: DataFrame, dimensions: int) -> DataFrame:
-    return usable.where(F.size("embedding") == dimensions).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    fitting = usable.where(F.size("embedding") == dimensions)
+    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _cells_of(sizes: np.ndarray) -> np.ndarray:
@@ -170,13 +175,15 @@ def _cell_scanner(lists: VectorLists, k: int, scan: DimensionScan):
     schema = arrow_schema(_FOUND)
 
     def best_rows(queries: pa.Table, rows: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-        vec_ids, originals = rows["vec_id"].to_numpy(), unit_rows(_matrix(rows["embedding"], lists.dimensions))
+        vec_ids = rows["vec_id"].to_numpy()
+        originals = unit_rows(_matrix(rows["embedding"], lists.dimensions))
         blocks = scan.column_blocks(_matrix(rows["rotated"], lists.dimensions))
         for batch in queries.to_batches(_QUERIES_AT_ONCE):
             asked = _matrix(batch["embedding"], lists.dimensions)
             query_ids, units = batch["query_id"].to_numpy(), unit_rows(asked)
+            rotated = scan.column_blocks(lists.rotate(asked))
             # One more than k, as the query's own row may be among them.
-            query, row = scan.nearest(scan.column_blocks(lists.rotate(asked)), batch["bound"].to_numpy(), blocks, k + 1)
+            query, row = scan.nearest(rotated, batch["bound"].to_numpy(), blocks, k + 1)
             other = query_ids[query] != vec_ids[row]
             query, row = query[other], row[other]
             scores = sum(units[query, column] * originals[row, column] for column in range(lists.dimensions))

@@ -68,10 +68,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         ValueError: If a length is null or not between 1 and ``capacity``.
     """
     stripe = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_width(pieces.sparkSession)))
-    wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length", stripe.alias("stripe"))
-    rows = checkpointed(wrapped)
+    unplaced = pieces.drop("sequence_id", "offset")
+    rows = checkpointed(unplaced.select(F.struct("*").alias("row"), "length", stripe.alias("stripe")))
 
-    counts = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
+    possible_length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    counts = dict(rows.groupBy(possible_length).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
     place = _place_in(plan_packing(counts, capacity))

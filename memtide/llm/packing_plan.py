@@ -46,13 +46,14 @@ class ComplementIndex:
         if parts == 1:
             return (total,) if self.left[total] > held.count(total) else None
         if (parts, total) not in self._leads:
-            longest_parts = slice(bisect_left(self._lengths, total / parts), bisect_left(self._lengths, total))
-            self._leads[parts, total] = [lead for lead in self._lengths[longest_parts][::-1] if self.left[lead]]
+            first, end = (bisect_left(self._lengths, length) for length in (total / parts, total))
+            self._leads[parts, total] = [lead for lead in self._lengths[first:end][::-1] if self.left[lead]]
         leads = self._leads[parts, total]
         # The evenest split comes first, which saves short pieces for the gaps that need them.
         for place in reversed(range(len(leads))):
             lead = leads[place]
-            if self.left[lead] > held.count(lead) and (rest := self._find(total - lead, parts - 1, (*held, lead))):
+            is_free = self.left[lead] > held.count(lead)
+            if is_free and (rest := self._find(total - lead, parts - 1, (*held, lead))):
                 return (lead, *rest)
             if not (self.left[lead] and self._find(total - lead, parts - 1, (lead,))):
                 del leads[place]

@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from collections.abc import Iterator
 from itertools import batched, pairwise
 
 import numpy as np
@@ -72,21 +73,23 @@ class WordTokenizer:
         """The ids of each word."""
         is_plain = pc.utf8_is_alpha(words)
         folded = pc.ascii_lower(words.filter(is_plain)).dictionary_encode()
-        ids = []
-        for some in batched(folded.dictionary.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            ids += self._spell_together(list(some))
-        for some in batched(words.filter(pc.invert(is_plain)).to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            ids += self._whole(list(some))
+        ids = [spelled for some in _few_at_a_time(folded.dictionary) for spelled in self._together(some)]
+        for some in _few_at_a_time(words.filter(pc.invert(is_plain))):
+            ids += self._whole(some)
 
         is_plain = is_plain.to_numpy(zero_copy_only=False)
         places = len(folded.dictionary) - 1 + np.cumsum(~is_plain)
         places[is_plain] = folded.indices
         return pa.array(ids, pa.large_binary()).take(places)
 
-    def _spell_together(self, words: list[str]) -> list[bytes]:
+    def _together(self, words: list[str]) -> list[bytes]:
         """Words of letters as one text, cut at its word ends. Each has one at least, and rarely more."""
         (ids,) = self._whole([" ".join(words)])
         ends = ID_BYTES * (np.flatnonzero(self._ends_word[np.frombuffer(ids, np.uint32)]) + 1)
         if len(ends) != len(words):
             return self._whole(words)
         return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+
+def _few_at_a_time(words: pa.Array) -> Iterator[list[str]]:
+    return (words.slice(at, _WORDS_PER_CALL).to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))

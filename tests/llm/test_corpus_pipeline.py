@@ -20,7 +20,8 @@ from tests.llm.support import (
 def staged(spark, docs, folder):
     """The rows that each stage returns."""
     for name, stage in corpus_pipeline.STAGES:
-        stage(spark, with_clashes(docs, "score", "class_id", "copies", "length"), "").write.parquet(f"{folder}/{name}")
+        crowded = with_clashes(docs, "score", "class_id", "copies", "length")
+        stage(spark, crowded, "").write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         assert name == "packing" or tuple(docs.columns) == corpus_pipeline.COLUMNS
         yield docs.collect()
@@ -47,7 +48,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
 def test_each_stage_takes_odd_rows(spark, name, stage):
     rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(ODD_TEXTS)]
     result = stage(spark, documents(spark, [*rows, *rows, (None,) * 5]), "").collect()
-    kept = {"language_id": {4, 5, 6, 7}, "near_dedup": {None, 0, 3, 4, 5, 6, 7}, "source_mix": {3, 4, 5, 6, 7}}
+    worded = {3, 4, 5, 6, 7}
+    kept = {"language_id": worded - {3}, "near_dedup": {None, 0, *worded}, "source_mix": worded}
     assert {row.doc_id for row in result} == kept.get(name, {None, *range(8)})
 
 

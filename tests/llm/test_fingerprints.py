@@ -63,7 +63,8 @@ def test_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*numbered(ODD_TEXTS), document(None, "a b", None, None), document(None, "a b", None, None)]
-    result = fingerprints.fingerprint_documents(with_clashes(documents(spark, rows), "sketch", "hash")).collect()
+    docs = with_clashes(documents(spark, rows), "sketch", "hash")
+    result = fingerprints.fingerprint_documents(docs).collect()
     assert len(result) == len(rows)
     for row in result:
         assert row.n_shingles == pytest.approx(len(shingles(row.text)), rel=0.27)
@@ -73,5 +74,6 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_no_rows_and_no_python(spark):
     sketched = fingerprints.fingerprint_documents(documents(spark, []))
     assert sketched.collect() == fingerprints.merge_parts(sketched, ["source"]).collect() == []
-    plan = fingerprints.fingerprint_documents(documents(spark, numbered("a")))._jdf.queryExecution().toString()
+    one = fingerprints.fingerprint_documents(documents(spark, numbered("a")))
+    plan = one._jdf.queryExecution().toString()
     assert "Python" not in plan

@@ -57,7 +57,9 @@ def test_expressions(expression, terms):
     assert terms_of(expression) == terms
 
 
-@pytest.mark.parametrize("tokens", ["", "OR", "MIT OR", "( MIT", "MIT )", "( )", "MIT ISC", "( MIT OR ISC ) WITH x"])
+@pytest.mark.parametrize(
+    "tokens", ["", "OR", "MIT OR", "( MIT", "MIT )", "( )", "MIT ISC", "( MIT OR ISC ) WITH x"]
+)
 def test_malformed_expressions(tokens):
     with pytest.raises(ValueError):
         evaluate(to_postfix(tokens.split()))
@@ -78,13 +80,15 @@ def test_base_phrases_against_a_plain_search(spark, medium_dir, tmp_path):
         return len(split), len(places), *ends, ",".join(sorted(set(places.values())))
 
     rows = numbered([*ODD_TEXTS, ODD_TEXTS[-1] + " MIT LICENSE", *(text for text, *_ in STATEMENTS)], -100)
-    rows += [*rows, document(None, "mit license", None, None), *(tuple(row.values()) for row in recorded(medium_dir))]
+    rows += [*rows, document(None, "mit license", None, None)]
+    rows += [tuple(row.values()) for row in recorded(medium_dir)]
     result = licence_labels(spark, write_documents(tmp_path, rows)).collect()
-    assert ordered(row[:6] for row in result) == ordered((doc_id, *searched(text)) for doc_id, text, *_ in rows)
+    expected = [(doc_id, *searched(text)) for doc_id, text, *_ in rows]
+    assert ordered(row[:6] for row in result) == ordered(expected)
 
 
 def test_findings_clashing_columns_and_no_rows(spark):
     docs = with_clashes(documents(spark, numbered([f"see {STATEMENTS[0][0]}"])), "terms", "score", "findings")
     findings = scan_licences(docs).first().findings
-    assert [tuple(found) for found in findings] == [(1, "tag", "( MIT OR GPL-2.0+ )", ["mit", "gpl"], "permissive")]
+    assert list(map(tuple, findings)) == [(1, "tag", "( MIT OR GPL-2.0+ )", ["mit", "gpl"], "permissive")]
     assert scan_licences(documents(spark, [])).collect() == []

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from memtide.llm.corpus import in_fold, read_documents, tokenizer_file
 from memtide.llm.lattice import PieceSet
-from memtide.llm.likelihood import VOCABULARY, lattice_scores, learn_model, piece_probabilities, score_documents
+from memtide.llm.likelihood import (
+    VOCABULARY,
+    lattice_scores,
+    learn_model,
+    piece_probabilities,
+    score_documents,
+)
 from memtide.llm.vocabularies import read_piece_scores
 from tests.llm.support import (
     ODD_TEXTS,
@@ -75,7 +81,8 @@ def test_a_document_is_scored_over_its_whole_lattice_by_the_given_scores(spark):
 def test_learning_makes_held_out_documents_likelier(spark, small_dir):
     docs, scores = read_documents(spark, small_dir), read_piece_scores(tokenizer_file(VOCABULARY))
     models = [learn_model(docs.where(~in_fold(2, 7)), scores, passes) for passes in range(3)]
-    totals = [score_documents(docs.where(in_fold(2, 7)), model).agg(F.sum("score")).first()[0] for model in models]
+    held_out = docs.where(in_fold(2, 7))
+    totals = [score_documents(held_out, model).agg(F.sum("score")).first()[0] for model in models]
     assert totals[0] < totals[1] < totals[2] < 0
     assert np.exp(models[1].weights).sum() == pytest.approx(1)
 
@@ -103,5 +110,6 @@ def test_no_training_rows_no_rows_and_clashing_columns(spark):
     assert score_documents(documents(spark, []), model).collect() == []
     docs = with_clashes(documents(spark, numbered(["ab"])), "score", "line", "rare", "doc", "word")
     row = score_documents(docs, model).first()
-    assert (row.text, row.line, row.rare, row.n_tokens, row.n_known, row.base_score) == ("ab", "kept", "kept", 2, 0, 0)
+    assert (row.text, row.line, row.rare) == ("ab", "kept", "kept")
+    assert (row.n_tokens, row.n_known, row.base_score) == (2, 0, 0)
     assert row.score < 0

@@ -28,7 +28,8 @@ def test_the_excess_is_shared_until_no_source_is_above_its_limit(spark):
     rows = sized({"a": [10] * 30, "B": [10] * 5, "é": [10] * 60, None: [10] * 5})
     planned = plan_mix(documents(spark, rows), cycling_weights())
     totals = planned.groupBy("source", "source_size", "target").agg(F.sum("taken"))
-    assert tuples(totals) == [(None, 50, 100, 100), ("B", 50, 100, 100), ("a", 300, 600, 600), ("é", 600, 700, 700)]
+    full = [(None, 50, 100, 100), ("B", 50, 100, 100), ("a", 300, 600, 600)]
+    assert tuples(totals) == [*full, ("é", 600, 700, 700)]
 
 
 @pytest.mark.parametrize("volume", [0.3, 1.5])
@@ -63,10 +64,12 @@ def test_reruns_agree_whatever_the_layout_and_the_join(spark, monkeypatch):
 
 
 def test_listed_weights_and_the_mix_itself(spark):
-    weights = frame(spark, [("a", 1.0), (None, 3.0), ("c", -1.0), ("d", math.nan)], "source STRING, weight DOUBLE")
+    listed = {"a": 1.0, None: 3.0, "c": -1.0, "d": math.nan}
+    weights = frame(spark, listed.items(), "source STRING, weight DOUBLE")
     docs = documents(spark, sized({name: [10] * 4 for name in ("a", "b", "c", "d", None)}))
     mix = repeat_copies(plan_mix(docs, listed_weights(weights), volume=0.4))
-    assert Counter((row.source, row.copy) for row in mix.collect()) == {("a", 0): 2, (None, 0): 4, (None, 1): 2}
+    copies = Counter((row.source, row.copy) for row in mix.collect())
+    assert copies == {("a", 0): 2, (None, 0): 4, (None, 1): 2}
 
 
 def test_odd_rows_and_clashing_columns(spark):

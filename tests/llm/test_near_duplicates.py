@@ -87,7 +87,8 @@ def test_similarity_is_that_of_the_sequences_of_five_words():
 def test_sketches_see_order_and_repeats():
     def agreement(first, second):
         method = OrderMinHash(k=1, entries=600)
-        sketches = method.sketches(list(method.sequences([" ".join(text).encode() for text in (first, second)])))
+        texts = [" ".join(text).encode() for text in (first, second)]
+        sketches = method.sketches(list(method.sequences(texts)))
         return (sketches[0] == sketches[1]).mean()
 
     text = prose(2, 400)
@@ -136,12 +137,14 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [*numbered(ODD_TEXTS), document(8, ODD_TEXTS[-1] + " more"), document(4, ODD_TEXTS[4])]
     rows += [*[document(None, "12 34 !?", None, None)] * 2, document(-9, "a b"), document(9, "A\nb")]
     docs = with_clashes(documents(spark, rows), "class_id", "node", "root", "doc", "sketch")
-    classes = [(0, 0), (1, 0), (2, 0), *((own, own) for own in (3, 4, 4, 5, 6, 7, -9, None, None)), (8, 7), (9, -9)]
+    alone = [(own, own) for own in (3, 4, 4, 5, 6, 7, -9, None, None)]
+    classes = [(0, 0), (1, 0), (2, 0), *alone, (8, 7), (9, -9)]
     assert tuples(near_duplicate_classes(docs).select("doc_id", "class_id")) == ordered(classes)
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept.select("doc_id", "class_id")) == [(own, "kept") for own in (None, -9, 0, 3, 4, 5, 6, 7)]
+    firsts = (None, -9, 0, 3, 4, 5, 6, 7)
+    assert tuples(kept.select("doc_id", "class_id")) == [(doc_id, "kept") for doc_id in firsts]
 
 
 def test_no_rows(spark):

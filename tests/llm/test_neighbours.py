@@ -44,7 +44,8 @@ def test_clustered_vectors_need_few_probes_and_long_lists_are_cut(spark, monkeyp
     monkeypatch.setattr(neighbours, "ROWS_PER_CELL", 40)
     monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 60)
     source = np.random.default_rng(1)
-    matrix = source.normal(size=(25, 50))[source.integers(25, size=3000)] + 0.4 * source.normal(size=(3000, 50))
+    centres = source.normal(size=(25, 50))
+    matrix = centres[source.integers(25, size=3000)] + 0.4 * source.normal(size=(3000, 50))
     rows = vectors(spark, enumerate(matrix))
     index = build_index(rows, sample_rows=1500)
     assert index.rows.count() == 3000 and index.lists.probes <= len(index.sizes) / 4
@@ -78,5 +79,5 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1, 2])]])
 def test_nothing_to_find(spark, rows):
     result = search(build_index(vectors(spark, rows)), vectors(spark, rows))
-    assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
     assert result.collect() == []

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -100,12 +101,12 @@ def test_the_plan_does_not_grow_with_the_corpus():
 def test_recorded_and_odd_documents(spark, medium_dir, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
     rows = [*numbered([*ODD_TEXTS, "a " * 2047, "a " * 2048]), *[document(None, "a b", None, None)] * 2]
-    for data_dir in (medium_dir, write_documents(tmp_path / "odd", rows * 2), write_documents(tmp_path / "no", [])):
+    odd_dir, no_dir = write_documents(tmp_path / "odd", rows * 2), write_documents(tmp_path / "none", [])
+    for data_dir in (medium_dir, odd_dir, no_dir):
         expected = [
-            (row["doc_id"], piece, start // 4, len(ids[start : start + 8192]) // 4, zlib.crc32(ids[start : start + 8192]))
+            (row["doc_id"], piece, 2048 * piece, len(ids) // 4, zlib.crc32(bytes(ids)))
             for row in recorded(data_dir)
-            for ids in [id_bytes(tokenizer, row["text"])]
-            for piece, start in enumerate(range(0, len(ids), 8192))
+            for piece, ids in enumerate(batched(id_bytes(tokenizer, row["text"]), 4 * 2048))
         ]
         result = packed_sequences(spark, data_dir).collect()
         assert ordered(row[:5] for row in result) == ordered(expected)
@@ -125,6 +126,12 @@ def test_documents_come_back_from_their_sequences(spark):
     assert restored == {doc_id: id_bytes(tokenizer, text) for doc_id, text, *_ in rows}
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    broken = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")
+    expected = id_bytes(Tokenizer.from_file(tokenizer_file(TOKENIZER)), "a\ufffdb")
+    assert cut_pieces(broken, tokenizer_file(TOKENIZER)).first().ids == expected
+
+
 @pytest.mark.parametrize("length", [None, 0, 65])
 def test_impossible_lengths_are_refused(spark, length):
     with pytest.raises(ValueError, match="between 1 and 64"):

@@ -39,7 +39,8 @@ def kept_words(rows, window):
 @pytest.mark.parametrize(("window", "first_level"), [(13, 4), (13, 1), (8, 4), (3, 4), (1, 1)])
 def test_texts_of_two_words_against_brute_force(spark, window, first_level):
     source = random.Random(window)
-    rows = [document(source.randint(-20, 60), source.choices("ab", k=source.randint(0, 90))) for _ in range(70)]
+    ids = (source.randint(-20, 60) for _ in range(70))
+    rows = [document(doc_id, source.choices("ab", k=source.randint(0, 90))) for doc_id in ids]
     result = remove_repeats(documents(spark, rows), window, first_level).collect()
     found = [(row.doc_id, row.n_removed, words(row.kept_text)) for row in result]
     assert ordered(found) == ordered(kept_words(rows, window))
@@ -48,14 +49,16 @@ def test_texts_of_two_words_against_brute_force(spark, window, first_level):
 
 def test_thirteen_words_go_and_twelve_stay(spark):
     passage = " ".join(prose(1, 13))
-    texts = [f"{passage} x {passage}", f"one\n{passage}\ttwo  three {passage}", passage.split(" ", 1)[1] + " y"]
+    twelve = passage.split(" ", 1)[1]
+    texts = [f"{passage} x {passage}", f"one\n{passage}\ttwo  three {passage}", f"{twelve} y"]
     found = by_id(remove_repeats(documents(spark, numbered(texts))))
     assert [found[doc_id].kept_text for doc_id in range(3)] == [texts[0], "one\ntwo  three ", texts[2]]
     assert [tuple(span) for span in found[1].removed_spans] == [(1, 13), (16, 13)]
 
 
 def test_a_block_does_not_depend_on_the_order_of_its_rows():
-    docs = [{"doc_id": doc_id, "text": " ".join(prose(seed, 9))} for seed, doc_id in enumerate([2, 1, 1, None])]
+    ids = enumerate([2, 1, 1, None])
+    docs = [{"doc_id": doc_id, "text": " ".join(prose(seed, 9))} for seed, doc_id in ids]
     blocks = [substrings._Block(pa.table({"block": [0] * 4, "doc": rows}), 4) for rows in (docs, docs[::-1])]
     assert blocks[0].texts == blocks[1].texts
 
@@ -64,7 +67,8 @@ def test_query_matches_sql_on_recorded_and_odd_rows(spark, medium_dir, tmp_path)
     passage = prose(2, 60)
     rows = [*numbered(ODD_TEXTS), *numbered(ODD_TEXTS, 100), *[document(None, passage, None, None)] * 2]
     rows += [document(doc_id, [*prose(doc_id, 5), *passage]) for doc_id in (-(2**63), -(2**63), 7, 2**63 - 1)]
-    for data_dir in (medium_dir, write_documents(tmp_path / "odd", rows), write_documents(tmp_path / "none", [])):
+    odd_dir, no_dir = write_documents(tmp_path / "odd", rows), write_documents(tmp_path / "none", [])
+    for data_dir in (medium_dir, odd_dir, no_dir):
         assert_same(repeated_passages(spark, data_dir), over_documents(data_dir, REPEATED_PASSAGES_SQL))
 
 

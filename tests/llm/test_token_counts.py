@@ -30,7 +30,8 @@ def greedy_totals(text, pieces):
 @given(st.sets(st.from_regex(rb" ?[ab]{0,5}", fullmatch=True), max_size=14), st.text("ab", max_size=14))
 def test_any_vocabulary(pieces, word):
     for vocabulary in (pieces, pieces | {b" ", b"a", b"b"}):
-        assert LongestMatchAutomaton(vocabulary).count(word.encode()) == greedy_count(word.encode(), vocabulary)
+        automaton = LongestMatchAutomaton(vocabulary)
+        assert automaton.count(word.encode()) == greedy_count(word.encode(), vocabulary)
 
 
 def test_a_word_piece_file_gives_the_counts_of_its_library(tmp_path):
