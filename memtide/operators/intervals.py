@@ -41,7 +41,8 @@ def aggregate_covering(
 
     chunks = seconds.select(floor_to(sec, _FAN_OUT**_CHUNK_LEVEL).alias("sec")).distinct()
     resolved = look_up(chunks, _CHUNK_LEVEL, _TOP_LEVEL, blocks).withColumn("level", F.lit(_CHUNK_LEVEL))
-    short = blocks.where(level < _CHUNK_LEVEL).unionByName(resolved.withColumn("block", _block_of(sec)).drop(sec))
+    whole_chunks = resolved.withColumn("block", _block_of(sec)).drop(sec)
+    short = blocks.where(level < _CHUNK_LEVEL).unionByName(whole_chunks)
     return look_up(seconds, 0, _CHUNK_LEVEL, short)
 
 

@@ -49,7 +49,8 @@ class Archive:
         has_identity = all_present(["time_ms", *SERIES])
         touched = Observation()
         incomplete = records.observe(touched, _days_of(has_identity)).where(~has_identity)
-        self.unidentified.add(checkpointed(incomplete.withColumn("reason", F.lit("a label or the time is null"))))
+        reason = F.lit("a label or the time is null")
+        self.unidentified.add(checkpointed(incomplete.withColumn("reason", reason)))
         self._upsert(records.where(has_identity), touched.get["days"], "kept")
 
     def merge_messages(self, messages: DataFrame) -> None:
@@ -66,9 +67,11 @@ class Archive:
         """Read and rewrite only the ``days`` that ``records`` fall in."""
         added = {"event_date": utc_date(F.col("sec")), "outcome": F.lit(outcome)}
         candidates = series_records(records).withColumns(added).select(*self.values.columns)
-        self.values.rewrite(
-            records.sparkSession, days, lambda stored: by_day(_winners(candidates.union(stored)), "event_date")
-        )
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return by_day(_winners(candidates.union(stored)), "event_date")
+
+        self.values.rewrite(records.sparkSession, days, merged)
 
 
 def export_lines(records: DataFrame, path: str) -> DataFrame:

@@ -132,7 +132,8 @@ WITH {TRIAL_TABLES_SQL}, expected AS ({EVICTION_SIGNALS_ON_TIME_SQL}), messages
     SELECT host, sec, evict_bytes, count(*) AS n, min(t) - sec AS delay_s, min(arrival) AS arrival
     FROM assigned GROUP BY host, sec, evict_bytes
 ), orders AS (
-    SELECT *, next_bytes IS NOT NULL AS is_expected FROM expected FULL JOIN arrived USING (host, sec, evict_bytes)
+    SELECT *, next_bytes IS NOT NULL AS is_expected
+    FROM expected FULL JOIN arrived USING (host, sec, evict_bytes)
 )
 SELECT host, sec, evict_bytes,
     CASE WHEN NOT is_expected THEN 'unexpected' WHEN n IS NULL THEN 'lost' WHEN n = 1 THEN 'delivered'

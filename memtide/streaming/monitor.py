@@ -117,7 +117,7 @@ def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _narrowed(judged: DataFrame, intake: Intake) -> DataFrame:
-    """Of most messages only the time. A wanted one keeps its ``reading``, and an invalid one is ``rejected``."""
+    """Only the time of a message, its ``reading`` if it is wanted, and all of it if it is ``rejected``."""
     valid = F.isnull("rejected")
     reading = F.struct(*ARRIVAL, *(field for field in READING_FIELDS if field != "time_ms"))
     return judged.select(

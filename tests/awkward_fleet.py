@@ -167,7 +167,8 @@ def _trial(rng):
     records, signals = _records(rng), [_order_message(rng) for _ in range(60)]
     for host in HOSTS:
         frees = [rng.choice([0, STANDARD.pressure_bytes, QUOTA]) for _ in range(40)]
-        seconds = [(sec, free, rng.choice([QUOTA, 100 * BLOCK])) for sec, free in enumerate(frees, 3 * CHUNK_SECONDS - 20)]
+        timed_frees = enumerate(frees, 3 * CHUNK_SECONDS - 20)
+        seconds = [(sec, free, rng.choice([QUOTA, 100 * BLOCK])) for sec, free in timed_frees]
         records += [row for second in seconds for row in complete_second(host, *second)]
         signals += [
             {"msg_time": moment(sec + rng.choice([2, 3, 60])), "msg_value": f"{host}\t{size}".encode()}

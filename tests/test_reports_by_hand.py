@@ -28,12 +28,16 @@ CPU = ("a", "cpu", "", "cpu", "user")
 
 @pytest.fixture
 def report(spark, tmp_path):
-    return lambda name, **tables: tuples(QUERIES[name](spark, write_dataset(tmp_path / uuid.uuid4().hex, **tables)))
+    def run(name, **tables):
+        return tuples(QUERIES[name](spark, write_dataset(tmp_path / uuid.uuid4().hex, **tables)))
+
+    return run
 
 
 def steps(host, blocks_by_second):
     """Seconds that move a full store, so that an order asks for just the quota less the size."""
-    seconds = (complete_second(host, sec, FREE_FOR_STEP[step], QUOTA) for sec, step in blocks_by_second.items())
+    moves = blocks_by_second.items()
+    seconds = (complete_second(host, sec, FREE_FOR_STEP[step], QUOTA) for sec, step in moves)
     return [row for second in seconds for row in second]
 
 
@@ -81,7 +85,8 @@ def test_top_shrinking_hosts(report):
 
 def test_rack_store_capacity(report):
     rows = [*steps("a", dict.fromkeys(range(40, 60), -6)), cpu(DAY), cpu(59, host="b"), *steps("b", {60: -1})]
-    assert report("rack_store_capacity", metric_records=[*rows, cpu(0, host="c")], host_profiles=racked(a="r", b="r")) == [
+    rows.append(cpu(0, host="c"))
+    assert report("rack_store_capacity", metric_records=rows, host_profiles=racked(a="r", b="r")) == [
         ("r", 0, 2, QUOTA, 1, 1),
         ("r", 60, 1, 119 * BLOCK, 1, 0),
         ("r", DAY, 1, 0, 1, 1),
@@ -107,7 +112,8 @@ def test_store_quota_check(report):
 
 
 def test_gate_outcomes(report):
-    rows = [cpu(0), *complete_second("a", 1, -1, -1), *complete_second("a", 2, 0, -1), *frees("a", {3: 0, 4: 0})]
+    rows = [cpu(0), *complete_second("a", 1, -1, -1), *complete_second("a", 2, 0, -1)]
+    rows += frees("a", {3: 0, 4: 0})
     rows += [*steps("a", {5: 0, 6: 1, 7: -1}), *complete_second("a", 8, RELIEF - 1)]
     assert report("gate_outcomes", metric_records=rows * 2) == [("a", 9, 2, 3, 2, 1, 1)]
 
@@ -128,7 +134,8 @@ def test_eviction_response(report):
 
 
 def test_late_records_and_the_sweep_of_allowances(report):
-    rows = in_order([cpu(10, host=None), cpu(9), cpu(8), cpu(5, host=None), cpu(4, host="b")]) + in_order([cpu(0)], 1)
+    rows = in_order([cpu(10, host=None), cpu(9), cpu(8), cpu(5, host=None), cpu(4, host="b")])
+    rows += in_order([cpu(0)], partition=1)
     assert report("late_records", metric_records=rows) == [
         (0, 2, "a", 8, 10, 2),
         (0, 3, None, 5, 10, 5),
@@ -163,7 +170,8 @@ def test_topic_offset_audit(report):
 
 def test_probe_delivery_audit(report):
     rows = in_order([message(f"Element - {number}") for number in (2, 5, 3, 3, "0 ", 0, "00", 1)])
-    assert report("probe_delivery_audit", probe_messages=rows) == [(0, 0, 4, 5, 3, 1, 2), (0, 5, 3, 1, 0, 1, 0)]
+    found = report("probe_delivery_audit", probe_messages=rows)
+    assert found == [(0, 0, 4, 5, 3, 1, 2), (0, 5, 3, 1, 0, 1, 0)]
 
 
 def test_signal_log_audit(report):
@@ -183,12 +191,15 @@ def test_heavy_senders(report):
 
 def test_strict_decode_check(report):
     (valid,) = as_messages([cpu(0)])
-    rows = in_order([valid, message("x"), valid, message(None)]) + in_order([valid], 1) + in_order([message("")], 2)
-    assert report("strict_decode_check", metric_messages=rows) == [(0, 4, 2, 1, 1), (1, 1, 0, None, 1), (2, 1, 1, 0, 0)]
+    rows = in_order([valid, message("x"), valid, message(None)])
+    rows += in_order([valid], partition=1) + in_order([message("")], partition=2)
+    found = report("strict_decode_check", metric_messages=rows)
+    assert found == [(0, 4, 2, 1, 1), (1, 1, 0, None, 1), (2, 1, 1, 0, 0)]
 
 
 def test_series_catalog(report):
-    rows = [cpu(9, 1), cpu(9, 2, dstypes=None, interval_s=3.0), cpu(4, 3, msg_time=moment(99)), *frees("a", {1: 7})]
+    rows = [cpu(9, 1), cpu(9, 2, dstypes=None, interval_s=3.0), cpu(4, 3, msg_time=moment(99))]
+    rows += frees("a", {1: 7})
     assert report("series_catalog", metric_records=in_order([*rows, cpu(20, metric_type=None)])) == [
         (*CPU, 3, 2, 4, 9, 2, None, 3.0, False),
         ("a", "memory", "", "memory", "free", 1, 1, 1, 1, 7, "gauge", 1.0, True),
@@ -228,7 +239,7 @@ def test_memory_rollup(report):
 
 
 def test_memory_trends(report):
-    falls = {"just": (1_000_000, 10), "slower": (999_999, 10), "shorter": (2_000_000, 9), "spent": (2_000_000, 10)}
+    falls = {"just": (1_000_000, 10), "slow": (999_999, 10), "few": (2_000_000, 9), "spent": (2_000_000, 10)}
     rows = [
         row
         for host, (fall, count) in falls.items()
@@ -254,7 +265,8 @@ def test_free_memory_spikes(report):
 
 def test_gap_filled_readings_and_their_orders(report):
     rows = [*frees("a", {0: 0, 9: -1}), record("a", 9, "df/used", QUOTA)]
-    assert report("readings_gap_filled", metric_records=rows) == [("a", 9, 0, QUOTA, 9, 0), ("a", 10, 0, QUOTA, 10, 1)]
+    filled = report("readings_gap_filled", metric_records=rows)
+    assert filled == [("a", 9, 0, QUOTA, 9, 0), ("a", 10, 0, QUOTA, 10, 1)]
     assert report("eviction_signals_gap_filled", metric_records=rows) == [
         ("a", 9, 114 * BLOCK, 6 * BLOCK, 9),
         ("a", 10, 108 * BLOCK, 12 * BLOCK, 10),
@@ -262,8 +274,10 @@ def test_gap_filled_readings_and_their_orders(report):
 
 
 def test_reclaimable_cache_audit(report):
-    rows = [*steps("a", {0: -6, 1: -6}), record("a", 0, "memory/cached", TARGET), record("a", 1, "memory/cached", -1)]
-    assert report("reclaimable_cache_audit", metric_records=rows) == [("a", 2, 2, 111 * BLOCK, 1, 117 * BLOCK)]
+    rows = steps("a", {0: -6, 1: -6})
+    rows += [record("a", 0, "memory/cached", TARGET), record("a", 1, "memory/cached", -1)]
+    found = report("reclaimable_cache_audit", metric_records=rows)
+    assert found == [("a", 2, 2, 111 * BLOCK, 1, 117 * BLOCK)]
 
 
 def test_inventory_reconciliation(report):
@@ -279,7 +293,8 @@ def test_inventory_reconciliation(report):
 
 
 def test_collection_path_agreement(report):
-    recorded, sent = [cpu(0), cpu(1, 9), cpu(1, 5), cpu(2, 5)], as_messages([cpu(1, 5), cpu(2, 8), cpu(3), cpu(4)])
+    recorded = [cpu(0), cpu(1, 9), cpu(1, 5), cpu(2, 5)]
+    sent = as_messages([cpu(1, 5), cpu(2, 8), cpu(3), cpu(4)])
     found = report("collection_path_agreement", metric_records=recorded, metric_messages=sent)
     assert found == [("a", "cpu", 1, 2, 1, 1, 3.0)]
 
@@ -325,7 +340,10 @@ def test_rack_pressure_peaks(report):
 def test_dead_band_tuning(report):
     histories = {"edgy": [PRESSURE, RELIEF] * 2, "once": [0, *[QUOTA] * 29], "wild": [0, QUOTA] * 2}
     rows = [
-        row for host, values in histories.items() for sec, free in enumerate(values) for row in complete_second(host, sec, free)
+        row
+        for host, values in histories.items()
+        for sec, free in enumerate(values)
+        for row in complete_second(host, sec, free)
     ]
     assert report("dead_band_tuning", metric_records=rows) == [
         ("edgy", 4, 5 * 2**28, True, 0, 0),
@@ -348,7 +366,8 @@ def test_signal_delivery_audit(report):
 
 def test_fixed_store_comparison(report):
     # Two blocks less room than the fixed store takes is just pressure.
-    rooms = {"a": [*[10 * BLOCK] * 99, 8 * BLOCK], "b": [*[10 * BLOCK] * 98, 9 * BLOCK - 1], "c": [-2 * BLOCK]}
+    usual = [10 * BLOCK]
+    rooms = {"a": [*usual * 99, 8 * BLOCK], "b": [*usual * 98, 9 * BLOCK - 1], "c": [-2 * BLOCK]}
     rows = [
         row
         for host, values in rooms.items()
@@ -363,9 +382,15 @@ def test_fixed_store_comparison(report):
 
 
 def test_order_watchdog(report):
-    sizes = {"met": {10: 119 * BLOCK}, "slow": {0: QUOTA, 5: QUOTA - 1}, "deaf": {3: QUOTA, 11: 0}, "mute": {-1: 0, 2: -1}}
+    sizes = {
+        "met": {10: 119 * BLOCK},
+        "slow": {0: QUOTA, 5: QUOTA - 1},
+        "deaf": {3: QUOTA, 11: 0},
+        "mute": {-1: 0, 2: -1},
+    }
     rows = [record(host, sec, "df/used", size) for host in sizes for sec, size in sizes[host].items()]
-    sent = [*(order(host, 1, 0.9) for host in sizes), order("met", 0, 0), order("met", 1, 1), order("met", 1, 12)]
+    sent = [order(host, 1, 0.9) for host in sizes]
+    sent += [order("met", 0, 0), order("met", 1, 1), order("met", 1, 12)]
     assert report("order_watchdog_stream", trial_records=rows, trial_signals=in_order(sent)) == [
         (0, 0, "met", 0, BLOCK, 119 * BLOCK, 119 * BLOCK, "met"),
         (0, 1, "slow", 0, BLOCK, QUOTA, QUOTA - 1, "shrinking"),
