@@ -28,7 +28,7 @@ FIRST_LEVEL_WORDS = 4
 
 _BLOCKS_PER_BUCKET = 4
 
-# A block's candidates ride along with its first question, so that it can read the answers later.
+# A block's candidates ride along with one of its questions, so that it can read the answers later.
 _QUESTIONS = "block BIGINT, bucket BIGINT, hashes BINARY, owners BINARY, candidates BINARY"
 _ANSWERS = "block BIGINT, bucket BIGINT, bits BINARY, size BIGINT, candidates BINARY"
 _REMOVALS = (
@@ -129,7 +129,8 @@ class _Block:
             self.candidates = self.candidates[:0]
             return
         answers = answers.sort_by("bucket").to_pydict()
-        self.candidates = np.flatnonzero(_unpack(answers["candidates"][0], len(self.words)))
+        (mask,) = filter(None, answers["candidates"])
+        self.candidates = np.flatnonzero(_unpack(mask, len(self.words)))
         _, runs = self.by_hash()
         elsewhere = np.concatenate(list(map(_unpack, answers["bits"], answers["size"])))
 
@@ -165,12 +166,12 @@ def _ask(block: _Block, window: int, n_buckets: int, schema: pa.Schema) -> pa.Ta
     hashes, runs = block.by_hash()
     buckets = ((hashes >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
     firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    rest = [None] * (len(firsts) - 1)
     if block.length == window:
         owners = _pack(np.minimum.reduceat(block.owners[block.candidates], runs[:-1]), firsts)
     else:
-        hashes, owners = hashes.astype(np.uint32), [None, *rest]
-    numbers, candidates = np.full(len(firsts), block.number), [np.packbits(block.mask()).tobytes(), *rest]
+        hashes, owners = hashes.astype(np.uint32), [None] * len(firsts)
+    numbers, candidates = np.full(len(firsts), block.number), [None] * len(firsts)
+    candidates[block.number % len(firsts)] = np.packbits(block.mask()).tobytes()
     return pa.table([numbers, buckets[firsts], _pack(hashes, firsts), owners, candidates], schema=schema)
 
 
