@@ -9,12 +9,13 @@ candidates' hashes about them, and gets one bit per hash in return. It asks abou
 a passage that a third of the corpus shares costs its bucket one entry per block.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +39,10 @@ _REMOVALS = (
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = WINDOW_WORDS, first_level: int = FIRST_LEVEL_WORDS
+    docs: DataFrame,
+    window: int = WINDOW_WORDS,
+    first_level: int = FIRST_LEVEL_WORDS,
+    block_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Remove each word in a window that also stands in a document with a smaller ``doc_id``.
 
@@ -50,6 +54,8 @@ def remove_repeats(
         docs: Rows with ``doc_id`` and ``text``.
         window: The number of consecutive words that make a repeat.
         first_level: The length at which doubling starts. It changes the cost, not the result.
+        block_bytes: The text of a block, of which a task needs about 30 times in memory. For many
+            terabytes, larger blocks keep many hashes in each question. The result is the same.
 
     Returns:
         ``docs`` with these columns in place of any of the same names: ``n_words``, ``n_removed``,
@@ -63,7 +69,7 @@ def remove_repeats(
 
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     width = shuffle_width(docs.sparkSession)
-    n_blocks = max(width, text_bytes // BATCH_BYTES)
+    n_blocks = max(width, text_bytes // block_bytes)
     n_buckets = max(width, n_blocks // _BLOCKS_PER_BUCKET)
 
     removals = arrow_schema(_REMOVALS)
@@ -146,7 +152,9 @@ class _Block:
         self.hashes, self.length = extend_windows(self.hashes, self.length, length), length
 
 
-def _next_level(blocks, answers: DataFrame, shorter: int, longer: int, ask) -> DataFrame:
+def _next_level(
+    blocks: GroupedData, answers: DataFrame, shorter: int, longer: int, ask: Callable[[_Block], pa.Table]
+) -> DataFrame:
     def extend(own: pa.Table, answered: pa.Table) -> pa.Table:
         block = _Block(own, shorter)
         block.keep_repeated(answered)
@@ -221,7 +229,8 @@ def _cut(rows: pa.Table, answers: pa.Table, window: int, schema: pa.Schema) -> p
         stops, resumes = (word_starts[edge[own]] - words.text_starts[text] for edge in (firsts, ends))
         kept[text] = b"".join(kept[text][begin:end] for begin, end in zip([0, *resumes], [*stops, None]))
 
-    spans = pa.StructArray.from_arrays([firsts - words.offsets[text_of], ends - firsts], ["first_word", "n_words"])
+    in_text = firsts - words.offsets[text_of]
+    spans = pa.StructArray.from_arrays([in_text, ends - firsts], ["first_word", "n_words"])
     columns = [words.counts, run_sums(ends - firsts, spans_from), pa.ListArray.from_arrays(spans_from, spans)]
     return pa.table([*columns, kept], schema=schema).add_column(0, "doc", block.docs)
 
@@ -251,7 +260,7 @@ WITH split AS (
     FROM placed
     WINDOW ahead AS (PARTITION BY line ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ), judged AS (
-    SELECT *, coalesce(passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage), false) AS seen
+    SELECT *, (passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage)) IS TRUE AS seen
     FROM windows
 ), covered AS (
     SELECT *, bool_or(seen) OVER (PARTITION BY line ORDER BY place ROWS 12 PRECEDING) AS removed FROM judged

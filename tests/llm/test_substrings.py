@@ -41,7 +41,7 @@ def test_texts_of_two_words_against_brute_force(spark, window, first_level):
     source = random.Random(window)
     ids = (source.randint(-20, 60) for _ in range(70))
     rows = [document(doc_id, source.choices("ab", k=source.randint(0, 90))) for doc_id in ids]
-    result = remove_repeats(documents(spark, rows), window, first_level).collect()
+    result = remove_repeats(documents(spark, rows), window, first_level, block_bytes=100 * window).collect()
     found = [(row.doc_id, row.n_removed, words(row.kept_text)) for row in result]
     assert ordered(found) == ordered(kept_words(rows, window))
     assert sum(row.n_removed for row in result) > 0
