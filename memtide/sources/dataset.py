@@ -58,12 +58,12 @@ def stream_messages(spark: SparkSession, data_dir: str, in_portions: bool = Fals
     )
 
 
-def spread_over_cores(messages: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Shuffle ``messages`` only if their files give fewer tasks than there are cores.
+def spread_over_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Shuffle ``rows`` only if their files give fewer tasks than there are cores.
 
-    JSON compresses so well that a file too small to split still takes long to decode. For a stream,
-    ``scan`` is a batch read of the same files.
+    Text compresses so well that a file too small to split still takes long to work through. For a
+    stream, ``scan`` is a batch read of the same files.
     """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    tasks = (messages if scan is None else scan).rdd.getNumPartitions()
-    return messages.repartition(cores) if tasks < cores else messages
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if tasks < cores else rows
