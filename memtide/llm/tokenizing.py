@@ -2,7 +2,7 @@
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched, pairwise
 
 import numpy as np
@@ -40,34 +40,28 @@ class WordTokenizer:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        self._takes_words = bool(suffix) and self._by_words([_PROBE]) == self._whole([_PROBE.decode()])
+        self._takes_words = bool(suffix) and [*self._by_words([_PROBE])] == self._whole([_PROBE.decode()])
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each valid UTF-8 text as unsigned 32-bit integers, with no special token added."""
         if self._takes_words:
             return self._by_words(texts)
-        return [self._whole([text.decode()])[0] for text in texts]
+        return (self._whole([text.decode()])[0] for text in texts)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
-    def _by_words(self, texts: list[bytes]) -> list[bytes]:
-        splits = (Words(some, _CLAUSE_MARKS) for some in batched(texts, _TEXTS_PER_SPLIT))
-        spellings, first_words = zip(*((words.spellings(), words.offsets) for words in splits))
-        numbered = pa.chunked_array(spellings).dictionary_encode()
-        if not len(numbered):
-            return [b""] * len(texts)
-        ids_of_word = self._spell(numbered.chunk(0).dictionary.cast(pa.string()))
-        index = pa.chunked_array(chunk.indices for chunk in numbered.chunks)
-
-        encoded = []
+    def _by_words(self, texts: list[bytes]) -> Iterator[bytes]:
+        distinct, index, first_words = _numbered_words(texts)
+        # Arrow would hold on to its working memory, which Python cannot use for the ids.
+        pa.default_memory_pool().release_unused()
+        ids_of_word = self._spell(distinct)
         for firsts in first_words:
             _, offsets, ids = ids_of_word.take(index[: firsts[-1]].combine_chunks()).buffers()
             cuts = np.frombuffer(offsets, np.int64)[firsts].tolist()
-            encoded += [ids[start:end].to_pybytes() for start, end in pairwise(cuts)]
+            yield from (ids[start:end].to_pybytes() for start, end in pairwise(cuts))
             index = index[firsts[-1] :]
-        return encoded
 
     def _spell(self, words: pa.Array) -> pa.Array:
         """The ids of each word."""
@@ -91,5 +85,15 @@ class WordTokenizer:
         return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
 
+def _numbered_words(texts: list[bytes]) -> tuple[pa.Array, pa.ChunkedArray, Sequence[np.ndarray]]:
+    """The different words, the index among them of every word, and the offsets of each run of texts."""
+    splits = (Words(some, _CLAUSE_MARKS) for some in batched(texts, _TEXTS_PER_SPLIT))
+    spellings, first_words = zip(*((words.spellings(), words.offsets) for words in splits))
+    chunks = pa.chunked_array(spellings).dictionary_encode().chunks
+    distinct = chunks[0].dictionary if chunks else pa.array([])
+    index = pa.chunked_array([chunk.indices for chunk in chunks], pa.int32())
+    return distinct.cast(pa.string()), index, first_words
+
+
 def _few_at_a_time(words: pa.Array) -> Iterator[list[str]]:
     return (words.slice(at, _WORDS_PER_CALL).to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))

@@ -64,7 +64,8 @@ def expanded(plan):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
 def test_single_words_give_the_ids_of_whole_texts(tokenizers, texts):
     by_words, plain = tokenizers
-    assert by_words.encode([text.encode() for text in texts]) == [id_bytes(plain, text, ()) for text in texts]
+    encoded = by_words.encode([text.encode() for text in texts])
+    assert list(encoded) == [id_bytes(plain, text, ()) for text in texts]
 
 
 @settings(max_examples=300)
