@@ -140,7 +140,8 @@ def _one_per_id(usable: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _cells_of(sizes: np.ndarray) -> np.ndarray:
-    return -(-sizes // ROWS_PER_CELL)
+    """Into how many cells each list is cut: none holds more than the limit, or twice a mean list."""
+    return -(-sizes // min(ROWS_PER_CELL, math.ceil(2 * sizes.mean())))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
