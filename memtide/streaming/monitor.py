@@ -94,6 +94,7 @@ def start_monitor(
         routes["rejected"] = lambda batch, _batch_id: quarantine.append(batch.select("rejected.*"))
 
     shared = _shared_by_branches(_narrowed(judged, intake))
+    # A record that only tells the time has lost its host, but needs one to reach the watermark.
     records = shared.select("time_ms", "reading.*").fillna("", "host")
     closed = closed_seconds(records, CONTROLLER_READINGS, intake.lateness_s, only=F.isnotnull("plugin"))
     seconds = closed.where(law.acts()).select(*_SECOND_FIELDS)
