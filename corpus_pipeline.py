@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to a cleaned mix and its packing into training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the dataset's folder.
 All but the last return the columns of the documents table. Other columns are ignored, and no rows
