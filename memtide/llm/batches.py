@@ -42,13 +42,19 @@ def annotate(
     """
     fields = arrow_schema(schema)
 
-    @F.arrow_udf(StructType.fromDDL(schema))
-    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = prepare()
         for texts in batches:
             for rows in portions(texts, limit=batch_bytes):
                 yield pa.record_batch(list(measure(texts[rows].to_pylist())), schema=fields).to_struct_array()
 
+    @F.arrow_udf(StructType.fromDDL(schema))
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from measured(batches)
+        # The worker lives on for other tasks, which cannot use what Arrow would hold back.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     # A filter cannot be pushed through a generator, so it never makes Spark compute the results twice.
     return docs.drop(*fields.names).select("*", F.inline(F.array(results(utf8()))))
 

@@ -27,6 +27,7 @@ from memtide.sources.dataset import spread_over_cores
 
 MAX_BROADCAST_IDS = 2_000_000
 
+_BATCH_BYTES = 2**20
 _PIVOT_GROWTH = 16
 _MEMBERS_PER_TILE = 256
 
@@ -84,7 +85,7 @@ def _sketched(named: DataFrame, method: OrderMinHash) -> DataFrame:
         digests = [hashlib.blake2b(kmers, digest_size=16).digest() for kmers in sequences]
         return digests, list(method.sketches(sequences))
 
-    return annotate(named, lambda: measure, "digest BINARY, sketch ARRAY<BIGINT>").drop("text")
+    return annotate(named, lambda: measure, "digest BINARY, sketch ARRAY<BIGINT>", _BATCH_BYTES).drop("text")
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in portions(batch["first"], batch["second"]):
+            for rows in portions(batch["first"], batch["second"], limit=_BATCH_BYTES):
                 sides = (method.sequences(batch[side][rows].to_pylist()) for side in ("first", "second"))
                 yield batch[rows].select(["a", "b"]).filter(pa.array(map(method.are_near, *sides)))
 

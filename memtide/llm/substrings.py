@@ -195,15 +195,15 @@ def _answered(questions: DataFrame) -> DataFrame:
         hashes = np.frombuffer(b"".join(packed), kind)
         order = np.argsort(hashes)
         hashes = hashes[order]
-        firsts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        counts = np.diff(firsts, append=len(hashes))
+        is_first = np.append(True, hashes[1:] != hashes[:-1])
 
         found = np.empty(len(hashes), bool)
         if by_owner:
             owners = np.frombuffer(b"".join(asked["owners"].to_pylist()), np.int64)[order]
-            found[order] = owners > np.repeat(np.minimum.reduceat(owners, firsts), counts)
+            least = np.minimum.reduceat(owners, np.flatnonzero(is_first))
+            found[order] = owners > least[np.cumsum(is_first) - 1]
         else:
-            found[order] = np.repeat(counts > 1, counts)
+            found[order] = ~(is_first & np.roll(is_first, -1))
         bits = [np.packbits(part).tobytes() for part in np.split(found, offsets_of(sizes)[1:-1])]
         return pa.table([asked["block"], asked["bucket"], bits, sizes, asked["candidates"]], schema=schema)
 
