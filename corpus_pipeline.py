@@ -15,6 +15,10 @@ from memtide.sources.dataset import spread_over_cores
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# The stages share their executors and Python workers, so each works in smaller bites than on its own.
+_ARROW_BATCH_BYTES = 8 * 2**20
+_BLOCK_BYTES = 2 * 2**20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letter, or are long enough to show that they are in no known language.
@@ -22,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the documents' own labels. If there are none, every document with
     a letter stays. A null text has no letter.
     """
+    _limit_arrow_batches(spark)
     docs = spread_over_cores(docs.select(*COLUMNS))
     model = language.learn_languages(docs)
     if not model.languages:
@@ -31,12 +36,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact copies, near copies and repeated rows, keep the one with the least id."""
+    _limit_arrow_batches(spark)
     return near_duplicates.drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that a document with a smaller id holds, and drop what that leaves empty."""
-    cut = substrings.remove_repeats(docs.select(*COLUMNS))
+    cut = substrings.remove_repeats(docs.select(*COLUMNS), block_bytes=_BLOCK_BYTES)
     untouched = F.col("n_removed") == 0
     shortened = {
         "text": F.when(untouched, F.col("text")).otherwise(F.col("kept_text")),
@@ -57,6 +63,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row, repeats included, its place in a sequence. A null text is empty."""
+    _limit_arrow_batches(spark)
     return packing.packing_manifest(spread_over_cores(docs), tokenizer_file(packing.TOKENIZER))
 
 
@@ -77,3 +84,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower the size of the session's Arrow batches, unless it has been chosen. No result depends on it."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, _ARROW_BATCH_BYTES)
