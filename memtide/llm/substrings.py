@@ -4,9 +4,9 @@ A long window of words can repeat only if the two shorter windows at its ends do
 are counted first, and only the repeated ones are extended to twice the length. That goes on until
 no candidate survives or the full length is reached; a still longer repeat is a chain of those.
 
-The documents are shuffled once, into blocks. At each level a block asks the buckets that own its
-candidates' hashes about them, and gets one bit per hash in return. It asks about each hash once, so
-a passage that a third of the corpus shares costs its bucket one entry per block.
+The documents are shuffled once, into blocks. At each level a block learns from a ``HashExchange``
+which of its candidates' hashes other blocks hold. It asks about each hash once, and the exchange
+merges the questions on their way, so a passage that a third of the corpus shares crowds no task.
 """
 
 from collections.abc import Callable
@@ -19,8 +19,16 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from memtide.llm.batches import BATCH_BYTES, arrow_schema, offsets_of, run_sums
+from memtide.llm.batches import BATCH_BYTES, arrow_schema, run_sums
 from memtide.llm.corpus import read_documents, words_of
+from memtide.llm.hash_exchange import (
+    MAX_FAN_OUT,
+    QUESTION_SCHEMA,
+    HashExchange,
+    read_answers,
+    read_note,
+    unpack_bits,
+)
 from memtide.llm.words import Words, extend_windows
 from memtide.session import shuffle_width
 
@@ -29,9 +37,6 @@ FIRST_LEVEL_WORDS = 4
 
 _BLOCKS_PER_BUCKET = 4
 
-# A block's candidates ride along with one of its questions, so that it can read the answers later.
-_QUESTIONS = "block BIGINT, bucket BIGINT, hashes BINARY, owners BINARY, candidates BINARY"
-_ANSWERS = "block BIGINT, bucket BIGINT, bits BINARY, size BIGINT, candidates BINARY"
 _REMOVALS = (
     "n_words BIGINT, n_removed BIGINT, removed_spans ARRAY<STRUCT<first_word: BIGINT, n_words: BIGINT>>, "
     "kept_text BINARY"
@@ -43,6 +48,7 @@ def remove_repeats(
     window: int = WINDOW_WORDS,
     first_level: int = FIRST_LEVEL_WORDS,
     block_bytes: int = BATCH_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Remove each word in a window that also stands in a document with a smaller ``doc_id``.
 
@@ -54,8 +60,9 @@ def remove_repeats(
         docs: Rows with ``doc_id`` and ``text``.
         window: The number of consecutive words that make a repeat.
         first_level: The length at which doubling starts. It changes the cost, not the result.
-        block_bytes: The text of a block, of which a task needs about 30 times in memory. For many
-            terabytes, larger blocks keep many hashes in each question. The result is the same.
+        block_bytes: The text of a block, of which a task needs about 30 times in memory.
+        max_fan_out: Into how many rows a block's hashes may be cut. Like ``block_bytes``, it
+            changes the cost, not the result.
 
     Returns:
         ``docs`` with these columns in place of any of the same names: ``n_words``, ``n_removed``,
@@ -70,19 +77,19 @@ def remove_repeats(
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     width = shuffle_width(docs.sparkSession)
     n_blocks = max(width, text_bytes // block_bytes)
-    n_buckets = max(width, n_blocks // _BLOCKS_PER_BUCKET)
+    exchange = HashExchange.over(max(width, n_blocks // _BLOCKS_PER_BUCKET), max_fan_out)
 
     removals = arrow_schema(_REMOVALS)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
     rows = docs.drop(*removals.names).select(block.alias("block"), F.struct("*").alias("doc"))
     blocks = rows.groupBy("block")
-    ask = partial(_ask, window=window, n_buckets=n_buckets, schema=arrow_schema(_QUESTIONS))
+    ask = partial(_ask, window=window, exchange=exchange)
 
-    answers = _answered(blocks.applyInArrow(lambda own: ask(_Block(own, lengths[0])), _QUESTIONS))
+    questions = blocks.applyInArrow(lambda own: ask(_Block(own, lengths[0])), QUESTION_SCHEMA)
     for shorter, longer in zip(lengths, lengths[1:]):
-        answers = _next_level(blocks, answers, shorter, longer, ask)
+        questions = _next_level(blocks, exchange.answered(questions), shorter, longer, ask)
 
-    cut = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    cut = blocks.cogroup(exchange.answered(questions).groupBy("sender")).applyInArrow(
         lambda own, answered: _cut(own, answered, window, removals),
         StructType([rows.schema["doc"], *StructType.fromDDL(_REMOVALS)]),
     )
@@ -134,11 +141,9 @@ class _Block:
         if not answers.num_rows:
             self.candidates = self.candidates[:0]
             return
-        answers = answers.sort_by("bucket").to_pydict()
-        (mask,) = filter(None, answers["candidates"])
-        self.candidates = np.flatnonzero(_unpack(mask, len(self.words)))
+        self.candidates = np.flatnonzero(unpack_bits(read_note(answers), len(self.words)))
         _, runs = self.by_hash()
-        elsewhere = np.concatenate(list(map(_unpack, answers["bits"], answers["size"])))
+        elsewhere = read_answers(answers)
 
         owners, counts = self.owners[self.candidates], np.diff(runs)
         later = owners > np.repeat(np.minimum.reduceat(owners, runs[:-1]), counts)
@@ -161,53 +166,19 @@ def _next_level(
         block.extend(longer)
         return ask(block)
 
-    return _answered(blocks.cogroup(answers.groupBy("block")).applyInArrow(extend, _QUESTIONS))
+    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(extend, QUESTION_SCHEMA)
 
 
-def _ask(block: _Block, window: int, n_buckets: int, schema: pa.Schema) -> pa.Table:
-    """One row per bucket with the block's hashes for it, and at full length the least id with each.
+def _ask(block: _Block, window: int, exchange: HashExchange) -> pa.Table:
+    """Ask whether other blocks hold the candidates, and at full length whether under a smaller id.
 
-    Shorter levels send half of a hash. A false match there only lets a candidate live one level longer.
+    A false yes at a shorter length only lets a candidate live one level longer. The candidates ride
+    along as the note, so that the block can read the answers later.
     """
-    if not len(block.candidates):
-        return schema.empty_table()
     hashes, runs = block.by_hash()
-    buckets = ((hashes >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
-    firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    if block.length == window:
-        owners = _pack(np.minimum.reduceat(block.owners[block.candidates], runs[:-1]), firsts)
-    else:
-        hashes, owners = hashes.astype(np.uint32), [None] * len(firsts)
-    numbers, candidates = np.full(len(firsts), block.number), [None] * len(firsts)
-    candidates[block.number % len(firsts)] = np.packbits(block.mask()).tobytes()
-    return pa.table([numbers, buckets[firsts], _pack(hashes, firsts), owners, candidates], schema=schema)
-
-
-def _answered(questions: DataFrame) -> DataFrame:
-    """A bit for each hash: whether another block has it, or at full length has it under a smaller id."""
-    schema = arrow_schema(_ANSWERS)
-
-    def answer(asked: pa.Table) -> pa.Table:
-        by_owner = asked["owners"].null_count == 0
-        kind = np.dtype(np.uint64 if by_owner else np.uint32)
-        packed = asked["hashes"].to_pylist()
-        sizes = [len(hashes) // kind.itemsize for hashes in packed]
-        hashes = np.frombuffer(b"".join(packed), kind)
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        is_first = np.append(True, hashes[1:] != hashes[:-1])
-
-        found = np.empty(len(hashes), bool)
-        if by_owner:
-            owners = np.frombuffer(b"".join(asked["owners"].to_pylist()), np.int64)[order]
-            least = np.minimum.reduceat(owners, np.flatnonzero(is_first))
-            found[order] = owners > least[np.cumsum(is_first) - 1]
-        else:
-            found[order] = ~(is_first & np.roll(is_first, -1))
-        bits = [np.packbits(part).tobytes() for part in np.split(found, offsets_of(sizes)[1:-1])]
-        return pa.table([asked["block"], asked["bucket"], bits, sizes, asked["candidates"]], schema=schema)
-
-    return questions.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+    is_full = block.length == window
+    owners = np.minimum.reduceat(block.owners[block.candidates], runs[:-1]) if is_full else None
+    return exchange.ask(block.number, hashes, owners, note=np.packbits(block.mask()).tobytes())
 
 
 def _cut(rows: pa.Table, answers: pa.Table, window: int, schema: pa.Schema) -> pa.Table:
@@ -240,14 +211,6 @@ def _stable_order(docs: pa.ChunkedArray) -> pa.Array:
     return pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
 
 
-def _pack(values: np.ndarray, firsts: np.ndarray) -> list[bytes]:
-    return [part.tobytes() for part in np.split(values, firsts[1:])]
-
-
-def _unpack(bits: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(bits, np.uint8), count=count).view(bool)
-
-
 REPEATED_PASSAGES_SQL = r"""
 WITH split AS (
     SELECT row_number() OVER () AS line, doc_id,

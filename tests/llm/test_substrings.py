@@ -1,6 +1,8 @@
 """Removal of repeated passages against brute force and SQL."""
 
 import random
+import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -47,6 +49,18 @@ def test_texts_of_two_words_against_brute_force(spark, window, first_level):
     assert sum(row.n_removed for row in result) > 0
 
 
+def test_many_blocks_are_relayed_with_the_same_result_and_one_shuffle_of_the_texts(spark):
+    common = prose("common", 20)
+    rows = numbered([*prose(n, 15), *common[n % 9 :], *prose(f"pair {n // 2}", 14)] for n in range(90))
+    cut = remove_repeats(documents(spark, rows), block_bytes=500, max_fan_out=4)
+    found = [(row.doc_id, row.n_removed, words(row.kept_text)) for row in cut.collect()]
+    assert ordered(found) == ordered(kept_words(rows, 13))
+
+    plan = cut._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    shuffles = Counter(re.findall(r"- Exchange hashpartitioning\((\w+)#", plan))
+    assert shuffles == {"block": 1, "bucket": 6, "sender": 6}
+
+
 def test_thirteen_words_go_and_twelve_stay(spark):
     passage = " ".join(prose(1, 13))
     twelve = passage.split(" ", 1)[1]
