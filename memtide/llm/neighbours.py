@@ -2,7 +2,8 @@
 
 A query first scans its nearest list. What it finds there bounds the distance of its neighbours, and
 that bound lets the scans of all its other lists abandon most candidates after a few dimensions.
-Long lists are cut into cells and the queries into blocks, so a task holds a bounded number of both.
+Long lists are cut into cells and a cell's visitors into blocks, so a task holds a bounded number of
+both. A cell is sent out once for each of its own blocks, and not at all if no query visits it.
 
 Vectors that are null, zero, or hold a null or non-finite component take no part. Nor do rows without
 an id, or vectors whose length is not the commonest. Of several rows with one id, the least vector
@@ -22,7 +23,7 @@ from memtide.llm.batches import arrow_schema, offsets_of, places_in_runs
 from memtide.llm.corpus import read_embeddings
 from memtide.llm.dimension_scan import DimensionScan, unit_rows
 from memtide.llm.vector_lists import VectorLists, fit_lists
-from memtide.session import checkpointed
+from memtide.session import checkpointed, splittable
 from memtide.sources.tables import no_rows
 
 NEIGHBOURS = 5
@@ -104,14 +105,13 @@ def search(index: VectorIndex, queries: DataFrame, scan: DimensionScan = Dimensi
     if index.lists is None:
         return _ranked(no_rows(queries.sparkSession, _FOUND), index.k)
     asked = checkpointed(_one_per_id(_usable(queries), index.lists.dimensions).toDF("query_id", "embedding"))
-    blocks = asked.count() // QUERIES_PER_BLOCK + 1
-    routed = _routed(asked, index).withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
-    cells = index.rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    scan_cell = _cell_scanner(index.lists, index.k, scan)
+    routed, scan_cell = _routed(asked, index), _cell_scanner(index.lists, index.k, scan)
 
     def probe(bounded: DataFrame, route: str) -> DataFrame:
-        visits = bounded.select(F.explode(route).alias("cell"), "block", "query_id", "embedding", "bound")
-        meetings = visits.groupBy("cell", "block").cogroup(cells.groupBy("cell", "block"))
+        cell = F.explode(route).alias("cell")
+        visits = bounded.select(cell, "query_id", "embedding", "bound")
+        visitors, cells = _in_blocks(visits, index.rows, _block_counts(routed.select(cell)))
+        meetings = visitors.groupBy("cell", "block").cogroup(cells.groupBy("cell", "block"))
         return meetings.applyInArrow(scan_cell, _FOUND)
 
     at_home = checkpointed(_ranked(probe(routed.withColumn("bound", F.lit(math.inf)), "home"), index.k))
@@ -171,6 +171,21 @@ def _routed(queries: DataFrame, index: VectorIndex) -> DataFrame:
     return queries.select("*", F.inline(F.array(routes("embedding"))))
 
 
+def _block_counts(visits: DataFrame) -> DataFrame:
+    """How many ``blocks`` the visitors of each visited cell fill."""
+    return visits.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("blocks"))
+
+
+def _in_blocks(visits: DataFrame, rows: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal each cell's visitors into its blocks, and repeat its rows for every ``block``."""
+    own_block = F.pmod(F.xxhash64("query_id"), F.col("blocks"))
+    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    return tuple(
+        side.join(splittable(counts), "cell").withColumn("block", block).drop("blocks")
+        for side, block in ((visits, own_block), (rows, every_block))
+    )
+
+
 def _cell_scanner(lists: VectorLists, k: int, scan: DimensionScan):
     """A function from some queries and the rows of a cell to each query's ``k`` best rows there."""
     schema = arrow_schema(_FOUND)

@@ -10,7 +10,7 @@ from memtide.llm import neighbours
 from memtide.llm.dimension_scan import DimensionScan, unit_rows
 from memtide.llm.neighbours import build_index, nearest_neighbours, search
 from tests.llm.support import recorded, with_clashes
-from tests.support import tuples
+from tests.support import frame, tuples
 
 SCHEMA = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float64()))])
 
@@ -53,6 +53,17 @@ def test_clustered_vectors_need_few_probes_and_long_lists_are_cut(spark, monkeyp
     assert_recall(search(index, rows.where("vec_id % 20 = 0")), matrix, range(0, 3000, 20))
 
 
+def test_a_cell_is_repeated_only_as_often_as_its_own_visitors_need(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 100)
+    visits = frame(spark, [*((0, query) for query in range(400)), (1, 7)], "cell BIGINT, query_id BIGINT")
+    rows = frame(spark, [(cell, cell) for cell in range(3)], "cell BIGINT, vec_id BIGINT")
+    visitors, cells = neighbours._in_blocks(visits, rows, neighbours._block_counts(visits))
+    blocks = tuples(visitors.groupBy("cell", "block").count())
+    expected = [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0)]
+    assert tuples(cells.select("cell", "block")) == [block[:2] for block in blocks] == expected
+    assert max(size for *_, size in blocks) < 130
+
+
 def test_far_pairs_are_abandoned_before_their_later_columns_are_read():
     scan, matrix = DimensionScan(), unit_rows(np.random.default_rng(2).normal(size=(400, 128)))
     blocks = scan.column_blocks(matrix)
