@@ -1,9 +1,10 @@
-"""The corpus tables, and the column expressions that several operators share."""
+"""The corpus tables, and the expressions and steps that several operators share."""
 
 import os
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memtide.sources.dataset import table_path
@@ -40,3 +41,15 @@ def in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a document into ``fold``. A null id is in none."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % folds).eqNullSafe(fold)
+
+
+def number_in_stripes(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add each stored row's ``number`` in its ``group``, from 0, by ``stripe`` and then by ``order``.
+
+    A task sorts one stripe of a group, so the rows of a large group never meet. Neither may be null.
+    """
+    before = F.sum("count").over(Window.partitionBy(group).orderBy("stripe")) - F.col("count")
+    stripes = rows.groupBy(group, "stripe").count().select(group, "stripe", before.alias("before"))
+    in_stripe = F.row_number().over(Window.partitionBy(group, "stripe").orderBy(*order))
+    numbered = rows.join(stripes, [group, "stripe"]).withColumn("number", F.col("before") + in_stripe - 1)
+    return numbered.drop("before")

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from memtide.llm.corpus import read_documents, words_of
+from memtide.llm.corpus import number_in_stripes, read_documents, words_of
 from memtide.session import checkpointed
 
 # The words of the mix as a multiple of all words, and how often it may hold one document.
@@ -68,11 +68,12 @@ def plan_mix(
     preference: Preference = prefer_longer,
     seed: int = 0,
 ) -> DataFrame:
-    """Decide how often the mix holds each document. The texts are read twice and never shuffled.
+    """Decide how often the mix holds each document. Only sizes and ranks are shuffled for that.
 
-    Chance comes from a hash of ``seed``, ``doc_id`` and ``text``, so reruns agree and repeated rows
-    are taken or left together. A null text has no words, and a document without words is never
-    taken. Null is a source like any other. Every row is returned, so no rows give none.
+    Chance comes from a hash of ``seed``, ``doc_id`` and ``text``, so reruns agree. Rows that are equal
+    in both tie; if a sample ends among them, it takes as many as bring it nearest to its target. A
+    null text has no words, and a document without words is never taken. Null is a source like any
+    other. Every row is returned, so no rows give none.
 
     Args:
         docs: Rows with ``doc_id``, ``text`` and ``source``.
@@ -109,13 +110,15 @@ def plan_mix(
 
     with_source = _source_join(targets)
     ranks = with_source(sizes, targets).where("size > 0").select("source", "size", "rest", _rank())
-    last_ranks = _last_ranks(checkpointed(ranks)).withColumnRenamed("source", "sampled")
-    plan = checkpointed(targets.join(last_ranks, F.col("source").eqNullSafe(F.col("sampled")), "left"))
+    last_ranks = _last_ranks(checkpointed(ranks)).withColumnRenamed("source", "ranked")
+    plan = checkpointed(targets.join(last_ranks, F.col("source").eqNullSafe(F.col("ranked")), "left"))
 
-    sampled = F.coalesce(_rank() <= F.col("last_rank"), F.lit(False))
-    copies = F.when(F.col("size") > 0, F.col("whole") + sampled.cast("int")).otherwise(0).cast("int")
-    decided = with_source(sized, plan).withColumn("copies", copies)
-    return decided.withColumn("taken", F.col("copies") * F.col("size")).select("doc.*", *results)
+    decided = with_source(sized, plan).withColumn("sampled", _rank() <= F.col("last_rank"))
+    if not plan.where(F.isnotnull("of_last_rank")).isEmpty():
+        decided = _with_ties_broken(decided)
+    extra = F.when(F.col("sampled"), 1).otherwise(0)
+    copies = F.when(F.col("size") > 0, F.col("whole") + extra).otherwise(0).cast("int")
+    return decided.withColumns({"copies": copies, "taken": copies * F.col("size")}).select("doc.*", *results)
 
 
 def repeat_copies(planned: DataFrame) -> DataFrame:
@@ -172,16 +175,36 @@ def _last_ranks(ranks: DataFrame) -> DataFrame:
     """Per source, the ``last_rank`` up to which its documents come nearest to ``rest`` words.
 
     No source is sorted. A histogram of its words by rank shows the band in which the sample ends,
-    and only that band is looked at more closely.
+    and only that band is looked at more closely. Where only some of the rows of the last rank are
+    wanted, ``of_last_rank`` says how many.
     """
     rows = ranks
     for undecided in _UNDECIDED_BITS:
         band = F.shiftright("rank", undecided)
-        bands = rows.groupBy("source", "rest", band.alias("band")).agg(F.sum("size").alias("words"))
+        bands = rows.groupBy("source", "rest", band.alias("band")).agg(
+            F.sum("size").alias("words"), F.count("*").alias("rows")
+        )
         before = F.sum("words").over(Window.partitionBy("source").orderBy("band")) - F.col("words")
         last = bands.withColumn("rest", F.col("rest") - before).where("rest > 0 AND rest <= words")
         in_last = F.col("source").eqNullSafe(F.col("key")) & (band == F.col("band"))
         narrowed = ranks.drop("rest").join(last.withColumnRenamed("source", "key"), in_last)
         rows = narrowed.select(*ranks.columns)
-    overshoots = (F.col("rest") < F.col("words") / 2).cast("int")
-    return last.select("source", (F.col("band") - overshoots).alias("last_rank"))
+    wanted = F.floor(F.col("rest") / F.col("words") * F.col("rows") + 0.5)
+    return last.select(
+        "source",
+        (F.col("band") - (wanted == 0).cast("int")).alias("last_rank"),
+        F.when(wanted.between(1, F.col("rows") - 1), wanted).alias("of_last_rank"),
+    )
+
+
+def _with_ties_broken(decided: DataFrame) -> DataFrame:
+    """Leave only ``of_last_rank`` of the rows that tie at the end of a sample ``sampled``.
+
+    They are numbered within the partitions that read them, so they never meet in one task.
+    """
+    is_tied = F.isnotnull("of_last_rank") & (F.col("size") > 0) & _rank().eqNullSafe(F.col("last_rank"))
+    place = {"tie": F.struct("source"), "stripe": F.spark_partition_id()}
+    tied = checkpointed(decided.where(is_tied).withColumns(place))
+    numbered = number_in_stripes(tied, "tie", order=["draw"])
+    broken = numbered.withColumn("sampled", F.col("number") < F.col("of_last_rank"))
+    return decided.where(~is_tied).unionByName(broken.select(*decided.columns))

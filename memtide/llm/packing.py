@@ -8,11 +8,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memtide.llm.batches import annotate
-from memtide.llm.corpus import read_documents, tokenizer_file
+from memtide.llm.corpus import number_in_stripes, read_documents, tokenizer_file
 from memtide.llm.packing_plan import Placement, plan_packing
 from memtide.llm.tokenizing import ID_BYTES, WordTokenizer
 from memtide.session import checkpointed, shuffle_width
@@ -77,11 +77,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
     place = _place_in(plan_packing(counts, capacity))
 
-    # The pieces of a common length are numbered stripe by stripe, so they never meet in one task.
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("stripe")) - F.col("count")
-    stripes = rows.groupBy("length", "stripe").count().select("length", "stripe", before.alias("before"))
-    in_stripe = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("row.doc_id", "row.piece"))
-    numbered = rows.join(stripes, ["length", "stripe"]).withColumn("number", F.col("before") + in_stripe - 1)
+    numbered = number_in_stripes(rows, "length", order=["row.doc_id", "row.piece"])
     return numbered.select("row.*", F.inline(F.array(place("length", "number"))))
 
 

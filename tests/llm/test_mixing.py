@@ -63,6 +63,17 @@ def test_reruns_agree_whatever_the_layout_and_the_join(spark, monkeypatch):
     assert tuples(plan_mix(docs, cycling_weights(), seed=1)) != first
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_sample_that_ends_among_repeated_rows_still_meets_its_target(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("memtide.llm.mixing.MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = [document(7, "w " * 10, source="a")] * 100 + [document(None, "w " * 10, source=None)] * 100
+    rows += [document(8, None, source="a"), document(9, "", source="mute"), *sized({"b": [10] * 100})]
+    planned = plan_mix(documents(spark, rows), cycling_weights([1]), volume=1.37)
+    totals = planned.groupBy("source").agg(F.count("*"), F.sum("taken"), F.max("copies"))
+    met = [(None, 100, 1370, 2), ("a", 101, 1370, 2), ("b", 100, 1370, 2)]
+    assert tuples(totals) == [*met, ("mute", 1, 0, 0)]
+
+
 def test_listed_weights_and_the_mix_itself(spark):
     listed = {"a": 1.0, None: 3.0, "c": -1.0, "d": math.nan}
     weights = frame(spark, listed.items(), "source STRING, weight DOUBLE")
