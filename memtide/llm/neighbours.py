@@ -32,6 +32,7 @@ TARGET_RECALL = 0.98
 
 ROWS_PER_CELL = 8192
 QUERIES_PER_BLOCK = 8192
+MAX_BROADCAST_CELLS = 2_000_000
 _QUERIES_AT_ONCE = 256
 
 _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
@@ -106,11 +107,12 @@ def search(index: VectorIndex, queries: DataFrame, scan: DimensionScan = Dimensi
         return _ranked(no_rows(queries.sparkSession, _FOUND), index.k)
     asked = checkpointed(_one_per_id(_usable(queries), index.lists.dimensions).toDF("query_id", "embedding"))
     routed, scan_cell = _routed(asked, index), _cell_scanner(index.lists, index.k, scan)
+    n_cells = _cells_of(index.sizes).sum()
 
     def probe(bounded: DataFrame, route: str) -> DataFrame:
         cell = F.explode(route).alias("cell")
         visits = bounded.select(cell, "query_id", "embedding", "bound")
-        visitors, cells = _in_blocks(visits, index.rows, _block_counts(routed.select(cell)))
+        visitors, cells = _in_blocks(visits, index.rows, _block_counts(routed.select(cell), n_cells))
         meetings = visitors.groupBy("cell", "block").cogroup(cells.groupBy("cell", "block"))
         return meetings.applyInArrow(scan_cell, _FOUND)
 
@@ -171,9 +173,10 @@ def _routed(queries: DataFrame, index: VectorIndex) -> DataFrame:
     return queries.select("*", F.inline(F.array(routes("embedding"))))
 
 
-def _block_counts(visits: DataFrame) -> DataFrame:
-    """How many ``blocks`` the visitors of each visited cell fill."""
-    return visits.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("blocks"))
+def _block_counts(visits: DataFrame, n_cells: int) -> DataFrame:
+    """How many ``blocks`` each visited cell needs. For few cells, a join with it shuffles no vector."""
+    counts = visits.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("blocks"))
+    return F.broadcast(counts) if n_cells <= MAX_BROADCAST_CELLS else splittable(counts).hint("merge")
 
 
 def _in_blocks(visits: DataFrame, rows: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -181,7 +184,7 @@ def _in_blocks(visits: DataFrame, rows: DataFrame, counts: DataFrame) -> tuple[D
     own_block = F.pmod(F.xxhash64("query_id"), F.col("blocks"))
     every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
     return tuple(
-        side.join(splittable(counts), "cell").withColumn("block", block).drop("blocks")
+        side.join(counts, "cell").withColumn("block", block).drop("blocks")
         for side, block in ((visits, own_block), (rows, every_block))
     )
 

@@ -53,11 +53,12 @@ def test_clustered_vectors_need_few_probes_and_long_lists_are_cut(spark, monkeyp
     assert_recall(search(index, rows.where("vec_id % 20 = 0")), matrix, range(0, 3000, 20))
 
 
-def test_a_cell_is_repeated_only_as_often_as_its_own_visitors_need(spark, monkeypatch):
+@pytest.mark.parametrize("n_cells", [3, neighbours.MAX_BROADCAST_CELLS + 1])
+def test_a_cell_is_repeated_only_as_often_as_its_own_visitors_need(spark, monkeypatch, n_cells):
     monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 100)
     visits = frame(spark, [*((0, query) for query in range(400)), (1, 7)], "cell BIGINT, query_id BIGINT")
     rows = frame(spark, [(cell, cell) for cell in range(3)], "cell BIGINT, vec_id BIGINT")
-    visitors, cells = neighbours._in_blocks(visits, rows, neighbours._block_counts(visits))
+    visitors, cells = neighbours._in_blocks(visits, rows, neighbours._block_counts(visits, n_cells))
     blocks = tuples(visitors.groupBy("cell", "block").count())
     expected = [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0)]
     assert tuples(cells.select("cell", "block")) == [block[:2] for block in blocks] == expected
