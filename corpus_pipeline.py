@@ -5,6 +5,8 @@ All but the last return the columns of the documents table. Other columns are ig
 give none.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from memtide.llm import language, mixing, near_duplicates, packing, substrings
 from memtide.llm.corpus import read_documents, tokenizer_file
 from memtide.session import work_folder
 from memtide.sources.dataset import spread_over_cores
+from memtide.sources.folders import NewFolder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -78,11 +81,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages over a dataset's documents. Each result is kept as Parquet in the shared folder."""
-    folder, docs = work_folder(spark, "corpus"), read_documents(spark, sf_dir)
+    return resume(spark, sf_dir, work_folder(spark, "corpus"))
+
+
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but keep the results in ``folder`` and skip the stages that have finished there.
+
+    Every attempt at a stage writes a new folder, which counts only once it is marked complete. A
+    result is filed under the names of the files that it was made from, so other or added files start
+    the work again. A file that is changed under its old name goes unnoticed, and so does changed code.
+    """
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        inputs = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()[:16]
+        attempts = f"{folder}/{name}/{inputs}"
+        if not NewFolder.completed_in(spark, attempts):
+            attempt = NewFolder(spark, attempts, "attempt")
+            stage(spark, docs, sf_dir).write.parquet(attempt.path)
+            attempt.mark_complete()
+        docs = spark.read.parquet(f"{attempts}/{NewFolder.completed_in(spark, attempts)[0]}")
     return docs
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from memtide.sources.folders import NewFolder
 from tests.llm.support import (
     ODD_TEXTS,
     document,
@@ -56,3 +57,33 @@ def test_each_stage_takes_odd_rows(spark, name, stage):
 def test_a_whole_run(spark, small_dir, tmp_path):
     assert corpus_pipeline.run(spark, small_dir).count() > 200
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
+
+
+def test_a_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, mark_complete = [], NewFolder.mark_complete
+
+    def dropping(doc_id):
+        def stage(_spark, docs, _data_dir):
+            started.append(doc_id)
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def failing_once(attempt):
+        if started == [0, 1]:
+            raise OSError("the commit broke off")
+        mark_complete(attempt)
+
+    def kept():
+        return sorted(row.doc_id for row in corpus_pipeline.resume(spark, data_dir, folder).collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(3)])
+    monkeypatch.setattr(NewFolder, "mark_complete", failing_once)
+    data_dir, folder = write_documents(tmp_path / "data", numbered("abcd")), str(tmp_path / "results")
+    with pytest.raises(OSError, match="broke off"):
+        kept()
+    assert kept() == kept() == [3]
+    assert started == [0, 1, 1, 2]
+
+    write_documents(data_dir, numbered("e", first=4))
+    assert kept() == [3, 4]
