@@ -1,6 +1,8 @@
 """Carry a state machine per host from one micro-batch to the next."""
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,21 +56,22 @@ def start_routed(
     """Start a stream of closed windows. Each sink gets the rows in which its column is set, if any.
 
     The micro-batch is cached, since every action on it would otherwise update the windows' state again.
-    With ``late``, the stream also holds the second of every record read, as ``record_sec``.
+    With ``late``, the stream also holds the second of every record read, as ``record_sec``. Only the
+    late ones are cached, so the cache does not grow with the records of a backlog.
     """
 
     def dispatch(batch: DataFrame, batch_id: int) -> None:
-        tallies = [F.count(column).alias(column) for column in routes]
+        kinds = {column: F.isnotnull(column) for column in routes}
         if late:
-            tallies.append(F.count_if(F.col("record_sec") < late.first_open_second(batch_id)).alias("late"))
-        with cached(batch):
+            kinds["late"] = F.col("record_sec") < late.first_open_second(batch_id)
+        with cached(batch.where(reduce(or_, kinds.values()))) as rows:
             # Counting reads every partition, which the state needs in order to be committed.
-            counts = batch.agg(*tallies).first()
+            counts = rows.agg(*(F.count_if(test).alias(kind) for kind, test in kinds.items())).first()
             if late:
                 late.add(batch_id, counts["late"])
             for column, sink in routes.items():
                 if counts[column]:
-                    sink(batch.where(F.isnotnull(column)), batch_id)
+                    sink(rows.where(kinds[column]), batch_id)
 
     # No partitions are merged here. Coalescing only forgets the aggregation's sort order, with which
     # Spark 4.1 fails to cache a micro-batch or to find it in the cache again.
