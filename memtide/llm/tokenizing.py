@@ -1,4 +1,4 @@
-"""Turn texts into token ids with an existing tokenizer, spelling each distinct word of a batch once."""
+"""Turn texts into token ids with an existing tokenizer, spelling a word once and remembering it."""
 
 import os
 from array import array
@@ -13,7 +13,9 @@ from tokenizers import Tokenizer
 from memtide.llm.words import Words
 
 ID_BYTES = 4
+MEMORY_BYTES = 24 * 2**20
 
+_SPELLINGS = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
 _TEXTS_PER_SPLIT = 256
 _WORDS_PER_CALL = 256
 
@@ -27,9 +29,13 @@ class WordTokenizer:
 
     It must mark the ends of words, and ignore white space and the case of A to Z. Any other gives
     different ids for a probe text when that is split, and is then handed whole texts.
+
+    Words are remembered from batch to batch. Once they take more than ``memory_bytes``, only those
+    of the last batch stay, among which are the common ones. No id depends on what is remembered.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
+        self._memory, self._memory_bytes = _SPELLINGS.empty_table(), memory_bytes
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -56,25 +62,34 @@ class WordTokenizer:
         distinct, index, first_words = _numbered_words(texts)
         # Arrow would hold on to its working memory, which Python cannot use for the ids.
         pa.default_memory_pool().release_unused()
-        ids_of_word = self._spell(distinct)
+        ids_of_word = self._recall_or_spell(distinct)
         for firsts in first_words:
             _, offsets, ids = ids_of_word.take(index[: firsts[-1]].combine_chunks()).buffers()
             cuts = np.frombuffer(offsets, np.int64)[firsts].tolist()
             yield from (ids[start:end].to_pybytes() for start, end in pairwise(cuts))
             index = index[firsts[-1] :]
 
-    def _spell(self, words: pa.Array) -> pa.Array:
-        """The ids of each word."""
-        is_plain = pc.utf8_is_alpha(words)
-        folded = pc.ascii_lower(words.filter(is_plain)).dictionary_encode()
-        ids = [spelled for some in _few_at_a_time(folded.dictionary) for spelled in self._together(some)]
-        for some in _few_at_a_time(words.filter(pc.invert(is_plain))):
-            ids += self._whole(some)
-
-        is_plain = is_plain.to_numpy(zero_copy_only=False)
-        places = len(folded.dictionary) - 1 + np.cumsum(~is_plain)
-        places[is_plain] = folded.indices
-        return pa.array(ids, pa.large_binary()).take(places)
+    def _recall_or_spell(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. The tokenizer is asked only about those that are not remembered."""
+        folded = pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words).dictionary_encode()
+        in_batch = pc.index_in(self._memory["word"], folded.dictionary)
+        known = in_batch.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(folded.dictionary)), known)
+
+        new = self._spell(folded.dictionary.take(unknown))
+        present = pa.concat_tables([self._memory.filter(in_batch.is_valid()), new])
+        fits = self._memory.nbytes + new.nbytes <= self._memory_bytes
+        self._memory = pa.concat_tables([self._memory, new]) if fits else present
+        rows = np.argsort(np.concatenate([known, unknown]))
+        return present["ids"].take(rows[folded.indices.to_numpy()]).combine_chunks()
+
+    def _spell(self, words: pa.Array) -> pa.Table:
+        """Each ``word`` with its ``ids``."""
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        ids = [spelled for some in _few_at_a_time(words.filter(is_plain)) for spelled in self._together(some)]
+        ids += [spelled for some in _few_at_a_time(words.filter(~is_plain)) for spelled in self._whole(some)]
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return pa.table([words, pa.array(ids, pa.large_binary()).take(places)], schema=_SPELLINGS)
 
     def _together(self, words: list[str]) -> list[bytes]:
         """Words of letters as one text, cut at its word ends. Each has one at least, and rarely more."""
@@ -96,4 +111,5 @@ def _numbered_words(texts: list[bytes]) -> tuple[pa.Array, pa.ChunkedArray, Sequ
 
 
 def _few_at_a_time(words: pa.Array) -> Iterator[list[str]]:
-    return (words.slice(at, _WORDS_PER_CALL).to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        yield words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()

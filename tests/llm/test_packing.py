@@ -68,6 +68,18 @@ def test_single_words_give_the_ids_of_whole_texts(tokenizers, texts):
     assert list(encoded) == [id_bytes(plain, text, ()) for text in texts]
 
 
+@pytest.mark.parametrize(("memory_bytes", "spellings_of_rare"), [(2**20, 1), (0, 2)])
+def test_words_are_remembered_within_a_bound(monkeypatch, memory_bytes, spellings_of_rare):
+    definition = Path(tokenizer_file(TOKENIZER)).read_text(encoding="utf-8")
+    by_words, plain = WordTokenizer(definition, memory_bytes), Tokenizer.from_str(definition)
+    spell, spelled = by_words._spell, Counter()
+    monkeypatch.setattr(by_words, "_spell", lambda words: spelled.update(words.to_pylist()) or spell(words))
+
+    for text in ("common rare 4x", "other COMMON 4x", "4x rare Common", "common", ""):
+        assert list(by_words.encode([text.encode()])) == [id_bytes(plain, text, ())]
+    assert spelled == {"common": 1, "4x": 1, "other": 1, "rare": spellings_of_rare}
+
+
 @settings(max_examples=300)
 @given(st.dictionaries(st.integers(1, 20), st.integers(1, 12)))
 def test_every_piece_is_placed_once_and_best_fit_is_the_plain_one(counts):
