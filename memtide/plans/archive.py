@@ -10,11 +10,11 @@ from memtide.functions.times import event_second, utc_date
 from memtide.functions.wire import as_text, record_json, record_line
 from memtide.operators.decode import MESSAGE_RECORDS_SQL, is_valid, judge_messages, valid_records
 from memtide.operators.readings import SERIES_RECORDS_SQL, series_records
-from memtide.session import checkpointed, work_folder
+from memtide.session import checkpointed, defaults_applied, tasks_for, work_folder
 from memtide.sources.dataset import read_messages, read_records
-from memtide.sources.outputs import Quarantine, by_day
+from memtide.sources.outputs import Quarantine
 from memtide.sources.schemas import ENVELOPE, ENVELOPE_FIELDS, TABLE_SCHEMAS
-from memtide.sources.tables import Table, partition_name
+from memtide.sources.tables import Table, partition_name, write_split
 from memtide.sources.topics import FolderTopic
 
 _IDENTITY = ("sec", *SERIES)
@@ -24,6 +24,19 @@ _SCHEMA = (
     f"dstypes STRING, dsnames STRING, interval_s DOUBLE, outcome STRING, {ENVELOPE}, event_date DATE"
 )
 
+# The order of the stored rows. The day follows from the second, so this is an identity too.
+_LAYOUT = ("event_date", *SERIES, "sec")
+
+# Along a series, times and offsets rise in small steps, which Parquet's second version stores as
+# differences. Such files hold so many rows per byte that a task should read only a short piece.
+_COMPACT_FILES = {
+    "parquet.writer.version": "v2",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in ("sec", "msg_time", "msg_offset")},
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+
 
 class Archive:
     """One current value per series and second, stored by day in the folder ``path``.
@@ -48,30 +61,37 @@ class Archive:
         """Upsert typed records, setting aside those without a full identity."""
         has_identity = all_present(["time_ms", *SERIES])
         touched = Observation()
-        incomplete = records.observe(touched, _days_of(has_identity)).where(~has_identity)
+        incomplete = records.observe(touched, *_extent(has_identity)).where(~has_identity)
         reason = F.lit("a label or the time is null")
         self.unidentified.add(checkpointed(incomplete.withColumn("reason", reason)))
-        self._upsert(records.where(has_identity), touched.get["days"], "kept")
+        self._upsert(records.where(has_identity), "kept", **touched.get)
 
     def merge_messages(self, messages: DataFrame) -> None:
         """Upsert the records of raw messages, quarantining the invalid ones."""
         spark, touched = messages.sparkSession, Observation()
         judged = judge_messages(messages).withColumn("valid", is_valid())
         path = work_folder(spark, "judged")
-        judged.observe(touched, _days_of(is_valid())).write.partitionBy("valid").parquet(path)
+        with defaults_applied(spark, _COMPACT_FILES):
+            write_split(judged.observe(touched, *_extent(is_valid())), path, "valid")
         stored = spark.read.schema(judged.schema).parquet(path)
         self.quarantine.add(stored.where("NOT valid"))
-        self._upsert(valid_records(stored.where("valid")), touched.get["days"], "inserted")
+        self._upsert(valid_records(stored.where("valid")), "inserted", **touched.get)
+
+    def _upsert(self, records: DataFrame, outcome: str, days: Collection[str], count: int) -> None:
+        """Read and rewrite only the ``days`` that the ``count`` new ``records`` fall in.
 
-    def _upsert(self, records: DataFrame, days: Collection[str], outcome: str) -> None:
-        """Read and rewrite only the ``days`` that ``records`` fall in."""
+        One shuffle both brings the candidates for an identity together and cuts the days into even files.
+        """
+        spark = records.sparkSession
         added = {"event_date": utc_date(F.col("sec")), "outcome": F.lit(outcome)}
         candidates = series_records(records).withColumns(added).select(*self.values.columns)
 
         def merged(stored: DataFrame) -> DataFrame:
-            return by_day(_winners(candidates.union(stored)), "event_date")
+            tasks = tasks_for(spark, count + stored.count())
+            return _winners(candidates.union(stored).repartitionByRange(tasks, *_LAYOUT))
 
-        self.values.rewrite(records.sparkSession, days, merged)
+        with defaults_applied(spark, _COMPACT_FILES):
+            self.values.rewrite(spark, days, merged)
 
 
 def export_lines(records: DataFrame, path: str) -> DataFrame:
@@ -107,16 +127,17 @@ def record_message_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select(*ENVELOPE_FIELDS, "msg_key", as_text().alias("message"))
 
 
-def _days_of(counts: Column) -> Column:
-    """Aggregate: the partitions of the archive in which the records that meet ``counts`` fall."""
-    return F.collect_set(F.when(counts, partition_name("event_date", utc_date(event_second())))).alias("days")
+def _extent(counts: Column) -> list[Column]:
+    """Aggregates: the archive's ``days`` for the records that meet ``counts``, and their ``count``."""
+    day = partition_name("event_date", utc_date(event_second()))
+    return [F.collect_set(F.when(counts, day)).alias("days"), F.count(F.when(counts, True)).alias("count")]
 
 
 def _winners(candidates: DataFrame) -> DataFrame:
     in_messages, in_records = F.col("outcome") != "kept", F.col("outcome") != "inserted"
     outcome = F.when(~F.bool_or(in_messages), "kept").when(~F.bool_or(in_records), "inserted")
     return (
-        candidates.groupBy(*_IDENTITY, "event_date")
+        candidates.groupBy(*_LAYOUT)
         .agg(
             F.max(F.struct(in_messages, *ARRIVAL, *_CONTENT)).alias("winner"),
             outcome.otherwise("updated").alias("outcome"),

@@ -1,5 +1,6 @@
 """Session set-up, and the shared storage in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -8,6 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# About what a typed record takes in a task's memory, and how much of that one task should get.
+_ROW_BYTES = 256
+_LEAST_TASK_BYTES = 4 * 2**20
+_MOST_TASK_BYTES = 128 * 2**20
+
 
 def build_session(
     app_name: str, master: str | None = None, conf: Mapping[str, str] | None = None
@@ -24,6 +30,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Give the settings that the session leaves open these values inside the ``with`` block."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession, lasting: bool = False) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -82,6 +101,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks it takes to group ``rows`` in memory, even beyond the session's shuffle width.
+
+    Spark goes by compressed sizes, which say little about rows that repeat their labels.
+    """
+    size = rows * _ROW_BYTES
+    worth_starting = min(shuffle_width(spark), size // _LEAST_TASK_BYTES)
+    return max(math.ceil(size / _MOST_TASK_BYTES), worth_starting, 1)
+
+
 def splittable(frame: DataFrame) -> DataFrame:
     """``frame`` with its partitioning forgotten.
 

@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from memtide.session import defaults_applied
 from memtide.sources.folders import Folder, NewFolder
 
 # The folder name that Spark gives a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task that meets more partitions than this sorts the rest of its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -31,10 +35,20 @@ def partition_name(column: str, value: Column) -> Column:
     return F.concat(F.lit(f"{column}="), F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)))
 
 
+def write_split(
+    rows: DataFrame, path: str, *partition_columns: str, mode: str = "error", **options: str | int
+) -> None:
+    """Write ``rows`` as Parquet, with a folder for each value of the partition columns.
+
+    A task keeps a file open for each. Otherwise it would hold all its rows to sort them by folder.
+    """
+    with defaults_applied(rows.sparkSession, _OPEN_FILES):
+        rows.write.mode(mode).options(**options).partitionBy(*partition_columns).parquet(path)
+
+
 def write_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
     """Write ``rows`` in place of the partitions they fall in. All others stay as they are."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_columns).parquet(path)
+    write_split(rows, path, *partition_columns, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
 @dataclass(frozen=True)
@@ -110,7 +124,7 @@ class Table:
             self.replace(rows)
             return
         staged = NewFolder(spark, staging, "rewrite")
-        rows.write.partitionBy(*self.partition_by).parquet(staged.path)
+        write_split(rows, staged.path, *self.partition_by)
         for partition in partitions:
             Folder(spark, f"{staged.path}/{partition}").create()
         staged.mark_complete()
@@ -119,7 +133,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Append ``rows`` as they are."""
-        rows.select(*self.columns).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        write_split(rows.select(*self.columns), self.path, *self.partition_by, mode="append")
 
     def append_new(self, rows: DataFrame, time_column: str) -> None:
         """Append the distinct ``rows`` whose key the table does not hold yet. They are read twice.

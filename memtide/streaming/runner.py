@@ -3,15 +3,14 @@
 import logging
 import threading
 import time
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from memtide.session import shuffle_width
+from memtide.session import defaults_applied, shuffle_width
 from memtide.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
@@ -109,7 +108,8 @@ class StreamOptions:
         defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
         if Folder(spark, self.checkpoint).is_mounted:
             defaults.update(_MOUNTED_CHECKPOINT_DEFAULTS)
-        with _defaults_applied(spark, defaults):
+        # A query copies the session's settings as it starts, so they need to hold only that long.
+        with _settings_lock, defaults_applied(spark, defaults):
             return StreamJob(writer.start())
 
 
@@ -130,17 +130,3 @@ def drain_to_table(stream: DataFrame, folder: str) -> DataFrame:
     """Append all that ``stream`` has to give now to a table in ``folder``, and return the table."""
     StreamOptions(f"{folder}/checkpoint", drain=True).start(stream, f"{folder}/table").wait()
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
-
-
-@contextmanager
-def _defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need to hold only that long."""
-    with _settings_lock:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

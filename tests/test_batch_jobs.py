@@ -35,6 +35,7 @@ from tests.support import (
     run_sql,
     tuples,
 )
+from tests.task_log import held_by_scans, logged_tasks
 
 FIRST_DAY, SECOND_DAY = date(1970, 1, 1), date(1970, 1, 2)
 
@@ -172,6 +173,21 @@ def test_archive_is_the_same_however_its_input_is_cut_ordered_and_repeated(spark
     assert not archive.quarantine.read(spark).isEmpty()
 
 
+def test_upsert_shuffles_each_row_once_into_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("memtide.session._MOST_TASK_BYTES", 2**16, raising=False)
+    rows = [record("busy", sec, "cpu/user", sec) for sec in range(3000)]
+    archive = Archive(f"{tmp_path}/archive")
+    archive.import_records(frame(spark, rows[:2000], "metric_records"))
+    with logged_tasks(spark, tmp_path) as tasks:
+        archive.merge_messages(topic_of(spark, as_messages(rows[1000:])))
+
+    assert 4000 <= sum(task.rows_sent for task in tasks) < 4100
+    assert max(task.rows_received for task in tasks) < 500
+    assert held_by_scans(tasks) == 0
+    outcomes = tuples(archive.read(spark).groupBy("outcome").count())
+    assert outcomes == [("inserted", 1000), ("kept", 1000), ("updated", 1000)]
+
+
 def test_corrected_table_holds_the_true_orders(spark, tmp_path, awkward_dir):
     records = read_records(spark, awkward_dir)
     table = orders_table(f"{tmp_path}/orders")
