@@ -1,6 +1,7 @@
 """Parquet output tables whose writes can be repeated without doubling rows."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from memtide.session import defaults_applied
+from memtide.session import defaults_applied, tasks_for
 from memtide.sources.folders import Folder, NewFolder
 
 # The folder name that Spark gives a null partition value.
@@ -51,6 +52,20 @@ def write_partitions(rows: DataFrame, path: str, *partition_columns: str) -> Non
     write_split(rows, path, *partition_columns, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
+@contextmanager
+def on_disk(rows: DataFrame, parent: str) -> Iterator[DataFrame]:
+    """Keep ``rows`` in a new folder below ``parent`` for the actions inside the ``with`` block.
+
+    Unlike a cache, the files are split by size and each action reads only the columns that it needs.
+    """
+    folder = NewFolder(rows.sparkSession, parent, "rows")
+    try:
+        rows.write.parquet(folder.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()
+
+
 @dataclass(frozen=True)
 class Table:
     """A partitioned Parquet table. Every change lists and touches only its own partitions.
@@ -141,13 +156,16 @@ class Table:
         Rows with the same key must be copies. Stored rows outside the range of ``time_column`` in
         the new ones are then skipped by their Parquet statistics.
         """
-        micros = F.unix_micros(time_column)
-        partitions, first, last = rows.agg(self._partition_names(), F.min(micros), F.max(micros)).first()
+        spark, key, micros = rows.sparkSession, list(self.key), F.unix_micros(time_column)
+        extent = rows.agg(self._partition_names(), F.count("*"), F.min(micros), F.max(micros))
+        partitions, count, first, last = extent.first()
         if not partitions:
             return
         in_range = F.col(time_column).between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
-        stored = self.read(rows.sparkSession, partitions).where(in_range)
-        self.append(rows.dropDuplicates(list(self.key)).join(stored, list(self.key), "left_anti"))
+        stored = self.read(spark, partitions).where(in_range)
+        # Looking for copies ahead of the shuffle would make each task sort all that it reads.
+        dealt = rows.repartition(tasks_for(spark, count + stored.count()), *key)
+        self.append(dealt.dropDuplicates(key).join(stored, key, "left_anti"))
 
     def merge(self, changes: DataFrame, delete_if: Column) -> None:
         """Insert or update one row per key, and delete the keys whose change meets ``delete_if``."""

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from memtide.functions.arithmetic import floor_to
 from memtide.functions.times import HOUR, arrival_second, event_second, utc_date
 from memtide.operators.decode import MESSAGE_RECORDS_SQL, judge_messages, valid_records
-from memtide.session import cached, work_folder
+from memtide.session import work_folder
 from memtide.sources.dataset import stream_messages
 from memtide.sources.outputs import Quarantine
 from memtide.sources.schemas import ENVELOPE, RECORD
-from memtide.sources.tables import Table
+from memtide.sources.tables import Table, on_disk
 from memtide.streaming.runner import StreamJob, StreamOptions
 
 
@@ -33,7 +33,7 @@ def start_ingest(
     partition = {"event_date": utc_date(event_second()), "arrival_hour": floor_to(arrival_second(), HOUR)}
 
     def land(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as judged:
+        with on_disk(batch, f"{options.checkpoint}/judged") as judged:
             records.append_new(valid_records(judged).withColumns(partition), "msg_time")
             quarantine.add(judged)
 

@@ -38,6 +38,7 @@ from tests.support import (
     run_sql,
     tuples,
 )
+from tests.task_log import held_by_scans, logged_tasks
 
 
 @dataclass
@@ -233,6 +234,20 @@ def test_ingest_lands_each_message_once_however_late_its_copy_comes(spark, bench
     assert bench.set_aside() == [b"junk"]
 
 
+def test_ingest_neither_rereads_nor_holds_a_backlog_at_its_decoded_size(spark, bench, monkeypatch):
+    monkeypatch.setattr("memtide.session._MOST_TASK_BYTES", 2**18, raising=False)
+    table = records_table(f"{bench.folder}/records")
+    backlog = pressure("a", *range(4000))
+    with logged_tasks(spark, bench.folder) as tasks:
+        start_ingest(bench.send(backlog + backlog[:50]), table, bench.quarantine, bench.drain).wait()
+
+    assert max(task.bytes_scanned for task in tasks) < 50 * len(backlog)
+    assert max(task.rows_received for task in tasks) < 1500
+    assert held_by_scans(tasks) == 0
+    assert table.read(spark).count() == len(backlog)
+    assert not list(Path(bench.drain.checkpoint, "judged").iterdir())
+
+
 @pytest.mark.parametrize("name", ["ingest_messages_stream", "latest_signal_upsert_stream"])
 def test_result_is_the_same_with_one_file_per_micro_batch(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr("memtide.sources.dataset._PORTION_BYTES_PER_TASK", 1)
