@@ -14,6 +14,7 @@ from memtide.session import work_folder
 from memtide.sources.dataset import read_records, read_table, spread_over_cores
 from memtide.sources.folders import Folder
 from memtide.sources.schemas import MESSAGE_FIELDS
+from memtide.sources.tables import write_split
 from memtide.streaming.monitor import MONITOR_STREAM_SQL, drain_monitor
 from memtide.streaming.runner import StreamOptions
 from memtide.streaming.windows import close_windows
@@ -26,7 +27,7 @@ _LEAST_ROWS_PER_FILE = 50_000
 class Inbox:
     """A stream to which a capture is delivered in numbered parts.
 
-    The capture is sorted into its parts in one pass, as a copy in a new folder below ``folder``.
+    The capture is dealt into its parts in one pass, as a copy in a new folder below ``folder``.
     """
 
     def __init__(self, capture: DataFrame, folder: str, rows_per_part: int):
@@ -36,8 +37,8 @@ class Inbox:
         self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
         # A file for each core lets all of them work on every part.
         rows_per_core = rows_per_part // self._spark.sparkContext.defaultParallelism
-        writer = capture.write.option("maxRecordsPerFile", max(rows_per_core, _LEAST_ROWS_PER_FILE))
-        writer.partitionBy("delivery").parquet(self._waiting)
+        rows_per_file = max(rows_per_core, _LEAST_ROWS_PER_FILE)
+        write_split(capture, self._waiting, "delivery", maxRecordsPerFile=rows_per_file)
         Folder(self._spark, self._delivered).create()
 
     def read_stream(self) -> DataFrame:
