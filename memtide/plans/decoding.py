@@ -8,7 +8,7 @@ from memtide.functions.records import POSITION
 from memtide.functions.wire import PAYLOAD_TEXT_SQL
 from memtide.operators.decode import JUDGED_MESSAGES_SQL, decode, decode_every_value, is_valid, judge_messages
 from memtide.operators.ordered import CHUNK_OFFSETS, chunk_of
-from memtide.session import checkpointed, work_folder
+from memtide.session import checkpointed, tasks_for, work_folder
 from memtide.sources.dataset import read_messages, read_table
 from memtide.sources.outputs import Quarantine
 from memtide.sources.schemas import ENVELOPE_FIELDS
@@ -49,6 +49,17 @@ def quarantine_invalid(messages: DataFrame, quarantine: Quarantine) -> DataFrame
     return quarantine.read(messages.sparkSession).select(*ENVELOPE_FIELDS, "msg_key", payload_bytes, "reason")
 
 
+def distinct_payloads(messages: DataFrame) -> DataFrame:
+    """The position and payload of each message once, in as many tasks as the payloads need.
+
+    Looking for copies ahead of the shuffle would make each task hold every payload that it reads.
+    """
+    payloads = messages.select(*POSITION, "msg_value")
+    count, payload_bytes = payloads.agg(F.count("*"), F.sum(F.length("msg_value"))).first()
+    tasks = tasks_for(messages.sparkSession, count, payload_bytes or 0)
+    return payloads.repartition(tasks, *POSITION).distinct()
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed ten-field record of every valid message, copies included."""
     return decode(read_messages(spark, data_dir))
@@ -67,7 +78,7 @@ def strict_decode_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_batched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of every distinct message, not only the first that the monitor takes."""
     messages = read_table(spark, data_dir, "metric_messages")
-    return decode_every_value(messages.select(*POSITION, "msg_value").distinct())
+    return decode_every_value(distinct_payloads(messages))
 
 
 # What follows states the same results in plain DuckDB SQL, for the tests to compare with.

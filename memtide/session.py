@@ -101,12 +101,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(spark: SparkSession, rows: int) -> int:
+def tasks_for(spark: SparkSession, rows: int, payload_bytes: int = 0) -> int:
     """How many tasks it takes to group ``rows`` in memory, even beyond the session's shuffle width.
 
-    Spark goes by compressed sizes, which say little about rows that repeat their labels.
+    Spark goes by compressed sizes, which say little about rows that repeat their labels. Raw
+    messages can be of any length, so all their ``payload_bytes`` count on top.
     """
-    size = rows * _ROW_BYTES
+    size = rows * _ROW_BYTES + payload_bytes
     worth_starting = min(shuffle_width(spark), size // _LEAST_TASK_BYTES)
     return max(math.ceil(size / _MOST_TASK_BYTES), worth_starting, 1)
 

@@ -13,7 +13,8 @@ from memtide.operators.lateness import measure_lateness
 from memtide.operators.lookup import join_by_host
 from memtide.operators.ordered import Nearby, with_nearby
 from memtide.settings import STANDARD
-from tests.support import QUERIES
+from tests.support import QUERIES, STATEMENTS, assert_same, pressure, run_sql, write_dataset
+from tests.task_log import held_by_scans, logged_tasks
 
 
 def final_plan(result):
@@ -56,6 +57,16 @@ def test_messages_are_parsed_once(spark, small_dir):
     assert plan.count("from_json") == 1
 
 
+def test_copies_of_long_messages_are_dropped_in_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("memtide.session._MOST_TASK_BYTES", 2**18, raising=False)
+    name, messages = "decode_batched_messages", pressure("a" * 2000, *range(500))
+    data_dir = write_dataset(tmp_path / "data", metric_messages=messages + messages[1:50])
+    with logged_tasks(spark, tmp_path) as tasks:
+        assert_same(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+    assert held_by_scans(tasks) == 0
+    assert max(task.rows_received for task in tasks) < 200
+
+
 def test_top_hosts_are_cut_before_the_shuffle(spark, small_dir):
     plan = final_plan(QUERIES["top_shrinking_hosts"](spark, small_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
