@@ -2,7 +2,9 @@
 
 import math
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -14,6 +16,10 @@ _ROW_BYTES = 256
 _LEAST_TASK_BYTES = 4 * 2**20
 _MOST_TASK_BYTES = 128 * 2**20
 
+# For each session of the JVM, how many running blocks rely on each default.
+_default_users: dict[object, Counter[str]] = {}
+_defaults_lock = threading.Lock()
+
 
 def build_session(
     app_name: str, master: str | None = None, conf: Mapping[str, str] | None = None
@@ -32,15 +38,26 @@ def build_session(
 
 @contextmanager
 def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Give the settings that the session leaves open these values inside the ``with`` block."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
+    """Give the settings that the session leaves open these values inside the ``with`` block.
+
+    Threads share a session's settings, so a default stays until the last block that uses it has ended.
+    """
+    session = spark._jsparkSession
+    with _defaults_lock:
+        users = _default_users.get(session, Counter())
+        taken = [key for key in defaults if key in users or spark.conf.get(key, None) is None]
+        for key in taken - users.keys():
             spark.conf.set(key, defaults[key])
+        _default_users[session] = users + Counter(taken)
+    try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            users = _default_users.pop(session, Counter()) - Counter(taken)
+            if users:
+                _default_users[session] = users
+            for key in taken - users.keys():
+                spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession, lasting: bool = False) -> str:

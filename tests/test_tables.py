@@ -1,12 +1,13 @@
 """Writes that can be repeated, and the shared folder that they fall back on."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from memtide.session import checkpointed, fits_broadcast, shared_folder, shuffle_width
+from memtide.session import checkpointed, defaults_applied, fits_broadcast, shared_folder, shuffle_width
 from memtide.sources.host_state import HostState
 from memtide.sources.tables import Table
 from tests.support import frame, moment, tuples
@@ -88,6 +89,16 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_default_stays_until_the_last_of_two_overlapping_jobs_has_ended(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as first, ExitStack() as second:
+        for job in (first, second):
+            job.enter_context(defaults_applied(spark, {key: "7"}))
+        first.close()
+        assert spark.conf.get(key, None) == "7"
+    assert spark.conf.get(key, None) is None
+
+
 def test_only_tables_of_a_known_small_size_fit_a_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(2**62))
