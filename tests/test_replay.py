@@ -1,6 +1,6 @@
 """A replay cuts a capture into its deliveries without holding it in memory."""
 
-from tests.support import QUERIES, STATEMENTS, assert_same, pressure, run_sql, write_dataset
+from tests.support import QUERIES, STATEMENTS, assert_same, pressure, record, run_sql, write_dataset
 from tests.task_log import held_by_scans, logged_tasks
 
 
@@ -19,3 +19,9 @@ def test_restart_rehearsal_holds_no_payloads_while_it_splits_them(spark, tmp_pat
     messages = pressure("a", *range(200))
     tasks = copying_tasks(spark, tmp_path, "monitor_stream_restart", metric_messages=messages)
     assert held_by_scans(tasks) == 0
+
+
+def test_window_replay_holds_no_records_while_it_splits_them(spark, tmp_path):
+    records = [record("a", number * 37 % 200, "memory/free", number) for number in range(400)]
+    tasks = copying_tasks(spark, tmp_path, "window_readings_stream", metric_records=records)
+    assert held_by_scans(tasks) == 0
