@@ -1,6 +1,7 @@
 """Replay a capture piece by piece, to see what a live job closes, drops and keeps across stops."""
 
 import logging
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from memtide.functions.times import arrival_second, event_second
 from memtide.operators.decode import MESSAGE_RECORDS_SQL, is_valid, judge_messages
 from memtide.operators.lateness import ALLOWED_LATENESS_S
 from memtide.operators.readings import LAST_READINGS_SQL, TIMED_RECORDS_SQL, timed
-from memtide.session import work_folder
+from memtide.session import defaults_applied, work_folder
 from memtide.sources.dataset import read_records, read_table, spread_over_cores
 from memtide.sources.folders import Folder
 from memtide.sources.schemas import MESSAGE_FIELDS
@@ -22,6 +23,7 @@ from memtide.streaming.windows import close_windows
 logger = logging.getLogger(__name__)
 
 _LEAST_ROWS_PER_FILE = 50_000
+_MOST_ROWS_PER_FILE = 500_000
 
 
 class Inbox:
@@ -35,9 +37,10 @@ class Inbox:
         self._spark = capture.sparkSession
         self._schema = capture.drop("delivery").schema
         self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
-        # A file for each core lets all of them work on every part.
+        # A file for each core lets all of them work on every part. A large part gets more, since
+        # a task sorts all the rows that it reads into their windows.
         rows_per_core = rows_per_part // self._spark.sparkContext.defaultParallelism
-        rows_per_file = max(rows_per_core, _LEAST_ROWS_PER_FILE)
+        rows_per_file = min(max(rows_per_core, _LEAST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
         write_split(capture, self._waiting, "delivery", maxRecordsPerFile=rows_per_file)
         Folder(self._spark, self._delivered).create()
 
@@ -46,6 +49,14 @@ class Inbox:
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
         return reader.parquet(self._delivered)
 
+    def task_per_file(self) -> AbstractContextManager[None]:
+        """Give each file a task of its own in the micro-batches that run inside the ``with`` block.
+
+        Otherwise Spark packs files by their compressed size, many millions of rows to a task.
+        """
+        task_bytes = self._spark.conf.get("spark.sql.files.maxPartitionBytes")
+        return defaults_applied(self._spark, {"spark.sql.files.openCostInBytes": task_bytes})
+
     def deliver(self, number: int) -> None:
         """Let the stream see all rows of one part at once."""
         if Folder(self._spark, self._waiting).holds(f"delivery={number}"):
@@ -63,7 +74,8 @@ def replay_windows(records: DataFrame, folder: str, deliveries: int = 8) -> tupl
     delivery = floor_div(deliveries * (arrival_second() - first), last - first + 1)
     inbox = Inbox(records.withColumn("delivery", delivery), folder, rows // deliveries)
     windows, table = close_windows(inbox.read_stream()), f"{folder}/windows"
-    with StreamOptions(f"{folder}/checkpoint", interval_ms=0).start(windows, table) as job:
+    options = StreamOptions(f"{folder}/checkpoint", interval_ms=0)
+    with inbox.task_per_file(), options.start(windows, table) as job:
         for number in range(deliveries):
             inbox.deliver(number)
             job.catch_up()
@@ -87,11 +99,13 @@ def rehearse_restart(messages: DataFrame, folder: str) -> DataFrame:
     inbox = Inbox(halves, folder, rows // 2)
 
     inbox.deliver(1)
-    before_stop = drain_monitor(inbox.read_stream(), folder)
+    with inbox.task_per_file():
+        before_stop = drain_monitor(inbox.read_stream(), folder)
     (last_batch,) = before_stop.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()
 
     inbox.deliver(2)
-    published = drain_monitor(inbox.read_stream(), folder)
+    with inbox.task_per_file():
+        published = drain_monitor(inbox.read_stream(), folder)
     return published.withColumn("run_no", _run_number(F.col("batch_id") > last_batch)).drop("batch_id")
 
 

@@ -1,6 +1,17 @@
 """A replay cuts a capture into its deliveries without holding it in memory."""
 
-from tests.support import QUERIES, STATEMENTS, assert_same, pressure, record, run_sql, write_dataset
+from memtide.streaming import replay
+from tests.support import (
+    QUERIES,
+    STATEMENTS,
+    assert_same,
+    frame,
+    pressure,
+    record,
+    run_sql,
+    tuples,
+    write_dataset,
+)
 from tests.task_log import held_by_scans, logged_tasks
 
 
@@ -25,3 +36,25 @@ def test_window_replay_holds_no_records_while_it_splits_them(spark, tmp_path):
     records = [record("a", number * 37 % 200, "memory/free", number) for number in range(400)]
     tasks = copying_tasks(spark, tmp_path, "window_readings_stream", metric_records=records)
     assert held_by_scans(tasks) == 0
+
+
+def test_window_replay_sorts_a_large_delivery_in_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "_MOST_ROWS_PER_FILE", 10)
+    # The last record comes so much later that all others fall into the first delivery.
+    burst = [record("a", number // 200, "memory/free", number) for number in range(400)]
+    records = frame(spark, [*burst, record("b", 1000, "cpu/user", 1)], "metric_records").coalesce(1)
+    with logged_tasks(spark, tmp_path) as tasks:
+        windows, dropped = replay.replay_windows(records, str(tmp_path))
+    assert tuples(windows.select("sec", "records", "free_bytes")) == [(0, 200, 199), (1, 200, 399)]
+    assert dropped == 0
+    assert max(task.rows_scanned for task in tasks) == 10
+
+
+def test_restart_rehearsal_reads_both_halves_in_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "_MOST_ROWS_PER_FILE", 10)
+    messages = pressure("a", *range(8)) * 40
+    with logged_tasks(spark, tmp_path) as tasks:
+        orders = replay.rehearse_restart(frame(spark, messages, "metric_messages"), str(tmp_path))
+    data_dir = write_dataset(tmp_path / "data", metric_messages=messages)
+    assert_same(orders, run_sql(data_dir, STATEMENTS["monitor_stream_restart"]))
+    assert 0 < max(task.rows_scanned for task in tasks) <= 10
