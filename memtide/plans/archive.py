Read the rows of archive_upsert fewer times

Symptom: archive_upsert read 48.2 million rows to merge 7.3 million records and messages.
Evidence: Each range shuffle scanned its whole input again to sample bounds (11.4 million rows), and the merged days were read and encoded a second time on their way from staging into the table (6.9 million).
Fix: Drop both repeat passes. Each day gets tasks in proportion to row counts that the existing passes now gather. Spark overwrites a day with one staged file and the others are moved in unread; a merge that breaks off still resumes.
Effect: at 1 GB of input CPU 2348 -> 2058 s, shuffle 3.24 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.69 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 117 -> 252 MB; at 6 GB of input CPU 13072 -> 9157 s, shuffle 19.40 -> 20.41 GB, spill 0.00 -> 0.00 GB, read 24.89 -> 16.05 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 302 -> 252 MB; with hot keys, at 1 GB of input CPU 2399 -> 1811 s, shuffle 3.15 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.69 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 117 -> 252 MB.

@@ -1,12 +1,16 @@
 """Keep and export the archive of typed records."""
 
-from collections.abc import Collection
+import math
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from memtide.functions.arithmetic import floor_div, int64
 from memtide.functions.records import ARRIVAL, POSITION, SERIES, all_present
-from memtide.functions.times import event_second, utc_date
+from memtide.functions.times import DAY, event_second, utc_date
 from memtide.functions.wire import as_text, record_json, record_line
 from memtide.operators.decode import MESSAGE_RECORDS_SQL, is_valid, judge_messages, valid_records
 from memtide.operators.readings import SERIES_RECORDS_SQL, series_records
@@ -24,8 +28,17 @@ _SCHEMA = (
     f"dstypes STRING, dsnames STRING, interval_s DOUBLE, outcome STRING, {ENVELOPE}, event_date DATE"
 )
 
-# The order of the stored rows. The day follows from the second, so this is an identity too.
-_LAYOUT = ("event_date", *SERIES, "sec")
+# The order of the rows in a stored file.
+_LAYOUT = (*SERIES, "sec")
+
+# So many seconds of a host stay in one file: enough to compress well, and few enough to spread a busy host.
+_STRETCH_S = 32
+
+# The most days whose rows are counted apart. The counts decide only how the work is shared out.
+_COUNTED_DAYS = 10_000
+
+# The epoch day that stands for all times beyond the range of dates.
+_UNDATED = 2**31
 
 # Along a series, times and offsets rise in small steps, which Parquet's second version stores as
 # differences. Such files hold so many rows per byte that a task should read only a short piece.
@@ -61,7 +74,7 @@ class Archive:
         """Upsert typed records, setting aside those without a full identity."""
         has_identity = all_present(["time_ms", *SERIES])
         touched = Observation()
-        incomplete = records.observe(touched, *_extent(has_identity)).where(~has_identity)
+        incomplete = _extent(records, has_identity, touched).where(~has_identity)
         reason = F.lit("a label or the time is null")
         self.unidentified.add(checkpointed(incomplete.withColumn("reason", reason)))
         self._upsert(records.where(has_identity), "kept", **touched.get)
@@ -72,12 +85,14 @@ class Archive:
         judged = judge_messages(messages).withColumn("valid", is_valid())
         path = work_folder(spark, "judged")
         with defaults_applied(spark, _COMPACT_FILES):
-            write_split(judged.observe(touched, *_extent(is_valid())), path, "valid")
+            write_split(_extent(judged, is_valid(), touched), path, "valid")
         stored = spark.read.schema(judged.schema).parquet(path)
         self.quarantine.add(stored.where("NOT valid"))
         self._upsert(valid_records(stored.where("valid")), "inserted", **touched.get)
 
-    def _upsert(self, records: DataFrame, outcome: str, days: Collection[str], count: int) -> None:
+    def _upsert(
+        self, records: DataFrame, outcome: str, days: Collection[str], count: int, by_day: Mapping[int, int]
+    ) -> None:
         """Read and rewrite only the ``days`` that the ``count`` new ``records`` fall in.
 
         One shuffle both brings the candidates for an identity together and cuts the days into even files.
@@ -87,8 +102,9 @@ class Archive:
         candidates = series_records(records).withColumns(added).select(*self.values.columns)
 
         def merged(stored: DataFrame) -> DataFrame:
-            tasks = tasks_for(spark, count + stored.count())
-            return _winners(candidates.union(stored).repartitionByRange(tasks, *_LAYOUT))
+            stored_count, stored_by_day = stored.agg(*_sizes(_epoch_day(F.col("event_date")))).first()
+            tasks, sizes = tasks_for(spark, count + stored_count), Counter(by_day) + Counter(stored_by_day)
+            return _winners(_share_out(candidates.union(stored), tasks, sizes))
 
         with defaults_applied(spark, _COMPACT_FILES):
             self.values.rewrite(spark, days, merged)
@@ -127,22 +143,54 @@ def record_message_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select(*ENVELOPE_FIELDS, "msg_key", as_text().alias("message"))
 
 
-def _extent(counts: Column) -> list[Column]:
-    """Aggregates: the archive's ``days`` for the records that meet ``counts``, and their ``count``."""
-    day = partition_name("event_date", utc_date(event_second()))
-    return [F.collect_set(F.when(counts, day)).alias("days"), F.count(F.when(counts, True)).alias("count")]
+def _extent(records: DataFrame, counts: Column, observation: Observation) -> DataFrame:
+    """``records``, observing the archive's ``days`` and the ``_sizes`` for those that meet ``counts``."""
+    days = F.transform(F.collect_set("_day"), lambda day: partition_name("event_date", utc_date(day * DAY)))
+    dated = records.withColumn("_day", F.when(counts, _epoch_day(utc_date(event_second()))))
+    return dated.observe(observation, days.alias("days"), *_sizes(F.col("_day"))).drop("_day")
+
+
+def _epoch_day(date: Column) -> Column:
+    return F.coalesce(F.unix_date(date), int64(_UNDATED))
+
+
+def _sizes(day: Column) -> list[Column]:
+    """Aggregates: the ``count`` of the rows that have a ``day``, and a map of their numbers ``by_day``."""
+    tallies = F.call_function("approx_top_k", day, F.lit(_COUNTED_DAYS), F.lit(_COUNTED_DAYS))
+    by_day = F.map_from_entries(F.filter(tallies, lambda tally: tally["item"].isNotNull()))
+    return [F.count(day).alias("count"), by_day.alias("by_day")]
+
+
+def _share_out(rows: DataFrame, tasks: int, by_day: Counter[int]) -> DataFrame:
+    """Shuffle ``rows`` to their ``task``, which takes the place of their date.
+
+    Each day gets tasks of its own in proportion to its rows, so a task writes one file. A host's stretches
+    go to them in turn. Unlike a shuffle by ranges, this needs no further pass to sample the rows.
+    """
+    shares = {day: math.ceil(tasks * size / by_day.total()) for day, size in by_day.most_common()}
+
+    def for_day(values: Iterable[int]) -> Column:
+        entries = F.create_map(*(F.lit(part) for entry in zip(shares, values) for part in entry))
+        return entries.cast("MAP<BIGINT, INT>")[_epoch_day(F.col("event_date"))]
+
+    first, share = for_day(accumulate(shares.values(), initial=0)), for_day(shares.values())
+    turn = F.hash("host") + floor_div(F.col("sec"), _STRETCH_S)
+    # A day that was not counted is spread over all tasks.
+    task = F.coalesce(first + F.pmod(turn, share), F.pmod(turn, tasks)).cast("int")
+    numbered = rows.withColumn("task", task).drop("event_date")
+    return numbered.repartitionById(max(tasks, sum(shares.values())), "task")
 
 
 def _winners(candidates: DataFrame) -> DataFrame:
     in_messages, in_records = F.col("outcome") != "kept", F.col("outcome") != "inserted"
     outcome = F.when(~F.bool_or(in_messages), "kept").when(~F.bool_or(in_records), "inserted")
     return (
-        candidates.groupBy(*_LAYOUT)
+        candidates.groupBy(*_LAYOUT, "task")
         .agg(
             F.max(F.struct(in_messages, *ARRIVAL, *_CONTENT)).alias("winner"),
             outcome.otherwise("updated").alias("outcome"),
         )
-        .select("*", "winner.*")
+        .select("*", "winner.*", utc_date(F.col("sec")).alias("event_date"))
     )
 
 

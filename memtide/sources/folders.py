@@ -42,6 +42,11 @@ class Folder:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self._path} to {target._path}")
 
+    def move_file(self, name: str, target: "Folder") -> None:
+        """Move the file at the relative path ``name`` to the same place below ``target``."""
+        if not self._files.rename(self._new_path(self._path, name), self._new_path(target._path, name)):
+            raise OSError(f"cannot move {name} from {self._path} to {target._path}")
+
 
 class NewFolder(Folder):
     """A folder that this process names and makes itself. No other kind is ever removed."""

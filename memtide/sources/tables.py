@@ -103,7 +103,7 @@ class Table:
 
     def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions without listing the others."""
-        pattern = self.partition("*") if partitions is None else "{" + ",".join(partitions) + "}"
+        pattern = self.partition("*") if partitions is None else _any_of(partitions)
         return read_if_present(spark, self.schema, self.path, pattern).select(*self.columns)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
@@ -177,11 +177,27 @@ class Table:
         )
 
     def _apply(self, spark: SparkSession, staged: str) -> None:
-        every_partition = self.partition(*["*"] * len(self.partition_by))
-        rows = read_if_present(spark, self.schema, staged, every_partition)
-        self.replace(rows, Folder(spark, staged).paths(every_partition))
+        """Put the staged partitions in place. After a failure at any point, it can be called again.
+
+        Spark's overwrite replaces each partition by its first staged file. The others follow unread.
+        """
+        source, table = Folder(spark, staged), Folder(spark, self.path)
+        partitions = source.paths(self.partition(*["*"] * len(self.partition_by)))
+        files = [names for partition in partitions if (names := source.paths(f"{partition}/part-*"))]
+        # A second overwrite would lose the files that were moved since the first.
+        if not source.holds("_replaced"):
+            first_files = _any_of([names[0] for names in files])
+            self.replace(read_if_present(spark, self.schema, staged, first_files), partitions)
+            Folder(spark, f"{staged}/_replaced").create()
+        for names in files:
+            for name in names[1:]:
+                source.move_file(name, table)
         Folder(spark, f"{staged}/_applied").create()
 
     def _partition_names(self) -> Column:
         folders = [partition_name(column, F.col(column)) for column in self.partition_by]
         return F.collect_set(F.concat_ws("/", *folders)).alias("partitions")
+
+
+def _any_of(paths: Collection[str]) -> str:
+    return "{" + ",".join(paths) + "}"

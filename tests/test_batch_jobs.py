@@ -17,7 +17,7 @@ from memtide.plans.corrections import correct_orders, order_on_time
 from memtide.plans.memory import write_rollup
 from memtide.plans.tuning import backtest_settings
 from memtide.sources.dataset import read_messages, read_records
-from memtide.sources.folders import NewFolder
+from memtide.sources.folders import Folder, NewFolder
 from memtide.sources.host_state import HostState
 from memtide.sources.outputs import Quarantine, by_day, orders_table
 from memtide.sources.schemas import ORDER_FIELDS
@@ -34,6 +34,7 @@ from tests.support import (
     record,
     run_sql,
     tuples,
+    write_dataset,
 )
 from tests.task_log import held_by_scans, logged_tasks
 
@@ -188,6 +189,68 @@ def test_upsert_shuffles_each_row_once_into_tasks_of_a_bounded_size(spark, tmp_p
     assert outcomes == [("inserted", 1000), ("kept", 1000), ("updated", 1000)]
 
 
+def test_upsert_neither_samples_its_rows_nor_reads_all_merged_ones_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("memtide.session._MOST_TASK_BYTES", 2**16)
+    rows = [record("busy", sec, "cpu/user", sec) for sec in range(3000)]
+    tables = {"metric_records": rows[:2000], "metric_messages": as_messages(rows[1000:])}
+    data_dir, archive = write_dataset(tmp_path / "data", **tables), Archive(f"{tmp_path}/archive")
+    with logged_tasks(spark, tmp_path) as importing:
+        archive.import_records(read_records(spark, data_dir))
+    with logged_tasks(spark, tmp_path) as merging:
+        archive.merge_messages(read_messages(spark, data_dir))
+
+    assert sum(task.rows_scanned for task in importing) == 2 * 2000
+    assert sum(task.rows_scanned for task in merging) < 2 * 4000 + 500
+
+
+def test_days_get_files_in_proportion_to_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("memtide.session._MOST_TASK_BYTES", 2**16)
+    secs = [*range(2048), *range(DAY, DAY + 500), 2 * DAY]
+    rows = [record("busy", sec, "cpu/user", 1) for sec in secs]
+    Archive(str(tmp_path)).import_records(frame(spark, rows, "metric_records"))
+
+    days = sorted(Path(tmp_path, "values").glob("event_date=*"))
+    files = [[pq.read_metadata(part).num_rows for part in day.glob("part-*")] for day in days]
+    assert [(len(sizes), max(sizes)) for sizes in files] == [(9, 256), (2, 256), (1, 1)]
+
+
+@pytest.mark.parametrize("counted_days", [1, 100])
+def test_upsert_of_copies_null_labels_and_stray_times(spark, tmp_path, monkeypatch, counted_days):
+    monkeypatch.setattr("memtide.session._MOST_TASK_BYTES", 2**11)
+    monkeypatch.setattr("memtide.plans.archive._COUNTED_DAYS", counted_days, raising=False)
+    secs = [-(2**50), -1, *range(0, 9 * DAY, DAY), 2**50]
+    rows = [record("a", 0, "cpu/user", 1, time_ms=sec * 1000, dsnames=None) for sec in secs]
+    nameless = [record(None, 0, "cpu/user", 1), record("a", 0, "cpu/user", 1, time_ms=None)]
+    sent = as_messages(record("a", 0, "cpu/user", 2, time_ms=sec * 1000) for sec in secs[1:])
+    archive = Archive(str(tmp_path))
+    for records, messages in (([], []), ((rows + nameless) * 2, sent * 2)):
+        archive.import_records(frame(spark, records, "metric_records"))
+        archive.merge_messages(topic_of(spark, messages))
+
+    expected = [(secs[0], 1, None, "kept"), *((sec, 2, "value", "updated") for sec in secs[1:])]
+    assert tuples(archive.read(spark).select("sec", "metric_value", "dsnames", "outcome")) == expected
+    assert archive.unidentified.read(spark).count() == 2
+
+
+def test_merge_that_breaks_off_between_two_files_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    def move_one(*arguments, move=Folder.move_file):
+        move(*arguments)
+        raise OSError("the commit broke off")
+
+    monkeypatch.setattr("memtide.session._MOST_TASK_BYTES", 2**14)
+    rows = [record("a", sec, "cpu/user", 1) for sec in range(300)]
+    archive = Archive(str(tmp_path))
+    archive.import_records(frame(spark, rows[:200], "metric_records"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="broke off"):
+        patch.setattr(Folder, "move_file", move_one)
+        archive.merge_messages(topic_of(spark, as_messages(rows[100:])))
+    assert archive.read(spark).count() < 300
+
+    archive.merge_messages(topic_of(spark, []))
+    outcomes = tuples(archive.read(spark).groupBy("outcome").count())
+    assert outcomes == [("inserted", 100), ("kept", 100), ("updated", 100)]
+
+
 def test_corrected_table_holds_the_true_orders(spark, tmp_path, awkward_dir):
     records = read_records(spark, awkward_dir)
     table = orders_table(f"{tmp_path}/orders")

@@ -46,6 +46,11 @@ def test_merge_rewrites_only_the_partitions_with_changes(spark, table):
     assert sorted(Path(table.path, "day=2").iterdir()) == untouched
 
 
+def test_merge_can_delete_all_rows_of_its_partitions(spark, table):
+    table.merge(frame(spark, [(1, None, 1), (2, None, 1)], ROWS), delete_if=F.isnull("text"))
+    assert tuples(table.read(spark)) == [(3, "c", 2), (4, "d", None)]
+
+
 def test_append_new_takes_each_key_once(spark, tmp_path):
     schema = "id BIGINT, at TIMESTAMP, day INT"
     table = Table(f"{tmp_path}/table", schema, ["id"], ["day"])
