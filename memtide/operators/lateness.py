Shuffle only the readings in eviction_signals_on_time

Symptom: eviction_signals_on_time wrote 151 MB and read 272 MB of shuffle for 0.05 GB of records.
Evidence: To find late records, all 4.3 million were packed into sets by offset, although the controller uses a third of them. That shuffle took 105 MB and was read twice, once just to sum up each chunk.
Fix: Reduce the other records to the first offset of each second before the shuffle, and sum the chunks up from those ticks. The readings travel as plain rows and are read once. Chunks keep their length and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 639 -> 521 s, shuffle 1.54 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.62 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 470 -> 117 MB; at 6 GB of input CPU 2149 -> 1351 s, shuffle 9.31 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 3.72 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 597 -> 466 s, shuffle 1.52 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.63 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 470 -> 117 MB.

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memtide.functions.records import POSITION
-from memtide.operators.ordered import CHUNK_OFFSETS, Measure, with_preceding
+from memtide.operators.ordered import CHUNK_OFFSETS, Measure, chunk_of, deal_chunks, with_preceding
 from memtide.operators.readings import TIMED_RECORDS_SQL, timed
 
 # How many seconds a record may trail the newest one before the monitor drops it.
@@ -19,7 +19,8 @@ def measure_lateness(records: DataFrame) -> DataFrame:
     ``newest_sec`` is the greatest ``sec`` at a lower offset of the partition, and ``behind_s`` the
     record's distance from it. Both are null for a partition's first record.
     """
-    return _with_newest_second(timed(records, required=()).select(*POSITION, "host", "sec"))
+    arrivals = timed(records, required=()).select(*POSITION, "host", "sec")
+    return _with_newest_second(arrivals, merge_copies=True)
 
 
 def is_late(allowance_s: int = ALLOWED_LATENESS_S) -> Column:
@@ -32,17 +33,37 @@ def on_time(
 ) -> DataFrame:
     """The position and ``columns`` of each distinct ``wanted`` record that was not late.
 
-    The other records only move event time on, so nothing but their offset and second leaves the scan.
+    The other records only move event time on, and only the first of a second can do that. So all that is
+    shuffled for them is one tick per second and chunk, at the offset where that second first occurs.
     """
-    record = F.when(wanted, F.struct(*columns))
-    arrivals = timed(records, required=()).select(*POSITION, "sec", record.alias("record"))
-    punctual = _with_newest_second(arrivals).where(~is_late(allowance_s))
-    return punctual.where(F.isnotnull("record")).select(*POSITION, "record.*")
-
-
-def _with_newest_second(arrivals: DataFrame) -> DataFrame:
+    arrivals, offset = timed(records, required=()), F.col("msg_offset")
+    ticks = (
+        arrivals.groupBy("msg_partition", chunk_of(offset, CHUNK_OFFSETS), "sec")
+        .agg(F.min(offset).alias("msg_offset"))
+        .select(*POSITION, "sec")
+    )
+    fields = dict.fromkeys([*POSITION, "sec", *columns])
+    chosen = arrivals.where(wanted).select(F.lit(True).alias("_wanted"), *fields)
+    both = chosen.unionByName(ticks, allowMissingColumns=True)
+    chunks = _without_copies(deal_chunks(both, ["msg_partition"], offset, CHUNK_OFFSETS))
+    punctual = _with_newest_second(chunks, outline=ticks).where(~is_late(allowance_s))
+    return punctual.where("_wanted").select(*POSITION, *columns)
+
+
+def _without_copies(chunks: DataFrame) -> DataFrame:
+    """Keep the first of equal rows. Unlike ``distinct``, this shares the sort by offset that follows."""
+    in_order = Window.partitionBy("msg_partition", "_chunk").orderBy("msg_offset", *chunks.columns)
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    return chunks.withColumn("_first", is_first).where("_first").drop("_first")
+
+
+def _with_newest_second(
+    arrivals: DataFrame, merge_copies: bool = False, outline: DataFrame | None = None
+) -> DataFrame:
     newest, offset = {"newest_sec": Measure.max(F.col("sec"))}, F.col("msg_offset")
-    seen = with_preceding(arrivals, ["msg_partition"], offset, newest, CHUNK_OFFSETS, merge_copies=True)
+    seen = with_preceding(
+        arrivals, ["msg_partition"], offset, newest, CHUNK_OFFSETS, merge_copies=merge_copies, outline=outline
+    )
     return seen.withColumn("behind_s", F.col("newest_sec") - F.col("sec"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memtide.functions.arithmetic import floor_div
+from memtide.session import shuffle_width
 
 CHUNK_SECONDS = 4096
 CHUNK_OFFSETS = 16384
@@ -84,6 +85,15 @@ def chunk_of(position: Column, span: int) -> Column:
     return F.coalesce(floor_div(position, span), F.lit(0))
 
 
+def deal_chunks(
+    rows: DataFrame, keys: Sequence[str], position: Column, span: int = CHUNK_SECONDS
+) -> DataFrame:
+    """Add ``_chunk`` and shuffle by it. Steps that go by the keys and ``_chunk`` then move no row again."""
+    # Chunks compress well, so tasks that were merged by size would have too many rows to sort.
+    chunked = rows.withColumn("_chunk", chunk_of(position, span))
+    return chunked.repartition(shuffle_width(rows.sparkSession), *keys, "_chunk")
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -92,12 +102,16 @@ def with_preceding(
     span: int = CHUNK_SECONDS,
     totals: Mapping[str, str] | None = None,
     merge_copies: bool = False,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add each measure over all rows of the same key at a lower ``position``.
 
     For a key's first row, sums are 0 and extremes are null. ``totals`` names further columns, each
     holding one of the measures over all rows of the key. With ``merge_copies``, equal rows count as one,
     at no further shuffle.
+
+    ``rows`` may come from ``deal_chunks`` with the same position and span. To spare a second pass over
+    them, the chunks can be summed up from an ``outline``: fewer rows that give each the same measures.
     """
     totals = totals or {}
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(position).rowsBetween(*EARLIER_ROWS)
@@ -113,12 +127,14 @@ def with_preceding(
     for total, name in totals.items():
         carry.append(measures[name].aggregate(name).over(by_chunk.rowsBetween(*_ALL_ROWS)).alias(total))
 
-    chunked = rows.withColumn("_chunk", chunk_of(position, span))
+    chunk = chunk_of(position, span)
+    chunked = rows if "_chunk" in rows.columns else rows.withColumn("_chunk", chunk)
     if merge_copies:
         row = F.struct(*(column for column in rows.columns if column not in keys))
         sets = chunked.groupBy(*keys, "_chunk").agg(F.collect_set(row).alias("_rows"))
         chunked = sets.select(*keys, "_chunk", F.inline("_rows"))
-    carried = chunked.groupBy(*keys, "_chunk").agg(*summary).select(*keys, "_chunk", *carry)
+    summed_up = chunked if outline is None else outline.withColumn("_chunk", chunk)
+    carried = summed_up.groupBy(*keys, "_chunk").agg(*summary).select(*keys, "_chunk", *carry)
     # The window leaves the rows partitioned and sorted by chunk, so a merge join does not move them.
     return (
         chunked.select("*", *local)

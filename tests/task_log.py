@@ -13,6 +13,7 @@ class Task(NamedTuple):
     rows_scanned: int
     bytes_scanned: int
     rows_received: int
+    bytes_received: int
     rows_sent: int
     rows_written: int
     bytes_held: int
@@ -53,6 +54,7 @@ def _task(metrics):
         metrics["Input Metrics"]["Records Read"],
         metrics["Input Metrics"]["Bytes Read"],
         metrics["Shuffle Read Metrics"]["Total Records Read"],
+        sum(metrics["Shuffle Read Metrics"][f"{origin} Bytes Read"] for origin in ("Local", "Remote")),
         metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
         metrics["Output Metrics"]["Records Written"],
         metrics["Peak Execution Memory"],

@@ -13,6 +13,7 @@ from memtide.functions.bitsets import mask_of, members, word_of
 from memtide.operators.components import component_roots
 from memtide.operators.fold import run_machine
 from memtide.operators.intervals import END_OF_TIME, aggregate_covering
+from memtide.operators.lateness import on_time
 from memtide.operators.ordered import (
     Measure,
     Nearby,
@@ -61,6 +62,26 @@ def test_preceding_measures_and_next_second(spark, fleet, span):
     assert tuples(with_next_second(rows, ["host"], span)) == ordered(expected)
 
 
+@pytest.mark.parametrize("allowance_s", [0, 1, 3])
+def test_records_on_time_among_copies_and_nulls(spark, allowance_s):
+    draw, rows, expected = random.Random(allowance_s), [], []
+    for partition in (0, 1, None):
+        seen = []
+        for offset in sorted(draw.sample(range(-40_000, 200_000), 150)):
+            sec = None if draw.random() < 0.1 else offset // 10_000 + draw.randint(-3, 3)
+            host, plugin = draw.choice(["a", "", None]), draw.choice(["df", "df", "cpu", None])
+            time_ms = None if sec is None else sec * 1000 + draw.randrange(1000)
+            rows += [(partition, offset, time_ms, host, plugin)] * draw.randint(1, 3)
+            if None not in (partition, sec):
+                seen.append(sec)
+                if plugin == "df" and max(seen) - sec <= allowance_s:
+                    expected.append((partition, offset, host, sec))
+    draw.shuffle(rows)
+    schema = "msg_partition INT, msg_offset BIGINT, time_ms BIGINT, host STRING, plugin STRING"
+    punctual = on_time(frame(spark, rows, schema), F.col("plugin") == "df", ["host", "sec"], allowance_s)
+    assert tuples(punctual) == ordered(expected)
+
+
 @given(fleets, spans, st.integers(-25, 5), st.integers(0, 25))
 def test_nearby_aggregates(spark, fleet, span, first, width):
     nearby = {"sum": Nearby(F.sum("sec"), first, first + width)}

@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 
 from memtide.functions.control_law import ControlLaw
 from memtide.operators.controller import trace_sizes
-from memtide.operators.lateness import measure_lateness
+from memtide.operators.lateness import measure_lateness, on_time
 from memtide.operators.lookup import join_by_host
 from memtide.operators.ordered import Nearby, with_nearby
 from memtide.settings import STANDARD
-from tests.support import QUERIES, STATEMENTS, assert_same, pressure, run_sql, write_dataset
+from tests.support import (
+    QUERIES,
+    STATEMENTS,
+    assert_same,
+    complete_second,
+    pressure,
+    record,
+    run_sql,
+    write_dataset,
+)
 from tests.task_log import held_by_scans, logged_tasks
 
 
@@ -67,6 +76,21 @@ def test_copies_of_long_messages_are_dropped_in_tasks_of_a_bounded_size(spark, t
     assert max(task.rows_received for task in tasks) < 200
 
 
+def test_records_that_only_move_event_time_on_are_not_shuffled(spark, tmp_path):
+    def bytes_shuffled(others):
+        rows = []
+        for sec in range(200):
+            rows += [*complete_second("a", sec, 0), *(record("a", sec, "cpu/user", 1) for _ in range(others))]
+        data_dir = write_dataset(tmp_path / f"{others}-others", metric_records=rows)
+        with logged_tasks(spark, tmp_path) as tasks:
+            assert_same(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+        assert sum(task.rows_scanned for task in tasks) <= 2 * len(rows)
+        return sum(task.bytes_received for task in tasks)
+
+    name = "eviction_signals_on_time"
+    assert bytes_shuffled(others=100) < 1.5 * bytes_shuffled(others=2)
+
+
 def test_top_hosts_are_cut_before_the_shuffle(spark, small_dir):
     plan = final_plan(QUERIES["top_shrinking_hosts"](spark, small_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
@@ -78,9 +102,10 @@ def test_top_hosts_are_cut_before_the_shuffle(spark, small_dir):
         lambda rows: trace_sizes(rows, ControlLaw.of(STANDARD)).where("next_bytes >= 0"),
         lambda rows: with_nearby(rows, ["host"], {"low": Nearby(F.min("sec"), -5, 5)}).where("low >= 0"),
         lambda rows: measure_lateness(rows).where("newest_sec >= 0"),
+        lambda rows: on_time(rows, F.col("free_bytes") > 0, ["host"]),
         lambda rows: join_by_host(rows, rows.groupBy("host").count()).where("count > sec"),
     ],
-    ids=["controller", "nearby", "lateness", "lookup"],
+    ids=["controller", "nearby", "lateness", "on time", "lookup"],
 )
 def test_one_host_on_one_partition_is_spread_over_all_tasks(spark, configure, operator):
     configure("spark.sql.shuffle.partitions", 8)
