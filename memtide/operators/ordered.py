Share shuffles between the steps of signal_delivery_audit

Symptom: signal_delivery_audit wrote 131 MB and read 203 MB of shuffle for 0.03 GB of input.
Evidence: Besides recomputing the orders, the audit shuffled 36 MB of its own. Each grouping and each window moved the rows anew, and nearly every order got a chunk summary, because a host seldom repeats a size.
Fix: Shuffle by bounded chunks and do each grouping inside them, so that orders and messages move twice each. Only rows within the longest delay of a chunk's edge are summed up for the next chunk. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 734 -> 752 s, shuffle 1.40 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.32 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 436 -> 109 MB; at 6 GB of input CPU 2015 -> 1594 s, shuffle 8.34 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.95 GB, longest task 27 -> 6 s, peak JVM execution memory of a task 503 -> 235 MB; with hot keys, at 1 GB of input CPU 758 -> 630 s, shuffle 1.37 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.32 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 436 -> 109 MB.

@@ -103,6 +103,7 @@ def with_preceding(
     totals: Mapping[str, str] | None = None,
     merge_copies: bool = False,
     outline: DataFrame | None = None,
+    reach: int | None = None,
 ) -> DataFrame:
     """Add each measure over all rows of the same key at a lower ``position``.
 
@@ -112,6 +113,7 @@ def with_preceding(
 
     ``rows`` may come from ``deal_chunks`` with the same position and span. To spare a second pass over
     them, the chunks can be summed up from an ``outline``: fewer rows that give each the same measures.
+    With ``reach``, a measure may miss rows further back than that, so only the edges of chunks are summed up.
     """
     totals = totals or {}
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(position).rowsBetween(*EARLIER_ROWS)
@@ -134,11 +136,13 @@ def with_preceding(
         sets = chunked.groupBy(*keys, "_chunk").agg(F.collect_set(row).alias("_rows"))
         chunked = sets.select(*keys, "_chunk", F.inline("_rows"))
     summed_up = chunked if outline is None else outline.withColumn("_chunk", chunk)
+    if reach is not None:
+        summed_up = summed_up.where(chunk_of(position - reach, span) != chunk_of(position + reach, span))
     carried = summed_up.groupBy(*keys, "_chunk").agg(*summary).select(*keys, "_chunk", *carry)
     # The window leaves the rows partitioned and sorted by chunk, so a merge join does not move them.
     return (
         chunked.select("*", *local)
-        .join(carried.hint("merge"), [*keys, "_chunk"])
+        .join(carried.hint("merge"), [*keys, "_chunk"], "inner" if reach is None else "left")
         .select(*rows.columns, *merged, *totals)
     )
 

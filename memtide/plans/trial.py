@@ -1,6 +1,6 @@
 """Judge a closed-loop trial from its two topics: were the orders delivered, and did they pay?"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memtide.functions.arithmetic import clamp, floor_div
@@ -8,7 +8,7 @@ from memtide.functions.records import ARRIVAL, describes_store, is_complete
 from memtide.functions.times import arrival_second
 from memtide.operators.decode import VALID_ORDERS_SQL, is_valid, judge_orders
 from memtide.operators.lateness import ALLOWED_LATENESS_S
-from memtide.operators.ordered import Measure, with_preceding
+from memtide.operators.ordered import CHUNK_OFFSETS, Measure, deal_chunks, with_preceding
 from memtide.operators.readings import STORE_SECONDS_SQL, controller_readings
 from memtide.plans.corrections import EVICTION_SIGNALS_ON_TIME_SQL, order_on_time
 from memtide.session import checkpointed
@@ -20,6 +20,9 @@ _SHORTEST_DELAY_S = ALLOWED_LATENESS_S + 1
 
 _ORDER = ("host", "sec", "evict_bytes")
 
+# What a message tells of its order.
+_PAYLOAD = ("host", "evict_bytes")
+
 
 def audit_deliveries(orders: DataFrame, signals: DataFrame, longest_delay_s: int = 60) -> DataFrame:
     """Tell for each of ``orders`` whether the topic ``signals`` lost, doubled or reordered it.
@@ -27,34 +30,18 @@ def audit_deliveries(orders: DataFrame, signals: DataFrame, longest_delay_s: int
     A message does not say which second it answers, so it is given to the newest equal order that it
     can have come from in time. One that fits none makes an ``unexpected`` order.
     """
-    messages = (
-        judge_orders(signals)
-        .where(is_valid())
-        .select("host", "evict_bytes", *ARRIVAL)
-        .distinct()
-        .withColumns({"sec": arrival_second() - _SHORTEST_DELAY_S, "arrival": F.struct(*ARRIVAL)})
-    )
-    expected = orders.select(*_ORDER, F.col("sec").alias("order_sec"))
-    totals = [F.max("order_sec").alias("order_sec"), F.min("arrival").alias("arrival")]
-    seconds = checkpointed(
-        messages.unionByName(expected, allowMissingColumns=True)
-        .groupBy(*_ORDER)
-        .agg(F.count("arrival").alias("deliveries"), *totals)
-    )
-
-    earlier = {"earlier_sec": Measure.max(F.col("order_sec"))}
-    newest = F.coalesce("order_sec", "earlier_sec")
-    in_time = F.col("sec") + _SHORTEST_DELAY_S - newest <= longest_delay_s
-    matched = checkpointed(
-        with_preceding(seconds, ["host", "evict_bytes"], F.col("sec"), earlier)
-        .withColumn("sec", F.when(in_time, newest).otherwise(F.col("sec")))
-        .groupBy(*_ORDER)
-        .agg(F.sum("deliveries").alias("deliveries"), *totals)
-    )
-
-    is_expected, deliveries = F.isnotnull("order_sec"), F.col("deliveries")
+    sec, deliveries = F.col("sec"), F.col("deliveries")
+    expected = orders.select(*_ORDER, sec.alias("order_sec"), F.lit(0).alias("deliveries"))
+    events = checkpointed(_count_messages(signals).unionByName(expected, allowMissingColumns=True))
+    matched = checkpointed(_match(events.dropna(subset=_PAYLOAD), longest_delay_s - _SHORTEST_DELAY_S))
+
+    # With the newest order first, one shuffle and one sort both unite an order's parts and find successors.
+    is_expected, age = F.isnotnull("order_sec"), F.col("age")
+    parts = matched.where(is_expected).withColumn("age", -sec)
+    united = deal_chunks(parts, ["host"], age).groupBy("host", "_chunk", age, "evict_bytes").agg(*_totals())
     successors = {"first_successor": Measure.min(F.col("arrival"))}
-    in_order = with_preceding(matched.where(is_expected), ["host"], -F.col("sec"), successors)
+    in_order = with_preceding(united, ["host"], age, successors, outline=parts)
+    in_order = in_order.withColumns({"sec": -age, "order_sec": -age})
     status = F.when(~is_expected, "unexpected").when(deliveries == 0, "lost").when(deliveries > 1, "doubled")
     return in_order.unionByName(matched.where(~is_expected), allowMissingColumns=True).select(
         *_ORDER,
@@ -114,6 +101,45 @@ def fixed_store_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_fixed_stores(read_table(spark, data_dir, "trial_records"))
 
 
+def _count_messages(signals: DataFrame) -> DataFrame:
+    """``deliveries`` and the first ``arrival`` by payload and the latest ``sec`` that they can answer.
+
+    Each chunk of offsets is counted on its own. Copies meet there, and a flood of one order stays spread.
+    """
+    valid = judge_orders(signals).where(is_valid()).select(*_PAYLOAD, *ARRIVAL)
+    return (
+        deal_chunks(valid, ["msg_partition"], F.col("msg_offset"), CHUNK_OFFSETS)
+        .withColumns({"sec": arrival_second() - _SHORTEST_DELAY_S, "arrival": F.struct(*ARRIVAL)})
+        .groupBy("msg_partition", "_chunk", *_ORDER)
+        .agg(F.count_distinct("arrival").alias("deliveries"), F.min("arrival").alias("arrival"))
+        .drop("msg_partition", "_chunk")
+    )
+
+
+def _match(events: DataFrame, reach_s: int) -> DataFrame:
+    """Add counts of messages to the newest equal order that is at most ``reach_s`` older, if there is one.
+
+    An order whose messages fall in several chunks of time comes out in as many parts.
+    """
+    sec, keys = F.col("sec"), [*_PAYLOAD, "_chunk", "sec"]
+    totals = [F.max("order_sec").alias("order_sec"), *_totals()]
+    seconds = deal_chunks(events, _PAYLOAD, sec).groupBy(*keys).agg(*totals)
+    earlier = {"earlier_sec": Measure.max(F.col("order_sec"))}
+    in_time = F.when(sec - F.col("earlier_sec") <= reach_s, F.col("earlier_sec"))
+    return (
+        with_preceding(seconds, _PAYLOAD, sec, earlier, outline=events, reach=reach_s)
+        .withColumn("order_sec", F.coalesce("order_sec", in_time))
+        .withColumn("sec", F.coalesce("order_sec", sec))
+        .groupBy(*keys)
+        .agg(*totals)
+        .drop("_chunk")
+    )
+
+
+def _totals() -> list[Column]:
+    return [F.sum("deliveries").alias("deliveries"), F.min("arrival").alias("arrival")]
+
+
 # What follows states the same results in plain DuckDB SQL, for the tests to compare with.
 
 TRIAL_TABLES_SQL = "metric_records AS (FROM trial_records), signal_messages AS (FROM trial_signals)"
